@@ -1,0 +1,62 @@
+"""Tables derived from the log for other readers: the typed log and the current order states."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from ordermart.files import Location
+from ordermart.operators.filters import on_days
+from ordermart.operators.latest import latest_events, latest_state
+from ordermart.operators.parsing import as_delivered, readable_events, typed_events
+from ordermart.schema import ORDER_DAY, PAYLOAD, TYPED_EVENT_SCHEMA, extended
+from ordermart.sinks.lock import exclusive
+from ordermart.sinks.partitioned import read_or_empty, write_by_day
+from ordermart.workspace import cached
+
+# ``action`` is what the last merge into the row's business day did to it: inserted, updated or kept.
+ORDER_STATE_SCHEMA = extended(TYPED_EVENT_SCHEMA, action=StringType())
+
+
+def write_typed_log(log: DataFrame, typed_path: str, quarantine_path: str) -> None:
+    """Store the readable events typed and by business day, and the others in a quarantine with their own text."""
+    write_by_day(readable_events(log), typed_path)
+    unreadable = typed_events(log, keep_text=True).where("business_date IS NULL OR ingested_at IS NULL")
+    as_delivered(unreadable).hint("rebalance").write.parquet(quarantine_path, mode="overwrite")
+
+
+def merge_states(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The latest event of each order-day over typed stored states and a typed batch, with the ``action`` taken."""
+    candidates = [side.withColumn("is_stored", F.lit(side is stored)) for side in (stored, batch)]
+    # ``is_stored`` breaks the tie between an event and its own copy, so a repeated batch displaces nothing.
+    merged = (
+        candidates[0]
+        .unionByName(candidates[1], allowMissingColumns=True)
+        .groupBy(*ORDER_DAY)
+        .agg(latest_state("is_stored", *PAYLOAD, "source_file").alias("latest"), F.max("is_stored").alias("was_stored"))
+    )
+    action = "CASE WHEN latest.is_stored THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END AS action"
+    return merged.selectExpr(*ORDER_DAY, "latest.*", action).selectExpr(*ORDER_STATE_SCHEMA.names)
+
+
+class OrderStateTable:
+    """The latest event of every order-day, stored by business day. It can always be rebuilt from the log."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.lock_folder = Location(spark, f"{path.rstrip('/')}.lock")
+
+    def read(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, TYPED_EVENT_SCHEMA)
+
+    def rebuild(self, log: DataFrame) -> None:
+        with exclusive(self.lock_folder):
+            write_by_day(latest_events(readable_events(log)).withColumn("action", F.lit("inserted")), self.path)
+
+    def merge(self, events: DataFrame) -> DataFrame:
+        """Merge new events in, rewriting only their business days; return all states with this merge's ``action``."""
+        with exclusive(self.lock_folder), cached(readable_events(events)) as batch:
+            touched = on_days([day for (day,) in batch.select("business_date").distinct().collect()])
+            write_by_day(merge_states(self.read().where(touched), batch), self.path, only_days_present=True)
+        states = read_or_empty(self.spark, self.path, ORDER_STATE_SCHEMA)
+        return states.withColumn("action", F.when(touched, F.col("action")).otherwise("kept"))
