@@ -41,6 +41,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def number(self) -> int:
+        """The number in a name of the form ``label=<number>``."""
+        return int(self.name.partition("=")[2])
+
     @property
     def uri(self) -> str:
         """The absolute form of the path, with its file system."""
@@ -57,7 +62,7 @@ class Location:
 
     def next_child(self, label: str) -> Self:
         """The first unused ``label=<number>`` entry. Numbers of unfinished writes are never used again."""
-        taken = [int(child.name.partition("=")[2]) for child in self.children(f"{label}=*")]
+        taken = [child.number for child in self.children(f"{label}=*")]
         return self / f"{label}={max(taken, default=0) + 1:09d}"
 
     def modification_times(self) -> dict[str, float]:

@@ -160,9 +160,9 @@ class Sequences:
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Measure ``rows`` and cut their hot keys. They are read again later, so checkpoint costly ones."""
-        load = measure_load(rows, keys)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], load: KeyLoad | None = None) -> Self:
+        """Cut the hot keys of ``rows``. They are read more than once, so checkpoint costly ones."""
+        load = load or measure_load(rows, keys)
         return cls(_with_slices(rows, keys, order, load) if load.hot else rows, keys, order, bool(load.hot))
 
     @property

@@ -49,7 +49,11 @@ class KeyLoad:
 
 
 def measure_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
-    """Scan the key columns of ``rows`` once. Checkpoint rows that are costly to compute before passing them."""
+    """Scan the key columns of ``rows`` once.
+
+    The result also serves for longer keys that include these, and for large subsets of these rows. So it can be
+    taken from a cheap scan, such as the log's ``order_id``, in place of rows that are costly to compute.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(max(partitions, MIN_TASKS), MAX_TASKS)
     buckets = tasks * BUCKETS_PER_TASK
@@ -60,6 +64,11 @@ def measure_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     return KeyLoad(key_bucket(keys, buckets), total_rows, tasks, hot)
 
 
+def order_load(log: DataFrame) -> KeyLoad:
+    """The load for operators keyed by order-day, measured without parsing any day or time."""
+    return measure_load(log, ["order_id"])
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], load: KeyLoad | None = None
 ) -> DataFrame:
@@ -87,13 +96,13 @@ def salted_join(
 
 
 def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], load: KeyLoad | None = None, /, **aggregates: Column
 ) -> DataFrame:
     """Add aggregates of each row's whole group to the row.
 
     Without hot keys this is one window. With them, the groups are aggregated and joined back with salt.
     """
-    load = measure_load(rows, keys)
+    load = load or measure_load(rows, keys)
     if not load.hot:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})

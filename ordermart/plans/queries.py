@@ -25,7 +25,7 @@ from ordermart.plans.staged import process_extract
 from ordermart.schema import EVENT_SCHEMA, RUN_STAMPS, TYPED_EVENT_SCHEMA
 from ordermart.sinks.marts import CsvMart, Mart, ParquetMart, TableMart
 from ordermart.sinks.partitioned import read_or_empty
-from ordermart.sinks.queries import empty_mart, scratch_log, scratch_marts
+from ordermart.sinks.scratch import empty_mart, scratch_log, scratch_marts
 from ordermart.sources.staged_csv import parse_records
 from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table
 from ordermart.window import Day, RunWindow, scheduled_time, to_day

@@ -8,7 +8,7 @@ from ordermart.operators.components import connected_components
 from ordermart.operators.latest import first_per_key, first_state, latest_events, latest_state, top_per_key
 from ordermart.operators.parsing import dated_events, readable_events
 from ordermart.operators.sequences import Sequences, following, last_seen, next_seen, position, previous
-from ordermart.operators.skew import with_group_aggregates
+from ordermart.operators.skew import order_load, with_group_aggregates
 from ordermart.schema import ARRIVAL_ORDER, ORDER_DAY
 from ordermart.workspace import checkpoint
 
@@ -99,7 +99,7 @@ def customer_groups(log: DataFrame) -> DataFrame:
     """
     events = dated_events(log.select("event_id", *ORDER_DAY, "customer_id"))
     # Linking each customer to the least one of the order connects them all without forming every pair.
-    anchored = with_group_aggregates(events, ORDER_DAY, ["event_id"], anchor=F.min("customer_id"))
+    anchored = with_group_aggregates(events, ORDER_DAY, ["event_id"], order_load(log), anchor=F.min("customer_id"))
     links = checkpoint(anchored.select("customer_id", "anchor").distinct())
     linked = with_group_aggregates(
         connected_components(links).withColumnRenamed("node", "customer_id"),

@@ -8,13 +8,14 @@ from ordermart.functions.temporal import day_literal, end_of_day
 from ordermart.operators.latest import latest_state
 from ordermart.operators.parsing import readable_events
 from ordermart.operators.sequences import Sequences, following, position, previous, size
+from ordermart.operators.skew import order_load
 from ordermart.schema import ARRIVAL_ORDER, EVENT_COLUMNS, ORDER_DAY, PAYLOAD
 from ordermart.window import Day, to_day
 
 
 def order_histories(log: DataFrame) -> Sequences:
     """The readable events of each order-day in the order of their arrival."""
-    return Sequences.of(readable_events(log), ORDER_DAY, ARRIVAL_ORDER)
+    return Sequences.of(readable_events(log), ORDER_DAY, ARRIVAL_ORDER, order_load(log))
 
 
 def states_as_of(log: DataFrame, process_date: Day) -> DataFrame:

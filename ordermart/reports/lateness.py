@@ -9,7 +9,7 @@ from ordermart.functions.events import feed, same_payload
 from ordermart.functions.temporal import lag_days, seconds_between
 from ordermart.operators.latest import latest_state
 from ordermart.operators.parsing import readable_events
-from ordermart.operators.skew import with_group_aggregates
+from ordermart.operators.skew import order_load, with_group_aggregates
 from ordermart.schema import ORDER_DAY, PAYLOAD
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
 
@@ -45,7 +45,7 @@ def missed_events(log: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) ->
     The effect is ``missing_order`` if the mart never saw the order, ``harmless`` for a resend, or else ``changed``.
     """
     frozen = latest_state(*PAYLOAD, where=f"lag_days <= {lookback_days}")
-    events = with_group_aggregates(_lagged(log), ORDER_DAY, ["event_id"], frozen=frozen)
+    events = with_group_aggregates(_lagged(log), ORDER_DAY, ["event_id"], order_load(log), frozen=frozen)
     effect = F.when(F.isnull("frozen"), "missing_order").when(same_payload("frozen"), "harmless").otherwise("changed")
     late = events.where(f"lag_days > {lookback_days}").withColumn("effect", effect)
     return late.selectExpr(

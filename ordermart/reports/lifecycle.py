@@ -9,7 +9,7 @@ from ordermart.operators.latest import latest_events
 from ordermart.operators.markov import ending_odds
 from ordermart.operators.parsing import readable_events
 from ordermart.operators.sequences import Sequences, following, position, previous, size
-from ordermart.operators.skew import with_group_aggregates
+from ordermart.operators.skew import order_load, with_group_aggregates
 from ordermart.reports.history import order_histories
 from ordermart.schema import ORDER_DAY
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
@@ -81,10 +81,10 @@ def daily_backlog(log: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) ->
 
 def first_payments(log: DataFrame) -> DataFrame:
     """Each order-day that was ever pending: its earliest ``pending_at``, and the first ``paid_at`` from then on."""
-    events = readable_events(log.where("status IN ('pending', 'paid')"))
+    events = log.where("status IN ('pending', 'paid')")
     start = F.expr("min(IF(status = 'pending', ingested_at, NULL))")
     return (
-        with_group_aggregates(events, ORDER_DAY, ["event_id"], pending_at=start)
+        with_group_aggregates(readable_events(events), ORDER_DAY, ["event_id"], order_load(events), pending_at=start)
         .where("ingested_at >= pending_at")
         .groupBy(*ORDER_DAY, "pending_at")
         .agg(F.expr("min(IF(status = 'paid', ingested_at, NULL)) AS paid_at"))

@@ -7,6 +7,9 @@
 Every append writes a new *load* folder, which counts only once Spark has marked it complete. A stopped append thus
 leaves nothing behind that a reader sees, and stored files are never touched. A reset or a compaction starts a new
 *generation*, and the last complete generation is the log. Earlier ones are left for the storage's retention rules.
+
+Within a load, each busy business day has a folder of its own. The stragglers of all other days, and events with an
+unreadable day, share the folder of the null day. That keeps a load from scattering into many tiny files.
 """
 
 from collections.abc import Collection, Iterator, Sequence
@@ -14,17 +17,20 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from ordermart.files import SUCCESS, Location
 from ordermart.functions.temporal import parse_day
 from ordermart.operators.filters import on_days
 from ordermart.operators.ingest import first_deliveries, unlogged_events
+from ordermart.operators.parsing import dated_events
 from ordermart.schema import EVENT_SCHEMA, extended
 from ordermart.sinks.lock import exclusive
-from ordermart.sinks.partitioned import write_by_day
 from ordermart.workspace import local_table
 
+MIN_EVENTS_PER_DAY_FOLDER = 100_000
+
 _ADOPTED_TABLE = "_ADOPTED_TABLE"
 _RETIRED_IDS = "retired_ids"
 
@@ -32,13 +38,14 @@ _RETIRED_IDS = "retired_ids"
 class EventLog:
     """The event log stored under ``path``. One that does not exist yet reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, min_events_per_day_folder: int = MIN_EVENTS_PER_DAY_FOLDER):
         self.spark = spark
+        self.min_events_per_day_folder = min_events_per_day_folder
         self.root = Location(spark, path)
         self.lock_folder = self.root / "_lock"
 
     def read(self, days: Collection[date] | None = None, schema: StructType = EVENT_SCHEMA) -> DataFrame:
-        """The events as they were delivered: all of them, or those of ``days``, opening only these days' files."""
+        """The events as they were delivered: all of them, or those of ``days``, skipping other days' folders."""
         generation = self._generation()
         events = self.read_loads(self._loads(generation), days, schema)
         if generation and (generation / _ADOPTED_TABLE).exists():
@@ -66,20 +73,22 @@ class EventLog:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(extended(schema, day=DateType())).option("basePath", self.root.path)
         events = reader.parquet(*(load.path for load in loads))
-        return (events if days is None else events.where(on_days(days, "day"))).selectExpr(*schema.names)
+        if days is not None:
+            events = events.where(on_days(days, "day") | F.isnull("day")).where(on_days(days))
+        return events.selectExpr(*schema.names)
 
     def append(self, deliveries: DataFrame) -> None:
         """Store the first whole delivery of each event id that the log lacks, creating the log if need be."""
         with exclusive(self.lock_folder):
             if generation := self._generation():
-                self._add_load(generation, unlogged_events(deliveries, self.known_ids()))
+                self._add_load(generation, unlogged_events(deliveries, self.known_ids()), drawn_from=deliveries)
             else:
                 self.reset(deliveries)
 
     def reset(self, deliveries: DataFrame) -> None:
         """Forget all stored events and ids, and load ``deliveries`` in their place."""
         with self._next_generation() as generation:
-            self._add_load(generation, first_deliveries(deliveries))
+            self._add_load(generation, first_deliveries(deliveries), drawn_from=deliveries)
 
     def adopt(self, table_path: str) -> None:
         """Start the log afresh from an existing Parquet table of unique events, which is read in place."""
@@ -92,7 +101,7 @@ class EventLog:
         Hold the log's lock from the read that ``events`` comes from, or an append in between would be lost.
         """
         with self._next_generation() as generation:
-            kept = self.read_loads([self._add_load(generation, events)])
+            kept = self.read_loads([self._add_load(generation, events, drawn_from=self.read())])
             self.known_ids().join(kept, "event_id", "left_anti").write.parquet((generation / _RETIRED_IDS).path)
 
     def unacknowledged_loads(self, consumer: str) -> list[Location]:
@@ -120,9 +129,14 @@ class EventLog:
     def _loads(generation: Location | None) -> list[Location]:
         return generation.children("load=*", holding=SUCCESS) if generation else []
 
-    @staticmethod
-    def _add_load(generation: Location, events: DataFrame) -> Location:
+    def _add_load(self, generation: Location, events: DataFrame, drawn_from: DataFrame) -> Location:
+        """Write ``events``. Busy days are told from the rows they are ``drawn_from``, which are cheaper to scan."""
+        counts = drawn_from.groupBy("business_date").count().where(f"count >= {self.min_events_per_day_folder}")
+        busy_days = [day for (day,) in dated_events(counts).select("business_date").collect()]
+        placed = events.withColumn("day", F.when(on_days(busy_days), parse_day("business_date")))
         load = generation.next_child("load")
-        write_by_day(events.withColumn("day", parse_day("business_date")), load.path, "day")
+        # Sorting lets readers skip row groups within the shared folder.
+        arranged = placed.hint("rebalance", "business_date").sortWithinPartitions("day", "business_date", "event_id")
+        arranged.write.parquet(load.path, partitionBy="day")
         load.mark_complete()
         return load

@@ -7,14 +7,14 @@ from ordermart.files import Location
 from ordermart.workspace import local_table
 
 
-def write_by_day(rows: DataFrame, path: str, column: str = "business_date", only_days_present: bool = False) -> None:
+def write_by_day(rows: DataFrame, path: str, only_days_present: bool = False) -> None:
     """Overwrite the table at ``path``, or with ``only_days_present`` just the days that ``rows`` has.
 
     Rebalancing gives a quiet day one file and lets adaptive execution split a busy day over many tasks.
     """
     scope = "dynamic" if only_days_present else "static"
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", scope)
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    writer = rows.hint("rebalance", "business_date").write.option("partitionOverwriteMode", scope)
+    writer.parquet(path, mode="overwrite", partitionBy="business_date")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -4,7 +4,6 @@ The folder's tables are only read. Logs and marts start from them in a scratch f
 their scheduled time, so that results repeat.
 """
 
-from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,38 +12,17 @@ from ordermart.operators.summary import summarise_window
 from ordermart.schema import EVENT_COLUMNS, RUN_STAMPS
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.extract import export_window, extract_path
-from ordermart.sinks.marts import CsvMart, DatabaseMart, Mart, ParquetMart, TableMart, publish
+from ordermart.sinks.marts import CsvMart, DatabaseMart, Mart, ParquetMart, publish
+from ordermart.sinks.scratch import scratch_log, scratch_marts
 from ordermart.sources.database import Database, session_database
 from ordermart.sources.staged_csv import read_extract
-from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table, table_path
+from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table
 from ordermart.window import Day, RunWindow, scheduled_time
 from ordermart.workspace import scratch_folder
 
 # The process date of the window replacements, where the caller gives none.
 DEFAULT_REPLACE_DATE = "2026-02-18"
 
-SomeMart = TypeVar("SomeMart", bound=Mart)
-
-
-def scratch_log(spark: SparkSession, data_dir: str) -> EventLog:
-    """A stored log that starts as the folder's ``orders_raw``."""
-    log = EventLog(spark, scratch_folder(spark, "log"))
-    log.adopt(table_path(data_dir, "orders_raw"))
-    return log
-
-
-def scratch_marts(spark: SparkSession, data_dir: str, *kinds: type[SomeMart]) -> list[SomeMart]:
-    """One file mart of each kind, all starting as the folder's ``stored_summary``."""
-    folder = scratch_folder(spark, "marts")
-    marts = [kind(spark, f"{folder}/{kind.__name__}") for kind in kinds]
-    publish(read_table(spark, data_dir, "stored_summary"), None, marts)
-    return marts
-
-
-def empty_mart(spark: SparkSession, kind: type[SomeMart] = TableMart) -> SomeMart:
-    """A file mart that does not exist yet."""
-    return kind(spark, f"{scratch_folder(spark, 'marts')}/{kind.__name__}")
-
 
 def _replace_window(spark: SparkSession, data_dir: str, mart: Mart, process_date: Day) -> None:
     window = RunWindow.ending(process_date)

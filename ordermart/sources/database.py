@@ -7,7 +7,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators.filters import extract_window
+from ordermart.operators.filters import extract_window, in_window
 from ordermart.schema import EVENT_SCHEMA, TEXT_COLUMNS
 from ordermart.window import RunWindow
 from ordermart.workspace import runs_in_one_process
@@ -89,9 +89,9 @@ def read_window(database: Database, table: str, window: RunWindow) -> DataFrame:
     arrival cutoff, because times in text do not sort as instants.
     """
     column = database.quoted_columns(table)
-    in_window = f"{column['business_date']} BETWEEN '{window.first_day}' AND '{window.process_date}'"
+    window_days = f"{column['business_date']} BETWEEN '{window.first_day}' AND '{window.process_date}'"
     bounds = f"COUNT(*) AS events, MIN({column['event_id']}) AS lowest, MAX({column['event_id']}) AS highest"
-    events, lowest, highest = database.read(f"(SELECT {bounds} FROM {table} WHERE {in_window}) id_range").first()
+    events, lowest, highest = database.read(f"(SELECT {bounds} FROM {table} WHERE {window_days}) id_range").first()
     ranges = {}
     if events:
         ranges = {
@@ -101,7 +101,8 @@ def read_window(database: Database, table: str, window: RunWindow) -> DataFrame:
             "numPartitions": min(database.max_connections, ceil(events / ROWS_PER_FETCH)),
         }
     columns = [f"CAST({each.name} AS {each.dataType.simpleString()}) AS {each.name}" for each in EVENT_SCHEMA]
-    return extract_window(database.read(table, **ranges).selectExpr(*columns), window)
+    # Filtered before the casts, behind which the condition would not reach the database.
+    return extract_window(in_window(database.read(table, **ranges), window).selectExpr(*columns), window)
 
 
 def copy_events(events: DataFrame, database: Database, table: str) -> None:

@@ -107,17 +107,17 @@ class CarriedRows:
     def write(self, rows: DataFrame, batch_id: int, note: str = "") -> None:
         """Hand on ``rows``, and a short ``note`` for whatever else the next batch must know."""
         rows.to(self.schema).write.parquet(self._slot(batch_id).path, mode="overwrite")
-        (self._slot(batch_id) / f"_BATCH_{batch_id}").write_text(note)
+        (self._slot(batch_id) / f".batch={batch_id}").write_text(note)
 
     def read(self, batch_id: int) -> tuple[DataFrame, str]:
         """The rows and the note that were handed to batch ``batch_id``."""
         if batch_id == 0:
             return local_table(self.folder.spark, [], self.schema), ""
         slot = self._slot(batch_id - 1)
-        note = (slot / f"_BATCH_{batch_id - 1}").read_text()
+        note = (slot / f".batch={batch_id - 1}").read_text()
         return self.folder.spark.read.schema(self.schema).parquet(slot.path), note
 
     def read_last(self) -> tuple[DataFrame, str]:
         """What the last batch so far has handed on."""
-        notes = [note for slot in (0, 1) for note in self._slot(slot).children("_BATCH_*")]
-        return self.read(max((int(note.name.rpartition("_")[2]) + 1 for note in notes), default=0))
+        notes = [note for slot in (0, 1) for note in self._slot(slot).children(".batch=*")]
+        return self.read(max((note.number + 1 for note in notes), default=0))

@@ -7,7 +7,7 @@ from ordermart.functions.temporal import parse_instant
 from ordermart.schema import RUN_STAMPS
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.marts import TableMart
-from ordermart.sinks.queries import empty_mart, scratch_log, scratch_marts
+from ordermart.sinks.scratch import empty_mart, scratch_log, scratch_marts
 from ordermart.sources.tables import read_log, read_table
 from ordermart.streaming.ingest import DeliveryStream, TopicStream
 from ordermart.streaming.monitors import ArrivalWindowStream, ResendBurstStream

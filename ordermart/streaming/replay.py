@@ -11,25 +11,27 @@ from ordermart.workspace import scratch_folder
 DEFAULT_BATCHES = 3
 
 
+def _cut_into_batches(table: DataFrame, ascending: Column, batches: int, folder: Location) -> list[Location]:
+    placed = computed_once(table, _place=ascending.cast("bigint"))
+    (ends,) = placed.select(F.percentile_approx("_place", [n / batches for n in range(1, batches + 1)], 100)).first()
+    passed = [f"IF(_place > {end}, 1, 0)" for end in (ends or [])[:-1]]
+    numbered = placed.selectExpr("* EXCEPT (_place)", f"{' + '.join(passed) or 0} AS batch")
+    numbered.write.parquet(folder.path, partitionBy="batch")
+    return sorted(folder.children("batch=*"), key=lambda batch: batch.number)
+
+
 def replay(table: DataFrame, job: StreamJob, ascending: Column, batches: int = DEFAULT_BATCHES) -> None:
     """Run a new ``job`` over all of ``table``, in about equal ``batches`` of ``ascending`` values, nulls first.
 
-    Each batch lands as a folder of files that the job reads as a file stream. Rows with equal values stay together.
-    The job stops after every batch, and resumes from its checkpoint for the next.
+    Each batch lands as a folder of many files, which the job reads as a file stream. Rows with equal values stay
+    together. The job stops after every batch, and resumes from its checkpoint for the next.
     """
     if batches < 1:
         raise ValueError(f"a replay needs at least one batch, got {batches}")
     spark = table.sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
-    waiting, landed = folder / "waiting", folder / "landed"
-
-    placed = computed_once(table, _place=ascending.cast("bigint"))
-    (ends,) = placed.select(F.percentile_approx("_place", [n / batches for n in range(1, batches + 1)], 1000)).first()
-    passed = [f"IF(_place > {end}, 1, 0)" for end in (ends or [])[:-1]]
-    numbered = placed.selectExpr("* EXCEPT (_place)", f"format_string('%06d', {' + '.join(passed) or 0}) AS batch")
-    numbered.write.parquet(waiting.path, partitionBy="batch")
-
-    for batch in waiting.children("batch=*"):
-        batch.move_to(landed / batch.name)
-        stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(landed.path)
+    landing = folder / "landing"
+    for batch in _cut_into_batches(table, ascending, batches, folder / "waiting"):
+        batch.move_to(landing / batch.name)
+        stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(landing.path)
         job.start(stream).awaitTermination()

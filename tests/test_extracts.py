@@ -1,0 +1,105 @@
+import csv
+from pathlib import Path
+from uuid import uuid4
+
+import pytest
+
+from ordermart.plans.staged import process_extract
+from ordermart.schema import EVENT_COLUMNS
+from ordermart.sinks import extract
+from ordermart.sinks.extract import export_window, extract_path
+from ordermart.sinks.marts import CsvMart, ParquetMart, TableMart
+from ordermart.sinks.queries import staging_export
+from ordermart.sources import database
+from ordermart.sources.database import embedded_database, read_window
+from ordermart.sources.queries import message_schema_validation, relational_scan
+from ordermart.sources.staged_csv import read_extract
+from ordermart.sql import statement_for
+from ordermart.window import RunWindow
+from tests.comparison import assert_matches_sql
+from tests.odd_tables import ODD_TEXT
+from tests.rows import event, figures, log_of, physical_plan, typical_batch, values
+
+
+def csv_files(folder: str) -> list[list[list[str]]]:
+    files = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as text:
+            files.append(list(csv.reader(text)))
+    return files
+
+
+def test_export_counts_resends_and_overwrites_down_to_a_header(spark, tmp_path):
+    log, folder = log_of(spark, *typical_batch("2026-03-16")), str(tmp_path)
+    assert export_window(log, folder, "2026-03-16") == 6
+    orders = values(read_extract(spark, extract_path(folder, "2026-03-16")), "position", "order_id")
+    assert [order for _, order in orders] == [1004, 1001, 1001, 1002, 1003, 1003]
+    assert export_window(log, folder, "2026-03-16", lookback_days=0) == 0
+    assert csv_files(extract_path(folder, "2026-03-16")) == [[list(EVENT_COLUMNS)]]
+
+
+def test_exported_text_reaches_other_csv_readers_unchanged(spark, tmp_path):
+    log = log_of(spark, *(event(number, status=text, source=text) for number, text in enumerate(ODD_TEXT)))
+    export_window(log, str(tmp_path), "2026-03-16")
+    records = [record for file in csv_files(extract_path(str(tmp_path), "2026-03-16")) for record in file[1:]]
+    assert [(record[3], record[7]) for record in records] == [(text, text) for text in ODD_TEXT]
+
+
+def test_positions_run_on_across_files(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(extract, "MAX_RECORDS_PER_FILE", 300)
+    assert_matches_sql(staging_export(spark, odd_dir), statement_for(staging_export), odd_dir)
+
+
+def test_one_large_file_is_split_and_still_numbered(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    with path.open("w", newline="") as text:
+        csv.writer(text).writerows([EVENT_COLUMNS, *(event(line) for line in range(2, 2000))])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    records = read_extract(session, str(path), multi_line=False)
+    assert values(records, "line_no", "event_id") == [(line, line) for line in range(2, 2000)]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_processing_a_file_sets_broken_records_aside(spark, tmp_path, multi_line):
+    path, rejects = tmp_path / "extract.csv", str(tmp_path / "rejects")
+    # Made-up damage: a cut record, a surplus field, a decimal comma and a header in mid-file.
+    broken = [event(7)[:5], (*event(8), "surplus"), event(9, amount="1,5"), EVENT_COLUMNS]
+    with path.open("w", newline="") as text:
+        csv.writer(text).writerows([EVENT_COLUMNS, *broken, *typical_batch("2026-03-16")])
+    marts = [kind(spark, str(tmp_path / kind.__name__)) for kind in (CsvMart, TableMart, ParquetMart)]
+
+    assert process_extract(read_extract(spark, str(path), multi_line), marts, rejects, "2026-03-15") == 4
+
+    verdicts = values(spark.read.parquet(rejects), "line_no", "verdict")
+    assert verdicts == [(2, "bad_shape"), (3, "bad_shape"), (4, "bad_number"), (5, "bad_number")]
+    assert figures(marts[0].read()) == [("2026-03-14", "paid", 1, 150.0), ("2026-03-15", "paid", 3, 400.0)]
+    assert values(marts[0].read()) == values(marts[1].read()) == values(marts[2].read())
+
+
+def test_divided_database_read_gives_each_event_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(database, "ROWS_PER_FETCH", 1000)
+    events = relational_scan(spark, odd_dir)
+    assert "*GreaterThanOrEqual(business_date,2026-03-14)" in physical_plan(events)
+    assert events.rdd.getNumPartitions() > 1
+    assert_matches_sql(events, statement_for(relational_scan), odd_dir)
+
+
+def test_database_table_made_by_another_tool_is_read(spark):
+    source, table = embedded_database(spark), f"events_{uuid4().hex[:8]}"
+    source.run_transaction(
+        [
+            f"""CREATE TABLE {table} (note INT, event_id INT, order_id INT, customer_id INT, status VARCHAR(9),
+                amount DOUBLE, business_date VARCHAR(10), ingested_at VARCHAR(30), source_file VARCHAR(9))""",
+            *(f"INSERT INTO {table} VALUES {(0, *each)}" for each in typical_batch("2026-03-16")),
+        ]
+    )
+    assert values(read_window(source, table, RunWindow.ending("2026-03-15")), "order_id") == [1001, 1001, 1002, 1003]
+
+
+def test_invalid_messages_are_quarantined_with_their_payload(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "quarantine")
+    invalid = message_schema_validation(spark, odd_dir, path).where("verdict <> 'valid'")
+    quarantine = spark.read.parquet(path)
+    assert values(quarantine, "message_id", "verdict") == values(invalid, "message_id", "verdict")
+    assert values(quarantine.where("payload = 'ping'"), "verdict") == ["not_object"]
