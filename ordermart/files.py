@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -34,8 +34,12 @@ class Location:
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)
 
-    def _statuses(self, pattern: str) -> list:
-        return list(self._file_system.globStatus((self / pattern)._hadoop_path) or [])
+    def _statuses(self, pattern: str) -> Sequence:
+        """The matching entries in name order. They stay in the JVM until they are looked at."""
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
+
+    def _newest_first(self, label: str) -> Iterator[Self]:
+        return (self / status.getPath().getName() for status in reversed(self._statuses(f"{label}=*")))
 
     @property
     def name(self) -> str:
@@ -62,8 +66,12 @@ class Location:
 
     def next_child(self, label: str) -> Self:
         """The first unused ``label=<number>`` entry. Numbers of unfinished writes are never used again."""
-        taken = [child.number for child in self.children(f"{label}=*")]
-        return self / f"{label}={max(taken, default=0) + 1:09d}"
+        newest = next(self._newest_first(label), None)
+        return self / f"{label}={newest.number + 1 if newest else 1:09d}"
+
+    def last_complete_child(self, label: str) -> Self | None:
+        """The newest of the folders from ``next_child`` whose write has finished."""
+        return next((child for child in self._newest_first(label) if (child / SUCCESS).exists()), None)
 
     def modification_times(self) -> dict[str, float]:
         """Seconds since the epoch, by the storage's clock, at which each entry was last written."""

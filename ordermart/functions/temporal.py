@@ -5,20 +5,19 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted forms of a day and of a time. A failed cast costs an exception per row, so the patterns also rule out
-# impossible dates; only February 29 is left for the cast to decide.
-_DAY = (
-    "(?!0000)[0-9]{4}-"
-    "(?:(?:0[1-9]|1[0-2])-(?:[12][0-9]|0[1-9])|(?:0[13-9]|1[0-2])-30|(?:0[13578]|1[02])-31)"
-)
-_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_FRACTION = "(?:[.][0-9]{1,6})?"
-_OFFSET = "[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
+# SQL for a midnight before every readable time.
+START_OF_TIME = "TIMESTAMP_NTZ'0000-01-01 00:00:00'"
+
+# The accepted forms of a day and of the parts of a time. Spark's casts alone would take many more.
+_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_FRACTION = r"(?:\.\d{1,6})?"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 
 
 def parse_day(text: str) -> Column:
     """The date that exactly ``YYYY-MM-DD`` names; null for any other text."""
-    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{_DAY}\z' THEN try_cast({text} AS DATE) END")
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{_DAY}\z' THEN try_to_date({text}) END")
 
 
 def parse_instant(text: str) -> Column:
@@ -28,8 +27,10 @@ def parse_instant(text: str) -> Column:
     means UTC. Spark's own cast would drop an offset instead of applying it.
     """
     wall_clock = f"{_DAY}[ T]{_CLOCK}{_FRACTION}"
+    # Impossible dates are ruled out first, because a failed cast costs an exception per row.
     return F.expr(
         rf"""CASE
+            WHEN try_to_date({text}) IS NULL THEN NULL
             WHEN {text} RLIKE r'\A{wall_clock}Z?\z' THEN try_cast({text} AS TIMESTAMP_NTZ)
             WHEN {text} RLIKE r'\A{wall_clock}{_OFFSET}\z'
                 THEN try_cast(substr({text}, 1, length({text}) - 6) AS TIMESTAMP_NTZ)
@@ -69,7 +70,7 @@ def seconds_between(start: str, end: str) -> Column:
 
 def time_cell(instant: str, seconds: int) -> Column:
     """The number of the ``seconds``-long cell of the UTC clock that holds ``instant``."""
-    return F.expr(f"CAST({instant} - TIMESTAMP_NTZ'0000-01-01 00:00:00' AS BIGINT) DIV {seconds}")
+    return F.expr(f"CAST({instant} - {START_OF_TIME} AS BIGINT) DIV {seconds}")
 
 
 def period_start(period: str, day: str) -> Column:

@@ -84,5 +84,5 @@ def rank_files(log: DataFrame) -> DataFrame:
         f"sqrt(aggregate(deviations.squared, 0D, (sum, each) -> sum + each) / {len(TRAITS)}) AS anomaly_score",
         "array_max(deviations).trait AS main_trait",
     )
-    ranking = Sequences.of(scored.withColumn("ordinariness", -F.col("anomaly_score")), [], ["ordinariness", "source_file"])
-    return ranking.annotate(anomaly_rank=position()).rows.drop("ordinariness")
+    ranking = Sequences.of(scored.selectExpr("*", "-anomaly_score AS negated"), [], ["negated", "source_file"])
+    return ranking.annotate(anomaly_rank=position()).rows.drop("negated")

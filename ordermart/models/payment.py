@@ -74,7 +74,7 @@ class PaymentModel:
         return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        local_table(spark, [astuple(self)], _MODEL_SCHEMA).write.parquet(path, mode="overwrite")
+        local_table(spark, [astuple(self)], _MODEL_SCHEMA).write.parquet(path)
 
     def score(self, first_events: DataFrame) -> DataFrame:
         """Add ``paid_probability``, strictly between 0 and 1, to the typed first events of orders."""

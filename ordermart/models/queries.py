@@ -9,7 +9,7 @@ from ordermart.models.segments import SegmentModel, paying_customers
 from ordermart.schema import ORDER_DAY
 from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log
 from ordermart.window import Day, to_day
-from ordermart.workspace import checkpoint, scratch_folder
+from ordermart.workspace import checkpoint, scratch_path
 
 
 def open_day_nowcast(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_PROCESS_DATE) -> DataFrame:
@@ -29,7 +29,7 @@ def payment_outcome_model(
     is_training = f"business_date < '{to_day(train_before)}'"
     orders = checkpoint(pending_orders(read_log(spark, data_dir)))
     model = PaymentModel.fit(orders.where(is_training))
-    model.save(spark, model_path or f"{scratch_folder(spark, 'models')}/payment")
+    model.save(spark, model_path or scratch_path(spark, "model"))
     scored = model.score(orders.where(f"NOT {is_training}"))
     return scored.selectExpr(*ORDER_DAY, "amount", "ended_paid", "paid_probability")
 
@@ -40,7 +40,7 @@ def customer_segments(
     """The paying customers of the last 90 days in five segments; the scaling and the centres are saved."""
     customers = checkpoint(paying_customers(read_log(spark, data_dir), as_of))
     model = SegmentModel.fit(customers)
-    model.save(spark, model_path or f"{scratch_folder(spark, 'models')}/segments")
+    model.save(spark, model_path or scratch_path(spark, "model"))
     return model.assign(customers)
 
 

@@ -1,6 +1,6 @@
 """Customer segments by recency, frequency and spend, found with k-means."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Self
 
 from pyspark.ml.clustering import KMeans
@@ -65,8 +65,7 @@ class SegmentModel:
         return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        model = local_table(spark, [(self.means, self.deviations, self.centres)], _MODEL_SCHEMA)
-        model.write.parquet(path, mode="overwrite")
+        local_table(spark, [astuple(self)], _MODEL_SCHEMA).write.parquet(path)
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add the ``segment`` with the nearest centre."""
@@ -91,7 +90,8 @@ class SegmentModel:
     def _fill_empty_segments(self, customers: DataFrame, segments: int) -> None:
         """Where many customers coincide, k-means can come up short; the worst-served ones then found the rest."""
         while len(self.centres) < segments:
-            distance, farthest = customers.select(F.max(F.struct(self._nearest()["distance"], self._point()))).first()[0]
+            worst_served = F.max(F.struct(self._nearest()["distance"], self._point()))
+            distance, farthest = customers.select(worst_served).first()[0]
             if distance < _SAME_POINT:
                 return
             self.centres.append(farthest)

@@ -10,5 +10,6 @@ history AS (
 ),
 levels AS (SELECT weekday, avg(step) AS mean_step, avg(revenue) AS mean_revenue FROM history GROUP BY weekday),
 trend AS (SELECT regr_slope(revenue - mean_revenue, step - mean_step) AS slope FROM history JOIN levels USING (weekday))
-SELECT business_date, revenue AS actual_amount, mean_revenue + (SELECT slope FROM trend) * (step - mean_step) AS forecast_amount
+SELECT business_date, revenue AS actual_amount,
+    mean_revenue + (SELECT slope FROM trend) * (step - mean_step) AS forecast_amount
 FROM days JOIN levels USING (weekday) LEFT JOIN history USING (step)

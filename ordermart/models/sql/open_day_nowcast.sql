@@ -1,7 +1,8 @@
 WITH $events, $aged_states,
 totals AS (SELECT business_date, status, age, sum(exact_amount) AS total FROM aged_states GROUP BY ALL),
 closed AS (
-    SELECT status, age, CAST(sum(total) AS DOUBLE) AS total FROM totals WHERE business_date <= DATE '2026-03-14' GROUP BY ALL
+    SELECT status, age, CAST(sum(total) AS DOUBLE) AS total FROM totals
+    WHERE business_date <= DATE '2026-03-14' GROUP BY ALL
 )
 SELECT known.business_date, known.status, known.age AS age_days, CAST(known.total AS DOUBLE) AS known_amount,
     CASE WHEN same_age.total <> 0 THEN coalesce(frozen.total, 0) / same_age.total ELSE 1 END AS factor,

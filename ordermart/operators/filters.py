@@ -43,6 +43,14 @@ def known_by(events: DataFrame, process_date: Day) -> DataFrame:
     return events.where(F.col("ingested_at") < end_of_day(day_literal(to_day(process_date))))
 
 
+def arrived_on(log: DataFrame, day: Day) -> DataFrame:
+    """The readable events that arrived on one UTC date, typed."""
+    day = f"DATE'{to_day(day)}'"
+    # An offset moves a time by less than a day, so this first test is safe on text too, and it reaches the scan.
+    nearby = log.where(f"ingested_at >= string({day} - 1) AND ingested_at < string({day} + 2)")
+    return readable_events(nearby).where(f"CAST(ingested_at AS DATE) = {day}")
+
+
 def in_time(events: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """The typed events that arrived while daily runs still recomputed their business day."""
     return events.where(lag_days() <= lookback_days)

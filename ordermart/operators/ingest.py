@@ -30,14 +30,19 @@ def already_logged(log: DataFrame, deliveries: DataFrame, max_broadcast_ids: int
     """The rows of ``log`` whose event id is delivered again.
 
     An id may return under any business day, so all days are searched, though only within the batch's id range. The
-    batch is counted first: a small one is broadcast, which leaves the log unshuffled, and a large one is joined.
+    batch is counted first. A small one is broadcast, which leaves the log unshuffled. For a large one, the range is
+    cut into at most as many blocks as may be broadcast, and only the log's rows in blocks with a delivery are joined.
     """
-    ids = deliveries.select("event_id")
-    count, lowest, highest = ids.selectExpr("count(event_id)", "min(event_id)", "max(event_id)").first()
+    ids = deliveries.select("event_id").dropna()
+    count, lowest, highest = ids.selectExpr("count(*)", "min(event_id)", "max(event_id)").first()
     if count == 0:
         return log.limit(0)
     in_range = log.where(f"event_id >= {lowest} AND event_id <= {highest}")
-    return in_range.join(F.broadcast(ids) if count <= max_broadcast_ids else ids.distinct(), "event_id", "left_semi")
+    if count <= max_broadcast_ids:
+        return in_range.join(F.broadcast(ids), "event_id", "left_semi")
+    block = F.shiftright("event_id", ((highest - lowest) // max_broadcast_ids).bit_length())
+    blocks = F.broadcast(ids.select(block.alias("block")).distinct())
+    return in_range.join(blocks, block == F.col("block"), "left_semi").join(ids.distinct(), "event_id", "left_semi")
 
 
 def unlogged_events(deliveries: DataFrame, log: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ def _square_matrix(moves: DataFrame) -> DataFrame:
 
 
 def _square_by_joins(moves: DataFrame) -> DataFrame:
-    chain = moves.selectExpr("source", "coalesce(target, source) AS target", "target IS NULL AS ended", "count AS weight")
+    chain = moves.selectExpr(
+        "source", "coalesce(target, source) AS target", "target IS NULL AS ended", "count AS weight"
+    )
     outcomes = None
     while True:
         chain = scratch_table(chain)

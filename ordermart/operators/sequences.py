@@ -119,8 +119,8 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], loa
     max_fences = 2 * load.tasks * PIECES_PER_TASK
     # Any fences give the same results, so the sample can be capped. The cap bounds everything that is broadcast here.
     sample = (
-        keyed.where(load.bucket.isin(*load.hot))
-        .where(f"pmod(xxhash64(_key, {place}), {stride}) = 0")
+        keyed.where(load.is_hot)
+        .where(f"pmod(xxhash64({order[-1]}), {stride}) = 0")
         .selectExpr("_key", f"{place} AS place")
         .limit(max_fences * SAMPLES_PER_SLICE)
     )
@@ -143,7 +143,7 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], loa
 
 @dataclass(frozen=True)
 class Sequences:
-    """The rows of each key in ascending ``order``, whose columns must tell the rows of a key apart.
+    """The rows of each key in ascending ``order``, whose last column is an id that breaks all ties.
 
     Steps can be chained, and share one shuffle::
 
@@ -157,13 +157,17 @@ class Sequences:
     frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool
+    load: KeyLoad
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], load: KeyLoad | None = None) -> Self:
         """Cut the hot keys of ``rows``. They are read more than once, so checkpoint costly ones."""
         load = load or measure_load(rows, keys)
-        return cls(_with_slices(rows, keys, order, load) if load.hot else rows, keys, order, bool(load.hot))
+        return cls(_with_slices(rows, keys, order, load) if load.hot else rows, keys, order, load)
+
+    @property
+    def sliced(self) -> bool:
+        return bool(self.load.hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -193,7 +197,8 @@ class Sequences:
         place = f"struct({', '.join(self.order)})"
         across = _windows(["_hot_key"], ["_slice"])
         summaries = (
-            self.frame.where("_hot_key IS NOT NULL")
+            # The first condition reaches the scan, so the other keys' rows are not even parsed.
+            self.frame.where(self.load.is_hot & F.isnotnull("_hot_key"))
             .groupBy("_hot_key", "_slice")
             .agg(*(F.expr(measure.summary.format(order=place)).alias(name) for name, measure in measures.items()))
         )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.workspace import local_table
@@ -23,6 +23,11 @@ PIECES_PER_TASK = 4
 MIN_HOT_ROWS = 1000
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle's rows should be shared."""
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_TASKS), MAX_TASKS)
+
+
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     """The hash bucket of a row's key. Without keys, all rows share one."""
     return F.expr(f"CAST(pmod(xxhash64({', '.join(keys) or 0}), {buckets}) AS INT)")
@@ -42,6 +47,10 @@ class KeyLoad:
     tasks: int
     hot: dict[int, int]
 
+    @property
+    def is_hot(self) -> Column:
+        return self.bucket.isin(*self.hot)
+
     @property
     def piece_rows(self) -> int:
         """The size of the pieces into which hot keys are cut."""
@@ -54,8 +63,7 @@ def measure_load(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     The result also serves for longer keys that include these, and for large subsets of these rows. So it can be
     taken from a cheap scan, such as the log's ``order_id``, in place of rows that are costly to compute.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(max(partitions, MIN_TASKS), MAX_TASKS)
+    tasks = task_count(rows.sparkSession)
     buckets = tasks * BUCKETS_PER_TASK
     counts = bucket_counts(rows, keys, buckets)
     total_rows = sum(counts.values())

@@ -4,7 +4,6 @@ Only the last run to cover a business day leaves a trace in the mart. So each da
 of that run.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,14 +12,12 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.temporal import day_literal
 from ordermart.operators.filters import extract_window, in_time
-from ordermart.operators.requests import last_run_per_day, refused_requests
+from ordermart.operators.requests import last_run_per_day, report_refusals
 from ordermart.operators.summary import stamp, summarise_as_of, summarise_orders
 from ordermart.sinks.marts import Mart, publish
 from ordermart.window import DEFAULT_LOOKBACK_DAYS, Day, RunWindow
 from ordermart.workspace import local_table
 
-logger = logging.getLogger(__name__)
-
 
 def summarise_range(
     log: DataFrame,
@@ -49,14 +46,6 @@ def run_backfill(
     publish(summarise_range(log, first_date, last_date, lookback_days, processed_at), days, marts)
 
 
-def report_refusals(requests: DataFrame) -> DataFrame:
-    """Log how many requests are refused for each reason, and return those requests."""
-    refused = refused_requests(requests)
-    for reason, count, first_id in refused.groupBy("refusal").agg(F.count("*"), F.min("run_id")).collect():
-        logger.warning("refused %d run request(s) for %s, the first being run %d", count, reason, first_id)
-    return refused
-
-
 def replay_requests(log: DataFrame, marts: Sequence[Mart], requests: DataFrame) -> DataFrame:
     """Leave the marts as running all ``requests`` in trigger order would, and return the refused ones."""
     plan = last_run_per_day(requests)

@@ -14,7 +14,7 @@ from ordermart.schema import ARRIVAL_ORDER, EVENT_SCHEMA, ORDER_DAY, extended
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.lock import exclusive
 
-# ``absorbed`` counts the events removed in favour of a kept one. It is null for events loaded since the last compaction.
+# ``absorbed`` counts the events removed in favour of a kept one; null for events loaded since the last compaction.
 COMPACTED_SCHEMA = extended(EVENT_SCHEMA, absorbed=LongType())
 
 

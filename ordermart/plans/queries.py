@@ -18,13 +18,13 @@ from ordermart.operators.numbering import number_mart_rows
 from ordermart.operators.parsing import typed_events
 from ordermart.plans.backfill import replay_requests, run_backfill
 from ordermart.plans.compaction import COMPACTED_SCHEMA, compact_log
-from ordermart.plans.daily import RetryPolicy, RunReport, RunStopped, run_daily
-from ordermart.plans.derived_tables import OrderStateTable, write_typed_log
+from ordermart.plans.daily import RetryPolicy, RunReport, RunStopped, recompute_window, run_daily
+from ordermart.plans.order_state import OrderStateTable
 from ordermart.plans.refresh import refresh_all, refresh_touched_days, run_adaptive
 from ordermart.plans.staged import process_extract
-from ordermart.schema import EVENT_SCHEMA, RUN_STAMPS, TYPED_EVENT_SCHEMA
+from ordermart.plans.typed_log import TypedLog
+from ordermart.schema import RUN_STAMPS
 from ordermart.sinks.marts import CsvMart, Mart, ParquetMart, TableMart
-from ordermart.sinks.partitioned import read_or_empty
 from ordermart.sinks.scratch import empty_mart, scratch_log, scratch_marts
 from ordermart.sources.staged_csv import parse_records
 from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table
@@ -81,8 +81,8 @@ def process_staged(spark: SparkSession, data_dir: str, process_date: Day = DEFAU
     """The mart after the extract staged for the process date is summarised and published."""
     marts = scratch_marts(spark, data_dir, CsvMart, TableMart)
     lines = read_table(spark, data_dir, "staging_lines").where(on_days([to_day(process_date)], "process_date"))
-    rejects_path = f"{scratch_folder(spark, 'staging')}/rejects"
-    process_extract(parse_records(lines), marts, rejects_path, process_date, processed_at=scheduled_time(process_date))
+    rejects = scratch_folder(spark, "rejects")
+    process_extract(parse_records(lines), marts, rejects, process_date, processed_at=scheduled_time(process_date))
     return marts[-1].read()
 
 
@@ -93,7 +93,7 @@ def late_restatement(
     log, mart = read_log(spark, data_dir), empty_mart(spark)
     versions = []
     for process_date in RunWindow.spanning(first_date, last_date, lookback_days=0).days:
-        run_backfill(log, [mart], process_date, process_date)
+        recompute_window(log, [mart], RunWindow.ending(process_date))
         versions.append(mart.read().select(day_literal(process_date).alias("after_run"), "*"))
     return reduce(DataFrame.union, versions).drop("processed_at")
 
@@ -143,18 +143,18 @@ def adaptive_lookback_run(spark: SparkSession, data_dir: str, process_date: Day
 
 def typed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event, from the typed log or from the quarantine for unreadable days and times."""
-    folder = scratch_folder(spark, "typed")
-    write_typed_log(read_log(spark, data_dir), f"{folder}/events", f"{folder}/quarantine")
-    events = read_or_empty(spark, f"{folder}/events", TYPED_EVENT_SCHEMA)
-    quarantined = typed_events(read_or_empty(spark, f"{folder}/quarantine", EVENT_SCHEMA))
-    return events.selectExpr("*", "false AS quarantined").union(quarantined.selectExpr("*", "true"))
+    typed = TypedLog(spark, scratch_folder(spark, "typed"))
+    typed.rebuild(read_log(spark, data_dir))
+    quarantined = typed_events(typed.read_quarantine()).selectExpr("*", "true AS quarantined")
+    return quarantined.union(typed.read().selectExpr("*", "false"))
 
 
 def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current order states after the new deliveries are merged in, with what happened to each."""
-    log, states = read_log(spark, data_dir), OrderStateTable(spark, f"{scratch_folder(spark, 'orders')}/states")
-    states.rebuild(log)
-    return states.merge(unlogged_events(read_table(spark, data_dir, "order_deliveries"), log))
+    log, states = read_log(spark, data_dir), OrderStateTable(spark, scratch_folder(spark, "states"))
+    states.merge(log)
+    version = states.merge(unlogged_events(read_table(spark, data_dir, "order_deliveries"), log))
+    return states.read_with_actions(version)
 
 
 def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.temporal import day_literal, lag_days
+from ordermart.functions.temporal import lag_days
+from ordermart.operators.filters import arrived_on
 from ordermart.operators.parsing import readable_events
-from ordermart.operators.summary import stamp, summarise_orders, summarise_window
+from ordermart.operators.summary import stamp, summarise_orders
+from ordermart.plans.daily import recompute_window
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.lock import exclusive
 from ordermart.sinks.marts import Mart, publish
-from ordermart.window import DEFAULT_LOOKBACK_DAYS, Day, RunWindow, run_time, to_day
+from ordermart.window import DEFAULT_LOOKBACK_DAYS, Day, RunWindow, run_time
 
 MAX_LOOKBACK_DAYS = 30
 
@@ -54,9 +56,8 @@ def choose_lookback(
     longest: int = MAX_LOOKBACK_DAYS,
 ) -> int:
     """The shortest lookback, within limits, that reaches ``coverage`` of the events that arrived on the date."""
-    arrivals = readable_events(log).where(F.col("ingested_at").cast("date") == day_literal(to_day(process_date)))
     needed = F.least(F.greatest(lag_days(), F.lit(shortest)), F.lit(longest))
-    counts = dict(arrivals.groupBy(needed).count().collect())
+    counts = dict(arrived_on(log, process_date).groupBy(needed).count().collect())
     covered = 0
     for lookback_days in range(shortest, longest):
         covered += counts.get(lookback_days, 0)
@@ -70,5 +71,5 @@ def run_adaptive(
 ) -> RunWindow:
     """Replace a window whose length follows from the lateness of the date's arrivals, and return it."""
     window = RunWindow.ending(process_date, choose_lookback(log, process_date))
-    publish(summarise_window(log, window, processed_at), window.days, marts)
+    recompute_window(log, marts, window, processed_at)
     return window

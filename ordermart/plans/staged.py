@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.filters import in_window
@@ -15,7 +15,7 @@ from ordermart.sinks.lock import exclusive
 from ordermart.sinks.marts import Mart, checked
 from ordermart.sources.staged_csv import sound_records, unsound_records
 from ordermart.window import DEFAULT_LOOKBACK_DAYS, Day, RunWindow
-from ordermart.workspace import local_table
+from ordermart.workspace import cached, local_table
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ RECORD_ORDER = (*ARRIVAL_ORDER, "file_name", "line_no")
 def process_extract(
     records: DataFrame,
     marts: Sequence[Mart],
-    rejects_path: str,
+    rejects_folder: str,
     process_date: Day,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     processed_at: datetime | None = None,
@@ -34,19 +34,20 @@ def process_extract(
     """Summarise the window of one extract and replace it in every mart; return the number of records set aside.
 
     ``records`` comes from ``read_extract`` or ``parse_records``. There is no arrival cutoff, which is the business
-    of whoever made the extract. Unsound records are written to ``rejects_path``.
+    of whoever made the extract. Unsound records are written to ``<rejects_folder>/process_date=<date>``.
     """
     window = RunWindow.ending(process_date, lookback_days)
-    events = in_window(dated_events(sound_records(records)), window)
-    summary = stamp(summarise_orders(events, RECORD_ORDER), window.process_date, processed_at)
-    with exclusive(*(mart.lock_folder for mart in marts)), checked(summary, window.days) as replacement:
-        rejected = Observation()
-        rejects = unsound_records(records).observe(rejected, F.expr("count(*) AS records"))
-        rejects.write.parquet(rejects_path, mode="overwrite")
-        for mart in marts:
-            mart.apply(replacement)
-    logger.info("set %d unsound record(s) aside in %s", rejected.get["records"], rejects_path)
-    return rejected.get["records"]
+    rejects_path = f"{rejects_folder}/process_date={window.process_date}"
+    with exclusive(*(mart.lock_folder for mart in marts)), cached(records):
+        events = in_window(dated_events(sound_records(records)), window)
+        summary = stamp(summarise_orders(events, RECORD_ORDER), window.process_date, processed_at)
+        with checked(summary, window.days) as replacement:
+            unsound_records(records).write.parquet(rejects_path, mode="overwrite")
+            for mart in marts:
+                mart.apply(replacement)
+        rejected = unsound_records(records).count()
+    logger.info("set %d unsound record(s) aside in %s", rejected, rejects_path)
+    return rejected
 
 
 def summarise_extracts(

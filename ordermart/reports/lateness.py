@@ -97,6 +97,7 @@ def delay_percentiles(
     """
     delay = F.floor(seconds_between("CAST(business_date AS TIMESTAMP_NTZ)", "ingested_at")).cast("bigint")
     estimates = F.percentile_approx(delay, [each / 100 for each in percentiles], round(1 / rank_error))
-    feeds = readable_events(log).groupBy(feed().alias("feed")).agg(F.expr("count(*) AS events"), estimates.alias("delays"))
+    by_feed = readable_events(log).groupBy(feed().alias("feed"))
+    feeds = by_feed.agg(F.expr("count(*) AS events"), estimates.alias("delays"))
     pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "delays")).alias("percentile", "delay_seconds")
     return feeds.select("*", pairs).selectExpr("feed", "percentile", "events", "delay_seconds")

@@ -8,8 +8,9 @@ from ordermart.functions.temporal import seconds_between
 from ordermart.operators.latest import latest_events
 from ordermart.operators.markov import ending_odds
 from ordermart.operators.parsing import readable_events
+from ordermart.operators.payments import first_payments
 from ordermart.operators.sequences import Sequences, following, position, previous, size
-from ordermart.operators.skew import order_load, with_group_aggregates
+from ordermart.operators.skew import with_group_aggregates
 from ordermart.reports.history import order_histories
 from ordermart.schema import ORDER_DAY
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
@@ -79,18 +80,6 @@ def daily_backlog(log: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) ->
     return stock.where("has_arrivals").drop("has_arrivals")
 
 
-def first_payments(log: DataFrame) -> DataFrame:
-    """Each order-day that was ever pending: its earliest ``pending_at``, and the first ``paid_at`` from then on."""
-    events = log.where("status IN ('pending', 'paid')")
-    start = F.expr("min(IF(status = 'pending', ingested_at, NULL))")
-    return (
-        with_group_aggregates(readable_events(events), ORDER_DAY, ["event_id"], order_load(events), pending_at=start)
-        .where("ingested_at >= pending_at")
-        .groupBy(*ORDER_DAY, "pending_at")
-        .agg(F.expr("min(IF(status = 'paid', ingested_at, NULL)) AS paid_at"))
-    )
-
-
 def payment_wait_percentiles(log: DataFrame) -> DataFrame:
     """Per business day: the pending orders, those that got paid, and their exact median and 90th-percentile wait."""
     wait = seconds_between("pending_at", "paid_at").alias("wait_seconds")

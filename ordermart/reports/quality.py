@@ -64,7 +64,7 @@ def suspect_amounts(log: DataFrame, factor: int = 10, min_orders: int = 5) -> Da
     """
     orders = checkpoint(latest_events(readable_events(log)).selectExpr(*ORDER_DAY, "customer_id", "amount"))
     ranked = (
-        Sequences.of(orders, ["customer_id"], ["amount", *ORDER_DAY])
+        Sequences.of(orders, ["customer_id"], ["amount", "business_date", "order_id"])
         .annotate(place=position(), customer_orders=size())
         .annotate(customer_median=maximum("IF(place = (customer_orders + 1) DIV 2, amount, NULL)"))
     )

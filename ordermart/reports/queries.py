@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans.backfill import report_refusals
+from ordermart.operators.requests import report_refusals
 from ordermart.reports import (
     arrivals,
     customers,
@@ -18,7 +18,7 @@ from ordermart.reports import (
 )
 from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table
 from ordermart.window import Day
-from ordermart.workspace import scratch_table
+from ordermart.workspace import scratch_path, written_table
 
 
 def run_window_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +88,10 @@ def event_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.label_events(read_log(spark, data_dir))
 
 
-def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_version_history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """The written history table of each order's versions, with their validity intervals."""
-    return scratch_table(history.order_versions(read_log(spark, data_dir)))
+    versions = history.order_versions(read_log(spark, data_dir))
+    return written_table(versions, history_path or scratch_path(spark, "history"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,12 +219,14 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(read_log(spark, data_dir))
 
 
-def approx_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customer_rollup(spark: SparkSession, data_dir: str, sketch_path: str | None = None) -> DataFrame:
     """Distinct customers per day, week and month, estimated from sketches stored per mart row."""
-    return sketches.estimate_customers(scratch_table(sketches.customer_sketches(read_log(spark, data_dir))))
+    per_row = sketches.customer_sketches(read_log(spark, data_dir))
+    return sketches.estimate_customers(written_table(per_row, sketch_path or scratch_path(spark, "sketches")))
 
 
-def approx_known_event_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_known_event_screen(spark: SparkSession, data_dir: str, filter_path: str | None = None) -> DataFrame:
     """Whether each delivered event id may be logged already, judged from a stored filter of the log's ids."""
-    id_filter = scratch_table(sketches.event_id_filter(read_log(spark, data_dir)))
-    return sketches.screen_event_ids(read_table(spark, data_dir, "order_deliveries"), id_filter)
+    id_filter = sketches.event_id_filter(read_log(spark, data_dir))
+    stored = written_table(id_filter, filter_path or scratch_path(spark, "filter"))
+    return sketches.screen_event_ids(read_table(spark, data_dir, "order_deliveries"), stored)

@@ -6,7 +6,8 @@ customers AS (
 )
 SELECT order_id, business_date, customer_id, amount, customer_orders, customer_median,
     CASE WHEN exact_amount < 0 THEN 'negative'
-        WHEN customer_orders >= 5 AND customer_median > 0 AND exact_amount > 10 * CAST(customer_median AS DECIMAL(28, 6))
+        WHEN customer_orders >= 5 AND customer_median > 0
+            AND exact_amount > 10 * CAST(customer_median AS DECIMAL(28, 6))
         THEN 'too_large' END AS reason
 FROM kept JOIN customers USING (customer_id)
 WHERE reason IS NOT NULL

@@ -1,6 +1,7 @@
 WITH $events,
 counted AS (
-    SELECT business_date, lag_days, count(*) AS events, count(DISTINCT order_id) FILTER (lag_days = first_lag) AS new_orders
+    SELECT business_date, lag_days, count(*) AS events,
+        count(DISTINCT order_id) FILTER (lag_days = first_lag) AS new_orders
     FROM (SELECT *, min(lag_days) OVER (PARTITION BY order_id, business_date) AS first_lag FROM events)
     GROUP BY business_date, lag_days
 )

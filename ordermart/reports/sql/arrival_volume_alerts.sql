@@ -12,6 +12,7 @@ compared AS (
     LEFT JOIN counts ON counts.hour_start = looks.hour_start - to_days(days_back)
     GROUP BY looks.hour_start
 )
-SELECT *, CASE WHEN baseline = 0 THEN 'none' WHEN events < baseline / 2 THEN 'low' WHEN events > baseline * 2 THEN 'high'
+SELECT *, CASE WHEN baseline = 0 THEN 'none' WHEN events < baseline / 2 THEN 'low' WHEN events > baseline * 2
+    THEN 'high'
     ELSE 'none' END AS alert
 FROM compared

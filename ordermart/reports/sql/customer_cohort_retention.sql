@@ -1,6 +1,7 @@
 WITH $current_orders,
 paid AS (
-    SELECT *, CAST(date_trunc('week', business_date) AS DATE) AS week, min(week) OVER (PARTITION BY customer_id) AS cohort_week
+    SELECT *, CAST(date_trunc('week', business_date) AS DATE) AS week,
+        min(week) OVER (PARTITION BY customer_id) AS cohort_week
     FROM kept
     WHERE status = 'paid'
 ),

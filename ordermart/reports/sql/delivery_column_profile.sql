@@ -19,6 +19,7 @@ SELECT column_name, count(occurrences) AS row_count, count(occurrences) - count(
     count(DISTINCT cell) AS distinct_count, coalesce(max(occurrences), 0) AS top_count,
     CASE WHEN is_text THEN count(*) FILTER (regexp_full_match(cell, ' *')) END AS blank_count,
     CASE WHEN is_text THEN CAST(coalesce(max(length(cell)), 0) AS INT) END AS max_length,
-    CASE WHEN column_name IN ('business_date', 'ingested_at') THEN count(cell) FILTER (unreadable) END AS unreadable_count
+    CASE WHEN column_name IN ('business_date', 'ingested_at')
+        THEN count(cell) FILTER (unreadable) END AS unreadable_count
 FROM names LEFT JOIN counted USING (column_name)
 GROUP BY column_name, is_text

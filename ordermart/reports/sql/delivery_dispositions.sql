@@ -4,7 +4,8 @@ offered AS (
         concat_ws(',', if(event_id IS NULL, 'event_id', NULL), if(order_id IS NULL, 'order_id', NULL),
             if(customer_id IS NULL, 'customer_id', NULL), if(status IS NULL, 'status', NULL),
             if(amount IS NULL, 'amount', NULL), if(business_date IS NULL, 'business_date', NULL),
-            if(ingested_at IS NULL, 'ingested_at', NULL), if(source_file IS NULL, 'source_file', NULL)) AS missing_columns
+            if(ingested_at IS NULL, 'ingested_at', NULL),
+                if(source_file IS NULL, 'source_file', NULL)) AS missing_columns
     FROM order_deliveries
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ gaps AS (
     FROM arrivals
     QUALIFY gap_end > gap_start + INTERVAL 60 MINUTES
 )
-SELECT feed, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds, count(*) AS catch_up_events
+SELECT feed, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds,
+    count(*) AS catch_up_events
 FROM gaps JOIN arrivals USING (feed)
 WHERE ingested_at >= gap_end AND ingested_at < gap_end + INTERVAL 30 MINUTES
 GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH $events,
 dates AS (SELECT DISTINCT CAST(ingested_at AS DATE) AS as_of_date FROM events),
 states AS (
-    SELECT *, lead(ingested_at) OVER (PARTITION BY order_id, business_date ORDER BY ingested_at, event_id) AS replaced_at
+    SELECT *, lead(ingested_at) OVER (PARTITION BY order_id, business_date ORDER BY ingested_at,
+        event_id) AS replaced_at
     FROM events
 )
 SELECT as_of_date, count(event_id) AS pending_orders,

@@ -5,6 +5,7 @@ statuses AS (
     FROM kept
     GROUP BY status
 )
-SELECT status, folded, first_value(status) OVER (PARTITION BY folded ORDER BY orders_count DESC, status) AS usual_status,
+SELECT status, folded, first_value(status) OVER (PARTITION BY folded ORDER BY orders_count DESC,
+    status) AS usual_status,
     count(*) OVER (PARTITION BY folded) AS spellings, orders_count, total_amount
 FROM statuses

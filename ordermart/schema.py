@@ -78,6 +78,11 @@ SUMMARY_REQUIRED = tuple(name for name in SUMMARY_COLUMNS if name != "max_ingest
 RUN_STAMPS = ("processed_for_date", "processed_at")
 
 
-def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+def as_struct(schema: T.StructType | str) -> T.StructType:
+    """A schema given as such or as DDL text."""
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def extended(schema: T.StructType | str, **columns: T.DataType) -> T.StructType:
     """A copy of ``schema`` with further columns at its end."""
-    return T.StructType([*schema, *_schema(**columns)])
+    return T.StructType([*as_struct(schema), *_schema(**columns)])

@@ -24,10 +24,9 @@ from ordermart.files import SUCCESS, Location
 from ordermart.functions.temporal import parse_day
 from ordermart.operators.filters import on_days
 from ordermart.operators.ingest import first_deliveries, unlogged_events
-from ordermart.operators.parsing import dated_events
 from ordermart.schema import EVENT_SCHEMA, extended
 from ordermart.sinks.lock import exclusive
-from ordermart.workspace import local_table
+from ordermart.sinks.partitioned import cluster_by_day, events_per_day, read_folders
 
 MIN_EVENTS_PER_DAY_FOLDER = 100_000
 
@@ -69,10 +68,7 @@ class EventLog:
         self, loads: Sequence[Location], days: Collection[date] | None = None, schema: StructType = EVENT_SCHEMA
     ) -> DataFrame:
         """The events that ``loads`` brought."""
-        if not loads:
-            return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(extended(schema, day=DateType())).option("basePath", self.root.path)
-        events = reader.parquet(*(load.path for load in loads))
+        events = read_folders(self.root, loads, extended(schema, day=DateType()))
         if days is not None:
             events = events.where(on_days(days, "day") | F.isnull("day")).where(on_days(days))
         return events.selectExpr(*schema.names)
@@ -115,8 +111,7 @@ class EventLog:
             (load / f"_SEEN_BY_{consumer}").write_text()
 
     def _generation(self) -> Location | None:
-        complete = self.root.children("generation=*", holding=SUCCESS)
-        return complete[-1] if complete else None
+        return self.root.last_complete_child("generation")
 
     @contextmanager
     def _next_generation(self) -> Iterator[Location]:
@@ -131,12 +126,12 @@ class EventLog:
 
     def _add_load(self, generation: Location, events: DataFrame, drawn_from: DataFrame) -> Location:
         """Write ``events``. Busy days are told from the rows they are ``drawn_from``, which are cheaper to scan."""
-        counts = drawn_from.groupBy("business_date").count().where(f"count >= {self.min_events_per_day_folder}")
-        busy_days = [day for (day,) in dated_events(counts).select("business_date").collect()]
+        day_sizes = events_per_day(drawn_from)
+        busy_days = [day for day, size in day_sizes.items() if size >= self.min_events_per_day_folder]
         placed = events.withColumn("day", F.when(on_days(busy_days), parse_day("business_date")))
         load = generation.next_child("load")
         # Sorting lets readers skip row groups within the shared folder.
-        arranged = placed.hint("rebalance", "business_date").sortWithinPartitions("day", "business_date", "event_id")
+        arranged = cluster_by_day(placed, day_sizes).sortWithinPartitions("day", "business_date", "event_id")
         arranged.write.parquet(load.path, partitionBy="day")
         load.mark_complete()
         return load

@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from ordermart.files import SUCCESS, Location
+from ordermart.files import Location
 from ordermart.operators.constraints import check_summary
 from ordermart.operators.numbering import number_file_rows
 from ordermart.operators.summary import merge_days, summary_as_text
@@ -77,27 +77,30 @@ class _FileMart(Mart):
         self.spark = spark
         self.name = path
         self.root = Location(spark, path)
-        self.lock_folder = Location(spark, f"{path.rstrip('/')}.lock")
+        self.lock_folder = self.root / "_lock"
 
 
 class ParquetMart(_FileMart):
     """Plain Parquet with one folder per business day. The files of other days are never touched."""
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.root.path, SUMMARY_SCHEMA)
+        return read_or_empty(self.root, SUMMARY_SCHEMA)
 
     def apply(self, replacement: Replacement) -> None:
         rows, days, filled = replacement.rows, replacement.days, replacement.rows_per_day
         tasks = max(min(len(filled), self.spark.sparkContext.defaultParallelism), 1)
-        writer = rows.repartitionByRange(tasks, "business_date").write
-        writer.option("partitionOverwriteMode", "static" if days is None else "dynamic")
+        writer = rows.repartitionByRange(tasks, "business_date").write.option("partitionOverwriteMode", "dynamic")
+        replaced = self._stored_days() if days is None else set(days)
         writer.parquet(self.root.path, mode="overwrite", partitionBy="business_date")
         # A dynamic overwrite skips the days that have no new rows, so each of those is overwritten with none.
-        for day in set(days or ()) - set(filled):
+        for day in replaced - set(filled):
             folder = self.root / f"business_date={day}"
             if folder.exists():
                 rows.drop("business_date").limit(0).write.parquet(folder.path, mode="overwrite")
 
+    def _stored_days(self) -> set[date]:
+        return {date.fromisoformat(folder.name.partition("=")[2]) for folder in self.root.children("business_date=*")}
+
 
 class _VersionedMart(_FileMart):
     """A mart that is rewritten as a whole, sorted, into a new ``version=<number>`` folder.
@@ -107,8 +110,8 @@ class _VersionedMart(_FileMart):
 
     def current_path(self) -> str | None:
         """The folder that holds the mart now."""
-        complete = self.root.children("version=*", holding=SUCCESS)
-        return complete[-1].path if complete else None
+        version = self.root.last_complete_child("version")
+        return version.path if version else None
 
     def read(self) -> DataFrame:
         path = self.current_path()
@@ -188,8 +191,7 @@ class DatabaseMart(Mart):
         staging = f"{self.name}_{uuid4().hex[:8]}"
         self.database.write(replacement.rows.limit(0), staging)
         try:
-            self.database.write(replacement.rows, staging, mode="append")
-            self._verify_staged(staging, sum(replacement.rows_per_day.values()))
+            self.database.fill(replacement.rows, staging, sum(replacement.rows_per_day.values()))
             self.database.run_transaction(self._swap_statements(staging, replacement.days))
         finally:
             self.database.run_transaction([f"DROP TABLE {staging}"])
@@ -198,12 +200,6 @@ class DatabaseMart(Mart):
         fields = [StructField(each.name, each.dataType, each.name not in SUMMARY_REQUIRED) for each in SUMMARY_SCHEMA]
         self.database.write(local_table(self.database.spark, [], StructType(fields)), self.name, mode="ignore")
 
-    def _verify_staged(self, staging: str, expected: int) -> None:
-        # A task whose executor is lost just after its commit runs again and inserts its rows a second time.
-        (staged,) = self.database.read(f"(SELECT COUNT(*) AS staged FROM {staging}) row_count").first()
-        if staged != expected:
-            raise RuntimeError(f"staged {staged} rows instead of {expected}; {self.name} is unchanged")
-
     def _swap_statements(self, staging: str, days: Collection[date] | None) -> list[str]:
         target, source = self.database.quoted_columns(self.name), self.database.quoted_columns(staging)
         removal = f"DELETE FROM {self.name}"

@@ -1,24 +1,53 @@
-"""Large Parquet tables with one folder per day."""
+"""Large Parquet tables of events with one folder per business day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Mapping
+from datetime import date
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.files import Location
+from ordermart.operators.parsing import dated_events
+from ordermart.operators.skew import MIN_HOT_ROWS, PIECES_PER_TASK, task_count
 from ordermart.workspace import local_table
 
 
-def write_by_day(rows: DataFrame, path: str, only_days_present: bool = False) -> None:
-    """Overwrite the table at ``path``, or with ``only_days_present`` just the days that ``rows`` has.
+def events_per_day(events: DataFrame) -> dict[date, int]:
+    """The events of each readable business day, from a scan of that one column."""
+    return dict(dated_events(events.groupBy("business_date").count()).collect())
+
 
-    Rebalancing gives a quiet day one file and lets adaptive execution split a busy day over many tasks.
+def cluster_by_day(events: DataFrame, day_sizes: Mapping[date, int], spread_by: str = "event_id") -> DataFrame:
+    """Arrange ``events`` for writing: a quiet day in one task and thus one file, a busy day over many.
+
+    A day beyond one task's share of ``day_sizes`` is salted. Adaptive execution splits whatever is still too large.
     """
-    scope = "dynamic" if only_days_present else "static"
-    writer = rows.hint("rebalance", "business_date").write.option("partitionOverwriteMode", scope)
+    fair_share = max(sum(day_sizes.values()) / task_count(events.sparkSession), MIN_HOT_ROWS)
+    hot_days = " ".join(
+        f"WHEN '{day}' THEN {ceil(size / fair_share * PIECES_PER_TASK)}"
+        for day, size in day_sizes.items()
+        if size > fair_share
+    )
+    salt = f"pmod(hash({spread_by}), CASE business_date {hot_days} ELSE 1 END)" if hot_days else "0"
+    return events.withColumn("_salt", F.expr(salt)).hint("rebalance", "business_date", "_salt").drop("_salt")
+
+
+def write_by_day(events: DataFrame, path: str, day_sizes: Mapping[date, int]) -> None:
+    """Overwrite the table at ``path`` with typed ``events``, whose days have about the given sizes."""
+    writer = cluster_by_day(events, day_sizes).write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="business_date")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path`` with its columns in the order of ``schema``; no rows if it does not exist."""
-    if not Location(spark, path).exists():
-        return local_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+def read_folders(root: Location, folders: Collection[Location], schema: StructType) -> DataFrame:
+    """Some partition ``folders`` of the Parquet table at ``root``, with the columns in the order of ``schema``."""
+    if not folders:
+        return local_table(root.spark, [], schema)
+    reader = root.spark.read.schema(schema).option("basePath", root.path)
+    return reader.parquet(*(folder.path for folder in folders)).selectExpr(*schema.names)
+
+
+def read_or_empty(table: Location, schema: StructType) -> DataFrame:
+    """A whole Parquet table; no rows if it does not exist."""
+    return read_folders(table, [table] if table.exists() else [], schema)

@@ -19,14 +19,13 @@ def scratch_log(spark: SparkSession, data_dir: str) -> EventLog:
     return log
 
 
+def empty_mart(spark: SparkSession, kind: type[SomeMart] = TableMart) -> SomeMart:
+    """A file mart that has not been written yet."""
+    return kind(spark, scratch_folder(spark, "mart"))
+
+
 def scratch_marts(spark: SparkSession, data_dir: str, *kinds: type[SomeMart]) -> list[SomeMart]:
     """One file mart of each kind, all starting as the folder's ``stored_summary``."""
-    folder = scratch_folder(spark, "marts")
-    marts = [kind(spark, f"{folder}/{kind.__name__}") for kind in kinds]
+    marts = [empty_mart(spark, kind) for kind in kinds]
     publish(read_table(spark, data_dir, "stored_summary"), None, marts)
     return marts
-
-
-def empty_mart(spark: SparkSession, kind: type[SomeMart] = TableMart) -> SomeMart:
-    """A file mart that does not exist yet."""
-    return kind(spark, f"{scratch_folder(spark, 'marts')}/{kind.__name__}")

@@ -16,6 +16,7 @@ logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.ordermart.jdbc.url"
 ROWS_PER_FETCH = 10_000
+FILL_ATTEMPTS = 3
 MAX_VARCHAR_LENGTH = 32_000
 
 
@@ -32,13 +33,27 @@ class Database:
         return {"url": self.url, "dbtable": table, "preferTimestampNTZ": "true", **self.properties}
 
     def read(self, table: str, **options) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options(table), fetchsize=ROWS_PER_FETCH, **options).load()
+        return self.spark.read.load(format="jdbc", **self._options(table), fetchsize=ROWS_PER_FETCH, **options)
 
     def write(self, rows: DataFrame, table: str, mode: str = "error", **options) -> None:
         """Write ``rows`` from the executors. Each partition commits on its own."""
         limits = {"batchsize": ROWS_PER_FETCH, "numPartitions": self.max_connections}
         rows.write.format("jdbc").mode(mode).options(**self._options(table), **limits, **options).save()
 
+    def fill(self, rows: DataFrame, table: str, row_count: int) -> None:
+        """Write the ``row_count`` rows into an empty table exactly once.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows a second time. That
+        shows in the count, and the table is then emptied and filled anew.
+        """
+        for _ in range(FILL_ATTEMPTS):
+            self.write(rows, table, mode="append")
+            (stored,) = self.read(f"(SELECT COUNT(*) AS stored_rows FROM {table}) counted").first()
+            if stored == row_count:
+                return
+            self.run_transaction([f"DELETE FROM {table}"])
+        raise RuntimeError(f"{table} received {stored} rows instead of {row_count}")
+
     def quoted_columns(self, table: str) -> dict[str, str]:
         """The table's columns as this database spells them in SQL, by their lower-case names."""
         dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
@@ -109,4 +124,5 @@ def copy_events(events: DataFrame, database: Database, table: str) -> None:
     """Create ``table`` from log events. Text becomes ``VARCHAR`` where it fits, as databases cannot filter CLOBs."""
     lengths = events.selectExpr(*(f"greatest(max(octet_length({name})), 1) AS {name}" for name in TEXT_COLUMNS)).first()
     types = [f"{name} VARCHAR({length})" for name, length in lengths.asDict().items() if length <= MAX_VARCHAR_LENGTH]
-    database.write(events, table, createTableColumnTypes=", ".join(types))
+    database.write(events.limit(0), table, createTableColumnTypes=", ".join(types))
+    database.fill(events, table, events.count())

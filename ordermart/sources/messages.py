@@ -29,9 +29,8 @@ def with_fields(messages: DataFrame) -> DataFrame:
 
 def json_type(variant: Column) -> Column:
     """The JSON type of a variant value: string, number, boolean, null, object or array."""
-    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')")
-    kind = F.substring_index(F.schema_of_variant(variant), "<", 1)
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+    kind = F.lower(F.substring_index(F.schema_of_variant(variant), "<", 1))
+    return F.regexp_replace(F.replace(kind, F.lit("void"), F.lit("null")), "bigint|double|decimal.*", "number")
 
 
 def _first_field(fault: str) -> Column:
@@ -48,6 +47,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
     The verdict is the first of ``not_object``, ``missing_field`` (absent or null), ``wrong_type`` and ``valid`` that
     applies. Further fields are allowed, a quoted number is a string, and days and times stay unchecked text.
+    Only invalid messages keep their ``payload``, so that it is not shuffled or cached along with the valid ones.
     """
     kinds = {f"_{name}_kind": F.expr(f"schema_of_variant(fields['{name}'])") for name in EVENT_COLUMNS}
     faults = computed_once(
@@ -66,7 +66,8 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         f"AS {column.name}"
         for column in EVENT_SCHEMA
     ]
-    return judged.selectExpr(*messages.columns, "verdict", "bad_field", *values)
+    decoded = judged.selectExpr(*messages.columns, "verdict", "bad_field", *values)
+    return decoded.withColumn("payload", F.expr("IF(verdict = 'valid', NULL, payload)"))
 
 
 def valid_deliveries(validated: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ordermart.sources.messages import invalid_messages, validate_messages
 from ordermart.sources.staged_csv import parse_records
 from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table
 from ordermart.window import Day, RunWindow
-from ordermart.workspace import checkpoint, scratch_folder
+from ordermart.workspace import checkpoint, scratch_path
 
 
 def relational_scan(
@@ -42,6 +42,6 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every message of the topic once, with its verdict and event; the invalid ones are also quarantined."""
-    messages = checkpoint(validate_messages(read_table(spark, data_dir, "order_messages").distinct()))
-    invalid_messages(messages).write.parquet(quarantine_path or f"{scratch_folder(spark, 'messages')}/quarantine")
-    return messages.drop("received_at", "payload")
+    messages = checkpoint(validate_messages(read_table(spark, data_dir, "order_messages")))
+    invalid_messages(messages).write.parquet(quarantine_path or scratch_path(spark, "quarantine"))
+    return messages.drop("received_at", "payload").distinct()

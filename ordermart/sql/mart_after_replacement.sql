@@ -2,7 +2,8 @@
 $events,
 selected AS (
     SELECT * FROM events
-    WHERE business_date BETWEEN DATE '2026-02-16' AND DATE '2026-02-18' AND ingested_at < TIMESTAMP '2026-02-19 00:00:00'
+    WHERE business_date BETWEEN DATE '2026-02-16' AND DATE '2026-02-18'
+        AND ingested_at < TIMESTAMP '2026-02-19 00:00:00'
 ),
 $summary,
 mart AS (

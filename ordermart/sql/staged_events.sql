@@ -10,7 +10,8 @@ split_records AS (
 judged_records AS (
     SELECT *, CASE
         WHEN NOT shaped THEN 'bad_shape'
-        WHEN len([id FOR id IN fields[1:3] IF regexp_full_match(id, '-?\d+') AND TRY_CAST(id AS BIGINT) IS NOT NULL]) = 3
+        WHEN len([id FOR id IN fields[1:3] IF regexp_full_match(id, '-?\d+')
+            AND TRY_CAST(id AS BIGINT) IS NOT NULL]) = 3
             AND regexp_full_match(fields[5], '-?\d+(\.\d+)?([eE][+-]?\d+)?') AND isfinite(TRY_CAST(fields[5] AS DOUBLE))
             THEN 'sound'
         ELSE 'bad_number' END AS verdict

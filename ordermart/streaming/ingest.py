@@ -10,7 +10,8 @@ from ordermart.schema import MESSAGE_SCHEMA, extended
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.marts import Mart
 from ordermart.sources.messages import invalid_messages, valid_deliveries, validate_messages
-from ordermart.streaming.job import BatchTable, StreamJob
+from ordermart.streaming.job import StreamJob
+from ordermart.streaming.tables import BatchTable
 from ordermart.workspace import cached
 
 

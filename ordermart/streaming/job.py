@@ -1,4 +1,4 @@
-"""What all stream jobs share: how they start, and outputs for which repeating a batch is harmless."""
+"""What all stream jobs share: how they start, resume and hand over their batches."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -6,11 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
 
-from ordermart.files import SUCCESS, Location
-from ordermart.schema import extended
-from ordermart.workspace import local_table
+from ordermart.files import Location
 
 # Keeps state that grows with the number of orders on the executors' disks instead of in their heaps.
 ROCKSDB_STATE = {
@@ -67,57 +64,3 @@ class StreamJob(ABC):
                 .foreachBatch(self.on_batch)
                 .start()
             )
-
-
-class BatchTable:
-    """A Parquet table to which each batch adds one folder. A repeated batch overwrites its own."""
-
-    def __init__(self, folder: Location, schema: StructType | str):
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        target = self.folder / f"batch_id={batch_id}"
-        rows.to(self.schema).write.parquet(target.path, mode="overwrite")
-        target.mark_complete()
-
-    def read(self) -> DataFrame:
-        """The rows of all completely written batches, each with its ``batch_id``."""
-        spark, schema = self.folder.spark, extended(self.schema, batch_id=LongType())
-        batches = self.folder.children("batch_id=*", holding=SUCCESS)
-        if not batches:
-            return local_table(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*(each.path for each in batches))
-
-
-class CarriedRows:
-    """Rows that each batch hands to the next.
-
-    Batches write to two folders in turn. A repeated batch thus finds its input intact, and whatever a batch does not
-    carry on is gone from storage two batches later.
-    """
-
-    def __init__(self, folder: Location, schema: StructType):
-        self.folder = folder
-        self.schema = schema
-
-    def _slot(self, batch_id: int) -> Location:
-        return self.folder / f"slot_{batch_id % 2}"
-
-    def write(self, rows: DataFrame, batch_id: int, note: str = "") -> None:
-        """Hand on ``rows``, and a short ``note`` for whatever else the next batch must know."""
-        rows.to(self.schema).write.parquet(self._slot(batch_id).path, mode="overwrite")
-        (self._slot(batch_id) / f".batch={batch_id}").write_text(note)
-
-    def read(self, batch_id: int) -> tuple[DataFrame, str]:
-        """The rows and the note that were handed to batch ``batch_id``."""
-        if batch_id == 0:
-            return local_table(self.folder.spark, [], self.schema), ""
-        slot = self._slot(batch_id - 1)
-        note = (slot / f".batch={batch_id - 1}").read_text()
-        return self.folder.spark.read.schema(self.schema).parquet(slot.path), note
-
-    def read_last(self) -> tuple[DataFrame, str]:
-        """What the last batch so far has handed on."""
-        notes = [note for slot in (0, 1) for note in self._slot(slot).children(".batch=*")]
-        return self.read(max((note.number + 1 for note in notes), default=0))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.temporal import lag_days, seconds_between
+from ordermart.functions.temporal import START_OF_TIME, lag_days, seconds_between
 from ordermart.operators.latest import first_per_key
 from ordermart.operators.parsing import readable_events, timed_events
 from ordermart.schema import ORDER_DAY
-from ordermart.streaming.job import ROCKSDB_STATE, BatchTable, StreamJob
+from ordermart.streaming.job import ROCKSDB_STATE, StreamJob
+from ordermart.streaming.tables import BatchTable
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
 
 
@@ -72,7 +73,7 @@ class ResendBurstStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A watermark starts at zero and would drop whatever lies before 1970, so this clock counts from the year 0.
-        clock = F.timestamp_seconds(seconds_between("TIMESTAMP_NTZ'0000-01-01 00:00:00'", "ingested_at"))
+        clock = F.timestamp_seconds(seconds_between(START_OF_TIME, "ingested_at"))
         return (
             readable_events(stream.select(*ORDER_DAY, "ingested_at"))
             .withColumn("clock", clock)

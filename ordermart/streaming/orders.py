@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from ordermart.operators.filters import on_days
 from ordermart.operators.latest import first_per_key, latest_state
 from ordermart.operators.parsing import readable_events
-from ordermart.reports.lifecycle import first_payments
+from ordermart.operators.payments import first_payments
 from ordermart.schema import ORDER_DAY, PAYLOAD, TYPED_EVENT_SCHEMA, extended
-from ordermart.streaming.job import ROCKSDB_STATE, BatchTable, CarriedRows, StreamJob
+from ordermart.sinks.partitioned import events_per_day
+from ordermart.streaming.job import ROCKSDB_STATE, StreamJob
+from ordermart.streaming.tables import BatchTable, CarriedRows, DayTable
 from ordermart.workspace import cached
 
 _STATE_SCHEMA = extended(TYPED_EVENT_SCHEMA, events=LongType(), first_ingested_at=TimestampNTZType())
-_OUTCOME_SCHEMA = "order_id bigint, business_date date, pending_at timestamp_ntz, paid_at timestamp_ntz, outcome string"
+_ALERT_SCHEMA = "order_id bigint, business_date date, pending_at timestamp_ntz"
+_OUTCOME_SCHEMA = f"{_ALERT_SCHEMA}, paid_at timestamp_ntz, outcome string"
 
 
 class OrderStateStream(StreamJob):
@@ -49,35 +51,42 @@ class OrderStateStream(StreamJob):
         return first_per_key(self.changes.read(), ORDER_DAY, ["batch_id DESC"]).drop("batch_id")
 
 
+def _instant(clock: str) -> str:
+    """SQL for the stream's clock, which is empty text until the first event."""
+    return f"try_cast('{clock}' AS TIMESTAMP_NTZ)"
+
+
 class PaymentTimeoutStream(StreamJob):
     """Matches pending orders with their payments, in a stream of ascending arrival time.
 
     An order is ``paid`` if a payment arrives within ``timeout_hours`` of its earliest pending event, and is
-    ``timed_out`` once any event arrives after that deadline. Time is the stream's own; the wall clock plays no part.
+    ``timed_out``, with one row in ``alerts``, once any event arrives after that deadline. Time is the stream's own;
+    the wall clock plays no part.
     """
 
     def __init__(self, spark: SparkSession, folder: str, timeout_hours: int = 48):
         super().__init__(spark, folder)
         self.timeout_hours = timeout_hours
-        self.settled = BatchTable(self.folder / "settled", _OUTCOME_SCHEMA)
+        self.settled = DayTable(self.folder / "settled", _OUTCOME_SCHEMA)
+        self.alerts = BatchTable(self.folder / "alerts", _ALERT_SCHEMA)
         self.waiting = CarriedRows(self.folder / "waiting", TYPED_EVENT_SCHEMA)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         carried, clock = self.waiting.read(batch_id)
         with cached(readable_events(batch).unionByName(carried)) as events:
-            latest = f"greatest(max(ingested_at), try_cast('{clock}' AS TIMESTAMP_NTZ))"
-            clock, days = events.selectExpr(f"coalesce(string({latest}), '')", "collect_set(business_date)").first()
-            now = f"try_cast('{clock}' AS TIMESTAMP_NTZ)"
+            (clock,) = events.selectExpr(f"ifnull(string(greatest(max(ingested_at), {_instant(clock)})), '')").first()
+            day_sizes = events_per_day(events)
             # A resend must not restart the wait of an order that an earlier batch has settled.
-            settled = self.settled.read().where(f"batch_id < {batch_id}").where(on_days(days))
+            settled = self.settled.read(day_sizes).where(f"batch_id < {batch_id}")
             unsettled = first_payments(events).join(settled, list(ORDER_DAY), "left_anti")
-            with cached(self._outcomes(unsettled, now)) as outcomes:
-                self.settled.write(outcomes.where("outcome <> 'waiting'").sortWithinPartitions("business_date"), batch_id)
+            with cached(self._outcomes(unsettled, _instant(clock))) as outcomes:
+                self.settled.write(outcomes.where("outcome <> 'waiting'"), batch_id, day_sizes)
+                self.alerts.write(outcomes.where("outcome = 'timed_out'"), batch_id)
                 waiting = outcomes.where("outcome = 'waiting'").selectExpr(
                     *ORDER_DAY, "'pending' AS status", "pending_at AS ingested_at"
                 )
                 # A payment at the very last instant may belong to a pending event that the next batch brings.
-                just_paid = events.where(f"status = 'paid' AND ingested_at = {now}")
+                just_paid = events.where(f"status = 'paid' AND ingested_at = {_instant(clock)}")
                 self.waiting.write(just_paid.unionByName(waiting, allowMissingColumns=True), batch_id, note=clock)
 
     def _outcomes(self, payments: DataFrame, now: str) -> DataFrame:
@@ -90,10 +99,6 @@ class PaymentTimeoutStream(StreamJob):
             " AS outcome",
         )
 
-    def alerts(self) -> DataFrame:
-        """One row per timed-out order, with the batch that raised it."""
-        return self.settled.read().where("outcome = 'timed_out'").drop("paid_at", "outcome")
-
     def outcomes(self) -> DataFrame:
         """Every order-day that was ever pending, including those still ``waiting``."""
         carried, _ = self.waiting.read_last()

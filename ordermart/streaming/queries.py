@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.temporal import parse_instant
+from ordermart.functions.temporal import START_OF_TIME, parse_instant
 from ordermart.schema import RUN_STAMPS
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.marts import TableMart
@@ -17,8 +17,9 @@ from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream,
 from ordermart.workspace import scratch_folder
 
 
-def _arrival_second() -> Column:
-    return parse_instant("ingested_at") - F.expr("TIMESTAMP_NTZ'0000-01-01 00:00:00'")
+def _arrival_order() -> Column:
+    """The second in which an event arrived; null if its time is unreadable."""
+    return (parse_instant("ingested_at") - F.expr(START_OF_TIME)).cast("bigint")
 
 
 def stream_ingest_append(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -56,7 +57,7 @@ def stream_staged_extracts(spark: SparkSession, data_dir: str, batches: int = DE
 def stream_watermark_close(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The days that the stream has closed and those still open, with the events diverted after closing."""
     job = DayClosingStream(spark, scratch_folder(spark, "stream"), [empty_mart(spark)])
-    replay(read_log(spark, data_dir), job, _arrival_second(), batches)
+    replay(read_log(spark, data_dir), job, _arrival_order(), batches)
     return job.report()
 
 
@@ -70,7 +71,7 @@ def stream_order_state(spark: SparkSession, data_dir: str, batches: int = DEFAUL
 def stream_payment_timeouts(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Whether each pending order was paid within two days, timed out or is still waiting."""
     job = PaymentTimeoutStream(spark, scratch_folder(spark, "stream"))
-    replay(read_log(spark, data_dir), job, _arrival_second(), batches)
+    replay(read_log(spark, data_dir), job, _arrival_order(), batches)
     return job.outcomes()
 
 
@@ -84,5 +85,5 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str, batches: int = DE
 def stream_resend_bursts(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The bursts of three or more events for one order, the sign of a sender stuck in a retry loop."""
     job = ResendBurstStream(spark, scratch_folder(spark, "stream"))
-    replay(read_log(spark, data_dir), job, _arrival_second(), batches)
+    replay(read_log(spark, data_dir), job, _arrival_order(), batches)
     return job.bursts()

@@ -5,5 +5,6 @@ selected AS (
     WINDOW order_day AS (PARTITION BY order_id, business_date)
 ),
 $kept
-SELECT event_id, order_id, customer_id, status, amount, business_date, ingested_at, source_file, events, first_ingested_at
+SELECT event_id, order_id, customer_id, status, amount, business_date, ingested_at, source_file, events,
+    first_ingested_at
 FROM kept

@@ -4,7 +4,7 @@ An update takes an order out of its former figures, which a streaming aggregatio
 do. So these jobs keep each order's latest event in a table, and recompute whole business days from it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +18,25 @@ from ordermart.operators.summary import stamp, summarise_orders
 from ordermart.plans.staged import summarise_extracts
 from ordermart.schema import RUN_STAMPS, SUMMARY_KEY, TYPED_EVENT_SCHEMA
 from ordermart.sinks.marts import Mart, publish
+from ordermart.sinks.partitioned import events_per_day
 from ordermart.sources.staged_csv import parse_records, unsound_records
-from ordermart.streaming.job import BatchTable, CarriedRows, StreamJob
+from ordermart.streaming.job import StreamJob
+from ordermart.streaming.tables import BatchTable, CarriedRows, DayTable
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
 from ordermart.workspace import cached
 
 
 class _MartStream(StreamJob):
-    def __init__(self, spark: SparkSession, folder: str, marts: Sequence[Mart], lookback_days: int = DEFAULT_LOOKBACK_DAYS):
+    def __init__(
+        self, spark: SparkSession, folder: str, marts: Sequence[Mart], lookback_days: int = DEFAULT_LOOKBACK_DAYS
+    ):
         if lookback_days < 0:
             raise ValueError(f"a lookback cannot be negative, got {lookback_days}")
         super().__init__(spark, folder)
         self.marts = marts
         self.lookback_days = lookback_days
 
-    def _publish_days(self, events: DataFrame, days: Sequence[date]) -> None:
+    def _publish_days(self, events: DataFrame, days: Collection[date]) -> None:
         """Replace ``days``, each stamped with the date of the last daily run that would recompute it."""
         if days:
             summary = summarise_orders(events.where(on_days(days)))
@@ -50,14 +54,13 @@ class DailySummaryStream(_MartStream):
         return BatchTable(self.folder / "backfill_queue", TYPED_EVENT_SCHEMA)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = BatchTable(self.folder / "candidates", TYPED_EVENT_SCHEMA)
+        candidates = DayTable(self.folder / "candidates", TYPED_EVENT_SCHEMA)
         with cached(readable_events(batch)) as events:
             admitted = in_time(events, self.lookback_days)
             self.backfill_queue.write(events.where(lag_days() > self.lookback_days), batch_id)
-            # Sorted by day, so that later batches skip the row groups of the days they do not touch.
-            candidates.write(latest_events(admitted).sortWithinPartitions("business_date"), batch_id)
-            days = [day for (day,) in admitted.select("business_date").distinct().collect()]
-        self._publish_days(candidates.read(), days)
+            day_sizes = events_per_day(admitted)
+            candidates.write(latest_events(admitted), batch_id, day_sizes)
+        self._publish_days(candidates.read(day_sizes), day_sizes)
 
 
 class ExtractStream(_MartStream):
@@ -69,9 +72,9 @@ class ExtractStream(_MartStream):
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         process_dates = [day for (day,) in batch.select("process_date").distinct().collect()]
-        records = parse_records(batch)
-        self.rejects.write(unsound_records(records), batch_id)
-        publish(*summarise_extracts(records, process_dates, self.lookback_days), self.marts)
+        with cached(parse_records(batch)) as records:
+            self.rejects.write(unsound_records(records), batch_id)
+            publish(*summarise_extracts(records, process_dates, self.lookback_days), self.marts)
 
 
 class DayClosingStream(_MartStream):
@@ -102,8 +105,7 @@ class DayClosingStream(_MartStream):
             self.diverted.write(events.where(too_late), batch_id)
             first_open = max(first_open, self._first_open_day(events))
             orders = events.where(~too_late).unionByName(carried)
-            closing = orders.where(f"business_date < '{first_open}'").select("business_date").distinct()
-            self._publish_days(orders, [day for (day,) in closing.collect()])
+            self._publish_days(orders, [day for day in events_per_day(orders) if day < first_open])
             still_open = latest_events(orders.where(f"business_date >= '{first_open}'"))
             self.open_orders.write(still_open, batch_id, note=first_open.isoformat())
 

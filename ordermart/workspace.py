@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermart.files import Location
+from ordermart.schema import as_struct
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +40,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return shared_folder(spark).new_scratch_folder(f"ordermart-{label}").path
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet, within a new scratch folder."""
+    return f"{scratch_folder(spark, name)}/{name}"
+
+
+def written_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and read them from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     spark = rows.sparkSession
@@ -53,9 +65,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Spark then knows their real size: it broadcasts them if they are under its threshold, and otherwise plans a
     plain shuffle join, whose skewed partitions adaptive execution can split.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
 @contextmanager
@@ -70,6 +80,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of parameters, or none, as a DataFrame that needs no Python workers."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_struct(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

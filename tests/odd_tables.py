@@ -19,13 +19,13 @@ from ordermart.schema import EVENT_COLUMNS
 from ordermart.sources.tables import TABLE_SCHEMAS, table_path
 
 ODD_TEXT = [
-    *["", " ", "*", "null", "paid ", " Paid", "PAID", "paid ", "\tpaid", "pending ", "#x", "it's", "﻿x"],
-    *['a,"b"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "é", "é", "É", "￮", "\U0001f4e6"],
+    *["", " ", "*", "null", "paid ", " Paid", "PAID", "paid\u00a0", "\tpaid", "pending ", "#x", "it's", "\ufeffx"],
+    *['a,"b"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "\u00e9", "e\u0301", "\u00c9", "\uffee", "\U0001f4e6"],
     "long " * 400,
 ]
 UNREADABLE_DAYS = [
     *["", "  ", "n/a", "2026-3-15", "2026-02-30", "2026-02-29", "0000-01-01", "15/03/2026", "20260315", "2026-03"],
-    *["2026-03-15 ", " 2026-03-15", "2026-03-15\n", "2026-03-15T00:00:00", "+2026-03-15", "２026-03-15"],
+    *["2026-03-15 ", " 2026-03-15", "2026-03-15\n", "2026-03-15T00:00:00", "+2026-03-15", "\uff12026-03-15"],
 ]
 FAR_DAYS = ["0001-01-01", "1582-10-10", "1969-12-31", "2024-02-29", "2062-03-01", "9999-12-31"]
 UNREADABLE_TIMES = [
@@ -50,7 +50,8 @@ def _ordinary_orders(random: Random) -> list[list]:
 
     events = []
     for _ in range(900):
-        order, customer, amount = random.randrange(800), random.randrange(2, 90), random.choice([9.9, 20.0, 35.5, 900.0])
+        order, customer = random.randrange(800), random.randrange(2, 90)
+        amount = random.choice([9.9, 20.0, 35.5, 900.0])
         day = date(2026, 3, 19) - timedelta(days=random.choice([random.randrange(7), random.randrange(55)]))
         arrival = datetime.combine(day, datetime.min.time()) + timedelta(minutes=30 * random.randrange(-5, 70))
         for _ in range(random.choice([1, 1, 2, 3, 6])):
@@ -117,11 +118,12 @@ def _csv_record(values, quoting: int = csv.QUOTE_MINIMAL) -> str:
 
 def _staging_lines(random: Random) -> list[tuple]:
     rest = "2026-03-15,2026-03-15 10:00:00,web"
+    amounts = ["", "5.", ".5", "1e2", "-1.5E-2", "1e999", "NaN", "5d", '"5,0"']
     handwritten = [
         *["", ",,,,,,,", ",".join(EVENT_COLUMNS), "1,2,3,paid,5", f"1,2,3,paid,5,{rest},", f'1,2,3,"paid,5,{rest}'],
         *[f'1,2,3,pa"id,5,{rest}', f'1,2,3,"paid"x,5,{rest}', f"1,2,3,pa\nid,5,{rest}", "1,2,3,,5,2026-03-15,,"],
         *(f"{number},2,3,paid,5,{rest}" for number in ["+1", " 1", "1.0", "-007", 2**63 - 1, 2**63, "1L"]),
-        *(f"1,4,3,paid,{number},{rest}" for number in ["", "5.", ".5", "1e2", "-1.5E-2", "1e999", "NaN", "5d", '"5,0"']),
+        *(f"1,4,3,paid,{number},{rest}" for number in amounts),
     ]
     events = [(random.randrange(900), *event) for event in _ordinary_orders(random)]
     rows = []
@@ -135,12 +137,14 @@ def _staging_lines(random: Random) -> list[tuple]:
 
 
 def _messages(random: Random) -> list[tuple]:
-    events = [dict(zip(EVENT_COLUMNS, (random.randrange(900), *each), strict=True)) for each in _ordinary_orders(random)]
+    numbered = [(random.randrange(900), *event) for event in _ordinary_orders(random)]
+    events = [dict(zip(EVENT_COLUMNS, event, strict=True)) for event in numbered]
+    names = [*EVENT_COLUMNS, "Status", "a.b", ""]
     whole = json.dumps(events[0])
     odd_values = [None, "5", 5, 5.0, 1e30, 2**63 - 1, 2**63, -(2**63), True, [], {"status": "paid"}]
     payloads = [
         *(json.dumps(event, indent=random.choice([None, 2]), ensure_ascii=random.random() < 0.5) for event in events),
-        *(json.dumps(events[1] | {name: value}) for name in [*EVENT_COLUMNS, "Status", "a.b", ""] for value in odd_values),
+        *(json.dumps(events[1] | {name: value}) for name in names for value in odd_values),
         *(json.dumps({key: value for key, value in events[2].items() if key != name}) for name in EVENT_COLUMNS),
         *[None, "", " ", "null", "5", "ping", "{}", json.dumps(whole), whole[:-1], f"[{whole}]", f" \n{whole}\t"],
         *[f"{whole} x", whole + whole, f"{whole},{whole}", f"{whole}]", f"{whole},1]", whole.replace('"', "'")],
@@ -168,7 +172,8 @@ def _run_requests(random: Random) -> list[tuple]:
     for run_id in random.sample(range(100), 40):
         offset = timedelta(days=random.randrange(20))
         lookback = random.choice([None, None, -1, 0, 1, 5])
-        rows.append((run_id, datetime(2026, 3, 1) + offset, "manual", date(2026, 2, 28) + offset, random.choice(overrides), lookback))
+        triggered_at, logical_date = datetime(2026, 3, 1) + offset, date(2026, 2, 28) + offset
+        rows.append((run_id, triggered_at, "manual", logical_date, random.choice(overrides), lookback))
     return rows
 
 

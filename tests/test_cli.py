@@ -18,7 +18,8 @@ def command(spark, tmp_path, capsys):
 
 
 def test_single_steps_give_the_same_mart_as_the_whole_run(command):
-    printed = command("run --log @log --deliveries @batch --staging @staging --table-mart @whole --process-date 2026-03-16")
+    today = "--process-date 2026-03-16"
+    printed = command(f"run --log @log --deliveries @batch --staging @staging --table-mart @whole {today}")
     assert printed == "published 2 rows from 6 events\n"
     report = command("show --table-mart @whole")
     assert report.splitlines()[1:] == [
@@ -27,8 +28,8 @@ def test_single_steps_give_the_same_mart_as_the_whole_run(command):
     ]
 
     command("ingest --log @log --deliveries @batch --reset")
-    assert command("extract --log @log --staging @staging --process-date 2026-03-16").startswith("staged 6 events")
-    command("process --extract @staging/extract_2026-03-16 --rejects @rejects --csv-mart @steps --process-date 2026-03-16")
+    assert command(f"extract --log @log --staging @staging {today}").startswith("staged 6 events")
+    command(f"process --extract @staging/extract_2026-03-16 --rejects @rejects --csv-mart @steps {today}")
     assert command("show --csv-mart @steps") == report
 
 
@@ -49,7 +50,11 @@ def test_named_query_is_written_whole(spark, command, odd_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "options",
-    ["--csv-mart @m --process-date 2026-02-30", "--csv-mart @m --process-date 2026-03-16 --lookback-days -1", "--process-date 2026-03-16"],
+    [
+        "--csv-mart @mart --process-date 2026-02-30",
+        "--csv-mart @mart --process-date 2026-03-16 --lookback-days -1",
+        "--process-date 2026-03-16",
+    ],
 )
 def test_bad_options_end_with_a_usage_error(command, options):
     with pytest.raises(SystemExit, match="2"):

@@ -3,12 +3,13 @@ from pathlib import Path
 import pytest
 
 from ordermart.files import Location
+from ordermart.operators.ingest import already_logged
 from ordermart.operators.summary import summarise_window
 from ordermart.plans.compaction import COMPACTED_SCHEMA, compact_log
 from ordermart.sinks.event_log import EventLog
-from ordermart.sources.tables import read_log, table_path
+from ordermart.sources.tables import read_log, read_table, table_path
 from ordermart.window import RunWindow, scheduled_time
-from tests.comparison import assert_same_table
+from tests.comparison import assert_matches_sql, assert_same_table
 from tests.rows import deliveries_of, event, log_of, march, values
 
 
@@ -25,9 +26,8 @@ def test_absent_log_is_empty_and_created_by_the_first_append(spark, log):
 
 def test_first_whole_delivery_wins_and_stored_events_win_over_all(spark, log):
     log.append(deliveries_of(spark, event(1)))
-    batch = deliveries_of(
-        spark, event(1, day="2020-01-01"), event(2, amount=None), event(2, amount=2.0), event(2, amount=1.0), event(None)
-    )
+    offers_of_one_id = [event(2, amount=amount) for amount in (None, 2.0, 1.0)]
+    batch = deliveries_of(spark, event(1, day="2020-01-01"), *offers_of_one_id, event(None))
     for _ in range(2):
         log.append(batch)
         assert values(log.read()) == [event(1), event(2, amount=2.0)]
@@ -38,6 +38,12 @@ def test_batch_without_delivery_order_is_ranked_by_arrival(spark, log):
     assert values(log.read()) == [event(1, order=9)]
 
 
+def test_batch_too_large_to_broadcast_finds_the_same_logged_events(spark, odd_dir):
+    events, deliveries = read_log(spark, odd_dir), read_table(spark, odd_dir, "order_deliveries")
+    expected = "SELECT * FROM orders_raw WHERE event_id IN (SELECT event_id FROM order_deliveries)"
+    assert_matches_sql(already_logged(events, deliveries, max_broadcast_ids=1000), expected, odd_dir)
+
+
 def test_unfinished_load_is_invisible_and_its_repeat_adds_nothing_twice(spark, log):
     log.append(deliveries_of(spark, event(1)))
     log.append(deliveries_of(spark, event(2)))

@@ -41,10 +41,11 @@ def test_exactly_the_real_dates_are_readable(spark):
 
 
 ZONES = st.integers(-18 * 60, 18 * 60).map(lambda minutes: timezone(timedelta(minutes=minutes)))
+MOMENTS = st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1), timezones=ZONES)
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
-@given(st.lists(st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1), timezones=ZONES), min_size=20), st.sampled_from(" T"))
+@given(st.lists(MOMENTS, min_size=20), st.sampled_from(" T"))
 def test_offsets_are_applied(spark, moments, separator):
     parsed = evaluate(spark, parse_instant, [moment.isoformat(separator) for moment in moments])
     assert parsed == [moment.astimezone(UTC).replace(tzinfo=None) for moment in moments]

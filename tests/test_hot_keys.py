@@ -7,6 +7,7 @@ from ordermart.operators import sequences
 from ordermart.operators.sequences import Sequences
 from ordermart.operators.skew import measure_load, salted_join, with_group_aggregates
 from ordermart.reports.history import order_histories
+from ordermart.sinks.partitioned import cluster_by_day, events_per_day
 from ordermart.sources.tables import read_log
 from tests.comparison import assert_same_table
 
@@ -89,5 +90,17 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     assert largest_group(matched, F.spark_partition_id()) < ROWS / 3
 
 
+def test_a_hot_day_is_written_by_many_tasks_and_a_quiet_day_by_one(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    events = session.range(ROWS).selectExpr(
+        "id AS event_id", "DATE'2026-01-01' + IF(id % 2 = 0, 0, int(id % 40)) AS business_date"
+    )
+    clustered = cluster_by_day(events, events_per_day(events)).withColumn("task", F.spark_partition_id())
+    tasks = dict(clustered.groupBy(F.dayofyear("business_date")).agg(F.count_distinct("task")).collect())
+    assert tasks.pop(1) >= 4
+    assert set(tasks.values()) == {1}
+
+
 def test_the_odd_tables_take_the_sliced_path(spark, odd_dir):
     assert order_histories(read_log(spark, odd_dir)).sliced

@@ -4,11 +4,11 @@ from uuid import uuid4
 
 import pytest
 
-from ordermart.operators.summary import summarise_window
 from ordermart.plans.backfill import replay_requests, run_backfill
-from ordermart.plans.daily import RetryPolicy, RunStopped, run_daily
-from ordermart.plans.derived_tables import OrderStateTable, write_typed_log
+from ordermart.plans.daily import RetryPolicy, RunStopped, recompute_window, run_daily
+from ordermart.plans.order_state import OrderStateTable
 from ordermart.plans.refresh import choose_lookback, refresh_touched_days
+from ordermart.plans.typed_log import TypedLog
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.lock import LockHeld
 from ordermart.sinks.marts import CsvMart, DatabaseMart, ParquetMart, TableMart, publish
@@ -112,8 +112,7 @@ def test_backfill_equals_daily_runs(spark, odd_dir, mart, tmp_path):
     events, now = read_log(spark, odd_dir), scheduled_time("2026-03-20")
     daily = TableMart(spark, str(tmp_path / "daily"))
     for process_date in march(13, 14, 15, 16):
-        window = RunWindow.ending(process_date, 1)
-        publish(summarise_window(events, window, now), window.days, [daily])
+        recompute_window(events, [daily], RunWindow.ending(process_date, 1), now)
     run_backfill(events, [mart], "2026-03-13", "2026-03-16", 1, now)
     assert values(mart.read()) == values(daily.read())
 
@@ -162,15 +161,25 @@ def test_lookback_is_the_shortest_that_covers_the_arrivals(spark, days, expected
 
 
 def test_merging_a_batch_again_changes_no_state(spark, tmp_path):
-    states = OrderStateTable(spark, str(tmp_path / "states"))
-    states.rebuild(log_of(spark, event(1, order=1), event(2, order=2), event(3, order=3, day="2026-03-01")))
+    states = OrderStateTable(spark, str(tmp_path))
+    states.merge(log_of(spark, event(1, order=1), event(2, order=2), event(3, order=3, day="2026-03-01")))
     batch = log_of(spark, event(4, order=1), event(5, order=2, at="2026-03-15 09:00:00"), event(6, order=4))
-    assert values(states.merge(batch), "event_id", "action") == [(2, "kept"), (3, "kept"), (4, "updated"), (6, "inserted")]
-    assert values(states.merge(batch), "event_id", "action") == [(each, "kept") for each in (2, 3, 4, 6)]
+    first, second = (values(states.read_with_actions(states.merge(batch)), "event_id", "action") for _ in range(2))
+    assert first == [(2, "kept"), (3, "kept"), (4, "updated"), (6, "inserted")]
+    assert second == [(2, "kept"), (3, "kept"), (4, "kept"), (6, "kept")]
+
+
+def test_unfinished_merge_leaves_the_states_as_they_were(spark, tmp_path):
+    states = OrderStateTable(spark, str(tmp_path))
+    for event_id in (1, 2):
+        states.merge(log_of(spark, event(event_id)))
+    max(tmp_path.glob("version=*/_SUCCESS")).unlink()
+    assert values(states.read(), "event_id") == [1]
 
 
 def test_quarantine_keeps_the_original_text(spark, tmp_path):
     unreadable = [event(2, day="15/03/2026"), event(3, at="unknown")]
-    write_typed_log(log_of(spark, event(1), *unreadable), str(tmp_path / "typed"), str(tmp_path / "quarantine"))
-    assert values(spark.read.parquet(str(tmp_path / "quarantine"))) == unreadable
-    assert [folder.name for folder in tmp_path.glob("typed/business_date=*")] == ["business_date=2026-03-15"]
+    typed = TypedLog(spark, str(tmp_path))
+    typed.rebuild(log_of(spark, event(1), *unreadable))
+    assert values(typed.read_quarantine()) == unreadable
+    assert [folder.name for folder in tmp_path.glob("events/business_date=*")] == ["business_date=2026-03-15"]

@@ -14,7 +14,7 @@ from ordermart.operators.constraints import ConstraintViolation
 from ordermart.schema import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from ordermart.sinks.lock import LockHeld, exclusive
 from ordermart.sinks.marts import CsvMart, DatabaseMart, ParquetMart, Replacement, TableMart, publish
-from ordermart.sources.database import embedded_database
+from ordermart.sources.database import Database, embedded_database
 from tests.odd_tables import ODD_TEXT
 from tests.rows import march, mart_row, summary_of, values
 
@@ -62,7 +62,7 @@ def test_replacement_goes_by_day(spark, mart):
 def test_unfit_summary_is_refused_before_any_write(spark, tmp_path, rows, fault):
     with pytest.raises(ConstraintViolation, match=fault):
         publish(summary_of(spark, *rows), march(15), [CsvMart(spark, str(tmp_path / "mart"))])
-    assert not (tmp_path / "mart").exists()
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 
 def test_parquet_files_of_other_days_are_untouched(spark, tmp_path):
@@ -111,11 +111,16 @@ def test_failed_insertion_rolls_the_removal_back(spark, database_mart):
     assert [name for name in tables if name.startswith(database_mart.name)] == [database_mart.name]
 
 
-def test_rows_staged_twice_by_a_repeated_task_are_not_published(spark, database_mart):
-    doubled = Replacement(summary_of(spark, mart_row(15), mart_row(15)), march(15), dict.fromkeys(march(15), 1))
-    with pytest.raises(RuntimeError, match="staged 2 rows"):
-        database_mart.apply(doubled)
-    assert database_mart.read().count() == 0
+def test_rows_staged_twice_by_a_repeated_task_are_published_once(spark, database_mart, monkeypatch):
+    write, repeats = Database.write, [1]
+
+    def write_with_one_repeat(database, rows, table, mode="error"):
+        write(database, rows.union(rows) if mode == "append" and repeats and repeats.pop() else rows, table, mode)
+
+    monkeypatch.setattr(Database, "write", write_with_one_repeat)
+    publish(summary_of(spark, mart_row(15)), march(15), [database_mart])
+    assert not repeats
+    assert values(database_mart.read()) == [mart_row(15)]
 
 
 def take_in_another_run(folder: Location, lease_seconds: float = 60) -> None:

@@ -89,7 +89,8 @@ def test_bare_header_clears_its_window(spark, folder, mart):
     def extract(day: int, *records: tuple) -> list[tuple]:
         text = io.StringIO()
         csv.writer(text).writerows([EVENT_COLUMNS, *records])
-        return [(f"{day}.csv", number, *march(day), line) for number, line in enumerate(text.getvalue().splitlines(), 1)]
+        lines = text.getvalue().splitlines()
+        return [(f"{day}.csv", number, *march(day), line) for number, line in enumerate(lines, 1)]
 
     job = ExtractStream(spark, folder, [mart])
     feed(job, *extract(15, event(1), event(2, day="2026-03-13"), event(3)[:4]), schema=STAGING_LINE_SCHEMA)
@@ -130,7 +131,7 @@ def test_payments_match_across_batches_and_each_timeout_alerts_once(spark, folde
     feed(job, event(4, 1, "paid", at=deadline), event(5, 3, "pending", at=deadline), event(6, 4, "pending", at=later))
     feed(job, event(7, 1, "pending", at=later), event(8, 2, "pending", at=later), event(9, 2, "paid", at=later))
     assert values(job.outcomes(), "order_id", "outcome") == [(1, "paid"), (2, "timed_out"), (3, "paid"), (4, "waiting")]
-    assert values(job.alerts(), "order_id", "batch_id") == [(2, 1)]
+    assert values(job.alerts.read(), "order_id", "batch_id") == [(2, 1)]
 
 
 def test_day_is_published_once_and_a_single_wrong_clock_closes_nothing(spark, folder, mart):

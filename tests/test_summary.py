@@ -28,9 +28,10 @@ def test_run_summarises_its_window_as_known_then(spark, process_date, lookback_d
 
 
 def test_cutoff_is_strict_and_compares_instants(spark):
-    times = ["2026-03-16 23:59:59.999999", "2026-03-17 00:00:00", "2026-03-17T01:00:00+02:00", "2026-03-16 22:00:00-02:00"]
-    log = log_of(spark, *(event(number, at=time) for number, time in enumerate(times)))
-    assert values(extract_window(log, RunWindow.ending("2026-03-16")), "event_id") == [0, 2]
+    before = ["2026-03-16 23:59:59.999999", "2026-03-17T01:00:00+02:00"]
+    after = ["2026-03-17 00:00:00", "2026-03-16 22:00:00-02:00"]
+    log = log_of(spark, *(event(number, at=time) for number, time in enumerate(before + after)))
+    assert values(extract_window(log, RunWindow.ending("2026-03-16")), "event_id") == [0, 1]
 
 
 @pytest.mark.parametrize(
@@ -56,7 +57,8 @@ def test_latest_events_ignore_partitioning_and_are_stable(spark, odd_dir):
 
 def test_winner_supplies_customer_status_and_amount(spark):
     log = log_of(spark, event(1, status="pending"), event(2, customer=2, amount=7.0), event(3, order=2, customer=2))
-    assert values(summarise_orders(log), "status", "orders_count", "customers_count", "total_amount") == [("paid", 2, 1, 17.0)]
+    summary = summarise_orders(log)
+    assert values(summary, "status", "orders_count", "customers_count", "total_amount") == [("paid", 2, 1, 17.0)]
 
 
 def test_summary_takes_zoned_timestamps_and_needs_no_event_ids(spark):

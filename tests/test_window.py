@@ -18,7 +18,9 @@ def test_range_of_runs_covers_the_first_runs_lookback():
     assert RunWindow.spanning("2026-03-03", "2026-03-05", 2).days == march(1, 2, 3, 4, 5)
 
 
-@pytest.mark.parametrize("text", ["", "2026-3-16", "20260316", "2026-02-30", "2026-03-16 ", None, datetime(2026, 3, 16)])
+@pytest.mark.parametrize(
+    "text", ["", "2026-3-16", "20260316", "2026-02-30", "2026-03-16 ", None, datetime(2026, 3, 16)]
+)
 def test_malformed_process_date_is_refused(text):
     with pytest.raises(ValueError, match="date"):
         RunWindow.ending(text)
