@@ -22,8 +22,8 @@ from ordermart.workspace import checkpoint, local_table
 
 # A feed gets a coefficient of its own if it has this share of the orders. Rarer feeds count as average.
 MIN_FEED_SHARE = 0.01
-# The strength of the ridge penalty, in orders.
-PRIOR_ORDERS = 4.0
+# The precision of a normal prior on each coefficient, which keeps those that rest on few orders close to zero.
+PRIOR_PRECISION = 4.0
 _MAX_LOG_ODDS = 20
 _MODEL_SCHEMA = "feeds array<string>, coefficients array<double>, intercept double"
 
@@ -66,7 +66,8 @@ class PaymentModel:
         # One imagined order of each outcome keeps the fit finite where the real ones all agree or there are none.
         prior = local_table(orders.sparkSession, [([0.0] * len(features), label, 1) for label in (0, 1)], cells.schema)
         cells = checkpoint(cells.union(prior).hint("rebalance")).withColumn("features", array_to_vector("values"))
-        fitted = LogisticRegression(weightCol="count", regParam=PRIOR_ORDERS / (count + 2), tol=1e-5).fit(cells)
+        penalty = PRIOR_PRECISION / (count + 2)
+        fitted = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5).fit(cells)
         return cls(feeds, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @classmethod

@@ -1,13 +1,13 @@
 """What all stream jobs share: how they start, resume and hand over their batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.files import Location
+from ordermart.workspace import default_settings
 
 # Keeps state that grows with the number of orders on the executors' disks instead of in their heaps.
 ROCKSDB_STATE = {
@@ -18,19 +18,6 @@ ROCKSDB_STATE = {
 }
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the block, those ``settings`` that the session has not chosen itself."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A stream job whose checkpoint and own tables live in ``folder``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.files import Location
 from ordermart.operators.parsing import computed_once
 from ordermart.streaming.job import StreamJob
-from ordermart.workspace import scratch_folder
+from ordermart.workspace import default_settings, runs_in_one_process, scratch_folder
 
 DEFAULT_BATCHES = 3
 
@@ -31,7 +31,12 @@ def replay(table: DataFrame, job: StreamJob, ascending: Column, batches: int = D
     spark = table.sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
     landing = folder / "landing"
+    # Every shuffle partition opens a state store in every batch, and Spark's default is far too many for one machine.
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": cores} if runs_in_one_process(spark) else {}
     for batch in _cut_into_batches(table, ascending, batches, folder / "waiting"):
         batch.move_to(landing / batch.name)
         stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(landing.path)
-        job.start(stream).awaitTermination()
+        with default_settings(spark, settings):
+            query = job.start(stream)
+        query.awaitTermination()

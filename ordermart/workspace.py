@@ -5,7 +5,7 @@ Whatever cuts a lineage is written to the shared folder that the cluster names i
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -24,6 +24,19 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block, those ``settings`` that the session has not chosen itself."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a one-process session may leave it unset."""
     path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -71,7 +84,9 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Without this, even a small result would be cached in as many pieces as there are shuffle partitions.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
