@@ -18,8 +18,8 @@ from ordermart.schema import RUN_REQUEST_SCHEMA, RUN_STAMPS, SUMMARY_KEY
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.extract import export_window, extract_path
 from ordermart.sinks.lock import LockHeld
-from ordermart.sinks.marts import CsvMart, DatabaseMart, Mart, ParquetMart, TableMart
-from ordermart.sources.database import Database
+from ordermart.sinks.marts import CsvMart, DatabaseMart, Mart, ParquetMart, TableMart, publish, read_summary_csv
+from ordermart.sources.database import Database, read_events
 from ordermart.sources.staged_csv import read_extract
 from ordermart.window import DEFAULT_LOOKBACK_DAYS, RunWindow, to_day
 
@@ -48,6 +48,13 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> list[Mart]:
     return marts
 
 
+def _events(spark: SparkSession, args: argparse.Namespace, window: RunWindow) -> DataFrame:
+    if args.jdbc_events:
+        url, table = args.jdbc_events
+        return read_events(Database(spark, url), table, window)
+    return EventLog(spark, args.log).read(window.days)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load delivered events into the log; a repeated load changes nothing."""
     log = EventLog(spark, args.log)
@@ -61,7 +68,7 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage a run's events as sorted CSV."""
-    log = EventLog(spark, args.log).read(RunWindow.ending(args.process_date, args.lookback_days).days)
+    log = _events(spark, args, RunWindow.ending(args.process_date, args.lookback_days))
     count = export_window(log, args.staging, args.process_date, args.lookback_days)
     print(f"staged {count} events in {extract_path(args.staging, args.process_date)}")
 
@@ -90,7 +97,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Redo a range of process dates in one pass, each with the data known then."""
-    log = EventLog(spark, args.log).read(RunWindow.spanning(args.first_date, args.last_date, args.lookback_days).days)
+    log = _events(spark, args, RunWindow.spanning(args.first_date, args.last_date, args.lookback_days))
     run_backfill(log, _marts(spark, args), args.first_date, args.last_date, args.lookback_days)
 
 
@@ -116,6 +123,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_log(EventLog(spark, args.log))
 
 
+def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace all content of the marts with an existing summary in header CSV."""
+    publish(read_summary_csv(spark, args.summary), None, _marts(spark, args))
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a mart's figures by day and status."""
     figures = _marts(spark, args)[0].read().drop(*RUN_STAMPS).orderBy(*SUMMARY_KEY)
@@ -134,21 +146,24 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    log, marts, lookback, day = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    log, events, marts, lookback, day = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     log.add_argument("--log", required=True, metavar="FOLDER", help="the stored event log")
+    source = events.add_mutually_exclusive_group(required=True)
+    source.add_argument("--log", metavar="FOLDER", help="the stored event log")
+    source.add_argument("--jdbc-events", nargs=2, metavar=("URL", "TABLE"), help="a database table of events")
     marts.add_argument("--table-mart", metavar="FOLDER", help="the mart as one versioned Parquet table")
     marts.add_argument("--csv-mart", metavar="FOLDER", help="the mart as versioned, sorted CSV")
     marts.add_argument("--parquet-mart", metavar="FOLDER", help="the mart as Parquet with one folder per day")
     marts.add_argument("--jdbc-mart", nargs=2, metavar=("URL", "TABLE"), help="the mart as a database table")
     lookback.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="default: %(default)s")
     day.add_argument("--process-date", required=True, type=to_day, metavar="YYYY-MM-DD")
-    return log, marts, lookback, day
+    return log, events, marts, lookback, day
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermart", description="Incremental daily order marts on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    log, marts, lookback, day = _shared_options()
+    log, events, marts, lookback, day = _shared_options()
 
     def command(action: Callable, *parents: argparse.ArgumentParser) -> Callable:
         summary = action.__doc__
@@ -169,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_adopt, log)
     option("--events", required=True, metavar="PARQUET")
 
-    option = command(_extract, log, day, lookback)
+    option = command(_extract, events, day, lookback)
     option("--staging", required=True, metavar="FOLDER", help="where extracts are kept, one folder per date")
 
     option = command(_process, marts, day, lookback)
@@ -177,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--rejects", required=True, metavar="FOLDER", help="where unsound records are set aside")
     option("--single-line", action="store_true", help="no field holds a line break, so large files can be split")
 
-    option = command(_backfill, log, marts, lookback)
+    option = command(_backfill, events, marts, lookback)
     option("--first-date", required=True, type=to_day, metavar="YYYY-MM-DD")
     option("--last-date", required=True, type=to_day, metavar="YYYY-MM-DD")
 
@@ -187,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_refresh, log, marts)
     option("--all", action="store_true", help="rebuild the whole mart from the whole log")
 
+    option = command(_seed, marts)
+    option("--summary", required=True, metavar="CSV")
+
     command(_compact, log)
     command(_show, marts)
 

@@ -74,7 +74,10 @@ class EventLog:
         return events.selectExpr(*schema.names)
 
     def append(self, deliveries: DataFrame) -> None:
-        """Store the first whole delivery of each event id that the log lacks, creating the log if need be."""
+        """Store the first whole delivery of each event id that the log lacks, creating the log if need be.
+
+        ``deliveries`` is scanned more than once, so it must not change meanwhile.
+        """
         with exclusive(self.lock_folder):
             if generation := self._generation():
                 self._add_load(generation, unlogged_events(deliveries, self.known_ids()), drawn_from=deliveries)

@@ -1,14 +1,20 @@
 """One writer at a time, through ticket files in a folder that all runs can see."""
 
+import logging
 import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
+
 from ordermart.files import Location
 
-# A ticket that has not been renewed for this long belongs to a run that died, and is ignored.
-LEASE_SECONDS = 600
+logger = logging.getLogger(__name__)
+
+# A ticket that has not been renewed for this long belongs to a run that died, and is ignored. The lease is
+# shorter than the usual two minutes before a scheduler's retry.
+LEASE_SECONDS = 100
 
 _held: ContextVar[frozenset[str]] = ContextVar("held_locks", default=frozenset())
 
@@ -23,7 +29,10 @@ def _renewed(ticket: Location, every_seconds: float) -> Iterator[None]:
 
     def renew() -> None:
         while not released.wait(every_seconds):
-            ticket.write_text()
+            try:
+                ticket.write_text()
+            except Py4JJavaError:
+                logger.warning("could not renew the lock ticket %s", ticket.path, exc_info=True)
 
     thread = threading.Thread(target=renew, daemon=True)
     thread.start()

@@ -97,11 +97,10 @@ def session_database(spark: SparkSession) -> Database:
     return embedded_database(spark)
 
 
-def read_window(database: Database, table: str, window: RunWindow) -> DataFrame:
-    """The typed events of a run, from a database table with the eight event columns.
+def read_events(database: Database, table: str, window: RunWindow) -> DataFrame:
+    """The events of the window's days, with days and times as written, from a table with the eight event columns.
 
-    The database selects the window's days, and the read is divided into ranges of ``event_id``. Spark applies the
-    arrival cutoff, because times in text do not sort as instants.
+    The database selects the days, and the read is divided into ranges of ``event_id``.
     """
     column = database.quoted_columns(table)
     window_days = f"{column['business_date']} BETWEEN '{window.first_day}' AND '{window.process_date}'"
@@ -117,7 +116,12 @@ def read_window(database: Database, table: str, window: RunWindow) -> DataFrame:
         }
     columns = [f"CAST({each.name} AS {each.dataType.simpleString()}) AS {each.name}" for each in EVENT_SCHEMA]
     # Filtered before the casts, behind which the condition would not reach the database.
-    return extract_window(in_window(database.read(table, **ranges), window).selectExpr(*columns), window)
+    return in_window(database.read(table, **ranges), window).selectExpr(*columns)
+
+
+def read_window(database: Database, table: str, window: RunWindow) -> DataFrame:
+    """The typed events of a run. Spark applies the arrival cutoff, because times in text do not sort as instants."""
+    return extract_window(read_events(database, table, window), window)
 
 
 def copy_events(events: DataFrame, database: Database, table: str) -> None:

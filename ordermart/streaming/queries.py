@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.temporal import START_OF_TIME, parse_instant
+from ordermart.operators.filters import on_days
 from ordermart.schema import RUN_STAMPS
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.marts import TableMart
@@ -46,6 +47,15 @@ def stream_daily_summary(spark: SparkSession, data_dir: str, batches: int = DEFA
     return mart.read().drop(*RUN_STAMPS)
 
 
+def backfill_queue_drain(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The stream's mart after its queue of too-late events is worked off, marking the days that this restated."""
+    mart = empty_mart(spark)
+    job = DailySummaryStream(spark, scratch_folder(spark, "stream"), [mart])
+    replay(read_log(spark, data_dir), job, F.col("event_id"), batches)
+    days = job.drain_backfill_queue()
+    return mart.read().drop(*RUN_STAMPS).withColumn("restated", on_days(days))
+
+
 def stream_staged_extracts(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The mart after every staged extract has landed and replaced its own window."""
     marts = scratch_marts(spark, data_dir, TableMart)

@@ -37,10 +37,10 @@ class _MartStream(StreamJob):
         self.lookback_days = lookback_days
 
     def _publish_days(self, events: DataFrame, days: Collection[date]) -> None:
-        """Replace ``days``, each stamped with the date of the last daily run that would recompute it."""
+        """Replace ``days``. A row's process date is the end of its day's lookback, or of a later arrival."""
         if days:
-            summary = summarise_orders(events.where(on_days(days)))
-            publish(stamp(summary, F.date_add("business_date", self.lookback_days)), days, self.marts)
+            process_date = F.expr(f"greatest(business_date + {self.lookback_days}, CAST(max_ingested_at AS DATE))")
+            publish(stamp(summarise_orders(events.where(on_days(days))), process_date), days, self.marts)
 
 
 class DailySummaryStream(_MartStream):
@@ -53,14 +53,36 @@ class DailySummaryStream(_MartStream):
     def backfill_queue(self) -> BatchTable:
         return BatchTable(self.folder / "backfill_queue", TYPED_EVENT_SCHEMA)
 
+    @property
+    def _candidates(self) -> DayTable:
+        return DayTable(self.folder / "candidates", TYPED_EVENT_SCHEMA)
+
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = DayTable(self.folder / "candidates", TYPED_EVENT_SCHEMA)
         with cached(readable_events(batch)) as events:
-            admitted = in_time(events, self.lookback_days)
             self.backfill_queue.write(events.where(lag_days() > self.lookback_days), batch_id)
-            day_sizes = events_per_day(admitted)
-            candidates.write(latest_events(admitted), batch_id, day_sizes)
-        self._publish_days(candidates.read(day_sizes), day_sizes)
+            self._admit(in_time(events, self.lookback_days), batch_id)
+
+    def drain_backfill_queue(self) -> list[date]:
+        """Let the queued events count after all, and return the days restated. Call it while the stream is stopped.
+
+        A drain that stops midway is simply repeated; one that finishes is not redone by the next.
+        """
+        drained = self.folder / "drained"
+        done = max((mark.number for mark in drained.children("through=*")), default=-1)
+        queued = self.backfill_queue.read().where(f"batch_id > {done}")
+        (through,) = queued.selectExpr("max(batch_id)").first()
+        if through is None:
+            return []
+        # Negative ids keep these events apart from those of the stream's own batches.
+        days = self._admit(queued, -1 - through)
+        (drained / f"through={through}").write_text()
+        return days
+
+    def _admit(self, events: DataFrame, batch_id: int) -> list[date]:
+        day_sizes = events_per_day(events)
+        self._candidates.write(latest_events(events), batch_id, day_sizes)
+        self._publish_days(self._candidates.read(day_sizes), day_sizes)
+        return sorted(day_sizes)
 
 
 class ExtractStream(_MartStream):

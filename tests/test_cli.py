@@ -1,8 +1,10 @@
 import pytest
 
 from ordermart.cli import main
+from ordermart.schema import SUMMARY_COLUMNS
+from ordermart.sources.database import copy_events, embedded_database
 from ordermart.sources.tables import table_path
-from tests.rows import deliveries_of, typical_batch
+from tests.rows import deliveries_of, log_of, typical_batch
 
 
 @pytest.fixture
@@ -43,6 +45,20 @@ def test_upkeep_commands(command, odd_dir):
     assert "negative_lookback" in replayed
 
 
+def test_moving_in_from_a_database_and_a_csv_summary(spark, command, tmp_path):
+    database = embedded_database(spark, "moving_in")
+    copy_events(log_of(spark, *typical_batch("2026-03-16")), database, "events")
+    old_row = "2026-01-01,paid,1,1,5.0,,2026-01-03,2026-01-04 00:05:00.250000"
+    (tmp_path / "old.csv").write_text(f"{','.join(SUMMARY_COLUMNS)}\r\n{old_row}\r\n")
+    mart, events = f"--jdbc-mart {database.url} summary", f"--jdbc-events {database.url} events"
+
+    command(f"seed --summary @old.csv {mart}")
+    command(f"backfill {events} {mart} --first-date 2026-03-16 --last-date 2026-03-16")
+
+    days = [line.split()[0] for line in command(f"show {mart}").splitlines()[1:]]
+    assert days == ["2026-01-01", "2026-03-14", "2026-03-15"]
+
+
 def test_named_query_is_written_whole(spark, command, odd_dir, tmp_path):
     command(f"query lookback_tradeoff {odd_dir} --output @result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 15

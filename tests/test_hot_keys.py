@@ -10,6 +10,7 @@ from ordermart.reports.history import order_histories
 from ordermart.sinks.partitioned import cluster_by_day, events_per_day
 from ordermart.sources.tables import read_log
 from tests.comparison import assert_same_table
+from tests.rows import physical_plan
 
 ROWS = 12_000
 
@@ -54,6 +55,7 @@ def test_sliced_measures_equal_window_functions(skewed, keys):
     )
     assert actual.rows.orderBy("id").collect() == expected.orderBy("id").collect()
     assert largest_group(ordered.frame, *keys, "_slice") < ROWS / 12
+    assert "NestedLoop" not in physical_plan(actual.rows)
 
 
 def test_chained_steps_see_only_the_remaining_rows(skewed):

@@ -85,6 +85,15 @@ def test_updated_order_leaves_its_former_figures(spark, folder, mart):
     assert values(job.backfill_queue.read(), "event_id") == [5]
 
 
+def test_drained_events_keep_counting_in_later_batches(spark, folder, mart):
+    job = DailySummaryStream(spark, folder, [mart])
+    feed(job, event(1, status="refunded", at="2026-04-01 00:00:00"))
+    assert mart.read().count() == 0
+    assert [job.drain_backfill_queue() for _ in range(2)] == [march(15), []]
+    feed(job, event(2))
+    assert values(mart.read(), "status", "string(processed_for_date)") == [("refunded", "2026-04-01")]
+
+
 def test_bare_header_clears_its_window(spark, folder, mart):
     def extract(day: int, *records: tuple) -> list[tuple]:
         text = io.StringIO()
