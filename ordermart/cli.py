@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,6 +146,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _day(text: str) -> date:
+    try:
+        return to_day(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from None
+
+
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     log, events, marts, lookback, day = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     log.add_argument("--log", required=True, metavar="FOLDER", help="the stored event log")
@@ -156,7 +164,7 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     marts.add_argument("--parquet-mart", metavar="FOLDER", help="the mart as Parquet with one folder per day")
     marts.add_argument("--jdbc-mart", nargs=2, metavar=("URL", "TABLE"), help="the mart as a database table")
     lookback.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="default: %(default)s")
-    day.add_argument("--process-date", required=True, type=to_day, metavar="YYYY-MM-DD")
+    day.add_argument("--process-date", required=True, type=_day, metavar="YYYY-MM-DD")
     return log, events, marts, lookback, day
 
 
@@ -193,8 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--single-line", action="store_true", help="no field holds a line break, so large files can be split")
 
     option = command(_backfill, events, marts, lookback)
-    option("--first-date", required=True, type=to_day, metavar="YYYY-MM-DD")
-    option("--last-date", required=True, type=to_day, metavar="YYYY-MM-DD")
+    option("--first-date", required=True, type=_day, metavar="YYYY-MM-DD")
+    option("--last-date", required=True, type=_day, metavar="YYYY-MM-DD")
 
     option = command(_replay, log, marts)
     option("--requests", required=True, metavar="PARQUET")

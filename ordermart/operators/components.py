@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.skew import measure_load, salted_join
 from ordermart.workspace import scratch_table
 
 MAX_EDGES_IN_ONE_TASK = 1_000_000
@@ -30,9 +31,12 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Rename both ends of each edge to their leaders. The joins are salted, as one node may have most of the edges."""
+    renamed = edges.selectExpr("*", "xxhash64(a, b) AS edge")
     for end in ("a", "b"):
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-    return _distinct_edges(edges)
+        lookup = leaders.toDF(end, f"{end}_leader")
+        renamed = salted_join(renamed, lookup, [end], ["edge"], measure_load(edges, [end]))
+    return _distinct_edges(renamed.selectExpr("a_leader AS a", "b_leader AS b"))
 
 
 def _finish(edges: DataFrame) -> DataFrame:
@@ -65,6 +69,6 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
         edges = scratch_table(_contract(edges, passes[-1]))
     labels = scratch_table(_finish(edges))
     for leaders in reversed(passes):
-        followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        followed = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], ["node"])
         labels = scratch_table(followed.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels

@@ -8,7 +8,7 @@ from ordermart.schema import EVENT_COLUMNS
 
 DELIVERY_ORDER = "delivery_seq"
 # The most 8-byte ids that are sent to every executor.
-MAX_BROADCAST_IDS = 4_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def whole_deliveries(deliveries: DataFrame) -> DataFrame:

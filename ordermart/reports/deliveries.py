@@ -9,25 +9,26 @@ from ordermart.functions.temporal import parse_day, parse_instant
 from ordermart.operators.ingest import DELIVERY_ORDER, already_logged, first_deliveries, whole_deliveries
 from ordermart.operators.latest import first_per_key
 from ordermart.operators.parsing import dated_events
-from ordermart.operators.skew import salted_join
+from ordermart.operators.skew import measure_load, salted_join
 from ordermart.schema import ARRIVAL_ORDER, EVENT_COLUMNS, ORDER_DAY, SUMMARY_KEY, TEXT_COLUMNS
 from ordermart.workspace import local_table
 
 
+def _join_by_event_id(offered: DataFrame, lookup: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """No salt can part exact copies, so ``offered`` must hold each of the ``deliveries`` only once."""
+    return salted_join(offered, lookup, ["event_id"], [DELIVERY_ORDER], measure_load(deliveries, ["event_id"]))
+
+
 def dispositions(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     """What an append would make of each delivery: ``incomplete``, ``already_logged``, ``repeat`` or ``new``."""
     missing = names_where({name: F.expr(f"{name} IS NULL") for name in EVENT_COLUMNS})
-    offered = deliveries.select(DELIVERY_ORDER, "event_id", missing.alias("missing_columns"))
+    offered = deliveries.groupBy(DELIVERY_ORDER, "event_id", missing.alias("missing_columns")).count()
     logged = already_logged(log.select("event_id"), deliveries).withColumn("logged", F.lit(True))
     ids = whole_deliveries(deliveries).groupBy("event_id").agg(F.min(DELIVERY_ORDER).alias("first_seq"))
     verdict = f"""CASE WHEN missing_columns <> '' THEN 'incomplete' WHEN logged THEN 'already_logged'
                        WHEN {DELIVERY_ORDER} > first_seq THEN 'repeat' ELSE 'new' END AS verdict"""
-    return (
-        salted_join(offered, ids.join(logged, "event_id", "left"), ["event_id"], [DELIVERY_ORDER])
-        .groupBy(*offered.columns, F.expr(verdict))
-        .count()
-        .selectExpr(DELIVERY_ORDER, "event_id", "count AS copies", "missing_columns", "verdict")
-    )
+    with_ids = _join_by_event_id(offered, ids.join(logged, "event_id", "left"), deliveries)
+    return with_ids.selectExpr(DELIVERY_ORDER, "event_id", "count AS copies", "missing_columns", verdict)
 
 
 def conflicts(deliveries: DataFrame, log: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def conflicts(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     differs = {name: F.expr(f"{name} <> kept.{name}") for name in values}
     differs["amount"] = ~same_amount("amount", "kept.amount")
     return (
-        salted_join(whole_deliveries(deliveries), holders, ["event_id"], [DELIVERY_ORDER])
+        _join_by_event_id(whole_deliveries(deliveries).distinct(), holders, deliveries)
         .withColumn("changed_columns", names_where(differs))
         .where("changed_columns <> ''")
         .selectExpr(
@@ -56,7 +57,6 @@ def conflicts(deliveries: DataFrame, log: DataFrame) -> DataFrame:
             "kept.amount AS kept_amount",
             "amount AS offered_amount",
         )
-        .distinct()
     )
 
 

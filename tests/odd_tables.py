@@ -1,7 +1,7 @@
 """Input tables that are as awkward as their schemas allow.
 
 Everything here is made up for the tests, including the deliberately corrupted text. One order holds a third of the
-log, one customer most of the orders, and one event id a third of the deliveries.
+log, one customer most of the orders, and half of the deliveries repeat one event id or are copies of one row.
 """
 
 import csv
@@ -107,7 +107,7 @@ def _deliveries(random: Random, log: list[tuple]) -> list[tuple]:
     offered += random.sample(log, 200) + [(random.choice(log)[0], *random.choice(fresh)) for _ in range(100)]
     random.shuffle(offered)
     rows = [(seq, *(None if random.random() < 0.02 else value for value in row)) for seq, row in enumerate(offered)]
-    return rows + random.sample(rows, 150)
+    return rows + random.sample(rows, 150) + rows[:1] * 1200
 
 
 def _csv_record(values, quoting: int = csv.QUOTE_MINIMAL) -> str:

@@ -40,7 +40,7 @@ def test_customer_groups_equal_merged_sets(request, spark, tables):
 def test_components_of_a_chain_a_star_and_loose_pairs(spark, max_edges_in_one_task):
     random = Random(3)
     chain = list(pairwise(random.sample(range(-60, 60), 120)))
-    star = [(2**63 - 1, leaf) for leaf in range(1000, 1100)]
+    star = [(2**63 - 1, leaf) for leaf in range(10_000, 13_000)]
     pairs = [tuple(random.sample(range(2000, 2100), 2)) for _ in range(40)]
     edges = local_table(spark, [*chain, *star, *pairs, *pairs, (5000, 5000)], "a bigint, b bigint")
     found = defaultdict(set)
