@@ -1,8 +1,9 @@
 """Ranking source files by how unlike the usual batch they are.
 
-A file is described by its size, its lateness, its mix of statuses and its amounts. What is usual is learnt from the
-files themselves, as each trait's median and robust spread, so the odd files do not distort the yardstick. A trait
-that is an average over few events is allowed its sampling noise on top, or tiny files would lead the ranking.
+A file is described by its size, its lateness, its mix of statuses and its amounts. What is usual is learnt from its
+*peers*, the files whose names differ only in their numbers, as each trait's median and robust spread. Odd files thus
+do not distort the yardstick. A trait that rests on few events is allowed its sampling noise on top, or tiny files
+would lead the ranking.
 """
 
 from statistics import NormalDist
@@ -16,17 +17,30 @@ from ordermart.operators.parsing import typed_events
 from ordermart.operators.sequences import Sequences, position
 from ordermart.workspace import checkpoint
 
-# Traits that are averages over a file's events, with each event's contribution.
-AVERAGED_TRAITS = {
+# Each event's contribution to the traits of its file. Lags are limited, so that one far-off date does not dominate.
+MEANS = {
     "mean_lag_days": "IF(abs(lag_days) > 14, 14 * sign(lag_days), lag_days)",
+    "mean_log_amount": "log1p(abs(value))",
+}
+SHARES = {
     "unreadable_share": "double(lag_days IS NULL)",
     "paid_share": "double(status = 'paid')",
     "pending_share": "double(status = 'pending')",
     "other_status_share": "double(status NOT IN ('paid', 'pending'))",
-    "mean_log_amount": "log1p(abs(value))",
     "nonpositive_share": "double(value <= 0)",
 }
-TRAITS = ("log_events", *AVERAGED_TRAITS)
+# The scale on which each trait is compared, and an aggregate for its variance there in a file of one event. The
+# arcsine gives every share the same variance, so a single rare event does not count as a large deviation.
+_SCALES = {
+    "events": ("ln(events)", "1D"),
+    **{name: (name, f"avg({name}_squared) - pow(avg({name}), 2)") for name in MEANS},
+    **{name: (f"asin(sqrt({name}))", "0.25D") for name in SHARES},
+}
+
+# Files with fewer peers than this, in number or as a share of all files, are compared with all files.
+MIN_PEERS = 30
+MIN_PEER_SHARE = 0.01
+ALL_FILES = "all files"
 
 # The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2 * NormalDist().inv_cdf(0.9)
@@ -34,55 +48,57 @@ _LEAST_VARIANCE = 1e-12
 
 
 def file_traits(log: DataFrame) -> DataFrame:
-    """One row per source file with its traits, and for each averaged trait the mean of its squares."""
+    """One row per source file with its traits, and for each mean also the mean of its squares."""
     events = typed_events(log).withColumns({"lag_days": lag_days(), "value": exact().cast("double")})
-    return (
-        events.selectExpr("source_file", *(f"{value} AS {name}" for name, value in AVERAGED_TRAITS.items()))
-        .groupBy("source_file")
-        .agg(
-            F.expr("count(*) AS events"),
-            F.expr("ln(count(*)) AS log_events"),
-            *(F.expr(f"avg({name}) AS {name}") for name in AVERAGED_TRAITS),
-            *(F.expr(f"avg({name} * {name}) AS {name}_squared") for name in AVERAGED_TRAITS),
-        )
+    return events.groupBy("source_file").agg(
+        F.expr("count(*) AS events"),
+        *(F.expr(f"avg({value}) AS {name}") for name, value in (MEANS | SHARES).items()),
+        *(F.expr(f"avg(pow({value}, 2)) AS {name}_squared") for name, value in MEANS.items()),
     )
 
 
-def learn_norms(files: DataFrame) -> dict[str, tuple[float, float, float]]:
-    """Per trait: its median over files, its variance between files, and its variance between single events."""
+def with_peers(files: DataFrame) -> DataFrame:
+    """Add ``peers``, the group that each file is compared with. The minimum share bounds the number of groups."""
+    pattern = F.concat(F.lit("named "), F.regexp_replace("source_file", r"\d+", "#"))
+    common = files.groupBy(pattern).count().where(f"count >= {max(MIN_PEERS, MIN_PEER_SHARE * files.count())}")
+    is_common = pattern.isin([name for name, _ in common.collect()])
+    return files.withColumn("peers", F.when(is_common, pattern).otherwise(ALL_FILES))
 
-    def event_variance(name: str) -> str:
-        if name not in AVERAGED_TRAITS:
-            return "1D"
-        return f"sum(events * {name}_squared) / sum(events) - pow(sum(events * {name}) / sum(events), 2)"
 
-    learnt = files.selectExpr(
-        *(f"struct(percentile_approx({name}, array(0.1, 0.5, 0.9)), {event_variance(name)})" for name in TRAITS)
-    ).first()
-    norms = {}
-    for name, (deciles, variance) in zip(TRAITS, learnt, strict=True):
-        low, median, high = deciles or (0.0, 0.0, 0.0)
-        norms[name] = (median, ((high - low) / _DECILE_RANGE) ** 2, max(variance or 0.0, _LEAST_VARIANCE))
-    return norms
+def learn_norms(files: DataFrame) -> DataFrame:
+    """One row per group of peers, with each trait's 10th, 50th and 90th percentile and its sampling noise."""
+    norms = (
+        F.expr(f"struct(percentile_approx({scale}, array(0.1, 0.5, 0.9)) AS usual, {noise} AS noise) AS {name}_norm")
+        for name, (scale, noise) in _SCALES.items()
+    )
+    memberships = F.explode(F.array_distinct(F.array("peers", F.lit(ALL_FILES))))
+    return files.withColumn("peers", memberships).groupBy("peers").agg(*norms)
+
+
+def _squared_deviation(name: str) -> str:
+    scale, _ = _SCALES[name]
+    low, median, high = (f"{name}_norm.usual[{index}]" for index in range(3))
+    variance = f"pow(({high} - {low}) / {_DECILE_RANGE}, 2) + greatest({name}_norm.noise, {_LEAST_VARIANCE}) / events"
+    return f"coalesce(pow({scale} - {median}, 2) / ({variance}), 0)"
 
 
 def rank_files(log: DataFrame) -> DataFrame:
     """Every source file with its traits, its ``anomaly_score``, the ``main_trait`` behind it and its rank from 1.
 
-    The score is the root mean square of the traits' deviations, in standard deviations; about 1 is usual.
+    The score is the root mean square of the traits' deviations, in standard deviations; up to 1 is usual.
     """
-    files = checkpoint(file_traits(log))
-    deviations = ", ".join(
-        f"struct(coalesce(pow({name} - {median!r}D, 2), 0) / ({between!r}D + {within!r}D / events) AS squared, "
-        f"'{name}' AS trait)"
-        for name, (median, between, within) in learn_norms(files).items()
-    )
-    scored = files.selectExpr("*", f"array({deviations}) AS deviations").selectExpr(
-        "source_file",
-        "events",
-        *AVERAGED_TRAITS,
-        f"sqrt(aggregate(deviations.squared, 0D, (sum, each) -> sum + each) / {len(TRAITS)}) AS anomaly_score",
-        "array_max(deviations).trait AS main_trait",
+    files = with_peers(checkpoint(file_traits(log)))
+    deviations = ", ".join(f"struct({_squared_deviation(name)} AS squared, '{name}' AS trait)" for name in _SCALES)
+    scored = (
+        files.join(F.broadcast(checkpoint(learn_norms(files))), "peers")
+        .selectExpr("*", f"array({deviations}) AS deviations")
+        .selectExpr(
+            "source_file",
+            "peers",
+            *_SCALES,
+            f"sqrt(aggregate(deviations.squared, 0D, (sum, each) -> sum + each) / {len(_SCALES)}) AS anomaly_score",
+            "array_max(deviations).trait AS main_trait",
+        )
     )
     ranking = Sequences.of(scored.selectExpr("*", "-anomaly_score AS negated"), [], ["negated", "source_file"])
     return ranking.annotate(anomaly_rank=position()).rows.drop("negated")

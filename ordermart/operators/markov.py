@@ -1,7 +1,11 @@
-"""Where an absorbing Markov chain ends.
+"""Where an absorbing Markov chain over text states ends.
 
-The chain is squared until all chance has drained into its ends. After k squarings it has taken 2^k steps, so even a
-cycle that is almost never left costs few of them. Nothing is subtracted, so impossible outcomes stay exactly zero.
+States are free text, so there may be very many, but nearly all walks pass through a few frequent *hubs*. Joins first
+follow every walk until it ends or meets a hub; without the hubs that graph is sparse. What remains is a small chain
+among the hubs, which is solved as a matrix.
+
+Both parts work by squaring, so even a cycle that is almost never left takes few steps. Nothing is subtracted, so
+impossible outcomes stay exactly zero.
 """
 
 import numpy as np
@@ -10,61 +14,84 @@ from pyspark.sql import functions as F
 
 from ordermart.workspace import local_table, scratch_table
 
-# Chains with up to this many distinct moves, and hence states, are squared as a matrix; larger ones by joins.
-MAX_MOVES_IN_MATRIX = 1000
+MAX_HUBS = 128
 NEGLIGIBLE_CHANCE = 1e-15
+_MATRIX_SQUARINGS = 64
 
 
-def _square_matrix(moves: DataFrame) -> DataFrame:
-    counted = moves.collect()
-    states = sorted({source for source, _, _ in counted})
-    index = {state: number for number, state in enumerate(states)}
-    moving, ended = np.zeros((2, len(states), len(states)))
-    for source, target, count in counted:
-        if target is None:
-            ended[index[source], index[source]] = count
-        else:
-            moving[index[source], index[target]] = count
-    steps = 1
-    while True:
-        scale = moving.sum(axis=1, keepdims=True) + ended.sum(axis=1, keepdims=True)
-        moving, ended = moving / scale, ended / scale
-        if steps >= len(states) and moving.sum() < NEGLIGIBLE_CHANCE:
-            break
-        moving, ended, steps = moving @ moving, ended + moving @ ended, 2 * steps
-    odds = [(states[start], states[end], float(ended[start, end])) for start, end in np.argwhere(ended > 0)]
-    return local_table(moves.sparkSession, odds, "source string, target string, probability double")
+def _summed(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(*steps.drop("probability").columns).agg(F.expr("sum(probability) AS probability"))
 
 
-def _square_by_joins(moves: DataFrame) -> DataFrame:
-    chain = moves.selectExpr(
-        "source", "coalesce(target, source) AS target", "target IS NULL AS ended", "count AS weight"
-    )
-    outcomes = None
+def _first_stops(steps: DataFrame) -> DataFrame:
+    """Continue the steps that neither end nor reach a hub, until their chance is negligible and nothing new is met."""
+    stopped, stops = "ended OR target_hub IS NOT NULL", None
     while True:
-        chain = scratch_table(chain)
-        totals = scratch_table(chain.groupBy("source").agg(F.expr("sum(weight) AS total")))
-        scaled = chain.join(totals, "source").selectExpr("source", "target", "ended", "weight / total AS weight")
-        chain = scratch_table(scaled)
-        found, still_moving = chain.selectExpr("count_if(ended)", "sum(IF(ended, 0, weight))").first()
-        if found == outcomes and still_moving < NEGLIGIBLE_CHANCE:
-            return chain.where("ended").selectExpr("source", "target", "weight AS probability")
-        outcomes = found
-        onward = chain.toDF("target", "next_target", "next_ended", "next_weight")
-        twice = chain.where("NOT ended").join(onward, "target")
-        chain = (
-            chain.where("ended")
-            .union(twice.selectExpr("source", "next_target", "next_ended", "weight * next_weight"))
-            .groupBy("source", "target", "ended")
-            .agg(F.expr("sum(weight) AS weight"))
+        steps = scratch_table(steps)
+        found, moving = steps.selectExpr(f"count_if({stopped})", f"sum(IF({stopped}, 0, probability))").first()
+        if not moving or (moving < NEGLIGIBLE_CHANCE and found == stops):
+            return steps.where(stopped)
+        stops = found
+        unfinished = steps.where(f"NOT ({stopped})").alias("first")
+        continued = unfinished.join(steps.alias("next"), F.expr("first.target = next.source")).selectExpr(
+            "first.source",
+            "first.source_hub",
+            "next.target",
+            "next.target_hub",
+            "next.ended",
+            "first.probability * next.probability AS probability",
         )
+        steps = _summed(steps.where(stopped).unionByName(continued))
+
+
+def _expected_visits(from_hubs: DataFrame, hubs: list[str]) -> DataFrame:
+    """How often a walk from each hub is at each hub before it ends."""
+    moving, ending = np.zeros((len(hubs), len(hubs))), np.zeros(len(hubs))
+    for source, target, probability in _summed(from_hubs.select("source_hub", "target_hub", "probability")).collect():
+        if target is None:
+            ending[source] = probability
+        else:
+            moving[source, target] = probability
+    visits = np.eye(len(hubs))
+    for _ in range(_MATRIX_SQUARINGS):
+        visits, moving = visits + moving @ visits, moving @ moving
+    visits /= (visits @ ending)[:, None]
+    rows = [(hubs[start], int(hub), float(visits[start, hub])) for start, hub in np.argwhere(visits > 0)]
+    return local_table(from_hubs.sparkSession, rows, "start string, source_hub int, visits double")
 
 
-def ending_odds(moves: DataFrame, max_moves_in_matrix: int = MAX_MOVES_IN_MATRIX) -> DataFrame:
+def ending_odds(moves: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     """The ``probability`` that a walk from ``source`` ends in ``target``, for every pair where it can.
 
-    ``moves`` counts the steps of finished walks between text states: ``source``, ``target`` (null where the walk
-    ended) and ``count``.
+    ``moves`` counts the steps of finished walks: ``source``, ``target`` (null where the walk ended) and ``count``.
     """
-    moves = scratch_table(moves.select("source", "target", "count"))
-    return _square_matrix(moves) if moves.count() <= max_moves_in_matrix else _square_by_joins(moves)
+    moves = scratch_table(moves)
+    totals = moves.groupBy("source").agg(F.expr("sum(count) AS total"))
+    hubs = [state for state, _ in totals.orderBy(F.desc("total"), "source").take(max_hubs)]
+    numbers = local_table(moves.sparkSession, list(enumerate(hubs)), "hub int, state string")
+    steps = (
+        moves.join(totals, "source")
+        .join(F.broadcast(numbers.toDF("source_hub", "source")), "source", "left")
+        .join(F.broadcast(numbers.toDF("target_hub", "target")), "target", "left")
+    )
+    stops = _first_stops(
+        steps.selectExpr(
+            "source",
+            "source_hub",
+            "coalesce(target, source) AS target",
+            "target_hub",
+            "target IS NULL AS ended",
+            "count / total AS probability",
+        )
+    )
+
+    from_hubs, from_others = stops.where("source_hub IS NOT NULL"), stops.where("source_hub IS NULL")
+    visited = from_hubs.where("ended").join(F.broadcast(_expected_visits(from_hubs, hubs)), "source_hub")
+    hub_odds = _summed(visited.selectExpr("start AS source", "target", "visits * probability AS probability"))
+    through_hubs = from_others.where("NOT ended").join(hub_odds.toDF("target", "final", "onward"), "target")
+    other_odds = _summed(
+        from_others.where("ended")
+        .select(*hub_odds.columns)
+        .union(through_hubs.selectExpr("source", "final", "probability * onward"))
+    )
+    return hub_odds.union(other_odds)

@@ -10,9 +10,9 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session whose time zone has daylight saving, on which no result may depend."""
+    """A local session that retries failed tasks. Its time zone has daylight saving, which must not affect results."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .appName("ordermart-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -67,11 +67,11 @@ def test_status_odds_solve_the_chain(request, spark, tables):
     assert actual == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("max_moves_in_matrix", [0, 1000], ids=["joins", "matrix"])
-def test_a_cycle_that_is_almost_never_left_still_ends(spark, max_moves_in_matrix):
+@pytest.mark.parametrize("max_hubs", [0, 1, 100], ids=["joins", "both", "matrix"])
+def test_a_cycle_that_is_almost_never_left_still_ends(spark, max_hubs):
     cycle = [("a", "b", 1000), ("b", "a", 999), ("b", "c", 1)]
     counted = [*cycle, ("c", None, 1), ("c", "d", 3), ("d", None, 3), ("e", None, 1)]
     moves = local_table(spark, counted, "source string, target string, count bigint")
-    actual = {(start, end): chance for start, end, chance in ending_odds(moves, max_moves_in_matrix).collect()}
+    actual = {(start, end): chance for start, end, chance in ending_odds(moves, max_hubs).collect()}
     expected = {(start, end): chance for start in "abc" for end, chance in [("c", 0.25), ("d", 0.75)]}
     assert actual == pytest.approx(expected | {("d", "d"): 1, ("e", "e"): 1}, rel=1e-12)

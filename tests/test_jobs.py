@@ -3,6 +3,8 @@ from functools import partial
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from ordermart.plans.backfill import replay_requests, run_backfill
 from ordermart.plans.daily import RetryPolicy, RunStopped, recompute_window, run_daily
@@ -99,6 +101,19 @@ def test_failed_step_is_tried_again_at_most_twice(typical_run, mart):
     assert figures(mart.read()) == TYPICAL_FIGURES
 
 
+def test_tasks_that_fail_and_run_again_count_nothing_twice(spark, typical_run, log, mart):
+    @F.udf("bigint")
+    def lost_on_first_attempt(order_id):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost for the test")
+        return order_id
+
+    deliveries = deliveries_of(spark, *typical_batch("2026-03-16"))
+    report = typical_run(deliveries=deliveries.withColumn("order_id", lost_on_first_attempt("order_id")))
+    assert report.extracted_events == log.read().count() == 6
+    assert figures(mart.read()) == TYPICAL_FIGURES
+
+
 def test_no_other_run_can_write_the_mart_meanwhile(spark, typical_run, mart):
     def rival_run(step: str) -> None:
         with ThreadPoolExecutor() as pool, pytest.raises(LockHeld):
