@@ -173,9 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     log, events, marts, lookback, day = _shared_options()
 
-    def command(action: Callable, *parents: argparse.ArgumentParser) -> Callable:
-        summary = action.__doc__
-        added = commands.add_parser(action.__name__.lstrip("_"), parents=parents, help=summary, description=summary)
+    def command(action: Callable, *parents: argparse.ArgumentParser, **layout) -> Callable:
+        name, summary = action.__name__.lstrip("_"), action.__doc__
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary, **layout)
         added.set_defaults(action=action)
         return added.add_argument
 
@@ -216,8 +216,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, log)
     command(_show, marts)
 
-    option = command(_query)
-    option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    queries = named_queries()
+    catalogue = "\n".join(f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    option = command(_query, epilog=f"queries:\n{catalogue}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    option("name", choices=queries, metavar="name", help="one of the queries below")
     option("data_dir", help="the folder with orders_raw.parquet and the other input tables")
     option("--output", metavar="FOLDER", help="write the whole result to this new folder instead of showing its start")
     return parser

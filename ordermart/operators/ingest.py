@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.latest import first_per_key
+from ordermart.operators.parsing import as_log_events
 from ordermart.schema import EVENT_COLUMNS
 
 DELIVERY_ORDER = "delivery_seq"
@@ -23,7 +24,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     and then by the other values, so that the choice never depends on row order.
     """
     order = [DELIVERY_ORDER] if DELIVERY_ORDER in deliveries.columns else ["ingested_at", *EVENT_COLUMNS[1:]]
-    return first_per_key(whole_deliveries(deliveries), ["event_id"], order).selectExpr(*EVENT_COLUMNS)
+    return as_log_events(first_per_key(whole_deliveries(deliveries), ["event_id"], order))
 
 
 def already_logged(log: DataFrame, deliveries: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:

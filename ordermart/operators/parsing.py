@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.temporal import parse_day, parse_instant, utc_instant
+from ordermart.schema import EVENT_TYPES
 
 _CONVERSIONS = {
     ("business_date", "string"): parse_day,
@@ -58,3 +59,10 @@ def as_delivered(events: DataFrame) -> DataFrame:
     originals = {name: f"{name}_text" for name in ("business_date", "ingested_at") if f"{name}_text" in names}
     kept = [name for name in names if name not in originals.values()]
     return events.selectExpr(*(f"`{originals.get(name, name)}` AS `{name}`" for name in kept))
+
+
+def as_log_events(events: DataFrame) -> DataFrame:
+    """The eight event columns in the log's own order and types, from a source that may have narrower or typed ones."""
+    if ("ingested_at", "timestamp") in events.dtypes:
+        events = events.withColumn("ingested_at", utc_instant("ingested_at"))
+    return events.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in EVENT_TYPES.items()))

@@ -16,7 +16,7 @@ from ordermart.reports import (
     runs,
     sketches,
 )
-from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table
+from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_for_parsing, read_log, read_table
 from ordermart.window import Day
 from ordermart.workspace import scratch_path, written_table
 
@@ -75,7 +75,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that differ between the staged extracts of consecutive runs."""
-    return restatement.extract_changes(read_table(spark, data_dir, "staging_lines"))
+    return restatement.extract_changes(read_for_parsing(spark, data_dir, "staging_lines"))
 
 
 def orders_as_of(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_PROCESS_DATE) -> DataFrame:
@@ -171,7 +171,7 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields, of which JSON types, the topic receives on each day."""
-    return quality.payload_fields(read_table(spark, data_dir, "order_messages"))
+    return quality.payload_fields(read_for_parsing(spark, data_dir, "order_messages"))
 
 
 def order_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def approx_customer_rollup(spark: SparkSession, data_dir: str, sketch_path: str
 
 
 def approx_known_event_screen(spark: SparkSession, data_dir: str, filter_path: str | None = None) -> DataFrame:
-    """Whether each delivered event id may be logged already, judged from a stored filter of the log's ids."""
+    """Whether each delivered event id may be logged already, going by a stored filter of the log's ids."""
     id_filter = sketches.event_id_filter(read_log(spark, data_dir))
     stored = written_table(id_filter, filter_path or scratch_path(spark, "filter"))
     return sketches.screen_event_ids(read_table(spark, data_dir, "order_deliveries"), stored)

@@ -60,6 +60,7 @@ SUMMARY_SCHEMA = _schema(
 )
 
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
+EVENT_TYPES = {field.name: field.dataType.simpleString() for field in EVENT_SCHEMA}
 ID_COLUMNS = ("event_id", "order_id", "customer_id")
 TEXT_COLUMNS = ("status", "business_date", "ingested_at", "source_file")
 

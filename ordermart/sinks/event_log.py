@@ -32,6 +32,7 @@ MIN_EVENTS_PER_DAY_FOLDER = 100_000
 
 _ADOPTED_TABLE = "_ADOPTED_TABLE"
 _RETIRED_IDS = "retired_ids"
+_SEEN_BY = "_SEEN_BY_"
 
 
 class EventLog:
@@ -90,7 +91,11 @@ class EventLog:
             self._add_load(generation, first_deliveries(deliveries), drawn_from=deliveries)
 
     def adopt(self, table_path: str) -> None:
-        """Start the log afresh from an existing Parquet table of unique events, which is read in place."""
+        """Create the log from an existing Parquet table of unique events, which is read in place."""
+        if self._generation():
+            raise ValueError(f"there is a log in {self.root.path} already")
+        if not Location(self.spark, table_path).exists():
+            raise ValueError(f"there is no table at {table_path}")
         with self._next_generation() as generation:
             (generation / _ADOPTED_TABLE).write_text(Location(self.spark, table_path).uri)
 
@@ -100,18 +105,27 @@ class EventLog:
         Hold the log's lock from the read that ``events`` comes from, or an append in between would be lost.
         """
         with self._next_generation() as generation:
-            kept = self.read_loads([self._add_load(generation, events, drawn_from=self.read())])
-            self.known_ids().join(kept, "event_id", "left_anti").write.parquet((generation / _RETIRED_IDS).path)
+            load = self._add_load(generation, events, drawn_from=self.read())
+            retired = self.known_ids().join(self.read_loads([load]), "event_id", "left_anti")
+            retired.write.parquet((generation / _RETIRED_IDS).path)
+            # The new load holds no news for a consumer that had seen all the old ones.
+            for consumer in self._consumers_up_to_date():
+                self.acknowledge([load], consumer)
 
     def unacknowledged_loads(self, consumer: str) -> list[Location]:
         """The loads that ``consumer`` has not finished with."""
         generation = self._generation()
-        done = generation.children("load=*", holding=f"_SEEN_BY_{consumer}") if generation else []
+        done = set(generation.children("load=*", holding=f"{_SEEN_BY}{consumer}") if generation else ())
         return [load for load in self._loads(generation) if load not in done]
 
     def acknowledge(self, loads: Sequence[Location], consumer: str) -> None:
         for load in loads:
-            (load / f"_SEEN_BY_{consumer}").write_text()
+            (load / f"{_SEEN_BY}{consumer}").write_text()
+
+    def _consumers_up_to_date(self) -> list[str]:
+        marks = (mark for load in self.loads()[-1:] for mark in load.children(f"{_SEEN_BY}*"))
+        consumers = (mark.name.removeprefix(_SEEN_BY) for mark in marks)
+        return [consumer for consumer in consumers if not self.unacknowledged_loads(consumer)]
 
     def _generation(self) -> Location | None:
         return self.root.last_complete_child("generation")

@@ -8,7 +8,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.filters import extract_window, in_window
-from ordermart.schema import EVENT_SCHEMA, TEXT_COLUMNS
+from ordermart.operators.parsing import as_log_events
+from ordermart.schema import TEXT_COLUMNS
 from ordermart.window import RunWindow
 from ordermart.workspace import runs_in_one_process
 
@@ -114,9 +115,8 @@ def read_events(database: Database, table: str, window: RunWindow) -> DataFrame:
             "upperBound": int(highest),
             "numPartitions": min(database.max_connections, ceil(events / ROWS_PER_FETCH)),
         }
-    columns = [f"CAST({each.name} AS {each.dataType.simpleString()}) AS {each.name}" for each in EVENT_SCHEMA]
     # Filtered before the casts, behind which the condition would not reach the database.
-    return in_window(database.read(table, **ranges), window).selectExpr(*columns)
+    return as_log_events(in_window(database.read(table, **ranges), window))
 
 
 def read_window(database: Database, table: str, window: RunWindow) -> DataFrame:

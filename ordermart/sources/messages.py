@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.parsing import computed_once
-from ordermart.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from ordermart.schema import EVENT_COLUMNS, EVENT_TYPES
 
 # For each column type, the variant types that may fill it. Only a whole number without point or exponent that fits
 # in 64 bits is a BIGINT.
@@ -33,13 +33,9 @@ def json_type(variant: Column) -> Column:
     return F.regexp_replace(F.replace(kind, F.lit("void"), F.lit("null")), "bigint|double|decimal.*", "number")
 
 
-def _first_field(fault: str) -> Column:
-    cases = (
-        f"WHEN {fault.format(kind=f'_{column.name}_kind', accepted=_ACCEPTED_TYPES[column.dataType.simpleString()])} "
-        f"THEN '{column.name}'"
-        for column in EVENT_SCHEMA
-    )
-    return F.expr(f"CASE {' '.join(cases)} END")
+def _first_field(faults: dict[str, str]) -> Column:
+    """The name of the first field whose SQL condition holds."""
+    return F.expr(" ".join(["CASE", *(f"WHEN {fault} THEN '{name}'" for name, fault in faults.items()), "END"]))
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -50,23 +46,20 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     Only invalid messages keep their ``payload``, so that it is not shuffled or cached along with the valid ones.
     """
     kinds = {f"_{name}_kind": F.expr(f"schema_of_variant(fields['{name}'])") for name in EVENT_COLUMNS}
-    faults = computed_once(
-        computed_once(with_fields(messages), **kinds),
-        _missing=_first_field("coalesce({kind}, 'VOID') = 'VOID'"),
-        _mistyped=_first_field("NOT ({kind} {accepted})"),
-    )
-    judged = faults.selectExpr(
+    missing = {name: f"coalesce(_{name}_kind, 'VOID') = 'VOID'" for name in EVENT_COLUMNS}
+    mistyped = {name: f"NOT _{name}_kind {_ACCEPTED_TYPES[sql_type]}" for name, sql_type in EVENT_TYPES.items()}
+    with_kinds = computed_once(with_fields(messages), **kinds)
+    checked = computed_once(with_kinds, _missing=_first_field(missing), _mistyped=_first_field(mistyped)).selectExpr(
         "*",
         """CASE WHEN fields IS NULL THEN 'not_object' WHEN _missing IS NOT NULL THEN 'missing_field'
                 WHEN _mistyped IS NOT NULL THEN 'wrong_type' ELSE 'valid' END AS verdict""",
         "IF(fields IS NULL, NULL, coalesce(_missing, _mistyped)) AS bad_field",
     )
-    values = [
-        f"IF(verdict = 'valid', try_cast(fields['{column.name}'] AS {column.dataType.simpleString()}), NULL) "
-        f"AS {column.name}"
-        for column in EVENT_SCHEMA
-    ]
-    decoded = judged.selectExpr(*messages.columns, "verdict", "bad_field", *values)
+    values = (
+        f"IF(verdict = 'valid', try_cast(fields['{name}'] AS {sql_type}), NULL) AS {name}"
+        for name, sql_type in EVENT_TYPES.items()
+    )
+    decoded = checked.selectExpr(*messages.columns, "verdict", "bad_field", *values)
     return decoded.withColumn("payload", F.expr("IF(verdict = 'valid', NULL, payload)"))
 
 

@@ -9,7 +9,7 @@ from ordermart.schema import EVENT_COLUMNS
 from ordermart.sources.database import Database, copy_events, read_window, session_database
 from ordermart.sources.messages import invalid_messages, validate_messages
 from ordermart.sources.staged_csv import parse_records
-from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table
+from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_for_parsing, read_log
 from ordermart.window import Day, RunWindow
 from ordermart.workspace import checkpoint, scratch_path
 
@@ -36,12 +36,12 @@ def relational_scan(
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged CSV record with its verdict and, if it is sound, its typed event."""
-    records = typed_events(parse_records(read_table(spark, data_dir, "staging_lines")))
+    records = typed_events(parse_records(read_for_parsing(spark, data_dir, "staging_lines")))
     return records.selectExpr("file_name", "line_no", "verdict", *EVENT_COLUMNS)
 
 
 def message_schema_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every message of the topic once, with its verdict and event; the invalid ones are also quarantined."""
-    messages = checkpoint(validate_messages(read_table(spark, data_dir, "order_messages")))
+    messages = checkpoint(validate_messages(read_for_parsing(spark, data_dir, "order_messages")))
     invalid_messages(messages).write.parquet(quarantine_path or scratch_path(spark, "quarantine"))
     return messages.drop("received_at", "payload").distinct()

@@ -25,6 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of CSV or JSON text, which packs into few bytes but is costly to parse.
+
+    A table whose splits would leave half the cores idle is spread over them first. A larger one is not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's event log, ``orders_raw``."""
     return read_table(spark, data_dir, "orders_raw")

@@ -7,7 +7,7 @@ split_records AS (
     FROM staging_lines
     WHERE line_no <> 1
 ),
-judged_records AS (
+checked_records AS (
     SELECT *, CASE
         WHEN NOT shaped THEN 'bad_shape'
         WHEN len([id FOR id IN fields[1:3] IF regexp_full_match(id, '-?\d+')
@@ -22,6 +22,6 @@ log AS (
         CAST(sound[1] AS BIGINT) AS event_id, CAST(sound[2] AS BIGINT) AS order_id,
         CAST(sound[3] AS BIGINT) AS customer_id, sound[4] AS status, CAST(sound[5] AS DOUBLE) AS amount,
         sound[6] AS business_date, sound[7] AS ingested_at, sound[8] AS source_file
-    FROM (SELECT *, CASE WHEN verdict = 'sound' THEN fields END AS sound FROM judged_records)
+    FROM (SELECT *, CASE WHEN verdict = 'sound' THEN fields END AS sound FROM checked_records)
 ),
 $typed_log

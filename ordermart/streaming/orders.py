@@ -80,7 +80,6 @@ class PaymentTimeoutStream(StreamJob):
             settled = self.settled.read(day_sizes).where(f"batch_id < {batch_id}")
             unsettled = first_payments(events).join(settled, list(ORDER_DAY), "left_anti")
             with cached(self._outcomes(unsettled, _instant(clock))) as outcomes:
-                self.settled.write(outcomes.where("outcome <> 'waiting'"), batch_id, day_sizes)
                 self.alerts.write(outcomes.where("outcome = 'timed_out'"), batch_id)
                 waiting = outcomes.where("outcome = 'waiting'").selectExpr(
                     *ORDER_DAY, "'pending' AS status", "pending_at AS ingested_at"
@@ -88,6 +87,8 @@ class PaymentTimeoutStream(StreamJob):
                 # A payment at the very last instant may belong to a pending event that the next batch brings.
                 just_paid = events.where(f"status = 'paid' AND ingested_at = {_instant(clock)}")
                 self.waiting.write(just_paid.unionByName(waiting, allowMissingColumns=True), batch_id, note=clock)
+                # Last, because writing this table drops the cached rows that were computed from it.
+                self.settled.write(outcomes.where("outcome <> 'waiting'"), batch_id, day_sizes)
 
     def _outcomes(self, payments: DataFrame, now: str) -> DataFrame:
         deadline = f"pending_at + INTERVAL {self.timeout_hours} HOURS"

@@ -9,12 +9,13 @@ from ordermart.schema import RUN_STAMPS
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.marts import TableMart
 from ordermart.sinks.scratch import empty_mart, scratch_log, scratch_marts
-from ordermart.sources.tables import read_log, read_table
+from ordermart.sources.tables import read_for_parsing, read_log, read_table
+from ordermart.streaming.extracts import ExtractStream
 from ordermart.streaming.ingest import DeliveryStream, TopicStream
 from ordermart.streaming.monitors import ArrivalWindowStream, ResendBurstStream
 from ordermart.streaming.orders import OrderStateStream, PaymentTimeoutStream
 from ordermart.streaming.replay import DEFAULT_BATCHES, replay
-from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream, ExtractStream
+from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream
 from ordermart.workspace import scratch_folder
 
 
@@ -35,7 +36,7 @@ def stream_topic_to_mart(spark: SparkSession, data_dir: str, batches: int = DEFA
     """The mart that a topic of JSON messages keeps current, through a log of its own."""
     log, mart = EventLog(spark, scratch_folder(spark, "log")), empty_mart(spark)
     job = TopicStream(scratch_folder(spark, "stream"), log, [mart])
-    replay(read_table(spark, data_dir, "order_messages"), job, F.col("message_id"), batches)
+    replay(read_for_parsing(spark, data_dir, "order_messages"), job, F.col("message_id"), batches)
     return mart.read().drop(*RUN_STAMPS)
 
 
@@ -60,7 +61,7 @@ def stream_staged_extracts(spark: SparkSession, data_dir: str, batches: int = DE
     """The mart after every staged extract has landed and replaced its own window."""
     marts = scratch_marts(spark, data_dir, TableMart)
     job = ExtractStream(spark, scratch_folder(spark, "stream"), marts)
-    replay(read_table(spark, data_dir, "staging_lines"), job, F.unix_date("process_date"), batches)
+    replay(read_for_parsing(spark, data_dir, "staging_lines"), job, F.unix_date("process_date"), batches)
     return marts[0].read().drop("processed_at")
 
 

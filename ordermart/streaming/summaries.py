@@ -15,18 +15,18 @@ from ordermart.operators.filters import in_time, on_days
 from ordermart.operators.latest import latest_events
 from ordermart.operators.parsing import readable_events
 from ordermart.operators.summary import stamp, summarise_orders
-from ordermart.plans.staged import summarise_extracts
 from ordermart.schema import RUN_STAMPS, SUMMARY_KEY, TYPED_EVENT_SCHEMA
 from ordermart.sinks.marts import Mart, publish
 from ordermart.sinks.partitioned import events_per_day
-from ordermart.sources.staged_csv import parse_records, unsound_records
 from ordermart.streaming.job import StreamJob
 from ordermart.streaming.tables import BatchTable, CarriedRows, DayTable
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
 from ordermart.workspace import cached
 
 
-class _MartStream(StreamJob):
+class MartStream(StreamJob):
+    """A stream job that publishes to ``marts``."""
+
     def __init__(
         self, spark: SparkSession, folder: str, marts: Sequence[Mart], lookback_days: int = DEFAULT_LOOKBACK_DAYS
     ):
@@ -43,7 +43,7 @@ class _MartStream(StreamJob):
             publish(stamp(summarise_orders(events.where(on_days(days))), process_date), days, self.marts)
 
 
-class DailySummaryStream(_MartStream):
+class DailySummaryStream(MartStream):
     """Keeps the mart equal to what daily runs would leave, whatever the order in which events are read.
 
     Whether an event is too late depends on its own arrival time alone. Those that are go to the backfill queue.
@@ -85,21 +85,7 @@ class DailySummaryStream(_MartStream):
         return sorted(day_sizes)
 
 
-class ExtractStream(_MartStream):
-    """Processes a stream of whole staged extracts, by ascending process date; each replaces its own window."""
-
-    @property
-    def rejects(self) -> BatchTable:
-        return BatchTable(self.folder / "rejects", "file_name string, line_no bigint, verdict string, csv_text string")
-
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        process_dates = [day for (day,) in batch.select("process_date").distinct().collect()]
-        with cached(parse_records(batch)) as records:
-            self.rejects.write(unsound_records(records), batch_id)
-            publish(*summarise_extracts(records, process_dates, self.lookback_days), self.marts)
-
-
-class DayClosingStream(_MartStream):
+class DayClosingStream(MartStream):
     """Publishes each business day once, when the stream has moved past the day's lookback, and then forgets it.
 
     Only the orders of open days are kept. Events for a closed day are diverted instead of dropped, which Spark's own

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.files import Location
 from ordermart.operators.ingest import already_logged
@@ -38,6 +39,22 @@ def test_batch_without_delivery_order_is_ranked_by_arrival(spark, log):
     assert values(log.read()) == [event(1, order=9)]
 
 
+def test_typed_deliveries_are_stored_in_the_types_of_the_log(spark, log):
+    typed = {
+        "event_id": F.expr("int(event_id)"),
+        "business_date": F.expr("date(business_date)"),
+        "ingested_at": F.expr("timestamp(ingested_at || 'Z')"),
+    }
+    log.append(deliveries_of(spark, event(1)).withColumns(typed))
+    assert values(log.read()) == [event(1)]
+
+
+def test_adopting_never_replaces_a_log(spark, log, odd_dir):
+    log.append(deliveries_of(spark, event(1)))
+    with pytest.raises(ValueError, match="already"):
+        log.adopt(table_path(odd_dir, "orders_raw"))
+
+
 def test_batch_too_large_to_broadcast_finds_the_same_logged_events(spark, odd_dir):
     events, deliveries = read_log(spark, odd_dir), read_table(spark, odd_dir, "order_deliveries")
     expected = "SELECT * FROM orders_raw WHERE event_id IN (SELECT event_id FROM order_deliveries)"
@@ -88,6 +105,16 @@ def test_compacted_ids_stay_known_through_later_compactions(spark, log):
     assert values(log.known_ids(), "event_id") == [1, 2, 3]
 
 
+def test_compaction_is_news_only_to_consumers_that_were_behind(spark, log):
+    log.append(deliveries_of(spark, event(1)))
+    log.acknowledge(log.loads(), "behind")
+    log.append(deliveries_of(spark, event(2)))
+    log.acknowledge(log.loads(), "current")
+    compact_log(log)
+    assert log.unacknowledged_loads("current") == []
+    assert log.unacknowledged_loads("behind") == log.loads()
+
+
 def test_stopped_compaction_loses_no_event(spark, log, monkeypatch):
     def stop_before_the_switch(folder: Location) -> None:
         if folder.name.startswith("generation="):

@@ -1,4 +1,4 @@
-"""The fitted models, judged on held-out accuracy and on planted structure."""
+"""The fitted models, measured on held-out accuracy and on planted structure."""
 
 from random import Random
 

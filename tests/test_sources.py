@@ -1,21 +1,26 @@
 import csv
+import json
+from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
 from ordermart.plans.staged import process_extract
-from ordermart.schema import EVENT_COLUMNS
+from ordermart.reports.quality import payload_fields
+from ordermart.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
 from ordermart.sinks import extract
 from ordermart.sinks.extract import export_window, extract_path
 from ordermart.sinks.marts import CsvMart, ParquetMart, TableMart
 from ordermart.sinks.queries import staging_export
 from ordermart.sources import database
 from ordermart.sources.database import embedded_database, read_window
+from ordermart.sources.messages import validate_messages
 from ordermart.sources.queries import message_schema_validation, relational_scan
 from ordermart.sources.staged_csv import read_extract
 from ordermart.sql import statement_for
 from ordermart.window import RunWindow
+from ordermart.workspace import local_table
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import ODD_TEXT
 from tests.rows import event, figures, log_of, physical_plan, typical_batch, values
@@ -103,3 +108,17 @@ def test_invalid_messages_are_quarantined_with_their_payload(spark, odd_dir, tmp
     quarantine = spark.read.parquet(path)
     assert values(quarantine, "message_id", "verdict") == values(invalid, "message_id", "verdict")
     assert values(quarantine.where("payload = 'ping'"), "verdict") == ["not_object"]
+
+
+def test_extreme_payloads_never_fail_validation(spark):
+    whole = json.dumps(dict(zip(EVENT_COLUMNS, event(1), strict=True)))
+    amounts = ["0." + "0" * 37 + "1", "1" + "0" * 37 + ".0", "9" * 60, "-0.0", "0.1000000000000000055511", "1E+2"]
+    # Made-up abuse: endless nesting, a lone surrogate, control characters and a very long number.
+    extras = ["[" * 900 + "]" * 900, r'"\ud800"', '[1, 0.5, "x", {"a": 1e400}, null]']
+    broken = ["[" * 100_000, "\0", whole.replace("paid", "pa\nid"), "9" * 5000]
+    valid = [*(whole.replace("10.0", each) for each in amounts), *(f'{whole[:-1]}, "x": {each}}}' for each in extras)]
+    rows = [(number, datetime(2026, 3, 15), payload) for number, payload in enumerate(valid + broken)]
+    messages = local_table(spark, rows, MESSAGE_SCHEMA)
+    results = [row[1:] for row in values(validate_messages(messages), "message_id", "verdict", "amount")]
+    assert results == [*(("valid", float(each)) for each in amounts + [10] * 3), *[("not_object", None)] * 4]
+    assert values(payload_fields(messages).where("field_name = 'x'"), "json_type") == ["array", "string"]

@@ -11,17 +11,19 @@ from pyspark.errors import StreamingQueryException
 
 from ordermart.schema import DELIVERY_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA, STAGING_LINE_SCHEMA
 from ordermart.sinks.event_log import EventLog
+from ordermart.sinks.extract import export_window
 from ordermart.sinks.marts import TableMart
 from ordermart.sql import statement_for
 from ordermart.streaming import queries
+from ordermart.streaming.extracts import ExtractStream, StagingFolderStream, landed_files
 from ordermart.streaming.ingest import DeliveryStream, TopicStream
 from ordermart.streaming.job import StreamJob
 from ordermart.streaming.monitors import ArrivalWindowStream, ResendBurstStream
 from ordermart.streaming.orders import OrderStateStream, PaymentTimeoutStream
-from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream, ExtractStream
+from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream
 from ordermart.workspace import local_table
 from tests.comparison import assert_matches_sql
-from tests.rows import event, figures, march, values
+from tests.rows import event, figures, log_of, march, typical_batch, values
 
 
 def feed(job: StreamJob, *rows: tuple, schema=EVENT_SCHEMA) -> None:
@@ -108,6 +110,19 @@ def test_bare_header_clears_its_window(spark, folder, mart):
     assert values(job.rejects.read(), "line_no") == [4]
 
 
+def test_csv_extracts_are_processed_in_date_order_and_again_when_staged_anew(spark, folder, mart, tmp_path):
+    events, staging = log_of(spark, *typical_batch("2026-03-16")), str(tmp_path / "staging")
+
+    def stage_and_process(*days: int) -> list[str]:
+        for process_date in march(*days):
+            export_window(events, staging, process_date)
+        StagingFolderStream(spark, folder, [mart]).start(landed_files(spark, staging)).awaitTermination()
+        return values(mart.read(), "day(business_date) || ' ' || status")
+
+    assert stage_and_process(16, 15) == ["14 paid", "15 paid"]
+    assert stage_and_process(15) == ["15 paid", "15 pending"]
+
+
 def test_older_event_read_later_never_displaces_the_state(spark, folder):
     job = OrderStateStream(spark, folder)
     feed(job, event(1), event(2, order=2))
