@@ -1,6 +1,6 @@
 """What the columns of an order event mean."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -31,6 +31,15 @@ def same_payload(other: str, own: str | None = None) -> Column:
     return agreed & same_amount(f"{other}.amount", f"{prefix}amount")
 
 
+def id_bits(draws: Iterable[int]) -> Column:
+    """A word of a Bloom filter with the bits of ``event_id`` set: one for each of the ``draws``, numbered 0 to 9."""
+    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(event_id, 1), {6 * n}) & 63))" for n in draws))
+
+
+def has_bits(word: str, bits: Column) -> Column:
+    return F.col(word).bitwiseAND(bits) == bits
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order and joined by commas; empty text if none does."""
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.events import has_bits, id_bits
 from ordermart.operators.latest import first_per_key
 from ordermart.operators.parsing import as_log_events
 from ordermart.schema import EVENT_COLUMNS
+from ordermart.workspace import checkpoint
 
 DELIVERY_ORDER = "delivery_seq"
 # The most 8-byte ids that are sent to every executor.
 MAX_BROADCAST_IDS = 1_000_000
+_BLOCK_BITS = range(3, 48, 3)
 
 
 def whole_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -27,23 +30,36 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return as_log_events(first_per_key(whole_deliveries(deliveries), ["event_id"], order))
 
 
+def _possibly_delivered(log: DataFrame, ids: DataFrame, max_blocks: int) -> DataFrame:
+    """The rows of ``log`` that may be among too many ``ids`` to broadcast, found without shuffling the log.
+
+    Neighbouring ids are grouped into blocks, as narrow as ``max_blocks`` allows, each with a one-word Bloom filter.
+    Ids mostly rise with time, so old blocks get few deliveries or none, and nearly all history is ruled out.
+    """
+    estimates = ids.select(*(F.approx_count_distinct(F.shiftright("event_id", bits)) for bits in _BLOCK_BITS)).first()
+    fitting = (bits for bits, blocks in zip(_BLOCK_BITS, estimates, strict=True) if blocks <= 0.8 * max_blocks)
+    block, own_bits = F.shiftright("event_id", next(fitting, _BLOCK_BITS[-1])), id_bits(range(3))
+    filters = checkpoint(ids.groupBy(block.alias("block")).agg(F.bit_or(own_bits).alias("word")))
+    if filters.count() > max_blocks:
+        return log
+    return log.join(F.broadcast(filters), (block == F.col("block")) & has_bits("word", own_bits), "left_semi")
+
+
 def already_logged(log: DataFrame, deliveries: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """The rows of ``log`` whose event id is delivered again.
 
     An id may return under any business day, so all days are searched, though only within the batch's id range. The
-    batch is counted first. A small one is broadcast, which leaves the log unshuffled. For a large one, the range is
-    cut into at most as many blocks as may be broadcast, and only the log's rows in blocks with a delivery are joined.
+    batch is counted first. A small one is broadcast, which leaves the log unshuffled. A large one is joined with
+    only those rows that pass a filter of its ids.
     """
-    ids = deliveries.select("event_id").dropna()
+    ids = deliveries.selectExpr("CAST(event_id AS BIGINT) AS event_id").dropna()
     count, lowest, highest = ids.selectExpr("count(*)", "min(event_id)", "max(event_id)").first()
     if count == 0:
         return log.limit(0)
     in_range = log.where(f"event_id >= {lowest} AND event_id <= {highest}")
     if count <= max_broadcast_ids:
         return in_range.join(F.broadcast(ids), "event_id", "left_semi")
-    block = F.shiftright("event_id", ((highest - lowest) // max_broadcast_ids).bit_length())
-    blocks = F.broadcast(ids.select(block.alias("block")).distinct())
-    return in_range.join(blocks, block == F.col("block"), "left_semi").join(ids.distinct(), "event_id", "left_semi")
+    return _possibly_delivered(in_range, ids, max_broadcast_ids).join(ids.distinct(), "event_id", "left_semi")
 
 
 def unlogged_events(deliveries: DataFrame, log: DataFrame) -> DataFrame:

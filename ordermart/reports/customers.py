@@ -38,6 +38,7 @@ def period_rollup(log: DataFrame) -> DataFrame:
         .agg(F.sum(exact("value")).alias("amount"))
     )
 
+    # However many orders a customer has, these windows see one row per business day and status of theirs.
     def distance(partition: str) -> str:
         previous = f"lag(business_date) OVER (PARTITION BY {partition} ORDER BY business_date, status)"
         return f"least(datediff(business_date, {previous}), {_LONGEST_PERIOD_DAYS})"
@@ -76,6 +77,7 @@ def active_customers(log: DataFrame) -> DataFrame:
         .groupBy(F.expr("IF(status = 'paid', customer_id, NULL) AS payer"), "business_date")
         .agg(F.sum(exact("IF(status = 'paid', amount, 0)")).alias("amount"))
     )
+    # One row per calendar day is left of each payer, so no customer is too large for the window.
     next_day = "lead(business_date) OVER (PARTITION BY payer ORDER BY business_date)"
     histogram = (
         payer_days.selectExpr("*", f"least(datediff({next_day}, business_date), {longest}) AS until_next")
@@ -134,6 +136,7 @@ def cohort_retention(log: DataFrame) -> DataFrame:
         .groupBy("customer_id", F.expr("trunc(business_date, 'week') AS week"))
         .agg(F.sum(exact()).alias("amount"))
     )
+    # One row per week is left of each customer, so none is too large for the window.
     cohorts = (
         weeks.selectExpr("*", "min(week) OVER (PARTITION BY customer_id) AS cohort_week")
         .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS INT) AS weeks_later"))

@@ -55,7 +55,8 @@ def missed_events(log: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) ->
 
 def lookback_costs(log: DataFrame, longest: int = 14) -> DataFrame:
     """For each lookback from 0 to ``longest``: what daily runs would miss or leave stale, and the rows they read."""
-    # An order-day has one state for each span of lookbacks, from the lag of one of its events up to the next.
+    # An order-day has one state for each span of lookbacks, from the lag of one of its events up to the next. Lags
+    # are clamped, so the windows below see only a handful of rows per order-day, however often it was resent.
     beyond = longest + 1
     steps = (
         _lagged(log)

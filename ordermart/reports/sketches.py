@@ -1,10 +1,13 @@
 """Compact stored summaries that answer questions without a second look at the log."""
 
+from functools import reduce
 from math import ceil
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.events import has_bits, id_bits
 from ordermart.operators.ingest import DELIVERY_ORDER
 from ordermart.operators.latest import latest_events
 from ordermart.operators.parsing import readable_events
@@ -17,7 +20,7 @@ SKETCH_PRECISION = 14
 # A Bloom filter in blocks of four 64-bit words. An id sets two bits in each word of one block. With the block's
 # number that is 2.5 bytes per id, for about 0.15% false positives.
 IDS_PER_BLOCK = 16
-_WORDS = [f"word_{number}" for number in range(4)]
+_WORD_DRAWS = {f"word_{number}": (2 * number, 2 * number + 1) for number in range(4)}
 
 
 def customer_sketches(log: DataFrame) -> DataFrame:
@@ -45,19 +48,13 @@ def _block(blocks: int) -> Column:
     return F.expr(f"pmod(xxhash64(event_id), {blocks}L)")
 
 
-def _bits(word: str) -> str:
-    shift = 12 * _WORDS.index(word)
-    bits = (f"shiftleft(1L, int(shiftright(xxhash64(event_id, 1), {shift + offset}) & 63))" for offset in (0, 6))
-    return f"({' | '.join(bits)})"
-
-
 def event_id_filter(log: DataFrame) -> DataFrame:
     """A Bloom filter of the log's event ids, as a table with one row per block.
 
     It grows with the log and is built and probed by block, so no machine ever holds all of it.
     """
     blocks = max(ceil(log.count() / IDS_PER_BLOCK), 1)
-    words = (F.expr(f"bit_or({_bits(word)}) AS {word}") for word in _WORDS)
+    words = (F.bit_or(id_bits(draws)).alias(word) for word, draws in _WORD_DRAWS.items())
     return log.groupBy(_block(blocks).alias("block")).agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
@@ -69,6 +66,6 @@ def screen_event_ids(deliveries: DataFrame, id_filter: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(F.count_distinct(DELIVERY_ORDER).alias("deliveries"))
     )
-    all_set = " AND ".join(f"({_bits(word)} & ~{word}) = 0" for word in _WORDS)
+    all_set = reduce(and_, (has_bits(word, id_bits(draws)) for word, draws in _WORD_DRAWS.items()))
     probed = ids.withColumn("block", _block(blocks)).join(id_filter, "block", "left")
-    return probed.selectExpr("event_id", "deliveries", f"coalesce({all_set}, false) AS maybe_logged")
+    return probed.select("event_id", "deliveries", F.coalesce(all_set, F.lit(False)).alias("maybe_logged"))

@@ -55,10 +55,11 @@ def test_adopting_never_replaces_a_log(spark, log, odd_dir):
         log.adopt(table_path(odd_dir, "orders_raw"))
 
 
-def test_batch_too_large_to_broadcast_finds_the_same_logged_events(spark, odd_dir):
+@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
+def test_batch_too_large_to_broadcast_finds_the_same_logged_events(spark, odd_dir, max_broadcast_ids):
     events, deliveries = read_log(spark, odd_dir), read_table(spark, odd_dir, "order_deliveries")
     expected = "SELECT * FROM orders_raw WHERE event_id IN (SELECT event_id FROM order_deliveries)"
-    assert_matches_sql(already_logged(events, deliveries, max_broadcast_ids=1000), expected, odd_dir)
+    assert_matches_sql(already_logged(events, deliveries, max_broadcast_ids), expected, odd_dir)
 
 
 def test_unfinished_load_is_invisible_and_its_repeat_adds_nothing_twice(spark, log):
