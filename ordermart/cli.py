@@ -53,7 +53,7 @@ def _events(spark: SparkSession, args: argparse.Namespace, window: RunWindow) ->
     if args.jdbc_events:
         url, table = args.jdbc_events
         return read_events(Database(spark, url), table, window)
-    return EventLog(spark, args.log).read(window.days)
+    return EventLog(spark, args.log).existing().read(window.days)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,14 +105,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a Parquet list of run requests, skipping those with bad parameters."""
     requests = spark.read.schema(RUN_REQUEST_SCHEMA).parquet(args.requests)
-    refused = replay_requests(EventLog(spark, args.log).read(), _marts(spark, args), requests)
+    refused = replay_requests(EventLog(spark, args.log).existing().read(), _marts(spark, args), requests)
     for request in refused.orderBy("run_id").toLocalIterator():
         print(f"refused run {request.run_id}: {request.refusal}")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute the days that were appended to since the last refresh, or the whole mart."""
-    log, marts = EventLog(spark, args.log), _marts(spark, args)
+    log, marts = EventLog(spark, args.log).existing(), _marts(spark, args)
     if args.all:
         refresh_all(log.read(), marts)
     else:
@@ -121,7 +121,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Shrink the log to the events that some run could pick."""
-    compact_log(EventLog(spark, args.log))
+    compact_log(EventLog(spark, args.log).existing())
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -15,6 +15,7 @@ unreadable day, share the folder of the null day. That keeps a load from scatter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ class EventLog:
         self.root = Location(spark, path)
         self.lock_folder = self.root / "_lock"
 
+    def existing(self) -> Self:
+        """This log, or ``ValueError`` if there is none: a mistyped path must not read as empty and clear a mart."""
+        if self._generation() is None:
+            raise ValueError(f"there is no log in {self.root.path}")
+        return self
+
     def read(self, days: Collection[date] | None = None, schema: StructType = EVENT_SCHEMA) -> DataFrame:
         """The events as they were delivered: all of them, or those of ``days``, skipping other days' folders."""
         generation = self._generation()

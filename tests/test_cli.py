@@ -74,4 +74,11 @@ def test_named_query_is_written_whole(spark, command, odd_dir, tmp_path):
 )
 def test_bad_options_end_with_a_usage_error(command, options):
     with pytest.raises(SystemExit, match="2"):
-        command(f"run --log @log --staging @staging {options}")
+        command(f"run --log @log --deliveries @batch --staging @staging {options}")
+
+
+@pytest.mark.parametrize("job", ["refresh --all", "backfill --first-date 2026-03-16 --last-date 2026-03-16"])
+def test_mistyped_log_path_does_not_clear_the_mart(command, tmp_path, job):
+    with pytest.raises(SystemExit, match="2"):
+        command(f"{job} --log @mistyped --table-mart @mart")
+    assert not (tmp_path / "mart").exists()

@@ -79,6 +79,14 @@ def test_bad_parameters_are_refused_before_any_write(typical_run, tmp_path, para
     assert not list(tmp_path.iterdir())
 
 
+def test_run_without_deliveries_needs_an_existing_log(typical_run, mart):
+    with pytest.raises(ValueError, match="no log"):
+        typical_run(deliveries=None)
+    typical_run()
+    typical_run(deliveries=None)
+    assert figures(mart.read()) == TYPICAL_FIGURES
+
+
 def test_run_can_be_started_again_after_a_stop_at_every_step(typical_run, log, mart):
     def stop_at(last_step: str, step: str) -> None:
         if step.startswith(last_step):
