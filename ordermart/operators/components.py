@@ -1,73 +1,52 @@
 """Connected components of a graph with 64-bit node ids.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020): every node merges into the neighbour with the lowest hash. A pass removes a constant share of the
-nodes whatever the shape of the graph, so even a long chain takes only logarithmically many. Once the remaining
-edges are counted to be few, one task finishes them.
+analysis", 2020) until no edge is left: every node merges into the neighbour with the lowest hash. A pass removes a
+constant share of the nodes whatever the shape of the graph, so even a long chain takes only logarithmically many.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.skew import measure_load, salted_join
+from ordermart.operators.skew import KeyLoad, measure_load, salted_join
 from ordermart.workspace import scratch_table
 
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+# A star collapses in two passes if both use the same hash, but only halves in each if the hash changes.
+PASSES_PER_SEED = 2
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower_end = f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS leader")
-    return ends.groupBy("node").agg(F.expr(f"min_by(leader, struct(xxhash64(leader, {seed}), leader)) AS leader"))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes, once from either end."""
+    pairs = "inline(array(named_struct('node', a, 'other', b), named_struct('node', b, 'other', a)))"
+    return scratch_table(edges.toDF("a", "b").where("a <> b").selectExpr(pairs).distinct())
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash among itself and its neighbours."""
+    lower_end = f"IF(xxhash64(node, {seed}) <= xxhash64(other, {seed}), node, other)"
+    ends = edges.selectExpr("node", f"{lower_end} AS leader")
+    return ends.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, load: KeyLoad) -> DataFrame:
     """Rename both ends of each edge to their leaders. The joins are salted, as one node may have most of the edges."""
-    renamed = edges.selectExpr("*", "xxhash64(a, b) AS edge")
-    for end in ("a", "b"):
-        lookup = leaders.toDF(end, f"{end}_leader")
-        renamed = salted_join(renamed, lookup, [end], ["edge"], measure_load(edges, [end]))
-    return _distinct_edges(renamed.selectExpr("a_leader AS a", "b_leader AS b"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and the executors do not need this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    renamed = edges.where("node < other").selectExpr("*", "xxhash64(node, other) AS edge")
+    for _ in range(2):
+        followed = salted_join(renamed, leaders, ["node"], ["edge"], load)
+        renamed = followed.selectExpr("other AS node", "leader AS other", "edge")
+    return _both_ways(renamed.drop("edge"))
 
 
-def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that the two columns of ``edges`` link to another.
 
     A component is named after an arbitrary one of its nodes.
     """
-    edges = scratch_table(_distinct_edges(edges.toDF("a", "b")))
-    passes = []
-    while edges.count() > max_edges_in_one_task:
-        passes.append(scratch_table(_leaders(edges, seed=len(passes))))
-        edges = scratch_table(_contract(edges, passes[-1]))
-    labels = scratch_table(_finish(edges))
+    edges, passes = _both_ways(edges), []
+    while (load := measure_load(edges, ["node"])).total_rows:
+        passes.append(scratch_table(_leaders(edges, seed=len(passes) // PASSES_PER_SEED)))
+        edges = _contract(edges, passes[-1], load)
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         followed = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], ["node"])
         labels = scratch_table(followed.selectExpr("node", "coalesce(component, leader) AS component"))

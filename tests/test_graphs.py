@@ -36,15 +36,14 @@ def test_customer_groups_equal_merged_sets(request, spark, tables):
     assert values(linked_customer_groups(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [0, 60, 10_000])
-def test_components_of_a_chain_a_star_and_loose_pairs(spark, max_edges_in_one_task):
+def test_components_of_a_chain_a_star_and_loose_pairs(spark):
     random = Random(3)
     chain = list(pairwise(random.sample(range(-60, 60), 120)))
     star = [(2**63 - 1, leaf) for leaf in range(10_000, 13_000)]
     pairs = [tuple(random.sample(range(2000, 2100), 2)) for _ in range(40)]
     edges = local_table(spark, [*chain, *star, *pairs, *pairs, (5000, 5000)], "a bigint, b bigint")
     found = defaultdict(set)
-    for node, component in connected_components(edges, max_edges_in_one_task).collect():
+    for node, component in connected_components(edges).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == merge_overlapping([*chain, *star, *pairs])
 
