@@ -58,6 +58,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def children(self, pattern: str = "*", holding: str | None = None) -> list[Self]:
         """The entries matching ``pattern``, in name order; with ``holding``, only folders that have that file."""
         glob, depth = (f"{pattern}/{holding}", 2) if holding else (pattern, 1)

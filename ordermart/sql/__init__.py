@@ -16,5 +16,6 @@ def expand(statement: str) -> str:
 
 def statement_for(query: Callable) -> str | None:
     """The SQL for what ``query`` returns with its default parameters, or ``None`` if that is not fixed."""
-    file = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return expand(file.read_text()) if file.is_file() else None
+    package = query.__module__.rpartition(".")[0]
+    file = files(package) / "sql" / f"{query.__name__}.sql" if package else None
+    return expand(file.read_text()) if file and file.is_file() else None
