@@ -139,7 +139,9 @@ def mask_spans(text: Column, spans: Column) -> Column:
 
     def masked(ordered: Column, reach: Column, characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            # A substring or a slice would go through the whole text again for every span.
+            places = F.when(start < end, F.sequence(start, end - 1))
+            return F.concat_ws("", F.transform(places, lambda place: characters[place]))
 
         def up_to_mask(span: Column, at: Column) -> Column:
             covered = F.coalesce(F.get(reach, at - 1), F.lit(0))
