@@ -18,20 +18,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import batch_function, ragged
-from ordermart.llm.columns import matches, or_empty
+from ordermart.llm.columns import let, matches, or_empty
 from ordermart.llm.learning import sample_labels, sigmoid
 from ordermart.workspace import scratch_table
 
-TERM = r"[\p{L}\p{N}]+"
-STEPS = 600
-BATCH_ROWS = 512
-LEARNING_RATE = 0.5
+LETTERS = r"[\p{L}\p{N}]+"
+# Stems let the inflected forms of a word share what is learnt about any of them.
+STEM_LENGTHS = (4, 6)
+STEPS = 400
+BATCH_ROWS = 1024
+WEIGHT_RATE = 1.0
+FACTOR_RATE = 0.5
 INITIAL_FACTOR_SIZE = 0.05
+# Training hides this share of the terms, so that an insult which was only seen beside others gets weight of its own.
+DROPOUT = 0.15
 
 
 def hashed_terms(text: Column | str) -> Column:
-    """The distinct 32-bit hashes of the lower-cased runs of letters and digits in a text."""
-    return F.array_distinct(F.transform(matches(F.lower(or_empty(text)), TERM), lambda term: F.hash(term)))
+    """The distinct 32-bit hashes of a text's terms: its lower-cased runs of letters and digits, and their stems."""
+
+    def stems(words: Column, length: int) -> Column:
+        return F.transform(words, lambda word: F.hash(F.substring(word, 1, length)))
+
+    def terms(words: Column) -> Column:
+        return F.concat(F.transform(words, lambda word: F.hash(word)), *(stems(words, size) for size in STEM_LENGTHS))
+
+    return F.array_distinct(let(matches(F.lower(or_empty(text)), LETTERS), terms))
 
 
 def _sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -65,28 +77,35 @@ class FactorizationMachine:
 
 
 def _descend(model: FactorizationMachine, documents: pa.Array, labels: np.ndarray, penalty: float) -> None:
-    """Lower the logistic loss by proximal AdaGrad, with a lasso on each weight and on each term's factors."""
+    """Lower the logistic loss by proximal AdaGrad, with a lasso on each weight and on each term's factors.
+
+    The lasso is stronger on terms that many harmless documents have, which keeps common words out of the model.
+    """
     random, size = np.random.default_rng(0), len(model.terms)
+    places, rows = ragged(documents)
+    lasso = penalty * np.sqrt(1 + np.bincount(places, 1 - labels[rows], size)) / len(labels)
     bias_history, weight_history, factor_history = 1e-8, np.full(size, 1e-8), np.full(size, 1e-8)
     for _ in range(STEPS):
         batch = random.permutation(len(labels))[:BATCH_ROWS]
         places, rows = ragged(documents.take(batch))
+        shown = random.random(len(places)) >= DROPOUT
+        places, rows = places[shown], rows[shown]
         logits, summed = model.forward(places, rows, len(batch))
         errors = (sigmoid(logits) - labels[batch]) / len(batch)
         weight_gradient = np.bincount(places, errors[rows], size)
         factor_gradient = _sum_by(places, (summed * errors)[:, rows], size) - model.factors * weight_gradient
 
         bias_history += errors.sum() ** 2
-        model.bias -= LEARNING_RATE / np.sqrt(bias_history) * errors.sum()
-        for values, gradient, history in (
-            (model.weights[None], weight_gradient[None], weight_history),
-            (model.factors, factor_gradient, factor_history),
+        model.bias -= WEIGHT_RATE / np.sqrt(bias_history) * errors.sum()
+        for values, gradient, history, base_rate in (
+            (model.weights[None], weight_gradient[None], weight_history, WEIGHT_RATE),
+            (model.factors, factor_gradient, factor_history, FACTOR_RATE),
         ):
             history += (gradient**2).sum(axis=0)
-            rate = LEARNING_RATE / np.sqrt(history)
+            rate = base_rate / np.sqrt(history)
             values -= rate * gradient
-            norms = np.maximum(np.linalg.norm(values, axis=0), 1e-12)
-            values *= np.maximum(1 - rate * penalty / len(labels) / norms, 0)
+            norms = np.maximum(np.sqrt((values**2).mean(axis=0)), 1e-12)
+            values *= np.maximum(1 - rate * lasso / norms, 0)
 
 
 def _telling_terms(sample: DataFrame, rows: int, toxic: int, max_terms: int) -> DataFrame:
@@ -103,13 +122,13 @@ def fit_toxicity_model(
     max_training_rows: int = 20_000,
     max_terms: int = 1024,
     factors: int = 4,
-    penalty: float = 1.0,
+    penalty: float = 0.15,
 ) -> FactorizationMachine:
     """Fit on at most ``max_training_rows`` of the documents in ``labels`` (``doc_id``, and ``label`` 1 if toxic).
 
     The model knows at most ``max_terms`` terms, and the two bounds limit what is collected. ``penalty`` is the loss
-    that a unit of weight has to save. Unusable labels are treated as in ``sample_labels``. If all labels are alike
-    the model gives every text about their value, and without any it gives 0.5.
+    that a unit of a rare term's weight has to save. Unusable labels are treated as in ``sample_labels``. If all labels
+    are alike the model gives every text about their value, and without any it gives 0.5.
     """
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels, max_training_rows)), "doc_id")
     examples = chosen.select(F.xxhash64("doc_id", "text").alias("row"), "label", hashed_terms("text").alias("terms"))
