@@ -70,14 +70,14 @@ def _suspects(docs: DataFrame, digest_bits: int) -> DataFrame:
     return scratch_table(counted.groupBy("key").agg(suspects.alias("suspects")))
 
 
-def _suspect_bytes(batches: Iterator[pa.RecordBatch], key: str, listed: str) -> Iterator[pa.RecordBatch]:
+def _suspect_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        suspects, owners = batch[listed].flatten(), batch[listed].value_parent_indices()
+        suspects, owners = batch["suspects"].flatten(), batch["suspects"].value_parent_indices()
         texts = batch["text"].cast(pa.large_binary())
         ranges = zip(owners.to_pylist(), *(suspects.field(name).to_pylist() for name in ("start", "end")), strict=True)
         content = pa.array([texts[row].as_buffer()[a:b].to_pybytes() for row, a, b in ranges], pa.binary())
         fields = {name: suspects.field(name) for name in ("start", "end", "heat")}
-        yield pa.record_batch({"key": batch[key].take(owners), **fields, "content": content})
+        yield pa.record_batch({"key": batch["key"].take(owners), **fields, "content": content})
 
 
 def _removals(chunks: DataFrame) -> DataFrame:
@@ -129,6 +129,8 @@ def remove_repeated_chunks(docs: DataFrame, digest_bits: int = 63) -> DataFrame:
         return keyed.join(lists.toDF(key, listed), key, "left")
 
     # Both joins read every column of the documents, which lets Spark use one shuffle for the two.
-    cut_out = partial(_suspect_bytes, key=key, listed=listed)
-    chunks = with_lists(_suspects(docs, digest_bits)).mapInArrow(cut_out, SUSPECT_BYTES)
+    suspected = with_lists(_suspects(docs, digest_bits))
+    names = {key: "key", "text": "text", listed: "suspects"}
+    suspected = suspected.toDF(*(names.get(name, f"other_{at}") for at, name in enumerate(suspected.columns)))
+    chunks = suspected.mapInArrow(_suspect_bytes, SUSPECT_BYTES)
     return with_fields(with_lists(_removals(chunks)), _cut(F.col("text"), F.col(listed))).drop(key, listed)
