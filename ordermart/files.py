@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 # Spark leaves this file in an output folder once the whole write has succeeded.
 SUCCESS = "_SUCCESS"
+# With these options a write leaves that file to ``mark_complete``, so that the caller decides when the folder counts.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class Location:
         """The matching entries in name order. They stay in the JVM until they are looked at."""
         return self._file_system.globStatus((self / pattern)._hadoop_path) or []
 
-    def _newest_first(self, label: str) -> Iterator[Self]:
+    def newest_first(self, label: str) -> Iterator[Self]:
+        """The entries from ``next_child``, by falling number."""
         return (self / status.getPath().getName() for status in reversed(self._statuses(f"{label}=*")))
 
     @property
@@ -70,12 +73,12 @@ class Location:
 
     def next_child(self, label: str) -> Self:
         """The first unused ``label=<number>`` entry. Numbers of unfinished writes are never used again."""
-        newest = next(self._newest_first(label), None)
+        newest = next(self.newest_first(label), None)
         return self / f"{label}={newest.number + 1 if newest else 1:09d}"
 
     def last_complete_child(self, label: str) -> Self | None:
         """The newest of the folders from ``next_child`` whose write has finished."""
-        return next((child for child in self._newest_first(label) if (child / SUCCESS).exists()), None)
+        return next((child for child in self.newest_first(label) if (child / SUCCESS).exists()), None)
 
     def modification_times(self) -> dict[str, float]:
         """Seconds since the epoch, by the storage's clock, at which each entry was last written."""
@@ -106,6 +109,18 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def copy_over(self, target: Self) -> None:
+        """Give the file ``target`` this file's content. A reader finds the old content or the new, never a part."""
+        settings, system = self.spark._jsc.hadoopConfiguration(), self._file_system
+        path_class = self._java_class("org.apache.hadoop.fs.Path")
+        copy = path_class(target._hadoop_path.getParent(), f"_{uuid4().hex}")
+        self._java_class("org.apache.hadoop.fs.FileUtil").copy(system, self._hadoop_path, system, copy, False, settings)
+        option_class = self._java_class("org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option_class, 1)
+        options[0] = option_class.OVERWRITE
+        context = self._java_class("org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), settings)
+        context.rename(copy, target._hadoop_path, options)
+
     def new_scratch_folder(self, label: str) -> Self:
         """Create a uniquely named subfolder that lasts until the Spark application ends."""
         folder = self / f"{label}-{uuid4().hex}"
@@ -113,6 +128,16 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator[Self]:
+        """Create a uniquely named subfolder for the length of the block."""
+        folder = self.new_scratch_folder(label)
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(folder._hadoop_path)
+
     @contextmanager
     def temporary_file(self) -> Iterator[Self]:
         """Create a uniquely named empty file in this folder for the length of the block."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.skew import KeyLoad, measure_load, salted_join
-from ordermart.workspace import scratch_table
+from ordermart.workspace import scratch_path, scratch_scope, scratch_table, written_table
 
 # A star collapses in two passes if both use the same hash, but only halves in each if the hash changes.
 PASSES_PER_SEED = 2
@@ -42,12 +42,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes.
     """
-    edges, passes = _both_ways(edges), []
-    while (load := measure_load(edges, ["node"])).total_rows:
-        passes.append(scratch_table(_leaders(edges, seed=len(passes) // PASSES_PER_SEED)))
-        edges = _contract(edges, passes[-1], load)
-    labels = (passes.pop() if passes else edges).toDF("node", "component")
-    for leaders in reversed(passes):
-        followed = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], ["node"])
-        labels = scratch_table(followed.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
+    result_path = scratch_path(edges.sparkSession, "components")
+    with scratch_scope():
+        edges, passes = _both_ways(edges), []
+        while (load := measure_load(edges, ["node"])).total_rows:
+            passes.append(scratch_table(_leaders(edges, seed=len(passes) // PASSES_PER_SEED)))
+            edges = _contract(edges, passes[-1], load)
+        labels = (passes.pop() if passes else edges).toDF("node", "component")
+        while passes:
+            followed = salted_join(passes.pop(), labels.toDF("leader", "component"), ["leader"], ["node"])
+            labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
+            labels = scratch_table(labels) if passes else labels
+        return written_table(labels, result_path)

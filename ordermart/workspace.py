@@ -6,7 +6,8 @@ Whatever cuts a lineage is written to the shared folder that the cluster names i
 import re
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from ordermart.schema import as_struct
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -48,9 +51,18 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders and checkpoints that the block makes when it ends. Its results must not need them."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new empty folder in the shared folder, which lasts until the Spark application ends."""
-    return shared_folder(spark).new_scratch_folder(f"ordermart-{label}").path
+    """A new empty folder in the shared folder. It lasts as long as the ``scratch_scope``, or else the application."""
+    shared, scope, label = shared_folder(spark), _scope.get(), f"ordermart-{label}"
+    return (scope.enter_context(shared.temporary_folder(label)) if scope else shared.new_scratch_folder(label)).path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -66,6 +78,9 @@ def written_table(rows: DataFrame, path: str) -> DataFrame:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
+    if _scope.get():
+        # Spark's own checkpoint files could not be released.
+        return scratch_table(rows)
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark).path)

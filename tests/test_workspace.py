@@ -3,7 +3,14 @@ from pathlib import Path
 import pytest
 
 from ordermart.sources.database import URL_SETTING, session_database
-from ordermart.workspace import CHECKPOINT_SETTING, scratch_folder, scratch_table, shared_folder
+from ordermart.workspace import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    scratch_folder,
+    scratch_scope,
+    scratch_table,
+    shared_folder,
+)
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
@@ -22,3 +29,13 @@ def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database(spark, m
         shared_folder(spark)
     with pytest.raises(RuntimeError, match=URL_SETTING):
         session_database(spark)
+
+
+def test_a_scope_releases_its_own_scratch_data_and_no_other(spark):
+    earlier = Path(scratch_folder(spark, "test").removeprefix("file:"))
+    before = set(earlier.parent.iterdir())
+    with pytest.raises(OSError, match="step failed"), scratch_scope():
+        assert checkpoint(spark.range(3)).count() == 3
+        assert set(earlier.parent.iterdir()) > before
+        raise OSError("step failed")
+    assert set(earlier.parent.iterdir()) == before
