@@ -15,7 +15,7 @@ from ordermart.llm.quality_rules import apply_quality_rules, fit_ngram_model
 from ordermart.llm.simhash import drop_near_duplicates
 from ordermart.llm.tables import read_documents
 from ordermart.llm.tokenizing import encode_texts
-from ordermart.workspace import scratch_path, written_table
+from ordermart.workspace import scratch_path, scratch_scope, written_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -66,5 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read from there."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = written_table(stage(spark, docs, sf_dir), scratch_path(spark, name))
+        path = scratch_path(spark, name)
+        with scratch_scope():
+            docs = written_table(stage(spark, docs, sf_dir), path)
     return docs
