@@ -2,24 +2,25 @@
 
 A file is described by its size, its lateness, its mix of statuses and its amounts. What is usual is learnt from its
 *peers*, the files whose names differ only in their numbers, as each trait's median and robust spread. Odd files thus
-do not distort the yardstick. A trait that rests on few events is allowed its sampling noise on top, or tiny files
-would lead the ranking.
+do not distort the yardstick. The fewer the peers, the more their norms lean on those of all files. A trait that
+rests on few events is allowed its sampling noise on top, or tiny files would lead the ranking.
 """
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import exact
 from ordermart.functions.temporal import lag_days
 from ordermart.operators.parsing import typed_events
 from ordermart.operators.sequences import Sequences, position
-from ordermart.workspace import checkpoint
+from ordermart.operators.skew import salted_join
+from ordermart.workspace import checkpoint, scratch_table
 
-# Each event's contribution to the traits of its file. Lags are limited, so that one far-off date does not dominate.
+# Each event's contribution to the traits of its file. Logarithms keep one far-off value from dominating.
 MEANS = {
-    "mean_lag_days": "IF(abs(lag_days) > 14, 14 * sign(lag_days), lag_days)",
+    "mean_log_lag": "sign(lag_days) * log1p(abs(lag_days))",
     "mean_log_amount": "log1p(abs(value))",
 }
 SHARES = {
@@ -37,10 +38,8 @@ _SCALES = {
     **{name: (f"asin(sqrt({name}))", "0.25D") for name in SHARES},
 }
 
-# Files with fewer peers than this, in number or as a share of all files, are compared with all files.
-MIN_PEERS = 30
-MIN_PEER_SHARE = 0.01
-ALL_FILES = "all files"
+# The norms of all files count as this many peers.
+PRIOR_PEERS = 5
 
 # The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2 * NormalDist().inv_cdf(0.9)
@@ -57,28 +56,33 @@ def file_traits(log: DataFrame) -> DataFrame:
     )
 
 
-def with_peers(files: DataFrame) -> DataFrame:
-    """Add ``peers``, the group that each file is compared with. The minimum share bounds the number of groups."""
-    pattern = F.concat(F.lit("named "), F.regexp_replace("source_file", r"\d+", "#"))
-    common = files.groupBy(pattern).count().where(f"count >= {max(MIN_PEERS, MIN_PEER_SHARE * files.count())}")
-    is_common = pattern.isin([name for name, _ in common.collect()])
-    return files.withColumn("peers", F.when(is_common, pattern).otherwise(ALL_FILES))
+def _norm(name: str) -> str:
+    """Aggregate: a trait's 10th, 50th and 90th percentile and its sampling noise."""
+    scale, noise = _SCALES[name]
+    return f"array_append(percentile_approx({scale}, array(0.1, 0.5, 0.9)), {noise})"
 
 
 def learn_norms(files: DataFrame) -> DataFrame:
-    """One row per group of peers, with each trait's 10th, 50th and 90th percentile and its sampling noise."""
-    norms = (
-        F.expr(f"struct(percentile_approx({scale}, array(0.1, 0.5, 0.9)) AS usual, {noise} AS noise) AS {name}_norm")
-        for name, (scale, noise) in _SCALES.items()
-    )
-    memberships = F.explode(F.array_distinct(F.array("peers", F.lit(ALL_FILES))))
-    return files.withColumn("peers", memberships).groupBy("peers").agg(*norms)
+    """One row per group of ``peers``: the mean of its own norms and those of all files, weighted by its size."""
+    overall = files.selectExpr(*map(_norm, _SCALES)).first()
+    own = files.groupBy("peers").agg(F.expr("count(*) AS files"), *(F.expr(f"{_norm(n)} AS {n}") for n in _SCALES))
+    # A file is not its own peer, so one that has none is judged by the norms of all files.
+    weight = F.expr(f"(files - 1) / (files - 1 + {PRIOR_PEERS})")
+
+    def shrunk(name: str, shared: list[float] | None) -> Column:
+        shared = shared or [0.0] * 4
+        parts = (weight * F.col(name)[at] + (1 - weight) * value for at, value in enumerate(shared))
+        # The further the median is pulled, the less sure it is. Else all files of a small, distinct feed would be odd.
+        doubt = weight * (1 - weight) * F.pow(F.col(name)[1] - shared[1], 2)
+        return F.array(*parts, doubt).alias(f"{name}_norm")
+
+    return own.select("peers", *map(shrunk, _SCALES, overall))
 
 
 def _squared_deviation(name: str) -> str:
     scale, _ = _SCALES[name]
-    low, median, high = (f"{name}_norm.usual[{index}]" for index in range(3))
-    variance = f"pow(({high} - {low}) / {_DECILE_RANGE}, 2) + greatest({name}_norm.noise, {_LEAST_VARIANCE}) / events"
+    low, median, high, noise, doubt = (f"{name}_norm[{index}]" for index in range(5))
+    variance = f"pow(({high} - {low}) / {_DECILE_RANGE}, 2) + {doubt} + greatest({noise}, {_LEAST_VARIANCE}) / events"
     return f"coalesce(pow({scale} - {median}, 2) / ({variance}), 0)"
 
 
@@ -87,10 +91,10 @@ def rank_files(log: DataFrame) -> DataFrame:
 
     The score is the root mean square of the traits' deviations, in standard deviations; up to 1 is usual.
     """
-    files = with_peers(checkpoint(file_traits(log)))
+    files = checkpoint(file_traits(log)).withColumn("peers", F.regexp_replace("source_file", r"\d+", "#"))
     deviations = ", ".join(f"struct({_squared_deviation(name)} AS squared, '{name}' AS trait)" for name in _SCALES)
     scored = (
-        files.join(F.broadcast(checkpoint(learn_norms(files))), "peers")
+        salted_join(files, scratch_table(learn_norms(files)), ["peers"], ["source_file"])
         .selectExpr("*", f"array({deviations}) AS deviations")
         .selectExpr(
             "source_file",

@@ -7,7 +7,7 @@ from dataclasses import astuple, dataclass
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +20,12 @@ from ordermart.schema import ORDER_DAY
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
 from ordermart.workspace import checkpoint, local_table
 
-# A feed gets a coefficient of its own if it has this share of the orders. Rarer feeds count as average.
-MIN_FEED_SHARE = 0.01
+# Every feed, however rare, is hashed to one of this many coefficients.
+FEED_BUCKETS = 4096
 # The precision of a normal prior on each coefficient, which keeps those that rest on few orders close to zero.
 PRIOR_PRECISION = 4.0
 _MAX_LOG_ODDS = 20
-_MODEL_SCHEMA = "feeds array<string>, coefficients array<double>, intercept double"
+_MODEL_SCHEMA = "coefficients array<double>, intercept double"
 
 
 def pending_orders(log: DataFrame) -> DataFrame:
@@ -39,36 +39,40 @@ def pending_orders(log: DataFrame) -> DataFrame:
     )
 
 
-def _features(feeds: list[str]) -> list[Column]:
-    # The amount is graded in steps of 5%, so that like orders have equal features.
-    log_amount = F.coalesce(F.rint(F.log1p(F.abs(exact())) * 20) / 20, F.lit(0.0))
-    flags = [~lag_days().between(0, DEFAULT_LOOKBACK_DAYS), *(feed() == name for name in feeds)]
-    return [log_amount, *(flag.cast("double") for flag in flags)]
+def _features() -> dict[str, Column]:
+    return {
+        "log_amount": F.coalesce(F.log1p(F.abs(exact())), F.lit(0.0)),
+        "untimely": (~lag_days().between(0, DEFAULT_LOOKBACK_DAYS)).cast("double"),
+        "feed_bucket": F.pmod(F.hash(feed()), F.lit(FEED_BUCKETS)),
+    }
+
+
+def _as_vectors(examples: DataFrame) -> DataFrame:
+    """``label`` and sparse ``features``. The number of buckets is declared, so no pass has to find it."""
+    declared = examples.withMetadata("feed_bucket", {"ml_attr": {"type": "nominal", "num_vals": FEED_BUCKETS}})
+    encoded = OneHotEncoder(inputCol="feed_bucket", outputCol="feed", dropLast=False).fit(declared).transform(declared)
+    assembler = VectorAssembler(inputCols=["log_amount", "untimely", "feed"], outputCol="features")
+    return assembler.transform(encoded).select("label", "features").withMetadata("features", {})
 
 
 @dataclass(frozen=True)
 class PaymentModel:
-    """The coefficients of the log amount, of an arrival outside the lookback, and then of each of ``feeds``."""
+    """The coefficients of the log amount, of an arrival outside the lookback, and then of each bucket of feeds."""
 
-    feeds: list[str]
     coefficients: list[float]
     intercept: float
 
     @classmethod
     def fit(cls, orders: DataFrame) -> Self:
-        """Fit to ``pending_orders`` whose outcome is settled. They are read three times."""
-        count = orders.count()
-        common = orders.groupBy(feed()).count().where(f"count >= {count * MIN_FEED_SHARE}")
-        feeds = sorted(name for name, _ in common.collect())
-        # Like orders are merged into weighted rows first, so the optimiser iterates over a small table.
-        features = _features(feeds)
-        cells = orders.groupBy(F.array(*features).alias("values"), F.expr("double(ended_paid) AS label")).count()
+        """Fit to all the ``pending_orders`` given, whose outcome should be settled. They are read twice."""
+        features = _features()
+        examples = orders.withColumns(features).selectExpr(*features, "double(ended_paid) AS label")
         # One imagined order of each outcome keeps the fit finite where the real ones all agree or there are none.
-        prior = local_table(orders.sparkSession, [([0.0] * len(features), label, 1) for label in (0, 1)], cells.schema)
-        cells = checkpoint(cells.union(prior).hint("rebalance")).withColumn("features", array_to_vector("values"))
-        penalty = PRIOR_PRECISION / (count + 2)
-        fitted = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5).fit(cells)
-        return cls(feeds, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        prior = local_table(orders.sparkSession, [(0.0, 0.0, 0, label) for label in (0, 1)], examples.schema)
+        penalty = PRIOR_PRECISION / (orders.count() + 2)
+        regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-5)
+        fitted = regression.fit(_as_vectors(checkpoint(examples.union(prior).hint("rebalance"))))
+        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -79,6 +83,9 @@ class PaymentModel:
 
     def score(self, first_events: DataFrame) -> DataFrame:
         """Add ``paid_probability``, strictly between 0 and 1, to the typed first events of orders."""
-        terms = (feature * weight for feature, weight in zip(_features(self.feeds), self.coefficients, strict=True))
-        log_odds = F.least(F.greatest(sum(terms, F.lit(self.intercept)), F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
+        log_amount, untimely, feed_bucket = _features().values()
+        by_amount, by_lateness, *by_feed = self.coefficients
+        of_feed = F.split(F.lit(",".join(map(str, by_feed))), ",").cast("array<double>")[feed_bucket]
+        log_odds = self.intercept + by_amount * log_amount + by_lateness * untimely + of_feed
+        log_odds = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
         return first_events.withColumn("paid_probability", 1 / (1 + F.exp(-log_odds)))

@@ -114,8 +114,7 @@ def _windows(keys: Sequence[str], order: Sequence[str]) -> dict[str, str]:
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], load: KeyLoad) -> DataFrame:
     """Add ``_hot_key``, a number for each key that is cut, and ``_slice``, the count of its fences up to the row."""
     place = f"struct({', '.join(order)})"
-    # Without keys all rows share one. A literal would be folded away, and the join below would lose its key.
-    keyed = rows.withColumn("_key", F.struct(*keys) if keys else F.expr(f"hash({order[-1]}) & 0"))
+    keyed = rows.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
     stride = max(load.piece_rows // SAMPLES_PER_SLICE, 1)
     max_fences = 2 * load.tasks * PIECES_PER_TASK
     # Any fences give the same results, so the sample can be capped. The cap bounds everything that is broadcast here.
@@ -132,7 +131,8 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], loa
         .where("size(_fences) > 0")
         .withColumn("_hot_key", F.monotonically_increasing_id())
     )
-    sliced = keyed.join(F.broadcast(fences), "_key", "left").withColumn("_slice", F.lit(0))
+    # Without keys there is at most one row of fences, and every row gets it.
+    sliced = keyed.join(F.broadcast(fences), "_key" if keys else F.lit(True), "left").withColumn("_slice", F.lit(0))
     # A binary search, unrolled into projections so that it stays inside generated code.
     for bit in reversed(range(max_fences.bit_length())):
         step = 1 << bit

@@ -68,6 +68,18 @@ def test_payment_model_stays_uncertain_when_all_orders_were_paid(spark):
     assert 0.5 < probability < 0.99
 
 
+def test_rare_feed_and_small_change_of_amount_both_count(spark):
+    orders = spark.range(50_000).selectExpr(
+        "IF(id < 200, 'kiosk_1', 'web_1') AS source_file",
+        "double(100 + id % 2) AS amount",
+        "DATE'2026-03-01' AS business_date",
+        "TIMESTAMP_NTZ'2026-03-01 10:00:00' AS ingested_at",
+        "(id % 10 = 0) = (id < 200) AS ended_paid",
+    )
+    chances = values(PaymentModel.fit(orders).score(orders).select("source_file", "paid_probability").distinct())
+    assert [(source, chance > 0.5) for source, chance in chances] == [("kiosk_1", False)] * 2 + [("web_1", True)] * 2
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_segments_are_tight_and_can_be_loaded(request, spark, tables, tmp_path):
     data_dir, path = request.getfixturevalue(tables), str(tmp_path / "model")
@@ -110,10 +122,19 @@ def test_planted_odd_files_lead_the_ranking(spark):
     assert values(leaders, "source_file", "main_trait") == [
         ("all_failed", "other_status_share"),
         ("in_cents", "mean_log_amount"),
-        ("late", "mean_lag_days"),
+        ("late", "mean_log_lag"),
     ]
 
 
+def test_small_feed_keeps_its_own_norms_while_another_grows(spark):
+    def kiosk_scores(web_files: int) -> list[float]:
+        files = [*((f"kiosk_{n}", 900.0 + n) for n in range(20)), *((f"web_{n}", 20.0) for n in range(web_files))]
+        events = [event(0, source=name, amount=amount) for name, amount in files]
+        return values(rank_files(log_of(spark, *events)).where("peers = 'kiosk_#'"), "anomaly_score")
+
+    assert kiosk_scores(3000) == pytest.approx(kiosk_scores(300), rel=0.1)
+
+
 def test_every_file_is_ranked_once(spark, odd_dir):
     ranking = values(queries.source_file_anomaly_scores(spark, odd_dir), "anomaly_rank", "anomaly_score", "source_file")
     ranks, scores, files = zip(*ranking, strict=True)
