@@ -20,7 +20,7 @@ def nowcast_open_days(log: DataFrame, process_date: Day, lookback_days: int = DE
     The ``factor`` is how much the status's amount grew, over all closed days, from the same age until they froze.
     """
     today = RunWindow.ending(process_date, lookback_days).process_date
-    events = in_time(known_by(readable_events(log.where(f"business_date <= '{today}'")), today), lookback_days)
+    events = in_time(readable_events(known_by(log.where(f"business_date <= '{today}'"), today)), lookback_days)
     states = states_by_age(events, range(lookback_days + 1), "status", "amount").withColumns(
         {"day_age": F.expr(f"datediff(DATE'{today}', business_date)"), "value": exact()}
     )

@@ -1,13 +1,13 @@
 """Selecting events and mart rows by business day and by arrival time."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.temporal import day_literal, end_of_day, lag_days
-from ordermart.operators.parsing import readable_events
+from ordermart.operators.parsing import readable_events, typed_events
 from ordermart.window import DEFAULT_LOOKBACK_DAYS, Day, RunWindow, to_day
 
 
@@ -38,15 +38,19 @@ def outside_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
     return rows.where(~on_days(days))
 
 
-def known_by(events: DataFrame, process_date: Day) -> DataFrame:
-    """The typed events that arrived strictly before the midnight ending ``process_date``."""
-    return events.where(F.col("ingested_at") < end_of_day(day_literal(to_day(process_date))))
+def known_by(events: DataFrame, process_date: Day, keep_text: bool = False) -> DataFrame:
+    """The events that arrived strictly before the midnight ending ``process_date``, typed."""
+    day = to_day(process_date)
+    if ("ingested_at", "string") in events.dtypes and (date.max - day).days >= 2:
+        # An offset moves a time by less than a day, so this first test is safe on text too, and it reaches the scan.
+        events = events.where(f"ingested_at < '{day + timedelta(days=2)}'")
+    return typed_events(events, keep_text).where(F.col("ingested_at") < end_of_day(day_literal(day)))
 
 
 def arrived_on(log: DataFrame, day: Day) -> DataFrame:
     """The readable events that arrived on one UTC date, typed."""
     day = f"DATE'{to_day(day)}'"
-    # An offset moves a time by less than a day, so this first test is safe on text too, and it reaches the scan.
+    # As in ``known_by``, a looser test on the text comes first.
     nearby = log.where(f"ingested_at >= string({day} - 1) AND ingested_at < string({day} + 2)")
     return readable_events(nearby).where(f"CAST(ingested_at AS DATE) = {day}")
 
@@ -61,4 +65,4 @@ def extract_window(log: DataFrame, window: RunWindow, keep_text: bool = False) -
 
     The cutoff comes before any deduplication; afterwards it would lose the orders that were updated later.
     """
-    return known_by(readable_events(in_window(log, window), keep_text), window.process_date)
+    return readable_events(known_by(in_window(log, window), window.process_date, keep_text))

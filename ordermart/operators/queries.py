@@ -67,7 +67,7 @@ def lookback_filter(spark: SparkSession, data_dir: str, process_date: Day = DEFA
 
 def ingestion_cutoff(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_PROCESS_DATE) -> DataFrame:
     """The events that had arrived by the end of the process date, whatever their business day."""
-    return known_by(typed_events(read_log(spark, data_dir)), process_date)
+    return known_by(read_log(spark, data_dir), process_date)
 
 
 def extract_sort(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_PROCESS_DATE) -> DataFrame:
@@ -101,19 +101,25 @@ def daily_status_summary(spark: SparkSession, data_dir: str, process_date: Day =
     return stamp(summarise_events(dated_events(read_log(spark, data_dir))), process_date).drop("processed_at")
 
 
+def _one_figure(spark: SparkSession, data_dir: str, figure: str) -> DataFrame:
+    """A figure that needs no arrival times, which are therefore neither read nor parsed."""
+    timeless = read_log(spark, data_dir).withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
+    return summarise_events(dated_events(timeless)).select(*SUMMARY_KEY, figure)
+
+
 def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct orders that have had each status on each day."""
-    return daily_status_summary(spark, data_dir).select(*SUMMARY_KEY, "orders_count")
+    return _one_figure(spark, data_dir, "orders_count")
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct customers among the events of each day and status."""
-    return daily_status_summary(spark, data_dir).select(*SUMMARY_KEY, "customers_count")
+    return _one_figure(spark, data_dir, "customers_count")
 
 
 def total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact amount of all events of each day and status, rounded once to cents."""
-    return daily_status_summary(spark, data_dir).select(*SUMMARY_KEY, "total_amount")
+    return _one_figure(spark, data_dir, "total_amount")
 
 
 def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +147,8 @@ def format_summary(spark: SparkSession, data_dir: str, process_date: Day = DEFAU
 
 
 def outside_window(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_PROCESS_DATE) -> DataFrame:
-    """The rows of the log's summary that the run leaves alone, before and after its window."""
-    return outside_days(daily_status_summary(spark, data_dir, process_date), RunWindow.ending(process_date).days)
+    """The stored mart rows that the run leaves alone, before and after its window."""
+    return outside_days(read_table(spark, data_dir, "stored_summary"), RunWindow.ending(process_date).days)
 
 
 def window_merge(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_PROCESS_DATE) -> DataFrame:

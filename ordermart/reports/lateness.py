@@ -20,13 +20,12 @@ def _lagged(log: DataFrame) -> DataFrame:
 
 def arrivals_by_lag(log: DataFrame) -> DataFrame:
     """Per business day and ``lag_days``: the ``events`` that arrived then, and the ``new_orders`` they brought."""
-    events = _lagged(log)
-    first_arrivals = events.groupBy(*ORDER_DAY).agg(F.expr("min(lag_days) AS lag_days"))
+    # Both groupings come from one scan and share one shuffle.
+    groups = _lagged(log).groupingSets([ORDER_DAY, ("business_date", "lag_days")], *ORDER_DAY, "lag_days")
     return (
-        events.selectExpr("business_date", "lag_days", "false AS is_order")
-        .union(first_arrivals.selectExpr("business_date", "lag_days", "true"))
-        .groupBy("business_date", "lag_days")
-        .agg(F.expr("count_if(NOT is_order) AS events"), F.expr("count_if(is_order) AS new_orders"))
+        groups.agg(F.expr("grouping(lag_days) = 1 AS is_order"), F.expr("min(lag_days) AS lag"), F.expr("count(*) AS n"))
+        .groupBy("business_date", F.expr("lag AS lag_days"))
+        .agg(F.expr("sum(IF(is_order, 0, n)) AS events"), F.expr("count_if(is_order) AS new_orders"))
     )
 
 

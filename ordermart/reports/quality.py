@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.events import folded_status
 from ordermart.functions.money import exact, total
 from ordermart.functions.temporal import lag_days
-from ordermart.operators.latest import latest_events
+from ordermart.operators.latest import latest_events, latest_state
 from ordermart.operators.parsing import readable_events, typed_events
 from ordermart.operators.sequences import Sequences, maximum, position, size
 from ordermart.schema import EVENT_COLUMNS, ORDER_DAY, TEXT_COLUMNS
@@ -20,23 +20,32 @@ _SAMPLE_RESOLUTION = 1_000_000_000
 def file_scorecard(log: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Per source file: how many of its events are unreadable, current, superseded or too late for any daily run."""
     events = typed_events(log).withColumn("lag_days", lag_days())
-    files = events.groupBy("source_file").agg(
-        F.expr("count(*) AS events"),
-        F.expr("count(lag_days) AS readable"),
-        F.expr(f"count_if(lag_days > {lookback_days}) AS too_late_events"),
-        F.expr("min(IF(lag_days IS NULL, NULL, ingested_at)) AS first_ingested_at"),
-        F.expr("max(IF(lag_days IS NULL, NULL, ingested_at)) AS last_ingested_at"),
+    # The files' counts and the order-days' winners come from one scan and share one shuffle.
+    groups = events.groupingSets([("source_file",), ORDER_DAY], "source_file", *ORDER_DAY).agg(
+        F.expr("grouping(source_file) = 0 AS is_file"),
+        latest_state("source_file", where="lag_days IS NOT NULL").alias("winner"),
+        F.struct(
+            F.expr("count(*) AS events"),
+            F.expr("count(lag_days) AS readable"),
+            F.expr(f"count_if(lag_days > {lookback_days}) AS too_late_events"),
+            F.expr("min(IF(lag_days IS NULL, NULL, ingested_at)) AS first_ingested_at"),
+            F.expr("max(IF(lag_days IS NULL, NULL, ingested_at)) AS last_ingested_at"),
+        ).alias("counts"),
     )
-    winners = latest_events(readable_events(log)).groupBy("source_file").agg(F.expr("count(*) AS winning"))
-    return files.join(winners, "source_file", "left").selectExpr(
-        "source_file",
-        "events",
-        "events - readable AS unreadable_events",
-        "coalesce(winning, 0) AS winning_events",
-        "readable - coalesce(winning, 0) AS superseded_events",
-        "too_late_events",
-        "first_ingested_at",
-        "last_ingested_at",
+    files = (
+        groups.where("is_file OR winner IS NOT NULL")
+        .groupBy(F.expr("IF(is_file, source_file, winner.source_file) AS file"))
+        .agg(F.expr("max(IF(is_file, counts, NULL)) AS counts"), F.expr("count_if(NOT is_file) AS winning"))
+    )
+    return files.selectExpr(
+        "file AS source_file",
+        "counts.events",
+        "counts.events - counts.readable AS unreadable_events",
+        "winning AS winning_events",
+        "counts.readable - winning AS superseded_events",
+        "counts.too_late_events",
+        "counts.first_ingested_at",
+        "counts.last_ingested_at",
     )
 
 
