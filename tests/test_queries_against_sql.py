@@ -1,5 +1,6 @@
 """Every query on ordinary, odd and empty tables, compared with its statement in SQL where it has one."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -26,6 +27,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         return QUERIES[name](spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case for case in selected if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["tables"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
@@ -36,9 +38,10 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
 def test_query_returns_what_its_sql_states(request, results, tables, name):
+    data_dir = request.getfixturevalue(tables)
     result, statement = results[tables, name].result(), statement_for(QUERIES[name])
     if statement:
-        assert_same_table(result, run_sql(statement, request.getfixturevalue(tables)))
+        assert_same_table(result, run_sql(statement, data_dir))
     else:
         assert result.num_rows == 0
     assert result.num_rows > 0 or tables == "empty_dir"
