@@ -55,7 +55,7 @@ def staging_export(spark: SparkSession, data_dir: str, process_date: Day = DEFAU
     """The run's sorted CSV extract, with each event's position in the files."""
     folder = scratch_folder(spark, "staging")
     export_window(read_log(spark, data_dir), folder, process_date)
-    return read_extract(spark, extract_path(folder, process_date)).selectExpr("position", *EVENT_COLUMNS)
+    return read_extract(spark, extract_path(folder, process_date), positions=True).select("position", *EVENT_COLUMNS)
 
 
 def parquet_window_replace(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_REPLACE_DATE) -> DataFrame:
