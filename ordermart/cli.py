@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.constraints import ConstraintViolation
 from ordermart.plans.backfill import replay_requests, run_backfill
+from ordermart.plans.change_capture import CapturedEvents, apply_changes
 from ordermart.plans.compaction import compact_log
-from ordermart.plans.daily import RetryPolicy, run_daily
+from ordermart.plans.daily import RetryPolicy, run_daily, run_daily_from_database
 from ordermart.plans.refresh import refresh_all, refresh_touched_days
 from ordermart.plans.staged import process_extract
 from ordermart.schema import RUN_REQUEST_SCHEMA, RUN_STAMPS, SUMMARY_KEY
@@ -23,6 +24,7 @@ from ordermart.sinks.marts import CsvMart, DatabaseMart, Mart, ParquetMart, Tabl
 from ordermart.sources.database import Database, read_events
 from ordermart.sources.staged_csv import read_extract
 from ordermart.window import DEFAULT_LOOKBACK_DAYS, RunWindow, to_day
+from ordermart.workspace import scratch_scope
 
 QUERY_PACKAGES = ("plans", "sinks", "sources", "operators", "reports", "models", "streaming")
 
@@ -76,23 +78,23 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Summarise a staged extract and replace its window in the marts."""
-    marts, records = _marts(spark, args), read_extract(spark, args.extract, multi_line=not args.single_line)
+    marts, records = _marts(spark, args), read_extract(spark, args.extract)
     count = process_extract(records, marts, args.rejects, args.process_date, args.lookback_days)
     print(f"published; set {count} unsound records aside in {args.rejects}")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """The whole daily job: load, stage, summarise and publish."""
-    report = run_daily(
-        EventLog(spark, args.log),
-        args.staging,
-        _marts(spark, args),
-        args.process_date,
-        args.lookback_days,
-        deliveries=spark.read.parquet(args.deliveries) if args.deliveries else None,
-        reset_log=args.reset,
-        retries=RetryPolicy(delay_seconds=args.retry_delay),
-    )
+    """The whole daily job: load or fetch, stage, summarise and publish."""
+    job = (args.staging, _marts(spark, args), args.process_date, args.lookback_days)
+    retries = RetryPolicy(delay_seconds=args.retry_delay)
+    if args.jdbc_events:
+        if args.deliveries or args.reset:
+            raise ValueError("--deliveries and --reset need --log")
+        url, table = args.jdbc_events
+        report = run_daily_from_database(Database(spark, url), table, *job, retries=retries)
+    else:
+        deliveries = spark.read.parquet(args.deliveries) if args.deliveries else None
+        report = run_daily(EventLog(spark, args.log), *job, deliveries=deliveries, reset_log=args.reset, retries=retries)
     print(f"published {report.summary_rows} rows from {report.extracted_events} events")
 
 
@@ -105,7 +107,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a Parquet list of run requests, skipping those with bad parameters."""
     requests = spark.read.schema(RUN_REQUEST_SCHEMA).parquet(args.requests)
-    refused = replay_requests(EventLog(spark, args.log).existing().read(), _marts(spark, args), requests)
+    refused = replay_requests(EventLog(spark, args.log).existing().read(), _marts(spark, args), requests, args.refusals)
     for request in refused.orderBy("run_id").toLocalIterator():
         print(f"refused run {request.run_id}: {request.refusal}")
 
@@ -119,6 +121,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"refreshed {len(refresh_touched_days(log, marts))} days")
 
 
+def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply captured inserts, updates and deletes to the stored events, and restate the days that they touch."""
+    events = CapturedEvents(spark, args.events, args.snapshot)
+    report = apply_changes(spark.read.parquet(args.changes), events, _marts(spark, args), args.rejects)
+    print(f"restated {len(report.restated_days)} days; set {report.rejected_changes} changes aside in {args.rejects}")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Shrink the log to the events that some run could pick."""
     compact_log(EventLog(spark, args.log).existing())
@@ -160,7 +169,7 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     source.add_argument("--log", metavar="FOLDER", help="the stored event log")
     source.add_argument("--jdbc-events", nargs=2, metavar=("URL", "TABLE"), help="a database table of events")
     marts.add_argument("--table-mart", metavar="FOLDER", help="the mart as one versioned Parquet table")
-    marts.add_argument("--csv-mart", metavar="FOLDER", help="the mart as versioned, sorted CSV")
+    marts.add_argument("--csv-mart", metavar="FOLDER", help="the mart as sorted CSV files in this folder")
     marts.add_argument("--parquet-mart", metavar="FOLDER", help="the mart as Parquet with one folder per day")
     marts.add_argument("--jdbc-mart", nargs=2, metavar=("URL", "TABLE"), help="the mart as a database table")
     lookback.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="default: %(default)s")
@@ -179,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added.add_argument
 
-    option = command(_run, log, marts, day, lookback)
+    option = command(_run, events, marts, day, lookback)
     option("--staging", required=True, metavar="FOLDER", help="where extracts are kept, one folder per date")
     option("--deliveries", metavar="PARQUET", help="events to load first")
     option("--reset", action="store_true", help="replace the log with the deliveries instead of appending")
@@ -198,7 +207,6 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_process, marts, day, lookback)
     option("--extract", required=True, metavar="CSV", help="a header CSV file, or a folder of them")
     option("--rejects", required=True, metavar="FOLDER", help="where unsound records are set aside")
-    option("--single-line", action="store_true", help="no field holds a line break, so large files can be split")
 
     option = command(_backfill, events, marts, lookback)
     option("--first-date", required=True, type=_day, metavar="YYYY-MM-DD")
@@ -206,10 +214,17 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_replay, log, marts)
     option("--requests", required=True, metavar="PARQUET")
+    option("--refusals", metavar="FOLDER", help="keep the refused requests in this new folder")
 
     option = command(_refresh, log, marts)
     option("--all", action="store_true", help="rebuild the whole mart from the whole log")
 
+    option = command(_capture, marts)
+    option("--changes", required=True, metavar="PARQUET", help="position, operation and the event columns")
+    option("--events", required=True, metavar="FOLDER", help="where the applied changes are kept")
+    option("--snapshot", metavar="PARQUET", help="the events before any change; the first run records it")
+    option("--rejects", required=True, metavar="FOLDER", help="where unusable changes are set aside")
+
     option = command(_seed, marts)
     option("--summary", required=True, metavar="CSV")
 
@@ -232,7 +247,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ordermart").setLevel(logging.INFO)
     try:
-        args.action(SparkSession.builder.appName("ordermart").getOrCreate(), args)
+        with scratch_scope():
+            args.action(SparkSession.builder.appName("ordermart").getOrCreate(), args)
     except (ConstraintViolation, LockHeld) as error:
         parser.exit(1, f"{error}\n")
     except ValueError as error:

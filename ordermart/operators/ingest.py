@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.events import has_bits, id_bits
+from ordermart.operators.id_ranges import BatchProfile, in_spans, profile_batch
 from ordermart.operators.latest import first_per_key
 from ordermart.operators.parsing import as_log_events
 from ordermart.schema import EVENT_COLUMNS
@@ -45,24 +46,27 @@ def _possibly_delivered(log: DataFrame, ids: DataFrame, max_blocks: int) -> Data
     return log.join(F.broadcast(filters), (block == F.col("block")) & has_bits("word", own_bits), "left_semi")
 
 
-def already_logged(log: DataFrame, deliveries: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+def already_logged(
+    log: DataFrame,
+    deliveries: DataFrame,
+    max_broadcast_ids: int = MAX_BROADCAST_IDS,
+    profile: BatchProfile | None = None,
+) -> DataFrame:
     """The rows of ``log`` whose event id is delivered again.
 
-    An id may return under any business day, so all days are searched, though only within the batch's id range. The
-    batch is counted first. A small one is broadcast, which leaves the log unshuffled. A large one is joined with
-    only those rows that pass a filter of its ids.
+    An id may return under any business day, so all days are searched, though only where the batch has ids. The batch
+    is counted first, unless its ``profile`` is given. A small one is broadcast, which leaves the log unshuffled. A
+    large one is joined with only those rows that pass a filter of its ids.
     """
+    profile = profile or profile_batch(deliveries)
     ids = deliveries.selectExpr("CAST(event_id AS BIGINT) AS event_id").dropna()
-    count, lowest, highest = ids.selectExpr("count(*)", "min(event_id)", "max(event_id)").first()
-    if count == 0:
-        return log.limit(0)
-    in_range = log.where(f"event_id >= {lowest} AND event_id <= {highest}")
-    if count <= max_broadcast_ids:
-        return in_range.join(F.broadcast(ids), "event_id", "left_semi")
-    return _possibly_delivered(in_range, ids, max_broadcast_ids).join(ids.distinct(), "event_id", "left_semi")
+    nearby = log.where(in_spans(profile.spans.values()))
+    if profile.ids <= max_broadcast_ids:
+        return nearby.join(F.broadcast(ids), "event_id", "left_semi")
+    return _possibly_delivered(nearby, ids, max_broadcast_ids).join(ids.distinct(), "event_id", "left_semi")
 
 
-def unlogged_events(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+def unlogged_events(deliveries: DataFrame, log: DataFrame, profile: BatchProfile | None = None) -> DataFrame:
     """The events that appending ``deliveries`` adds to ``log``, of which only ``event_id`` is read."""
-    known = already_logged(log.select("event_id"), deliveries)
+    known = already_logged(log.select("event_id"), deliveries, profile=profile)
     return first_deliveries(deliveries).join(known, "event_id", "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.temporal import parse_day
 from ordermart.operators.latest import first_per_key
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
+from ordermart.workspace import scratch_path, written_table
 
 logger = logging.getLogger(__name__)
 
@@ -42,11 +43,12 @@ def refused_requests(requests: DataFrame) -> DataFrame:
     return refused.selectExpr("run_id", "triggered_at", "requested_date", "lookback_days", "refusal")
 
 
-def report_refusals(requests: DataFrame) -> DataFrame:
-    """Log how many requests are refused for each reason, and return those requests."""
-    refused = refused_requests(requests)
-    for reason, count, first_id in refused.groupBy("refusal").agg(F.count("*"), F.min("run_id")).collect():
-        logger.warning("refused %d run request(s) for %s, the first being run %d", count, reason, first_id)
+def report_refusals(requests: DataFrame, path: str | None = None) -> DataFrame:
+    """Store every refused request with its reason as a new table, by default a scratch one, and return that."""
+    path = path or scratch_path(requests.sparkSession, "refusals")
+    refused = written_table(refused_requests(requests), path)
+    for reason, count in refused.groupBy("refusal").count().collect():
+        logger.warning("refused %d run request(s) for %s; they are listed in %s", count, reason, path)
     return refused
 
 

@@ -46,11 +46,14 @@ def run_backfill(
     publish(summarise_range(log, first_date, last_date, lookback_days, processed_at), days, marts)
 
 
-def replay_requests(log: DataFrame, marts: Sequence[Mart], requests: DataFrame) -> DataFrame:
-    """Leave the marts as running all ``requests`` in trigger order would, and return the refused ones."""
+def replay_requests(
+    log: DataFrame, marts: Sequence[Mart], requests: DataFrame, refusals_path: str | None = None
+) -> DataFrame:
+    """Leave the marts as running all ``requests`` in trigger order would; store and return the refused ones."""
+    refused = report_refusals(requests, refusals_path)
     plan = last_run_per_day(requests)
     # One row per covered calendar day.
     runs = plan.collect()
     summary = summarise_as_of(log, local_table(log.sparkSession, runs, plan.schema))
     publish(summary, [run.business_date for run in runs], marts)
-    return report_refusals(requests)
+    return refused

@@ -33,5 +33,5 @@ def compact_events(log: DataFrame) -> DataFrame:
 
 def compact_log(log: EventLog) -> None:
     """Compact the stored log. The old one stays in force until the new one, with the removed ids, is complete."""
-    with exclusive(log.lock_folder):
+    with exclusive(log.lock):
         log.keep_only(compact_events(log.read(schema=COMPACTED_SCHEMA)))

@@ -7,6 +7,7 @@ their scheduled time, so that results repeat.
 from collections.abc import Callable
 from contextlib import suppress
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +19,27 @@ from ordermart.operators.numbering import number_mart_rows
 from ordermart.operators.parsing import typed_events
 from ordermart.plans.backfill import replay_requests, run_backfill
 from ordermart.plans.compaction import COMPACTED_SCHEMA, compact_log
-from ordermart.plans.daily import RetryPolicy, RunReport, RunStopped, recompute_window, run_daily
+from ordermart.plans.daily import (
+    RetryPolicy,
+    RunReport,
+    RunStopped,
+    recompute_window,
+    run_daily,
+    run_daily_from_database,
+)
 from ordermart.plans.order_state import OrderStateTable
 from ordermart.plans.refresh import refresh_all, refresh_touched_days, run_adaptive
 from ordermart.plans.staged import process_extract
 from ordermart.plans.typed_log import TypedLog
 from ordermart.schema import RUN_STAMPS
-from ordermart.sinks.marts import CsvMart, Mart, ParquetMart, TableMart
+from ordermart.sinks.extract import restore_extract
+from ordermart.sinks.marts import CsvMart, DatabaseMart, Mart, ParquetMart, TableMart, publish
 from ordermart.sinks.scratch import empty_mart, scratch_log, scratch_marts
-from ordermart.sources.staged_csv import parse_records
+from ordermart.sources.database import Database, copy_events, session_database
+from ordermart.sources.staged_csv import read_extract
 from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table
 from ordermart.window import Day, RunWindow, scheduled_time, to_day
-from ordermart.workspace import scratch_folder
+from ordermart.workspace import scratch_folder, scratch_path, scratch_scope
 
 
 def _daily_job(spark: SparkSession, data_dir: str, marts: list[Mart], process_date: Day) -> Callable[..., RunReport]:
@@ -46,6 +56,11 @@ def _daily_job(spark: SparkSession, data_dir: str, marts: list[Mart], process_da
     )
 
 
+def _side_by_side(**copies: Mart) -> DataFrame:
+    labelled = (mart.read().selectExpr(f"'{name}' AS destination", "*") for name, mart in copies.items())
+    return reduce(DataFrame.union, labelled)
+
+
 def daily_run(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_PROCESS_DATE) -> DataFrame:
     """The mart after the whole daily job: append the deliveries, stage the window, summarise and publish it."""
     marts = scratch_marts(spark, data_dir, CsvMart, TableMart)
@@ -72,17 +87,35 @@ def daily_run_restart(spark: SparkSession, data_dir: str, process_date: Day = DE
     with suppress(RunStopped):
         run(after_step=stop_after_csv)
     run()
-    copies = {"table": table, "csv": csv, "parquet": parquet}
-    labelled = (mart.read().selectExpr(f"'{name}' AS destination", "*") for name, mart in copies.items())
-    return reduce(DataFrame.union, labelled).drop("processed_at")
+    return _side_by_side(table=table, csv=csv, parquet=parquet).drop("processed_at")
+
+
+def database_daily_run(
+    spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_PROCESS_DATE, database: Database | None = None
+) -> DataFrame:
+    """A database mart and its CSV copy, after the whole daily job on a database table of events.
+
+    The folder's log and summary are first copied into new tables. Without a ``database``, the session's is used; if
+    it names none, an embedded database stands in, which works in local mode only.
+    """
+    database, suffix = database or session_database(spark), uuid4().hex[:8]
+    table, csv = marts = [DatabaseMart(database, f"summary_{suffix}"), empty_mart(spark, CsvMart)]
+    copy_events(read_log(spark, data_dir), database, f"orders_raw_{suffix}")
+    publish(read_table(spark, data_dir, "stored_summary"), None, marts)
+    options = {"processed_at": scheduled_time(process_date), "retries": RetryPolicy(delay_seconds=1)}
+    staging = scratch_folder(spark, "staging")
+    run_daily_from_database(database, f"orders_raw_{suffix}", staging, marts, process_date, **options)
+    return _side_by_side(table=table, csv=csv)
 
 
 def process_staged(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_PROCESS_DATE) -> DataFrame:
-    """The mart after the extract staged for the process date is summarised and published."""
-    marts = scratch_marts(spark, data_dir, CsvMart, TableMart)
+    """The mart after the CSV files staged for the process date are read, summarised and published."""
+    marts, rejects = scratch_marts(spark, data_dir, CsvMart, TableMart), scratch_folder(spark, "rejects")
     lines = read_table(spark, data_dir, "staging_lines").where(on_days([to_day(process_date)], "process_date"))
-    rejects = scratch_folder(spark, "rejects")
-    process_extract(parse_records(lines), marts, rejects, process_date, processed_at=scheduled_time(process_date))
+    with scratch_scope():
+        restore_extract(lines, files := scratch_path(spark, "extract"))
+        records = read_extract(spark, files)
+        process_extract(records, marts, rejects, process_date, processed_at=scheduled_time(process_date))
     return marts[-1].read()
 
 
@@ -112,10 +145,10 @@ def backfill(spark: SparkSession, data_dir: str, process_date: Day = "2026-03-01
     return backfill_range(spark, data_dir, process_date, process_date)
 
 
-def run_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart after all scheduled and manual run requests; those with bad parameters are reported and skipped."""
+def run_history_replay(spark: SparkSession, data_dir: str, refusals_path: str | None = None) -> DataFrame:
+    """The mart after all scheduled and manual run requests; those with bad parameters go to a table of refusals."""
     marts = scratch_marts(spark, data_dir, TableMart)
-    replay_requests(read_log(spark, data_dir), marts, read_table(spark, data_dir, "run_requests"))
+    replay_requests(read_log(spark, data_dir), marts, read_table(spark, data_dir, "run_requests"), refusals_path)
     return marts[0].read()
 
 

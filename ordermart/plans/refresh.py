@@ -1,6 +1,6 @@
 """Ways to bring in events that a fixed lookback would miss."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from fractions import Fraction
 
@@ -30,6 +30,14 @@ def refresh_all(log: DataFrame, marts: Sequence[Mart], processed_at: datetime |
     publish(_summarise_without_cutoff(log, processed_at), None, marts)
 
 
+def refresh_days(
+    events: DataFrame, days: Collection[date], marts: Sequence[Mart], processed_at: datetime | None = None
+) -> None:
+    """Replace ``days``, if there are any, with the summary of all their ``events``."""
+    if days:
+        publish(_summarise_without_cutoff(events, processed_at), days, marts)
+
+
 def refresh_touched_days(
     log: EventLog, marts: Sequence[Mart], consumer: str = "mart", processed_at: datetime | None = None
 ) -> list[date]:
@@ -38,12 +46,11 @@ def refresh_touched_days(
     The log remembers which loads ``consumer`` has dealt with, and is told only after the marts are written. So a
     stop between an append and its refresh loses no day, even though appending the batch again adds nothing.
     """
-    with exclusive(*(mart.lock_folder for mart in marts)):
+    with exclusive(*(mart.lock for mart in marts)):
         loads = log.unacknowledged_loads(consumer)
         touched = readable_events(log.read_loads(loads)).select("business_date").distinct()
         days = sorted(day for (day,) in touched.collect())
-        if days:
-            publish(_summarise_without_cutoff(log.read(days), processed_at), days, marts)
+        refresh_days(log.read(days), days, marts, processed_at)
         log.acknowledge(loads, consumer)
     return days
 

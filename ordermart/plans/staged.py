@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermart.operators.filters import in_window
@@ -37,15 +37,16 @@ def process_extract(
     of whoever made the extract. Unsound records are written to ``<rejects_folder>/process_date=<date>``.
     """
     window = RunWindow.ending(process_date, lookback_days)
-    rejects_path = f"{rejects_folder}/process_date={window.process_date}"
-    with exclusive(*(mart.lock_folder for mart in marts)), cached(records):
+    rejects_path, written = f"{rejects_folder}/process_date={window.process_date}", Observation()
+    with exclusive(*(mart.lock for mart in marts)), cached(records):
         events = in_window(dated_events(sound_records(records)), window)
         summary = stamp(summarise_orders(events, RECORD_ORDER), window.process_date, processed_at)
         with checked(summary, window.days) as replacement:
-            unsound_records(records).write.parquet(rejects_path, mode="overwrite")
+            unsound = unsound_records(records).observe(written, F.expr("count(*) AS records"))
+            unsound.write.parquet(rejects_path, mode="overwrite")
             for mart in marts:
                 mart.apply(replacement)
-        rejected = unsound_records(records).count()
+    rejected = written.get["records"]
     logger.info("set %d unsound record(s) aside in %s", rejected, rejects_path)
     return rejected
 

@@ -21,13 +21,21 @@ from ordermart.window import Day
 from ordermart.workspace import scratch_path, written_table
 
 
-def run_window_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day of every requested run's window, with the events and orders that the run extracts for it."""
+def run_window_days(spark: SparkSession, data_dir: str, refusals_path: str | None = None) -> DataFrame:
+    """Every day of every requested run's window, with the events and orders that the run extracts for it.
+
+    Requests with bad parameters go to a table of refusals, each with its reason.
+    """
     requests = read_table(spark, data_dir, "run_requests")
-    report_refusals(requests)
+    report_refusals(requests, refusals_path)
     return runs.window_day_counts(read_log(spark, data_dir), requests)
 
 
+def schedule_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business days that skipped runs or reruns of old dates left unfinished, and the timely events they miss."""
+    return runs.schedule_gaps(read_log(spark, data_dir), read_table(spark, data_dir, "run_requests"))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records at each stage of every daily run, from the log to the mart."""
     return runs.run_funnel(read_log(spark, data_dir))

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import total
-from ordermart.operators.filters import in_time
+from ordermart.operators.filters import in_time, on_days
 from ordermart.operators.latest import latest_events, states_by_age
 from ordermart.operators.parsing import readable_events, typed_events
 from ordermart.operators.requests import request_days
 from ordermart.operators.skew import with_group_aggregates
 from ordermart.reports.lateness import arrivals_by_lag
-from ordermart.schema import SUMMARY_KEY
+from ordermart.schema import ORDER_DAY, SUMMARY_KEY
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
-from ordermart.workspace import checkpoint
+from ordermart.workspace import checkpoint, local_table
 
 
 def window_day_counts(log: DataFrame, requests: DataFrame) -> DataFrame:
@@ -26,6 +26,40 @@ def window_day_counts(log: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def schedule_gaps(log: DataFrame, requests: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """For each day that the schedule spans, whether its last run saw all that was due, and what that run missed.
+
+    A day is due at the end of its lookback, or at the schedule's last date if that is earlier. It is ``never_run``,
+    ``complete``, ``rolled_back`` by a rerun of an older date, or ``cut_short`` because its later runs were skipped.
+    """
+    span = requests.selectExpr("min(logical_date) AS first_date", "max(logical_date) AS last_date")
+    calendar = span.selectExpr("explode(sequence(0, datediff(last_date, first_date))) AS offset", "*").selectExpr(
+        "first_date + offset AS business_date", f"least(first_date + offset + {lookback_days}, last_date) AS due_date"
+    )
+    covered = request_days(requests).groupBy("business_date")
+    last_runs = covered.agg(F.expr("max(struct(triggered_at, run_id, process_date)) AS last"), F.max("process_date"))
+    verdicts = calendar.join(last_runs.toDF("business_date", "last", "furthest"), "business_date", "left").selectExpr(
+        "business_date",
+        "due_date",
+        "last.run_id AS last_run_id",
+        "last.process_date AS processed_for_date",
+        """CASE WHEN last IS NULL THEN 'never_run' WHEN last.process_date >= due_date THEN 'complete'
+                WHEN furthest > last.process_date THEN 'rolled_back' ELSE 'cut_short' END AS verdict""",
+    )
+    # One row per calendar day. Knowing the unfinished ones lets the scan skip all others.
+    rows = verdicts.collect()
+    days = local_table(log.sparkSession, rows, verdicts.schema)
+    unfinished = log.where(on_days([row.business_date for row in rows if row.verdict != "complete"]))
+    missed = (
+        readable_events(unfinished.select(*ORDER_DAY, "ingested_at"))
+        .join(F.broadcast(days), "business_date")
+        .where("coalesce(date(ingested_at) > processed_for_date, true) AND date(ingested_at) <= due_date")
+        .groupBy("business_date")
+        .agg(F.expr("count(*) AS missed_events"), F.expr("count(DISTINCT order_id) AS affected_orders"))
+    )
+    return days.join(missed, "business_date", "left").fillna(0, ["missed_events", "affected_orders"])
+
+
 def run_funnel(log: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """The records at each stage of the daily run of every date with arrivals, to show where rows are lost."""
     arrivals = checkpoint(

@@ -1,18 +1,20 @@
 """Compact stored summaries that answer questions without a second look at the log."""
 
 from functools import reduce
-from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.events import has_bits, id_bits
+from ordermart.operators.id_ranges import id_range
 from ordermart.operators.ingest import DELIVERY_ORDER
 from ordermart.operators.latest import latest_events
 from ordermart.operators.parsing import readable_events
+from ordermart.operators.skew import measure_load, salted_join
 from ordermart.reports.customers import per_period
 from ordermart.schema import SUMMARY_KEY
+from ordermart.workspace import scratch_table
 
 # 2^14 HyperLogLog registers: at most 16 kB per mart row, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -21,6 +23,7 @@ SKETCH_PRECISION = 14
 # number that is 2.5 bytes per id, for about 0.15% false positives.
 IDS_PER_BLOCK = 16
 _WORD_DRAWS = {f"word_{number}": (2 * number, 2 * number + 1) for number in range(4)}
+_SEGMENT = ["id_range", "lowest", "highest", "blocks"]
 
 
 def customer_sketches(log: DataFrame) -> DataFrame:
@@ -44,28 +47,41 @@ def estimate_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _block(blocks: int) -> Column:
-    return F.expr(f"pmod(xxhash64(event_id), {blocks}L)")
+def _block() -> Column:
+    return F.expr("pmod(xxhash64(event_id), blocks)")
 
 
-def event_id_filter(log: DataFrame) -> DataFrame:
-    """A Bloom filter of the log's event ids, as a table with one row per block.
+def event_id_filter(events: DataFrame) -> DataFrame:
+    """Bloom filters of the events' ids, one per range of ids, as a table with one row per block.
 
-    It grows with the log and is built and probed by block, so no machine ever holds all of it.
+    A file holds ids of few ranges, so blocks fill before the shuffle. To extend a stored table, append the filter of
+    a load's events to it; what is there never has to be rebuilt.
     """
-    blocks = max(ceil(log.count() / IDS_PER_BLOCK), 1)
+    ids = events.select("event_id", id_range().alias("id_range"))
+    segments = ids.groupBy("id_range").agg(F.min("event_id"), F.max("event_id"), F.ceil(F.count("*") / IDS_PER_BLOCK))
     words = (F.bit_or(id_bits(draws)).alias(word) for word, draws in _WORD_DRAWS.items())
-    return log.groupBy(_block(blocks).alias("block")).agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint"))
+    # The number of ranges is fixed, which bounds this broadcast.
+    placed = ids.join(F.broadcast(segments.toDF(*_SEGMENT)), "id_range").withColumn("block", _block())
+    return placed.groupBy(*_SEGMENT, "block").agg(*words)
 
 
 def screen_event_ids(deliveries: DataFrame, id_filter: DataFrame) -> DataFrame:
-    """Each delivered event id, with ``maybe_logged`` false only if the log behind ``id_filter`` surely lacks it."""
-    (blocks,) = id_filter.select("blocks").first() or (1,)
+    """Each delivered event id, with ``maybe_logged`` false only if the log behind ``id_filter`` surely lacks it.
+
+    An id outside the span of every filter, as most new ones are, reads no block at all.
+    """
     ids = (
         deliveries.where("event_id IS NOT NULL")
         .groupBy("event_id")
         .agg(F.count_distinct(DELIVERY_ORDER).alias("deliveries"))
     )
+    # A batch may lie in a single range, so each range's list of filters is joined with salt.
+    directory = id_filter.groupBy("id_range").agg(F.collect_set(F.struct(*_SEGMENT[1:])).alias("segments"))
+    load = measure_load(deliveries.select(id_range().alias("id_range")), ["id_range"])
+    listed = salted_join(ids.withColumn("id_range", id_range()), scratch_table(directory), ["id_range"], ["event_id"], load)
+    covering = F.inline_outer(F.expr("filter(segments, each -> each.lowest <= event_id AND event_id <= each.highest)"))
+    # Ids without a filter are given blocks of their own, so that they do not meet in one task.
+    probes = listed.select(*ids.columns, "id_range", covering).withColumn("block", F.coalesce(_block(), "event_id"))
     all_set = reduce(and_, (has_bits(word, id_bits(draws)) for word, draws in _WORD_DRAWS.items()))
-    probed = ids.withColumn("block", _block(blocks)).join(id_filter, "block", "left")
-    return probed.select("event_id", "deliveries", F.coalesce(all_set, F.lit(False)).alias("maybe_logged"))
+    probed = probes.join(id_filter, [*_SEGMENT, "block"], "left")
+    return probed.groupBy(*ids.columns).agg(F.bool_or(F.coalesce(all_set, F.lit(False))).alias("maybe_logged"))

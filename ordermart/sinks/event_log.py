@@ -10,28 +10,37 @@ leaves nothing behind that a reader sees, and stored files are never touched. A
 
 Within a load, each busy business day has a folder of its own. The stragglers of all other days, and events with an
 unreadable day, share the folder of the null day. That keeps a load from scattering into many tiny files.
+
+Each load also leaves an empty file per range of its ids, named for the lowest and highest of them::
+
+    <log>/generation=000000001/_ids/range=17/load=000000001_4366270464_4366998213
+
+An append looks only at the loads that this index lists where the batch has ids, however long the log has grown.
 """
 
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from itertools import takewhile
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from ordermart.files import SUCCESS, Location
+from ordermart.files import SUCCESS, UNMARKED, Location
 from ordermart.functions.temporal import parse_day
 from ordermart.operators.filters import on_days
+from ordermart.operators.id_ranges import BatchProfile, profile_batch
 from ordermart.operators.ingest import first_deliveries, unlogged_events
 from ordermart.schema import EVENT_SCHEMA, extended
-from ordermart.sinks.lock import exclusive
-from ordermart.sinks.partitioned import cluster_by_day, events_per_day, read_folders
+from ordermart.sinks.lock import FolderLock, confirm_leases, exclusive
+from ordermart.sinks.partitioned import cluster_by_day, read_folders
 
 MIN_EVENTS_PER_DAY_FOLDER = 100_000
 
 _ADOPTED_TABLE = "_ADOPTED_TABLE"
+_ID_INDEX = "_ids"
 _RETIRED_IDS = "retired_ids"
 _SEEN_BY = "_SEEN_BY_"
 
@@ -43,34 +52,40 @@ class EventLog:
         self.spark = spark
         self.min_events_per_day_folder = min_events_per_day_folder
         self.root = Location(spark, path)
-        self.lock_folder = self.root / "_lock"
+        self.lock = FolderLock(self.root / "_lock")
 
     def existing(self) -> Self:
         """This log, or ``ValueError`` if there is none: a mistyped path must not read as empty and clear a mart."""
-        if self._generation() is None:
+        if self.generation() is None:
             raise ValueError(f"there is no log in {self.root.path}")
         return self
 
     def read(self, days: Collection[date] | None = None, schema: StructType = EVENT_SCHEMA) -> DataFrame:
         """The events as they were delivered: all of them, or those of ``days``, skipping other days' folders."""
-        generation = self._generation()
-        events = self.read_loads(self._loads(generation), days, schema)
+        return self._read(self.loads(), days, schema)
+
+    def _read(self, loads: Sequence[Location], days: Collection[date] | None, schema: StructType) -> DataFrame:
+        generation, events = self.generation(), self.read_loads(loads, days, schema)
         if generation and (generation / _ADOPTED_TABLE).exists():
             adopted = self.spark.read.schema(schema).parquet((generation / _ADOPTED_TABLE).read_text())
             events = events.union(adopted if days is None else adopted.where(on_days(days)))
         return events
 
-    def known_ids(self) -> DataFrame:
-        """Every ``event_id`` that the log has accepted, including those of events that compaction has dropped."""
-        ids = self.read().select("event_id")
-        generation = self._generation()
+    def known_ids(self, near: BatchProfile | None = None) -> DataFrame:
+        """Every ``event_id`` that the log has accepted, including those of events that compaction has dropped.
+
+        With ``near``, loads that cannot hold an id of that batch are left out.
+        """
+        ids = self._read(self._loads_near(near) if near else self.loads(), None, EVENT_SCHEMA).select("event_id")
+        generation = self.generation()
         if generation and (generation / _RETIRED_IDS).exists():
             ids = ids.union(self.spark.read.schema(ids.schema).parquet((generation / _RETIRED_IDS).path))
         return ids
 
     def loads(self) -> list[Location]:
         """The complete loads, oldest first. An adopted table is not among them."""
-        return self._loads(self._generation())
+        generation = self.generation()
+        return generation.children("load=*", holding=SUCCESS) if generation else []
 
     def read_loads(
         self, loads: Sequence[Location], days: Collection[date] | None = None, schema: StructType = EVENT_SCHEMA
@@ -86,20 +101,21 @@ class EventLog:
 
         ``deliveries`` is scanned more than once, so it must not change meanwhile.
         """
-        with exclusive(self.lock_folder):
-            if generation := self._generation():
-                self._add_load(generation, unlogged_events(deliveries, self.known_ids()), drawn_from=deliveries)
+        with exclusive(self.lock):
+            if generation := self.generation():
+                profile = profile_batch(deliveries)
+                self._add_load(generation, unlogged_events(deliveries, self.known_ids(profile), profile), profile)
             else:
                 self.reset(deliveries)
 
     def reset(self, deliveries: DataFrame) -> None:
         """Forget all stored events and ids, and load ``deliveries`` in their place."""
         with self._next_generation() as generation:
-            self._add_load(generation, first_deliveries(deliveries), drawn_from=deliveries)
+            self._add_load(generation, first_deliveries(deliveries), profile_batch(deliveries))
 
     def adopt(self, table_path: str) -> None:
         """Create the log from an existing Parquet table of unique events, which is read in place."""
-        if self._generation():
+        if self.generation():
             raise ValueError(f"there is a log in {self.root.path} already")
         if not Location(self.spark, table_path).exists():
             raise ValueError(f"there is no table at {table_path}")
@@ -112,7 +128,7 @@ class EventLog:
         Hold the log's lock from the read that ``events`` comes from, or an append in between would be lost.
         """
         with self._next_generation() as generation:
-            load = self._add_load(generation, events, drawn_from=self.read())
+            load = self._add_load(generation, events, profile_batch(self.read()))
             retired = self.known_ids().join(self.read_loads([load]), "event_id", "left_anti")
             retired.write.parquet((generation / _RETIRED_IDS).path)
             # The new load holds no news for a consumer that had seen all the old ones.
@@ -120,10 +136,11 @@ class EventLog:
                 self.acknowledge([load], consumer)
 
     def unacknowledged_loads(self, consumer: str) -> list[Location]:
-        """The loads that ``consumer`` has not finished with."""
-        generation = self._generation()
-        done = set(generation.children("load=*", holding=f"{_SEEN_BY}{consumer}") if generation else ())
-        return [load for load in self._loads(generation) if load not in done]
+        """The loads since the last one that ``consumer`` has finished with, oldest first."""
+        generation = self.generation()
+        newest_first = generation.newest_first("load") if generation else ()
+        recent = takewhile(lambda load: not (load / f"{_SEEN_BY}{consumer}").exists(), newest_first)
+        return [load for load in recent if (load / SUCCESS).exists()][::-1]
 
     def acknowledge(self, loads: Sequence[Location], consumer: str) -> None:
         for load in loads:
@@ -134,28 +151,38 @@ class EventLog:
         consumers = (mark.name.removeprefix(_SEEN_BY) for mark in marks)
         return [consumer for consumer in consumers if not self.unacknowledged_loads(consumer)]
 
-    def _generation(self) -> Location | None:
+    def generation(self) -> Location | None:
+        """The folder that is the log now. A reset or a compaction changes it."""
         return self.root.last_complete_child("generation")
 
     @contextmanager
     def _next_generation(self) -> Iterator[Location]:
-        with exclusive(self.lock_folder):
+        with exclusive(self.lock):
             generation = self.root.next_child("generation")
             yield generation
+            confirm_leases()
             generation.mark_complete()
 
-    @staticmethod
-    def _loads(generation: Location | None) -> list[Location]:
-        return generation.children("load=*", holding=SUCCESS) if generation else []
-
-    def _add_load(self, generation: Location, events: DataFrame, drawn_from: DataFrame) -> Location:
-        """Write ``events``. Busy days are told from the rows they are ``drawn_from``, which are cheaper to scan."""
-        day_sizes = events_per_day(drawn_from)
+    def _loads_near(self, batch: BatchProfile) -> list[Location]:
+        generation, names = self.generation(), set()
+        for number, (lowest, highest) in batch.spans.items() if generation else ():
+            for entry in (generation / f"{_ID_INDEX}/range={number}").children("load=*"):
+                name, first, last = entry.name.split("_")
+                if int(first) <= highest and int(last) >= lowest:
+                    names.add(name)
+        return [generation / name for name in sorted(names) if (generation / name / SUCCESS).exists()]
+
+    def _add_load(self, generation: Location, events: DataFrame, profile: BatchProfile) -> Location:
+        """Write ``events``. The ``profile`` is that of the rows they are drawn from, which are cheaper to scan."""
+        day_sizes = profile.day_sizes
         busy_days = [day for day, size in day_sizes.items() if size >= self.min_events_per_day_folder]
         placed = events.withColumn("day", F.when(on_days(busy_days), parse_day("business_date")))
         load = generation.next_child("load")
         # Sorting lets readers skip row groups within the shared folder.
         arranged = cluster_by_day(placed, day_sizes).sortWithinPartitions("day", "business_date", "event_id")
-        arranged.write.parquet(load.path, partitionBy="day")
+        arranged.write.options(**UNMARKED).parquet(load.path, partitionBy="day")
+        for number, (lowest, highest) in profile.spans.items():
+            (generation / f"{_ID_INDEX}/range={number}/{load.name}_{lowest}_{highest}").write_text()
+        confirm_leases()
         load.mark_complete()
         return load

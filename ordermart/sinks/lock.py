@@ -1,14 +1,21 @@
-"""One writer at a time, through ticket files in a folder that all runs can see."""
+"""One writer at a time, through tickets in a place that all runs can see: a folder, or a table beside a database mart."""
 
 import logging
 import threading
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
+from math import inf
+from types import MappingProxyType
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import TimestampType
 
 from ordermart.files import Location
+from ordermart.sources.database import Database
 
 logger = logging.getLogger(__name__)
 
@@ -16,55 +23,152 @@ logger = logging.getLogger(__name__)
 # shorter than the usual two minutes before a scheduler's retry.
 LEASE_SECONDS = 100
 
-_held: ContextVar[frozenset[str]] = ContextVar("held_locks", default=frozenset())
-
 
 class LockHeld(RuntimeError):
     """Another run is writing the same destination."""
 
 
-@contextmanager
-def _renewed(ticket: Location, every_seconds: float) -> Iterator[None]:
-    released = threading.Event()
-
-    def renew() -> None:
-        while not released.wait(every_seconds):
-            try:
-                ticket.write_text()
-            except Py4JJavaError:
-                logger.warning("could not renew the lock ticket %s", ticket.path, exc_info=True)
-
-    thread = threading.Thread(target=renew, daemon=True)
-    thread.start()
-    try:
-        yield
-    finally:
-        released.set()
-        thread.join()
+class LeaseLost(LockHeld):
+    """This run stalled for longer than its lease, so another may have taken over."""
+
+
+class Lock(ABC):
+    """The place where the runs that want one destination leave their tickets."""
+
+    @property
+    @abstractmethod
+    def name(self) -> str: ...
+
+    @abstractmethod
+    def ticket(self) -> AbstractContextManager[str]:
+        """Leave a new ticket for the length of the block."""
+
+    @abstractmethod
+    def touch(self, ticket: str) -> None: ...
+
+    @abstractmethod
+    def times(self) -> dict[str, float]:
+        """The second, by the place's own clock, at which each ticket was last touched."""
+
+
+@dataclass(frozen=True)
+class FolderLock(Lock):
+    folder: Location
+
+    @property
+    def name(self) -> str:
+        return self.folder.path
+
+    @contextmanager
+    def ticket(self) -> Iterator[str]:
+        with self.folder.temporary_file() as file:
+            yield file.name
+
+    def touch(self, ticket: str) -> None:
+        (self.folder / ticket).write_text()
+
+    def times(self) -> dict[str, float]:
+        return self.folder.modification_times()
+
+
+@dataclass(frozen=True)
+class TableLock(Lock):
+    database: Database
+    table: str
+
+    @property
+    def name(self) -> str:
+        return self.table
+
+    @contextmanager
+    def ticket(self) -> Iterator[str]:
+        ticket, time_type = uuid4().hex, self.database.type_name(TimestampType())
+        self.database.create_if_absent(self.table, f"ticket CHAR(32) NOT NULL, touched_at {time_type} NOT NULL")
+        self.database.run_transaction([f"INSERT INTO {self.table} VALUES ('{ticket}', CURRENT_TIMESTAMP)"])
+        try:
+            yield ticket
+        finally:
+            self.database.run_transaction([f"DELETE FROM {self.table} WHERE ticket = '{ticket}'"])
+
+    def touch(self, ticket: str) -> None:
+        statement = f"UPDATE {self.table} SET touched_at = CURRENT_TIMESTAMP WHERE ticket = '{ticket}'"
+        self.database.run_transaction([statement])
+
+    def times(self) -> dict[str, float]:
+        with self.database.connection() as connection:
+            rows = connection.createStatement().executeQuery(f"SELECT ticket, touched_at FROM {self.table}")
+            return {rows.getString(1): rows.getTimestamp(2).getTime() / 1000 for _ in iter(rows.next, False)}
+
+
+class _Lease:
+    """A ticket's claim. One gap between renewals that is as long as the lease ends it for good."""
+
+    def __init__(self, lock: Lock, ticket: str, seconds: float, renewed_at: float):
+        self.lock, self.ticket, self.seconds, self.renewed_at = lock, ticket, seconds, renewed_at
+        self.lost = False
+        self._renewing = threading.Lock()
+
+    def renew(self) -> None:
+        with self._renewing:
+            if not self.lost:
+                self.lock.touch(self.ticket)
+                now = self.lock.times().get(self.ticket, inf)
+                self.lost, self.renewed_at = now - self.renewed_at >= self.seconds, now
+
+    @contextmanager
+    def kept_alive(self) -> Iterator[None]:
+        released = threading.Event()
+
+        def keep_renewing() -> None:
+            while not released.wait(self.seconds / 4):
+                try:
+                    self.renew()
+                except Py4JJavaError:
+                    logger.warning("could not renew the lease on %s", self.lock.name, exc_info=True)
+
+        thread = threading.Thread(target=keep_renewing, daemon=True)
+        thread.start()
+        try:
+            yield
+        finally:
+            released.set()
+            thread.join()
+
+
+_held: ContextVar[Mapping[Lock, _Lease]] = ContextVar("held_locks", default=MappingProxyType({}))
 
 
 @contextmanager
-def _lock(folder: Location, lease_seconds: float) -> Iterator[None]:
+def _hold(lock: Lock, lease_seconds: float) -> Iterator[None]:
     # Each run writes its ticket before it looks for others, so of two rivals at least one sees the other and gives
     # way. Unlike create-if-absent, this also holds on object stores.
-    with folder.temporary_file() as ticket:
-        written = folder.modification_times()
-        now = written.pop(ticket.name)
+    with lock.ticket() as ticket:
+        written = lock.times()
+        now = written.pop(ticket)
         if any(now - renewed_at < lease_seconds for renewed_at in written.values()):
-            raise LockHeld(f"another run holds {folder.path}")
-        token = _held.set(_held.get() | {folder.path})
+            raise LockHeld(f"another run holds {lock.name}")
+        lease = _Lease(lock, ticket, lease_seconds, now)
+        token = _held.set({**_held.get(), lock: lease})
         try:
-            with _renewed(ticket, lease_seconds / 4):
+            with lease.kept_alive():
                 yield
         finally:
             _held.reset(token)
 
 
 @contextmanager
-def exclusive(*lock_folders: Location, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold all ``lock_folders`` for the block, or raise ``LockHeld``. Blocks of the same run may nest."""
-    with ExitStack() as locks:
-        for folder in lock_folders:
-            if folder.path not in _held.get():
-                locks.enter_context(_lock(folder, lease_seconds))
+def exclusive(*locks: Lock, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
+    """Hold all ``locks`` for the block, or raise ``LockHeld``. Blocks of the same run may nest."""
+    with ExitStack() as held:
+        for lock in locks:
+            if lock not in _held.get():
+                held.enter_context(_hold(lock, lease_seconds))
         yield
+
+
+def confirm_leases() -> None:
+    """Renew every lock that this run holds, or raise ``LeaseLost``. It is called right before each commit."""
+    for lock, lease in _held.get().items():
+        lease.renew()
+        if lease.lost:
+            raise LeaseLost(f"the lease on {lock.name} ran out, so this run may not commit")

@@ -14,21 +14,25 @@ from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
-from ordermart.files import Location
+from ordermart.files import UNMARKED, Location
 from ordermart.operators.constraints import check_summary
 from ordermart.operators.numbering import number_file_rows
 from ordermart.operators.summary import merge_days, summary_as_text
 from ordermart.schema import SUMMARY_COLUMNS, SUMMARY_KEY, SUMMARY_REQUIRED, SUMMARY_SCHEMA
 from ordermart.sinks.extract import write_csv
-from ordermart.sinks.lock import exclusive
+from ordermart.sinks.lock import FolderLock, Lock, TableLock, confirm_leases, exclusive
 from ordermart.sinks.partitioned import read_or_empty
 from ordermart.sources.database import Database
 from ordermart.sources.staged_csv import CSV_DIALECT
-from ordermart.workspace import cached, local_table, shared_folder
+from ordermart.workspace import cached, local_table
 
 _SUMMARY_AS_TEXT = ", ".join(f"{name} string" for name in SUMMARY_COLUMNS)
+_STATUS_KEY = "status_sha256"
+# A mart within both limits is sorted by the one task that writes it, which saves sampling and shuffling it.
+_SMALL_MART_BYTES = 4 << 20
+_SMALL_MART_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ class Mart(ABC):
     """One stored copy of the daily summary. One that does not exist yet reads as empty."""
 
     name: str
-    lock_folder: Location
+    lock: Lock
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -59,7 +63,7 @@ class Mart(ABC):
 
     @abstractmethod
     def apply(self, replacement: Replacement) -> None:
-        """Write a replacement. The caller holds the mart's lock."""
+        """Write a replacement. The caller holds the mart's lock, and a run that has lost it cannot commit."""
 
 
 def publish(summary: DataFrame, days: Collection[date] | None, marts: Sequence[Mart]) -> None:
@@ -67,7 +71,7 @@ def publish(summary: DataFrame, days: Collection[date] | None, marts: Sequence[M
 
     The summary is checked before any mart is touched. The marts then commit one after the other.
     """
-    with exclusive(*(mart.lock_folder for mart in marts)), checked(summary, days) as replacement:
+    with exclusive(*(mart.lock for mart in marts)), checked(summary, days) as replacement:
         for mart in marts:
             mart.apply(replacement)
 
@@ -77,7 +81,7 @@ class _FileMart(Mart):
         self.spark = spark
         self.name = path
         self.root = Location(spark, path)
-        self.lock_folder = self.root / "_lock"
+        self.lock = FolderLock(self.root / "_lock")
 
 
 class ParquetMart(_FileMart):
@@ -91,11 +95,13 @@ class ParquetMart(_FileMart):
         tasks = max(min(len(filled), self.spark.sparkContext.defaultParallelism), 1)
         writer = rows.repartitionByRange(tasks, "business_date").write.option("partitionOverwriteMode", "dynamic")
         replaced = self._stored_days() if days is None else set(days)
+        confirm_leases()
         writer.parquet(self.root.path, mode="overwrite", partitionBy="business_date")
         # A dynamic overwrite skips the days that have no new rows, so each of those is overwritten with none.
         for day in replaced - set(filled):
             folder = self.root / f"business_date={day}"
             if folder.exists():
+                confirm_leases()
                 rows.drop("business_date").limit(0).write.parquet(folder.path, mode="overwrite")
 
     def _stored_days(self) -> set[date]:
@@ -108,9 +114,13 @@ class _VersionedMart(_FileMart):
     Readers take the last complete version, so they never see half a change, and a failed write loses nothing.
     """
 
+    @property
+    def _versions(self) -> Location:
+        return self.root
+
     def current_path(self) -> str | None:
-        """The folder that holds the mart now."""
-        version = self.root.last_complete_child("version")
+        """The folder of the version that is the mart now."""
+        version = self._versions.last_complete_child("version")
         return version.path if version else None
 
     def read(self) -> DataFrame:
@@ -120,8 +130,12 @@ class _VersionedMart(_FileMart):
     def apply(self, replacement: Replacement) -> None:
         rows, days = replacement.rows, replacement.days
         merged = rows if days is None else merge_days(self.read(), rows, days)
-        version = self.root.next_child("version")
-        self._write_version(merged.orderBy(*SUMMARY_KEY), version.path)
+        stored_bytes = Location(self.spark, path).size() if (path := self.current_path()) else 0
+        is_small = stored_bytes <= _SMALL_MART_BYTES and sum(replacement.rows_per_day.values()) <= _SMALL_MART_ROWS
+        ordered = merged.coalesce(1).sortWithinPartitions(*SUMMARY_KEY) if is_small else merged.orderBy(*SUMMARY_KEY)
+        version = self._versions.next_child("version")
+        self._write_version(ordered, version.path)
+        confirm_leases()
         version.mark_complete()
 
     @abstractmethod
@@ -138,11 +152,27 @@ class TableMart(_VersionedMart):
         return self.spark.read.schema(SUMMARY_SCHEMA).parquet(path)
 
     def _write_version(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        rows.write.options(**UNMARKED).parquet(path)
 
 
 class CsvMart(_VersionedMart):
-    """The mart as sorted UTF-8 CSV with a header, for people and for tools without Spark."""
+    """The mart as sorted UTF-8 CSV with a header, for people and for tools without Spark.
+
+    Every run leaves the current rows at the same place: ``part-00000.csv`` in the mart's own folder, followed by
+    further parts only if the mart is very large. Each of these files changes all at once.
+    """
+
+    @property
+    def _versions(self) -> Location:
+        return self.root / "_versions"
+
+    def apply(self, replacement: Replacement) -> None:
+        super().apply(replacement)
+        parts = Location(self.spark, self.current_path()).children("part-*.csv")
+        for number, part in enumerate(parts):
+            part.copy_over(self.root / f"part-{number:05d}.csv")
+        for surplus in self.root.children("part-?????.csv")[len(parts) :]:
+            surplus.write_text(",".join(SUMMARY_COLUMNS) + "\n")
 
     def read_records(self) -> DataFrame:
         """The unquoted fields as they were written, with each record's ``position``."""
@@ -171,14 +201,15 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
 class DatabaseMart(Mart):
     """The mart as a table of a relational database, created on first use.
 
-    The key is checked in Spark and not declared to the database, since many databases take ``'paid'`` and
-    ``'paid '`` for the same value. Runs exclude each other through the cluster's shared folder.
+    The table itself refuses nulls and a repeated key. Its key holds a digest of the status, since many databases
+    cannot index long text or take ``'paid'`` and ``'paid '`` for the same value. Runs exclude each other through the
+    table ``<name>_lock``.
     """
 
     def __init__(self, database: Database, table: str = "orders_daily_summary"):
         self.database = database
         self.name = table
-        self.lock_folder = shared_folder(database.spark) / f"ordermart-locks/{table.lower()}"
+        self.lock = TableLock(database, f"{table}_lock")
 
     def read(self) -> DataFrame:
         self._create_if_absent()
@@ -189,16 +220,22 @@ class DatabaseMart(Mart):
         """Executors fill a staging table; one transaction then swaps its rows in for those of the days."""
         self._create_if_absent()
         staging = f"{self.name}_{uuid4().hex[:8]}"
-        self.database.write(replacement.rows.limit(0), staging)
+        rows = replacement.rows.withColumn(_STATUS_KEY, F.sha2("status", 256))
+        self.database.write(rows.limit(0), staging, createTableColumnTypes=f"{_STATUS_KEY} VARCHAR(64)")
         try:
-            self.database.fill(replacement.rows, staging, sum(replacement.rows_per_day.values()))
-            self.database.run_transaction(self._swap_statements(staging, replacement.days))
+            self.database.fill(rows, staging, sum(replacement.rows_per_day.values()))
+            self.database.run_transaction(self._swap_statements(staging, replacement.days), confirm_leases)
         finally:
             self.database.run_transaction([f"DROP TABLE {staging}"])
 
     def _create_if_absent(self) -> None:
-        fields = [StructField(each.name, each.dataType, each.name not in SUMMARY_REQUIRED) for each in SUMMARY_SCHEMA]
-        self.database.write(local_table(self.database.spark, [], StructType(fields)), self.name, mode="ignore")
+        quote, type_name = self.database.quote, self.database.type_name
+        columns = [
+            f"{quote(each.name)} {type_name(each.dataType)}{' NOT NULL' if each.name in SUMMARY_REQUIRED else ''}"
+            for each in SUMMARY_SCHEMA
+        ]
+        key = f"{quote(_STATUS_KEY)} CHAR(64) NOT NULL, PRIMARY KEY ({quote('business_date')}, {quote(_STATUS_KEY)})"
+        self.database.create_if_absent(self.name, ", ".join([*columns, key]))
 
     def _swap_statements(self, staging: str, days: Collection[date] | None) -> list[str]:
         target, source = self.database.quoted_columns(self.name), self.database.quoted_columns(staging)
@@ -207,7 +244,9 @@ class DatabaseMart(Mart):
         if days is not None:
             ranges = (f"BETWEEN {{d '{first}'}} AND {{d '{last}'}}" for first, last in _consecutive_spans(days))
             removals = [f"{removal} WHERE {target['business_date']} {span}" for span in ranges]
-        into, values = (", ".join(names[name] for name in SUMMARY_COLUMNS) for names in (target, source))
+        # A table that another tool has made has no digest.
+        columns = [*SUMMARY_COLUMNS, *({_STATUS_KEY} & target.keys())]
+        into, values = (", ".join(names[name] for name in columns) for names in (target, source))
         return [*removals, f"INSERT INTO {self.name} ({into}) SELECT {values} FROM {staging}"]
 
 

@@ -1,15 +1,19 @@
 """Relational databases, reached through JDBC."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from math import ceil
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
-from ordermart.operators.filters import extract_window, in_window
+from ordermart.operators.filters import extract_window
 from ordermart.operators.parsing import as_log_events
-from ordermart.schema import TEXT_COLUMNS
+from ordermart.schema import EVENT_COLUMNS, TEXT_COLUMNS
 from ordermart.window import RunWindow
 from ordermart.workspace import runs_in_one_process
 
@@ -19,6 +23,10 @@ URL_SETTING = "spark.ordermart.jdbc.url"
 ROWS_PER_FETCH = 10_000
 FILL_ATTEMPTS = 3
 MAX_VARCHAR_LENGTH = 32_000
+# The JDBC codes of LONGVARCHAR, LONGNVARCHAR, CLOB and NCLOB, which many databases cannot compare.
+LONG_TEXT_TYPES = (-1, -16, 2005, 2011)
+# A read is divided by the remainder of the event id. That of a prime is even whatever the ids' stride or outliers.
+ID_MODULUS = 1009
 
 
 @dataclass(frozen=True)
@@ -27,7 +35,7 @@ class Database:
 
     spark: SparkSession
     url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False, hash=False)
     max_connections: int = 16
 
     def _options(self, table: str) -> dict[str, str]:
@@ -55,28 +63,70 @@ class Database:
             self.run_transaction([f"DELETE FROM {table}"])
         raise RuntimeError(f"{table} received {stored} rows instead of {row_count}")
 
-    def quoted_columns(self, table: str) -> dict[str, str]:
-        """The table's columns as this database spells them in SQL, by their lower-case names."""
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        return {name.lower(): dialect.quoteIdentifier(name) for name in self.read(table).columns}
+    def _dialect(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def quote(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
 
-    def run_transaction(self, statements: Sequence[str]) -> None:
-        """Run ``statements`` so that all of them take effect, or none."""
+    def type_name(self, data_type: DataType) -> str:
+        """What this database calls a type of Spark."""
+        utilities = getattr(self.spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
+        java_type = self.spark._jsparkSession.parseDataType(data_type.json())
+        return utilities.getJdbcType(java_type, self._dialect()).databaseTypeDefinition()
+
+    @contextmanager
+    def connection(self) -> Iterator[JavaObject]:
+        """A JDBC connection from this process, for statements that return few rows or none."""
         properties = getattr(self.spark._jvm, "java.util.Properties")()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         connection = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)
         try:
+            yield connection
+        finally:
+            connection.close()
+
+    def column_types(self, table: str) -> dict[str, int]:
+        """The JDBC type code of each column, by the name that the database has for it."""
+        with self.connection() as connection:
+            layout = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            return {layout.getColumnName(at): layout.getColumnType(at) for at in range(1, layout.getColumnCount() + 1)}
+
+    def quoted_columns(self, table: str) -> dict[str, str]:
+        """The table's columns as this database spells them in SQL, by their lower-case names."""
+        return {name.lower(): self.quote(name) for name in self.column_types(table)}
+
+    def has_table(self, table: str) -> bool:
+        with self.connection() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
+    def create_if_absent(self, table: str, definition: str) -> None:
+        """Create ``table`` in one statement, unless it exists or another run creates it just then."""
+        try:
+            if not self.has_table(table):
+                self.run_transaction([f"CREATE TABLE {table} ({definition})"])
+        except Py4JJavaError:
+            if not self.has_table(table):
+                raise
+
+    def run_transaction(self, statements: Sequence[str], before_commit: Callable[[], None] | None = None) -> None:
+        """Run ``statements`` so that all of them take effect, or none. ``before_commit`` can refuse them by raising."""
+        with self.connection() as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:
                     connection.createStatement().executeUpdate(statement)
+                if before_commit:
+                    before_commit()
                 connection.commit()
             except BaseException:
                 connection.rollback()
                 raise
-        finally:
-            connection.close()
 
 
 def embedded_database(spark: SparkSession, name: str = "ordermart") -> Database:
@@ -101,22 +151,21 @@ def session_database(spark: SparkSession) -> Database:
 def read_events(database: Database, table: str, window: RunWindow) -> DataFrame:
     """The events of the window's days, with days and times as written, from a table with the eight event columns.
 
-    The database selects the days, and the read is divided into ranges of ``event_id``.
+    The database selects the days, and the read is divided by ``event_id``.
     """
     column = database.quoted_columns(table)
-    window_days = f"{column['business_date']} BETWEEN '{window.first_day}' AND '{window.process_date}'"
-    bounds = f"COUNT(*) AS events, MIN({column['event_id']}) AS lowest, MAX({column['event_id']}) AS highest"
-    events, lowest, highest = database.read(f"(SELECT {bounds} FROM {table} WHERE {window_days}) id_range").first()
-    ranges = {}
-    if events:
-        ranges = {
-            "partitionColumn": "event_id",
-            "lowerBound": int(lowest),
-            "upperBound": int(highest),
-            "numPartitions": min(database.max_connections, ceil(events / ROWS_PER_FETCH)),
-        }
-    # Filtered before the casts, behind which the condition would not reach the database.
-    return as_log_events(in_window(database.read(table, **ranges), window))
+    day = column["business_date"]
+    if any(database.quote(name) == day and code in LONG_TEXT_TYPES for name, code in database.column_types(table).items()):
+        # A longer text that starts like a day passes here, and is skipped when it is parsed.
+        day = f"CAST({day} AS CHAR(10))"
+    selection = f"FROM {table} WHERE {day} BETWEEN '{window.first_day}' AND '{window.process_date}'"
+    (events,) = database.read(f"(SELECT COUNT(*) AS events {selection}) counted").first()
+    connections = max(min(database.max_connections, ceil(events / ROWS_PER_FETCH)), 1)
+    share = f"{{fn ABS({{fn MOD({column['event_id']}, {ID_MODULUS})}})}} AS id_share"
+    query = f"(SELECT {', '.join(column[name] for name in EVENT_COLUMNS)}, {share} {selection}) window_events"
+    shares = {"partitionColumn": "id_share", "lowerBound": 0, "upperBound": ID_MODULUS, "numPartitions": connections}
+    # Further filters stay in Spark, where text of any length compares exactly.
+    return as_log_events(database.read(query, **shares, pushDownPredicate=False))
 
 
 def read_window(database: Database, table: str, window: RunWindow) -> DataFrame:
@@ -125,7 +174,7 @@ def read_window(database: Database, table: str, window: RunWindow) -> DataFrame:
 
 
 def copy_events(events: DataFrame, database: Database, table: str) -> None:
-    """Create ``table`` from log events. Text becomes ``VARCHAR`` where it fits, as databases cannot filter CLOBs."""
+    """Create ``table`` from log events. Text becomes ``VARCHAR`` where it fits, and long text otherwise."""
     lengths = events.selectExpr(*(f"greatest(max(octet_length({name})), 1) AS {name}" for name in TEXT_COLUMNS)).first()
     types = [f"{name} VARCHAR({length})" for name, length in lengths.asDict().items() if length <= MAX_VARCHAR_LENGTH]
     database.write(events.limit(0), table, createTableColumnTypes=", ".join(types))

@@ -29,10 +29,9 @@ def deliveries_of(spark: SparkSession, *events: tuple) -> DataFrame:
     return local_table(spark, [(number, *each) for number, each in enumerate(events)], DELIVERY_SCHEMA)
 
 
-def typical_batch(today: str) -> list[tuple]:
+def typical_batch(today: str, first_id: int = 0) -> list[tuple]:
     """What a day brings: yesterday's orders, a resend, a status update and an order that is two days late."""
     yesterday, earlier = (str(date.fromisoformat(today) - timedelta(days=back)) for back in (1, 2))
-    first_id = int(today.replace("-", "")) * 10
     return [
         event(first_id + 1, 1001, "paid", yesterday, f"{yesterday} 08:00:00", 501, 120.0),
         event(first_id + 2, 1002, "paid", yesterday, f"{yesterday} 08:01:00", 502, 80.0),

@@ -1,7 +1,7 @@
 import pytest
 
 from ordermart.cli import main
-from ordermart.schema import SUMMARY_COLUMNS
+from ordermart.schema import EVENT_COLUMNS, SUMMARY_COLUMNS
 from ordermart.sources.database import copy_events, embedded_database
 from ordermart.sources.tables import table_path
 from tests.rows import deliveries_of, log_of, typical_batch
@@ -59,6 +59,48 @@ def test_moving_in_from_a_database_and_a_csv_summary(spark, command, tmp_path):
     assert days == ["2026-01-01", "2026-03-14", "2026-03-15"]
 
 
+def test_whole_run_from_a_database_leaves_the_csv_copy_at_one_path(spark, command, tmp_path):
+    database = embedded_database(spark, "whole_run")
+    copy_events(log_of(spark, *typical_batch("2026-03-16")), database, "events")
+    run = f"run --jdbc-events {database.url} events --jdbc-mart {database.url} mart --csv-mart @csv --staging @staging"
+    for day, events, statuses in ((15, 4, ["paid", "pending"]), (16, 6, ["paid", "paid"])):
+        assert command(f"{run} --process-date 2026-03-{day}") == f"published 2 rows from {events} events\n"
+        lines = (tmp_path / "csv" / "part-00000.csv").read_text().splitlines()
+        assert [line.split(",")[1] for line in lines[1:]] == statuses
+    assert command(f"show --jdbc-mart {database.url} mart") == command("show --csv-mart @csv")
+
+
+def test_only_a_bare_header_clears_the_window(command, tmp_path):
+    def process(name: str, files: dict[str, str]) -> None:
+        for file, text in files.items():
+            (tmp_path / name / file).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / name / file).write_text(text)
+        command(f"process --extract @{name} --rejects @rejects --table-mart @mart --process-date 2026-03-16")
+
+    command("run --log @log --deliveries @batch --staging @staging --table-mart @mart --process-date 2026-03-16")
+    before, header = command("show --table-mart @mart"), ",".join(EVENT_COLUMNS)
+    unfit = {
+        "started": {"_temporary/0/attempt": ""},
+        "half_committed": {"part-00000-1234-c000.csv": header},
+        "without_files": {"_SUCCESS": ""},
+        "empty_file": {"a.csv": ""},
+        "headless": {"a.csv": "1,1,1,paid,10.0,2026-03-15,2026-03-15 10:00:00,web_1"},
+    }
+    for name, files in unfit.items():
+        with pytest.raises(SystemExit, match="2"):
+            process(name, files)
+    assert command("show --table-mart @mart") == before
+    process("bare_header", {"a.csv": header})
+    assert len(command("show --table-mart @mart").splitlines()) == 1
+
+
+def test_captured_changes_restate_the_mart(spark, command, tmp_path):
+    late_order = log_of(spark, *typical_batch("2026-03-16")).where("order_id = 1004")
+    late_order.selectExpr("*", "1 AS position", "'delete' AS operation").write.parquet(str(tmp_path / "changes"))
+    printed = command("capture --changes @changes --events @events --snapshot @batch --rejects @no --table-mart @mart")
+    assert printed.startswith("restated 1 days; set 0 changes aside")
+
+
 def test_named_query_is_written_whole(spark, command, odd_dir, tmp_path):
     command(f"query lookback_tradeoff {odd_dir} --output @result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 15

@@ -10,6 +10,7 @@ from ordermart.reports.quality import sample_orders
 from ordermart.reports.sketches import event_id_filter, screen_event_ids
 from ordermart.sources.tables import read_log
 from ordermart.sql import statement_for
+from ordermart.workspace import local_table
 from tests.comparison import assert_same_table, run_sql
 from tests.rows import values
 
@@ -71,6 +72,16 @@ def test_id_filter_is_small_and_rarely_wrong(spark, tmp_path):
     assert screen_event_ids(fresh, spark.read.parquet(str(path))).where("maybe_logged").count() < 0.003 * ids
 
 
+def test_id_filter_is_extended_by_appending_that_of_a_load(spark, tmp_path):
+    path = str(tmp_path / "filter")
+    for ids in (spark.range(0, 5000, 2), spark.range(4001, 2**24, 1001)):
+        event_id_filter(ids.toDF("event_id")).write.parquet(path, mode="append")
+    logged = [0, 4001, 4998, 4001 + 1001 * 9000]
+    offered = local_table(spark, list(enumerate([-1, *logged, 2**40])), "delivery_seq int, event_id long")
+    maybe_logged = screen_event_ids(offered, spark.read.parquet(path)).where("maybe_logged")
+    assert values(maybe_logged, "event_id") == logged
+
+
 def test_sample_holds_whole_orders_and_survives_new_events(spark, data_dir):
     log, sample = read_log(spark, data_dir), queries.order_audit_sample(spark, data_dir)
     chosen = set(values(sample, "order_id"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.files import Location
+from ordermart.operators.id_ranges import RANGE_BITS, RANGES, in_spans
 from ordermart.operators.ingest import already_logged
 from ordermart.operators.summary import summarise_window
 from ordermart.plans.compaction import COMPACTED_SCHEMA, compact_log
@@ -62,6 +63,24 @@ def test_batch_too_large_to_broadcast_finds_the_same_logged_events(spark, odd_di
     assert_matches_sql(already_logged(events, deliveries, max_broadcast_ids), expected, odd_dir)
 
 
+def test_append_opens_only_the_loads_that_hold_its_ranges_of_ids(spark, log):
+    old, middle, recent, new = (number << RANGE_BITS for number in (-3, 5, 9, 9 + RANGES))
+    for first in (old, middle, recent):
+        log.append(deliveries_of(spark, event(first), event(first + 2)))
+    # Deliberately corrupted, so that opening these files would fail the append.
+    for file in (file for load in log.loads()[1:] for file in Path(load.path).rglob("*.parquet")):
+        file.write_bytes(b"not parquet")
+    log.append(deliveries_of(spark, event(old), event(old + 1), event(middle + 3), event(new)))
+    assert values(log.read_loads(log.loads()[-1:]), "event_id") == [old + 1, middle + 3, new]
+
+
+def test_filter_of_many_spans_keeps_them_all_and_leaves_wide_gaps_out(spark):
+    spans = [*((start, start + 1) for start in range(0, 500, 5)), (3, 12), (900, 901)]
+    passed = set(values(spark.range(1000).toDF("event_id").where(in_spans(spans)), "event_id"))
+    assert passed >= {each for lowest, highest in spans for each in range(lowest, highest + 1)}
+    assert passed.isdisjoint(range(500, 900))
+
+
 def test_unfinished_load_is_invisible_and_its_repeat_adds_nothing_twice(spark, log):
     log.append(deliveries_of(spark, event(1)))
     log.append(deliveries_of(spark, event(2)))

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from ordermart.plans.backfill import replay_requests, run_backfill
 from ordermart.plans.daily import RetryPolicy, RunStopped, recompute_window, run_daily
 from ordermart.plans.order_state import OrderStateTable
+from ordermart.plans.queries import run_history_replay
 from ordermart.plans.refresh import choose_lookback, refresh_touched_days
 from ordermart.plans.typed_log import TypedLog
+from ordermart.reports.queries import run_window_days
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.lock import LockHeld
 from ordermart.sinks.marts import CsvMart, DatabaseMart, ParquetMart, TableMart, publish
 from ordermart.sources.database import embedded_database
 from ordermart.sources.tables import read_log, read_table
 from ordermart.window import RunWindow, scheduled_time
+from tests.comparison import assert_matches_sql
 from tests.rows import deliveries_of, event, figures, log_of, march, summary_of, typical_batch, values
 
 AT_ONCE = RetryPolicy(delay_seconds=0)
@@ -57,8 +60,8 @@ def test_next_run_restates_the_overlap_and_leaves_older_days_frozen(spark, log,
         ParquetMart(spark, str(tmp_path / "parquet")),
         DatabaseMart(embedded_database(spark), f"mart_{uuid4().hex[:8]}"),
     ]
-    for today in ("2026-04-16", "2026-04-17"):
-        deliveries = deliveries_of(spark, *typical_batch(today))
+    for today, first_id in (("2026-04-16", 0), ("2026-04-17", 100)):
+        deliveries = deliveries_of(spark, *typical_batch(today, first_id))
         report = run_daily(log, str(tmp_path / "staging"), marts, today, deliveries=deliveries, retries=AT_ONCE)
 
     assert (report.extracted_events, report.summary_rows) == (11, 2)
@@ -153,6 +156,15 @@ def test_refused_requests_are_reported_with_their_reason(spark, odd_dir, mart, c
     assert "negative_lookback" in caplog.text
 
 
+@pytest.mark.parametrize("query", [run_history_replay, run_window_days])
+def test_every_refusal_is_stored(spark, odd_dir, tmp_path, query):
+    query(spark, odd_dir, refusals_path=str(tmp_path / "refusals"))
+    refused = "WITH $request_days SELECT run_id FROM run_requests ANTI JOIN request_days USING (run_id)"
+    stored = spark.read.parquet(str(tmp_path / "refusals")).where("refusal IS NOT NULL")
+    assert stored.count() > 2
+    assert_matches_sql(stored.select("run_id"), refused, odd_dir)
+
+
 def test_stop_between_append_and_refresh_loses_no_day(spark, log, mart):
     log.append(deliveries_of(spark, event(1, day="2026-03-01")))
     assert refresh_touched_days(log, [mart]) == march(1)

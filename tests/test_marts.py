@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from ordermart.files import Location
 from ordermart.operators.constraints import ConstraintViolation
 from ordermart.schema import SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from ordermart.sinks.lock import LockHeld, exclusive
+from ordermart.sinks.lock import FolderLock, LeaseLost, Lock, LockHeld, exclusive
 from ordermart.sinks.marts import CsvMart, DatabaseMart, ParquetMart, Replacement, TableMart, publish
 from ordermart.sources.database import Database, embedded_database
 from tests.odd_tables import ODD_TEXT
@@ -81,7 +81,8 @@ def test_csv_copy_is_sorted_text_for_any_reader(spark, tmp_path):
     mart = CsvMart(spark, str(tmp_path / "mart"))
     publish(summary_of(spark, mart_row(16), mart_row(14, 'a,"b"', 150.0)), None, [mart])
     publish(summary_of(spark, mart_row(15, "", 19.95, datetime(2026, 3, 15, 1, 2, 3, 400))), march(15), [mart])
-    (file,) = Path(mart.current_path()).glob("*.csv")
+    (file,) = (tmp_path / "mart").glob("*.csv")
+    assert file.name == "part-00000.csv"
     with file.open(encoding="utf-8", newline="") as text:
         header, *records = csv.reader(text)
     assert tuple(header) == SUMMARY_COLUMNS
@@ -92,6 +93,17 @@ def test_csv_copy_is_sorted_text_for_any_reader(spark, tmp_path):
     ]
 
 
+def test_large_csv_copy_that_shrinks_leaves_no_stale_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermart.sinks.extract.MAX_RECORDS_PER_FILE", 2)
+    monkeypatch.setattr("ordermart.sinks.marts._SMALL_MART_ROWS", 2)
+    mart = CsvMart(spark, str(tmp_path))
+    for days in (range(1, 8), [9]):
+        publish(summary_of(spark, *map(mart_row, days)), None, [mart])
+        lines = [line for file in sorted(tmp_path.glob("*.csv")) for line in file.read_text().splitlines()[1:]]
+        assert [line[:10] for line in lines] == [str(day) for day in march(*days)]
+        assert spark.read.csv(str(tmp_path), header=True).count() == len(days)
+
+
 def test_unfinished_version_never_shows(spark, tmp_path):
     mart = TableMart(spark, str(tmp_path / "mart"))
     publish(summary_of(spark, mart_row(1)), None, [mart])
@@ -108,14 +120,22 @@ def test_failed_insertion_rolls_the_removal_back(spark, database_mart):
         database_mart.apply(unchecked)
     assert values(database_mart.read()) == [mart_row(15)]
     tables = values(database_mart.database.read("SYS.SYSTABLES"), "lower(tablename)")
-    assert [name for name in tables if name.startswith(database_mart.name)] == [database_mart.name]
+    assert [name.removeprefix(database_mart.name) for name in tables if database_mart.name in name] == ["", "_lock"]
+
+
+def test_table_itself_refuses_a_repeated_key(spark, database_mart):
+    unchecked = Replacement(summary_of(spark, mart_row(15), mart_row(15)), march(15), dict.fromkeys(march(15), 2))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database_mart.apply(unchecked)
+    assert database_mart.read().isEmpty()
 
 
 def test_rows_staged_twice_by_a_repeated_task_are_published_once(spark, database_mart, monkeypatch):
     write, repeats = Database.write, [1]
 
-    def write_with_one_repeat(database, rows, table, mode="error"):
-        write(database, rows.union(rows) if mode == "append" and repeats and repeats.pop() else rows, table, mode)
+    def write_with_one_repeat(database, rows, table, mode="error", **options):
+        rows = rows.union(rows) if mode == "append" and repeats and repeats.pop() else rows
+        write(database, rows, table, mode, **options)
 
     monkeypatch.setattr(Database, "write", write_with_one_repeat)
     publish(summary_of(spark, mart_row(15)), march(15), [database_mart])
@@ -123,9 +143,9 @@ def test_rows_staged_twice_by_a_repeated_task_are_published_once(spark, database
     assert values(database_mart.read()) == [mart_row(15)]
 
 
-def take_in_another_run(folder: Location, lease_seconds: float = 60) -> None:
+def take_in_another_run(lock: Lock, lease_seconds: float = 60) -> None:
     def take() -> None:
-        with exclusive(folder, lease_seconds=lease_seconds):
+        with exclusive(lock, lease_seconds=lease_seconds):
             pass
 
     with ThreadPoolExecutor() as pool:
@@ -133,17 +153,37 @@ def take_in_another_run(folder: Location, lease_seconds: float = 60) -> None:
 
 
 def test_lock_admits_one_run_and_is_released_on_failure(spark, tmp_path):
-    folder = Location(spark, str(tmp_path))
-    with pytest.raises(LockHeld), exclusive(folder), exclusive(folder):
-        take_in_another_run(folder)
-    take_in_another_run(folder)
+    lock = FolderLock(Location(spark, str(tmp_path)))
+    with pytest.raises(LockHeld), exclusive(lock), exclusive(lock):
+        take_in_another_run(lock)
+    take_in_another_run(lock)
 
 
 def test_lock_of_a_dead_run_expires_but_that_of_a_long_run_does_not(spark, tmp_path):
-    folder, dead_ticket = Location(spark, str(tmp_path)), tmp_path / "dead"
+    lock, dead_ticket = FolderLock(Location(spark, str(tmp_path))), tmp_path / "dead"
     dead_ticket.touch()
     os.utime(dead_ticket, (0, 0))
-    with exclusive(folder, lease_seconds=2):
+    with exclusive(lock, lease_seconds=2):
         time.sleep(2.5)
         with pytest.raises(LockHeld):
-            take_in_another_run(folder, lease_seconds=2)
+            take_in_another_run(lock, lease_seconds=2)
+
+
+def test_database_mart_is_locked_for_other_sessions_too(spark, database_mart):
+    rival = DatabaseMart(embedded_database(spark.newSession()), database_mart.name.upper())
+    with pytest.raises(LockHeld), exclusive(database_mart.lock):
+        assert database_mart.database.read(f"{database_mart.name}_lock").count() == 1
+        take_in_another_run(rival.lock)
+    take_in_another_run(rival.lock)
+
+
+def test_run_that_lost_its_lease_cannot_commit(spark, mart, monkeypatch):
+    publish(summary_of(spark, mart_row(15)), None, [mart])
+    with exclusive(mart.lock, lease_seconds=1):
+        with monkeypatch.context() as stalled:
+            stalled.setattr(type(mart.lock), "touch", lambda lock, ticket: None)
+            time.sleep(1.2)
+            take_in_another_run(mart.lock, lease_seconds=1)
+        with pytest.raises(LeaseLost):
+            publish(summary_of(spark, mart_row(15, "stale")), march(15), [mart])
+    assert values(mart.read()) == [mart_row(15)]

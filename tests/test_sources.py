@@ -2,22 +2,26 @@ import csv
 import json
 from datetime import datetime
 from pathlib import Path
+from random import Random
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.plans.staged import process_extract
 from ordermart.reports.quality import payload_fields
 from ordermart.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
 from ordermart.sinks import extract
-from ordermart.sinks.extract import export_window, extract_path
+from ordermart.sinks.extract import export_window, extract_path, restore_extract
 from ordermart.sinks.marts import CsvMart, ParquetMart, TableMart
 from ordermart.sinks.queries import staging_export
 from ordermart.sources import database
-from ordermart.sources.database import embedded_database, read_window
+from ordermart.sources.csv_files import join_lines
+from ordermart.sources.database import copy_events, embedded_database, read_window
 from ordermart.sources.messages import validate_messages
 from ordermart.sources.queries import message_schema_validation, relational_scan
-from ordermart.sources.staged_csv import read_extract
+from ordermart.sources.staged_csv import parse_records, read_extract, sound_records
+from ordermart.sources.tables import read_table
 from ordermart.sql import statement_for
 from ordermart.window import RunWindow
 from ordermart.workspace import local_table
@@ -37,7 +41,7 @@ def csv_files(folder: str) -> list[list[list[str]]]:
 def test_export_counts_resends_and_overwrites_down_to_a_header(spark, tmp_path):
     log, folder = log_of(spark, *typical_batch("2026-03-16")), str(tmp_path)
     assert export_window(log, folder, "2026-03-16") == 6
-    orders = values(read_extract(spark, extract_path(folder, "2026-03-16")), "position", "order_id")
+    orders = values(read_extract(spark, extract_path(folder, "2026-03-16"), positions=True), "position", "order_id")
     assert [order for _, order in orders] == [1004, 1001, 1001, 1002, 1003, 1003]
     assert export_window(log, folder, "2026-03-16", lookback_days=0) == 0
     assert csv_files(extract_path(folder, "2026-03-16")) == [[list(EVENT_COLUMNS)]]
@@ -61,12 +65,48 @@ def test_one_large_file_is_split_and_still_numbered(spark, tmp_path):
         csv.writer(text).writerows([EVENT_COLUMNS, *(event(line) for line in range(2, 2000))])
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
-    records = read_extract(session, str(path), multi_line=False)
+    records = read_extract(session, str(path))
+    assert records.rdd.getNumPartitions() > 5
     assert values(records, "line_no", "event_id") == [(line, line) for line in range(2, 2000)]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_processing_a_file_sets_broken_records_aside(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("split_bytes", [64, 700, 10**8])
+def test_files_and_tables_give_the_same_records_wherever_the_splits_end(spark, tmp_path, split_bytes):
+    def record(number: int, status: str, source: str = "web_1") -> str:
+        return f"{number},1,1,{status},10.0,2026-03-15,2026-03-15 10:00:00,{source}"
+
+    inner_record = f'"a\n{record(0, "paid")}\n""b"""'
+    statuses = ["paid"] * 8 + ['"a,b"', '""', '"a\r\n\nb"', '"a\n"', inner_record, '"' + "long\n" * 200 + '"']
+    random = Random(1)
+    texts = [record(number, random.choice(statuses), random.choice(statuses)) for number in range(300)]
+    # Made-up damage: stray quotes, an empty line, and records that are cut inside quotes.
+    damaged = [record(1, 'pa"id'), record(2, '"paid"x'), "", '3,1,1,"pa', record(4, "paid", '"web')]
+    texts[5:300:30] = damaged * 2
+    texts.append('5,1,1,"')
+    (tmp_path / "a.csv").write_bytes("\r\n".join([",".join(EVENT_COLUMNS), *texts]).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    from_file = read_extract(session, str(tmp_path), positions=True).drop("file_name", "line_no")
+    rows = [(position, 2, text) for position, text in enumerate(texts, 1)]
+    from_table = parse_records(local_table(spark, rows, "position bigint, line_no bigint, csv_text string"))
+    assert values(from_file) == values(from_table.drop("line_no"))
+    assert from_table.where("verdict <> 'sound'").count() == 11
+
+
+def test_cut_record_that_a_later_quote_completes_is_valid_csv_and_read_as_such():
+    lines = [b'1,1,1,paid,1.0,day,time,"cut', b'2,1,1,"', b'starts with a line break",1.0,day,time,web']
+    assert list(join_lines(lines)) == [(0, b"\n".join(lines[:2])), (2, lines[2])]
+
+
+def test_restored_extract_holds_the_records_of_the_table(spark, sample_dir, tmp_path):
+    lines, path = read_table(spark, sample_dir, "staging_lines"), str(tmp_path / "restored")
+    restore_extract(lines, path)
+    from_files, from_table = (sound_records(each) for each in (read_extract(spark, path), parse_records(lines)))
+    assert values(from_files, *EVENT_COLUMNS) == values(from_table, *EVENT_COLUMNS)
+
+
+def test_processing_a_file_sets_broken_records_aside(spark, tmp_path):
     path, rejects = tmp_path / "extract.csv", str(tmp_path / "rejects")
     # Made-up damage: a cut record, a surplus field, a decimal comma and a header in mid-file.
     broken = [event(7)[:5], (*event(8), "surplus"), event(9, amount="1,5"), EVENT_COLUMNS]
@@ -74,7 +114,7 @@ def test_processing_a_file_sets_broken_records_aside(spark, tmp_path, multi_line
         csv.writer(text).writerows([EVENT_COLUMNS, *broken, *typical_batch("2026-03-16")])
     marts = [kind(spark, str(tmp_path / kind.__name__)) for kind in (CsvMart, TableMart, ParquetMart)]
 
-    assert process_extract(read_extract(spark, str(path), multi_line), marts, rejects, "2026-03-15") == 4
+    assert process_extract(read_extract(spark, str(path)), marts, rejects, "2026-03-15") == 4
 
     verdicts = values(spark.read.parquet(rejects), "line_no", "verdict")
     assert verdicts == [(2, "bad_shape"), (3, "bad_shape"), (4, "bad_number"), (5, "bad_number")]
@@ -85,11 +125,22 @@ def test_processing_a_file_sets_broken_records_aside(spark, tmp_path, multi_line
 def test_divided_database_read_gives_each_event_once(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(database, "ROWS_PER_FETCH", 1000)
     events = relational_scan(spark, odd_dir)
-    assert "*GreaterThanOrEqual(business_date,2026-03-14)" in physical_plan(events)
+    assert "BETWEEN '2026-03-14' AND '2026-03-16'" in physical_plan(events)
     assert events.rdd.getNumPartitions() > 1
     assert_matches_sql(events, statement_for(relational_scan), odd_dir)
 
 
+def test_very_long_text_is_skipped_and_a_far_off_id_unbalances_nothing(spark, monkeypatch):
+    monkeypatch.setattr(database, "ROWS_PER_FETCH", 300)
+    source, table, padding = embedded_database(spark), f"events_{uuid4().hex[:8]}", "x" * 40_000
+    good = [*(event(4 * number) for number in range(1009)), event(-(2**63)), event(2**62, status=padding)]
+    unreadable = [event(1, day=f"2026-03-15{padding}"), event(2, day=""), event(3, at=padding)]
+    copy_events(log_of(spark, *good, *unreadable), source, table)
+    events = read_window(source, table, RunWindow.ending("2026-03-16"))
+    assert values(events, "event_id", "status") == sorted((each[0], each[3]) for each in good)
+    assert max(values(events.groupBy(F.spark_partition_id()).count(), "count")) < 300
+
+
 def test_database_table_made_by_another_tool_is_read(spark):
     source, table = embedded_database(spark), f"events_{uuid4().hex[:8]}"
     source.run_transaction(
