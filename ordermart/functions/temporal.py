@@ -68,6 +68,11 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"CAST({end} - {start} AS DECIMAL(18, 6))")
 
 
+def microseconds(instant: str) -> Column:
+    """``instant`` as a positive whole number, for clocks that are kept outside Spark."""
+    return (seconds_between(START_OF_TIME, instant) * 1_000_000).cast("bigint")
+
+
 def time_cell(instant: str, seconds: int) -> Column:
     """The number of the ``seconds``-long cell of the UTC clock that holds ``instant``."""
     return F.expr(f"CAST({instant} - {START_OF_TIME} AS BIGINT) DIV {seconds}")

@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
 
 # The process date of the ready-made queries, where the caller gives none.
 DEFAULT_PROCESS_DATE = "2026-03-16"
+STREAM_BYTES_PER_CORE = 256 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,3 +38,11 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's event log, ``orders_raw``."""
     return read_table(spark, data_dir, "orders_raw")
+
+
+def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the folder's event log as a stream, in batches whose size suits the cluster."""
+    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema.EVENT_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    # As a pattern, because a stream's plain path must be a folder and the table may be a single file.
+    return reader.parquet(table_path(data_dir, "{orders_raw}"))

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from ordermart.plans.refresh import refresh_touched_days
+from ordermart.operators.parsing import readable_events
 from ordermart.schema import MESSAGE_SCHEMA, extended
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.marts import Mart
+from ordermart.sinks.partitioned import events_per_day
 from ordermart.sources.messages import invalid_messages, valid_deliveries, validate_messages
 from ordermart.streaming.job import StreamJob
+from ordermart.streaming.ledger import OrderLedger
+from ordermart.streaming.summaries import MartStream
 from ordermart.streaming.tables import BatchTable
 from ordermart.workspace import cached
 
@@ -26,13 +29,14 @@ class DeliveryStream(StreamJob):
         self.log.append(batch)
 
 
-class TopicStream(StreamJob):
-    """Validates JSON messages, logs each event once, and recomputes the days it touches, however old they are."""
+class TopicStream(MartStream):
+    """Validates JSON messages, logs each event once, and updates the days it touches, however old they are."""
+
+    CONSUMER = "topic"
 
     def __init__(self, folder: str, log: EventLog, marts: Sequence[Mart]):
-        super().__init__(log.spark, folder)
+        super().__init__(log.spark, folder, marts)
         self.log = log
-        self.marts = marts
         self.quarantine = BatchTable(
             self.folder / "quarantine", extended(MESSAGE_SCHEMA, verdict=StringType(), bad_field=StringType())
         )
@@ -41,4 +45,13 @@ class TopicStream(StreamJob):
         with cached(validate_messages(batch)) as messages:
             self.quarantine.write(invalid_messages(messages), batch_id)
             self.log.append(valid_deliveries(messages))
-        refresh_touched_days(self.log, self.marts)
+        # A reset or a compaction of the log starts a new ledger. Each day is taken from the log once, when first seen.
+        ledger = OrderLedger(self.folder / "ledger" / self.log.generation().name)
+        loads = self.log.unacknowledged_loads(self.CONSUMER)
+        days = events_per_day(self.log.read_loads(loads)).keys()
+        known = ledger.known_days(days)
+        events = self.log.read_loads(loads, known)
+        if new_days := days - known:
+            events = events.union(self.log.read(new_days))
+        self._post_and_publish(ledger, readable_events(events))
+        self.log.acknowledge(loads, self.CONSUMER)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.files import Location
-from ordermart.workspace import default_settings
+from ordermart.workspace import default_settings, scratch_scope
 
 # Keeps state that grows with the number of orders on the executors' disks instead of in their heaps.
 ROCKSDB_STATE = {
@@ -40,6 +40,10 @@ class StreamJob(ABC):
     @abstractmethod
     def on_batch(self, batch: DataFrame, batch_id: int) -> None: ...
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.on_batch(batch, batch_id)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. Without a ``trigger``, such as ``processingTime``, the job stops once it has caught up."""
         with default_settings(stream.sparkSession, self.settings):
@@ -48,6 +52,6 @@ class StreamJob(ABC):
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", self.checkpoint_path)
                 .trigger(**(trigger or {"availableNow": True}))
-                .foreachBatch(self.on_batch)
+                .foreachBatch(self._run_batch)
                 .start()
             )

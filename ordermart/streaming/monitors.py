@@ -1,15 +1,25 @@
 """Streams that watch the flow of events: volume and lateness in sliding windows, and bursts of resends."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.temporal import START_OF_TIME, lag_days, seconds_between
+from ordermart.functions.temporal import lag_days, microseconds
 from ordermart.operators.latest import first_per_key
 from ordermart.operators.parsing import readable_events, timed_events
-from ordermart.schema import ORDER_DAY
-from ordermart.streaming.job import ROCKSDB_STATE, StreamJob
-from ordermart.streaming.tables import BatchTable
+from ordermart.schema import ORDER_DAY, TYPED_EVENT_SCHEMA
+from ordermart.streaming.job import StreamJob
+from ordermart.streaming.tables import BatchTable, CarriedRows, Notes
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
+from ordermart.workspace import cached
+
+logger = logging.getLogger(__name__)
+
+_MICROSECOND = timedelta(microseconds=1)
+_DAY = timedelta(days=1) // _MICROSECOND
+_RUN_SCHEMA = "order_id long, business_date date, burst_start timestamp_ntz, burst_end timestamp_ntz, events long"
 
 
 class ArrivalWindowStream(StreamJob):
@@ -49,50 +59,78 @@ class ArrivalWindowStream(StreamJob):
         return first_per_key(self.changes.read(), ["window_start"], ["batch_id DESC"]).drop("batch_id")
 
 
+def _day_number(instant: str) -> Column:
+    return F.call_function("div", microseconds(instant), F.lit(_DAY))
+
+
+def _clock_near(instant: str, clocks: dict[int, int], days_ahead: int) -> Column:
+    """The latest arrival that the stream has seen from the date of ``instant`` to ``days_ahead`` later; 0 if none."""
+    nearby = {day - back: clock for day, clock in sorted(clocks.items()) for back in range(days_ahead + 1)}
+    entries = ", ".join(f"{day}L, {clock}L" for day, clock in sorted(nearby.items(), reverse=True))
+    return F.coalesce(F.expr(f"map({entries})")[_day_number(instant)], F.lit(0)) if nearby else F.lit(0)
+
+
+def _merge_runs(runs: DataFrame, gap: int) -> DataFrame:
+    """Join the runs of an order-day that lie within ``gap`` microseconds of each other."""
+    whole = [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end")]
+    whole.append(F.sum("events").alias("events"))
+    # Runs that start in the same gap-long cell merge before the shuffle, so a resend loop cannot flood one task.
+    cell = F.call_function("div", microseconds("burst_start"), F.lit(gap + 1))
+    in_order = Window.partitionBy(*ORDER_DAY).orderBy("burst_start")
+    reach = F.max(microseconds("burst_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    cells = runs.groupBy(*ORDER_DAY, cell).agg(*whole).withColumn("is_apart", microseconds("burst_start") > reach + gap)
+    return cells.withColumn("run", F.count_if("is_apart").over(in_order)).groupBy(*ORDER_DAY, "run").agg(*whole)
+
+
 class ResendBurstStream(StreamJob):
     """Finds runs of at least ``min_events`` events of one order-day, each within ``gap`` of the one before.
 
-    Bursts are Spark session windows. One is published, and leaves the state, once the stream has moved past it. The
-    stream must come in ascending arrival time, give or take ``disorder``.
+    A run is carried from batch to batch until the stream has moved past it, and is then published. The stream should
+    come in ascending arrival time, give or take ``disorder``. An event that is read later than that might belong to a
+    published run, so it goes to ``diverted`` and is counted. Progress is judged only by the arrivals of the same and
+    the next days, so a clock that is far off neither ends runs nor diverts events.
     """
 
-    # Merging sessions before the shuffle keeps an order in a resend loop from flooding one task.
-    settings = ROCKSDB_STATE | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
     def __init__(
-        self, spark: SparkSession, folder: str, gap: str = "10 minutes", min_events: int = 3, disorder: str = "1 second"
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap: timedelta = timedelta(minutes=10),
+        min_events: int = 3,
+        disorder: timedelta = timedelta(minutes=10),
     ):
         super().__init__(spark, folder)
         self.gap = gap
         self.min_events = min_events
         self.disorder = disorder
-        self.finished = BatchTable(
-            self.folder / "bursts",
-            "order_id long, business_date date, burst_start timestamp_ntz, burst_end timestamp_ntz, events long",
-        )
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # A watermark starts at zero and would drop whatever lies before 1970, so this clock counts from the year 0.
-        clock = F.timestamp_seconds(seconds_between(START_OF_TIME, "ingested_at"))
-        return (
-            readable_events(stream.select(*ORDER_DAY, "ingested_at"))
-            .withColumn("clock", clock)
-            .withWatermark("clock", self.disorder)
-            .groupBy(*ORDER_DAY, F.session_window("clock", self.gap))
-            .agg(
-                F.expr("min(ingested_at) AS burst_start"),
-                F.expr("max(ingested_at) AS burst_end"),
-                F.expr("count(*) AS events"),
-            )
-        )
+        self.finished = BatchTable(self.folder / "bursts", _RUN_SCHEMA)
+        self.diverted = BatchTable(self.folder / "diverted", TYPED_EVENT_SCHEMA)
+        self._open_runs = CarriedRows(self.folder / "open_runs", _RUN_SCHEMA)
+        # The latest arrival of each calendar day.
+        self._clocks = Notes(self.folder / "clocks", {})
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.finished.write(batch.where(f"events >= {self.min_events}"), batch_id)
+        gap, disorder = self.gap // _MICROSECOND, self.disorder // _MICROSECOND
+        days_ahead = (gap + disorder) // _DAY + 1
+        clocks = {int(day): clock for day, clock in self._clocks.read(batch_id).items()}
+        # Looking one day further than for ending a run, so that no event of an ended run can pass.
+        too_late = microseconds("ingested_at") + disorder < _clock_near("ingested_at", clocks, days_ahead + 1)
+        with cached(readable_events(batch)) as events:
+            self.diverted.write(events.where(too_late), batch_id)
+            by_day = events.groupBy(_day_number("ingested_at"))
+            arrivals = by_day.agg(F.max(microseconds("ingested_at")), F.count_if(too_late)).collect()
+            clocks |= {day: max(clock, clocks.get(day, 0)) for day, clock, _ in arrivals}
+            singles = events.where(~too_late).selectExpr(*ORDER_DAY, "ingested_at", "ingested_at", "1L")
+            ended = microseconds("burst_end") + gap + disorder < _clock_near("burst_end", clocks, days_ahead)
+            with cached(_merge_runs(self._open_runs.read(batch_id).union(singles), gap)) as runs:
+                self.finished.write(runs.where(ended).where(f"events >= {self.min_events}"), batch_id)
+                self._open_runs.write(runs.where(~ended), batch_id)
+        if count := sum(late for *_, late in arrivals):
+            logger.warning("diverted %d event(s) of batch %d that were read too late", count, batch_id)
+        self._clocks.write(clocks, batch_id)
 
     def bursts(self) -> DataFrame:
-        """The published bursts, and those that are still open in the stream's state."""
-        finished = self.finished.read().drop("batch_id")
-        if not (self.folder / "checkpoint/commits").children("[0-9]*"):
-            return finished
-        state = self.spark.read.format("statestore").load(self.checkpoint_path).select("value.*")
-        return finished.union(state.where(f"count >= {self.min_events}").select(*ORDER_DAY, "min", "max", "count"))
+        """The published bursts, and those that are still open."""
+        next_batch = self._clocks.next_batch()
+        finished = self.finished.read().where(f"batch_id < {next_batch}").drop("batch_id")
+        return finished.union(self._open_runs.read(next_batch).where(f"events >= {self.min_events}"))

@@ -1,17 +1,19 @@
 """Streams that follow single orders: their current state, and their wait for a payment."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
+from ordermart.functions.temporal import microseconds
 from ordermart.operators.latest import first_per_key, latest_state
 from ordermart.operators.parsing import readable_events
 from ordermart.operators.payments import first_payments
 from ordermart.schema import ORDER_DAY, PAYLOAD, TYPED_EVENT_SCHEMA, extended
-from ordermart.sinks.partitioned import events_per_day
 from ordermart.streaming.job import ROCKSDB_STATE, StreamJob
-from ordermart.streaming.tables import BatchTable, CarriedRows, DayTable
-from ordermart.workspace import cached
+from ordermart.streaming.tables import BatchTable, CarriedRows, DayTable, Notes, with_keys
+from ordermart.workspace import cached, local_table, scratch_table
 
 _STATE_SCHEMA = extended(TYPED_EVENT_SCHEMA, events=LongType(), first_ingested_at=TimestampNTZType())
 _ALERT_SCHEMA = "order_id bigint, business_date date, pending_at timestamp_ntz"
@@ -47,13 +49,11 @@ class OrderStateStream(StreamJob):
         self.changes.write(batch, batch_id)
 
     def states(self) -> DataFrame:
-        """The last published state of every order-day."""
-        return first_per_key(self.changes.read(), ORDER_DAY, ["batch_id DESC"]).drop("batch_id")
-
-
-def _instant(clock: str) -> str:
-    """SQL for the stream's clock, which is empty text until the first event."""
-    return f"try_cast('{clock}' AS TIMESTAMP_NTZ)"
+        """The state of every order-day, from the stream's own store. That holds no history and needs no shuffle."""
+        if not (self.folder / "checkpoint/commits").children("[0-9]*"):
+            return local_table(self.spark, [], _STATE_SCHEMA)
+        stored = self.spark.read.format("statestore").load(self.checkpoint_path).select("key.*", "value.*")
+        return stored.toDF(*ORDER_DAY, "latest", "events", "first_ingested_at").select("*", "latest.*").to(_STATE_SCHEMA)
 
 
 class PaymentTimeoutStream(StreamJob):
@@ -62,48 +62,59 @@ class PaymentTimeoutStream(StreamJob):
     An order is ``paid`` if a payment arrives within ``timeout_hours`` of its earliest pending event, and is
     ``timed_out``, with one row in ``alerts``, once any event arrives after that deadline. Time is the stream's own;
     the wall clock plays no part.
+
+    A batch only adds to the history of outcomes. It works on its own orders and those whose deadline it passes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, timeout_hours: int = 48):
         super().__init__(spark, folder)
         self.timeout_hours = timeout_hours
-        self.settled = DayTable(self.folder / "settled", _OUTCOME_SCHEMA)
         self.alerts = BatchTable(self.folder / "alerts", _ALERT_SCHEMA)
-        self.waiting = CarriedRows(self.folder / "waiting", TYPED_EVENT_SCHEMA)
+        self._history = DayTable(self.folder / "history", _OUTCOME_SCHEMA)
+        self._last_payments = CarriedRows(self.folder / "last_payments", TYPED_EVENT_SCHEMA)
+        # The latest arrival of each business day that may still have a deadline ahead.
+        self._clocks = Notes(self.folder / "clocks", {})
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        carried, clock = self.waiting.read(batch_id)
-        with cached(readable_events(batch).unionByName(carried)) as events:
-            (clock,) = events.selectExpr(f"ifnull(string(greatest(max(ingested_at), {_instant(clock)})), '')").first()
-            day_sizes = events_per_day(events)
-            # A resend must not restart the wait of an order that an earlier batch has settled.
-            settled = self.settled.read(day_sizes).where(f"batch_id < {batch_id}")
-            unsettled = first_payments(events).join(settled, list(ORDER_DAY), "left_anti")
-            with cached(self._outcomes(unsettled, _instant(clock))) as outcomes:
-                self.alerts.write(outcomes.where("outcome = 'timed_out'"), batch_id)
-                waiting = outcomes.where("outcome = 'waiting'").selectExpr(
-                    *ORDER_DAY, "'pending' AS status", "pending_at AS ingested_at"
-                )
-                # A payment at the very last instant may belong to a pending event that the next batch brings.
-                just_paid = events.where(f"status = 'paid' AND ingested_at = {_instant(clock)}")
-                self.waiting.write(just_paid.unionByName(waiting, allowMissingColumns=True), batch_id, note=clock)
-                # Last, because writing this table drops the cached rows that were computed from it.
-                self.settled.write(outcomes.where("outcome <> 'waiting'"), batch_id, day_sizes)
-
-    def _outcomes(self, payments: DataFrame, now: str) -> DataFrame:
-        deadline = f"pending_at + INTERVAL {self.timeout_hours} HOURS"
-        return payments.selectExpr(
-            *ORDER_DAY,
-            "pending_at",
-            f"IF(paid_at <= {deadline}, paid_at, NULL) AS paid_at",
-            f"CASE WHEN paid_at <= {deadline} THEN 'paid' WHEN {now} > {deadline} THEN 'timed_out' ELSE 'waiting' END"
-            " AS outcome",
-        )
+        timeout = self.timeout_hours * 3_600_000_000
+        earlier = {date.fromisoformat(day): clock for day, clock in self._clocks.read(batch_id).items()}
+        with cached(readable_events(batch).unionByName(self._last_payments.read(batch_id))) as events:
+            days = events.groupBy("business_date").agg(F.count("*"), F.max(microseconds("ingested_at"))).collect()
+            clocks = earlier | {day: max(clock, earlier.get(day, 0)) for day, _, clock in days}
+            before, now = (max(each.values(), default=0) for each in (earlier, clocks))
+            history = self._history.read(clocks).where(f"batch_id < {batch_id}")
+            due = history.where(microseconds("pending_at").between(before - timeout, now - timeout - 1))
+            own = events.where("status IN ('pending', 'paid')").unionByName(_as_pending_events(due), True)
+            news = scratch_table(self._new_outcomes(scratch_table(own), history, timeout, now))
+            self.alerts.write(news.where("outcome = 'timed_out'"), batch_id)
+            self._history.write(news, batch_id, {day: size for day, size, _ in days})
+            # A payment at the very last instant may belong to a pending event that the next batch brings.
+            just_paid = events.where("status = 'paid'").where(microseconds("ingested_at") == now)
+            self._last_payments.write(just_paid, batch_id)
+        self._clocks.write({str(day): clock for day, clock in clocks.items() if clock + timeout >= now}, batch_id)
+
+    @staticmethod
+    def _new_outcomes(events: DataFrame, history: DataFrame, timeout: int, now: int) -> DataFrame:
+        known = scratch_table(with_keys(history, events, ORDER_DAY, events.count()))
+        payments = first_payments(events.unionByName(_as_pending_events(known), allowMissingColumns=True))
+        deadline = microseconds("pending_at") + timeout
+        paid = microseconds("paid_at") <= deadline
+        outcome = F.when(paid, "paid").when(deadline < now, "timed_out").otherwise("waiting")
+        outcomes = payments.withColumns({"paid_at": F.when(paid, F.col("paid_at")), "outcome": outcome})
+        # A resend must neither restart the wait of a settled order nor enter the same wait again.
+        former = _current_outcomes(known).select(*ORDER_DAY, F.struct("outcome", "pending_at").alias("former"))
+        is_news = "former IS NULL OR former.outcome = 'waiting' AND former <> struct(outcome, pending_at)"
+        return outcomes.join(former, list(ORDER_DAY), "left").where(is_news).drop("former")
 
     def outcomes(self) -> DataFrame:
         """Every order-day that was ever pending, including those still ``waiting``."""
-        carried, _ = self.waiting.read_last()
-        waiting = carried.where("status = 'pending'").selectExpr(
-            *ORDER_DAY, "ingested_at AS pending_at", "'waiting' AS outcome"
-        )
-        return self.settled.read().drop("batch_id").unionByName(waiting, allowMissingColumns=True)
+        return _current_outcomes(self._history.read())
+
+
+def _current_outcomes(history: DataFrame) -> DataFrame:
+    return first_per_key(history, ORDER_DAY, ["batch_id DESC"]).drop("batch_id")
+
+
+def _as_pending_events(history: DataFrame) -> DataFrame:
+    waits = history.where("outcome = 'waiting'")
+    return waits.selectExpr(*ORDER_DAY, "'pending' AS status", "pending_at AS ingested_at")

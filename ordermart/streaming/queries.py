@@ -9,12 +9,12 @@ from ordermart.schema import RUN_STAMPS
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.marts import TableMart
 from ordermart.sinks.scratch import empty_mart, scratch_log, scratch_marts
-from ordermart.sources.tables import read_for_parsing, read_log, read_table
+from ordermart.sources.tables import read_for_parsing, read_log, read_table, stream_log
 from ordermart.streaming.extracts import ExtractStream
 from ordermart.streaming.ingest import DeliveryStream, TopicStream
 from ordermart.streaming.monitors import ArrivalWindowStream, ResendBurstStream
 from ordermart.streaming.orders import OrderStateStream, PaymentTimeoutStream
-from ordermart.streaming.replay import DEFAULT_BATCHES, replay
+from ordermart.streaming.replay import DEFAULT_BATCHES, catch_up, replay
 from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream
 from ordermart.workspace import scratch_folder
 
@@ -40,19 +40,19 @@ def stream_topic_to_mart(spark: SparkSession, data_dir: str, batches: int = DEFA
     return mart.read().drop(*RUN_STAMPS)
 
 
-def stream_daily_summary(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart maintained from the event stream, without the events that came after the lookback."""
     mart = empty_mart(spark)
     job = DailySummaryStream(spark, scratch_folder(spark, "stream"), [mart])
-    replay(read_log(spark, data_dir), job, F.col("event_id"), batches)
+    catch_up(stream_log(spark, data_dir), job)
     return mart.read().drop(*RUN_STAMPS)
 
 
-def backfill_queue_drain(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def backfill_queue_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's mart after its queue of too-late events is worked off, marking the days that this restated."""
     mart = empty_mart(spark)
     job = DailySummaryStream(spark, scratch_folder(spark, "stream"), [mart])
-    replay(read_log(spark, data_dir), job, F.col("event_id"), batches)
+    catch_up(stream_log(spark, data_dir), job)
     days = job.drain_backfill_queue()
     return mart.read().drop(*RUN_STAMPS).withColumn("restated", on_days(days))
 
@@ -72,10 +72,10 @@ def stream_watermark_close(spark: SparkSession, data_dir: str, batches: int = DE
     return job.report()
 
 
-def stream_order_state(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's current state, kept from a stream whose events come out of order."""
     job = OrderStateStream(spark, scratch_folder(spark, "stream"))
-    replay(read_log(spark, data_dir), job, F.col("event_id"), batches)
+    catch_up(stream_log(spark, data_dir), job)
     return job.states()
 
 
@@ -86,10 +86,10 @@ def stream_payment_timeouts(spark: SparkSession, data_dir: str, batches: int = D
     return job.outcomes()
 
 
-def stream_arrival_windows(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, late events and unreadable days of the event stream, in sliding hourly windows."""
     job = ArrivalWindowStream(spark, scratch_folder(spark, "stream"))
-    replay(read_log(spark, data_dir), job, F.col("event_id"), batches)
+    catch_up(stream_log(spark, data_dir), job)
     return job.windows()
 
 

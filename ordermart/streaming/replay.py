@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.files import Location
 from ordermart.operators.parsing import computed_once
 from ordermart.streaming.job import StreamJob
-from ordermart.workspace import default_settings, runs_in_one_process, scratch_folder
+from ordermart.workspace import default_settings, runs_in_one_process, scratch_folder, scratch_scope
 
 DEFAULT_BATCHES = 3
 
@@ -20,23 +20,29 @@ def _cut_into_batches(table: DataFrame, ascending: Column, batches: int, folder:
     return sorted(folder.children("batch=*"), key=lambda batch: batch.number)
 
 
+def catch_up(stream: DataFrame, job: StreamJob) -> None:
+    """Run ``job`` over all that ``stream`` holds now."""
+    spark = stream.sparkSession
+    # Every shuffle partition opens a state store in every batch, and Spark's default is far too many for one machine.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.shuffle.partitions": cores} if runs_in_one_process(spark) else {}):
+        query = job.start(stream)
+    query.awaitTermination()
+
+
 def replay(table: DataFrame, job: StreamJob, ascending: Column, batches: int = DEFAULT_BATCHES) -> None:
     """Run a new ``job`` over all of ``table``, in about equal ``batches`` of ``ascending`` values, nulls first.
 
     Each batch lands as a folder of many files, which the job reads as a file stream. Rows with equal values stay
-    together. The job stops after every batch, and resumes from its checkpoint for the next.
+    together. The job stops after every batch, so it never sees one that has only partly landed. Putting the rows in
+    order takes a copy of them; a job that accepts any order should ``catch_up`` with the table's own files instead.
     """
     if batches < 1:
         raise ValueError(f"a replay needs at least one batch, got {batches}")
     spark = table.sparkSession
-    folder = Location(spark, scratch_folder(spark, "replay"))
-    landing = folder / "landing"
-    # Every shuffle partition opens a state store in every batch, and Spark's default is far too many for one machine.
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = {"spark.sql.shuffle.partitions": cores} if runs_in_one_process(spark) else {}
-    for batch in _cut_into_batches(table, ascending, batches, folder / "waiting"):
-        batch.move_to(landing / batch.name)
-        stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(landing.path)
-        with default_settings(spark, settings):
-            query = job.start(stream)
-        query.awaitTermination()
+    with scratch_scope():
+        folder = Location(spark, scratch_folder(spark, "replay"))
+        landing, reader = folder / "landing", spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        for batch in _cut_into_batches(table, ascending, batches, folder / "waiting"):
+            batch.move_to(landing / batch.name)
+            catch_up(reader.parquet(landing.path), job)

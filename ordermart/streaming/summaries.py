@@ -1,7 +1,7 @@
 """Streams that maintain the mart.
 
 An update takes an order out of its former figures, which a streaming aggregation of exact distinct counts cannot
-do. So these jobs keep each order's latest event in a table, and recompute whole business days from it.
+do. So these jobs keep tables of their own, to which a batch only adds.
 """
 
 from collections.abc import Collection, Sequence
@@ -17,11 +17,11 @@ from ordermart.operators.parsing import readable_events
 from ordermart.operators.summary import stamp, summarise_orders
 from ordermart.schema import RUN_STAMPS, SUMMARY_KEY, TYPED_EVENT_SCHEMA
 from ordermart.sinks.marts import Mart, publish
-from ordermart.sinks.partitioned import events_per_day
 from ordermart.streaming.job import StreamJob
-from ordermart.streaming.tables import BatchTable, CarriedRows, DayTable
+from ordermart.streaming.ledger import OrderLedger
+from ordermart.streaming.tables import BatchTable, DayTable, Notes
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
-from ordermart.workspace import cached
+from ordermart.workspace import cached, scratch_scope
 
 
 class MartStream(StreamJob):
@@ -36,11 +36,15 @@ class MartStream(StreamJob):
         self.marts = marts
         self.lookback_days = lookback_days
 
-    def _publish_days(self, events: DataFrame, days: Collection[date]) -> None:
+    def _publish_days(self, summary: DataFrame, days: Collection[date]) -> None:
         """Replace ``days``. A row's process date is the end of its day's lookback, or of a later arrival."""
-        if days:
-            process_date = F.expr(f"greatest(business_date + {self.lookback_days}, CAST(max_ingested_at AS DATE))")
-            publish(stamp(summarise_orders(events.where(on_days(days))), process_date), days, self.marts)
+        process_date = F.expr(f"greatest(business_date + {self.lookback_days}, CAST(max_ingested_at AS DATE))")
+        publish(stamp(summary, process_date), days, self.marts)
+
+    def _post_and_publish(self, ledger: OrderLedger, events: DataFrame) -> list[date]:
+        if days := ledger.post(events):
+            self._publish_days(ledger.summary(days), days)
+        return days
 
 
 class DailySummaryStream(MartStream):
@@ -54,13 +58,13 @@ class DailySummaryStream(MartStream):
         return BatchTable(self.folder / "backfill_queue", TYPED_EVENT_SCHEMA)
 
     @property
-    def _candidates(self) -> DayTable:
-        return DayTable(self.folder / "candidates", TYPED_EVENT_SCHEMA)
+    def _ledger(self) -> OrderLedger:
+        return OrderLedger(self.folder / "ledger")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(readable_events(batch)) as events:
             self.backfill_queue.write(events.where(lag_days() > self.lookback_days), batch_id)
-            self._admit(in_time(events, self.lookback_days), batch_id)
+            self._post_and_publish(self._ledger, in_time(events, self.lookback_days))
 
     def drain_backfill_queue(self) -> list[date]:
         """Let the queued events count after all, and return the days restated. Call it while the stream is stopped.
@@ -73,64 +77,66 @@ class DailySummaryStream(MartStream):
         (through,) = queued.selectExpr("max(batch_id)").first()
         if through is None:
             return []
-        # Negative ids keep these events apart from those of the stream's own batches.
-        days = self._admit(queued, -1 - through)
+        with scratch_scope():
+            days = self._post_and_publish(self._ledger, queued)
         (drained / f"through={through}").write_text()
         return days
 
-    def _admit(self, events: DataFrame, batch_id: int) -> list[date]:
-        day_sizes = events_per_day(events)
-        self._candidates.write(latest_events(events), batch_id, day_sizes)
-        self._publish_days(self._candidates.read(day_sizes), day_sizes)
-        return sorted(day_sizes)
-
 
 class DayClosingStream(MartStream):
-    """Publishes each business day once, when the stream has moved past the day's lookback, and then forgets it.
+    """Publishes each business day once, when the stream has moved past the day's lookback, and never reads it again.
 
-    Only the orders of open days are kept. Events for a closed day are diverted instead of dropped, which Spark's own
-    watermark cannot do. That watermark would also follow a single wrong clock decades ahead and close everything.
-    Here the stream reaches a date only when ``MIN_WITNESSES`` events of a batch, and ``WITNESS_SHARE`` of it,
-    arrived on or after that date.
+    Events for a closed day are diverted instead of dropped, which Spark's own watermark cannot do. That watermark
+    would also follow a single wrong clock decades ahead and close everything. Here the stream's progress is the set of
+    dates on which counted events have arrived, no earlier than their own business day. A day closes once one of these
+    dates lies past its lookback by at most ``max_jump_days``. So the size of the batches plays no part, and clocks
+    that are further off close nothing. The days before a longer outage stay open until that limit is raised.
     """
 
-    MIN_WITNESSES = 10
-    WITNESS_SHARE = 0.01
-
-    @property
-    def diverted(self) -> BatchTable:
-        return BatchTable(self.folder / "diverted", TYPED_EVENT_SCHEMA)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        marts: Sequence[Mart],
+        lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+        max_jump_days: int = 7,
+    ):
+        super().__init__(spark, folder, marts, lookback_days)
+        self.max_jump_days = max_jump_days
+        self.diverted = BatchTable(self.folder / "diverted", TYPED_EVENT_SCHEMA)
+        self._orders = DayTable(self.folder / "orders", TYPED_EVENT_SCHEMA)
+        self._progress = Notes(self.folder / "progress", {"reached": [], "open": []})
 
-    @property
-    def open_orders(self) -> CarriedRows:
-        return CarriedRows(self.folder / "open_orders", TYPED_EVENT_SCHEMA)
+    def _is_closed(self, day: date, reached: set[int]) -> bool:
+        first_beyond = day.toordinal() + self.lookback_days + 1
+        return not reached.isdisjoint(range(first_beyond, first_beyond + self.max_jump_days))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        carried, note = self.open_orders.read(batch_id)
-        first_open = date.fromisoformat(note) if note else date.min
-        too_late = F.expr(f"business_date < '{first_open}'") | (lag_days() > self.lookback_days)
-        with cached(readable_events(batch)) as events:
-            self.diverted.write(events.where(too_late), batch_id)
-            first_open = max(first_open, self._first_open_day(events))
-            orders = events.where(~too_late).unionByName(carried)
-            self._publish_days(orders, [day for day in events_per_day(orders) if day < first_open])
-            still_open = latest_events(orders.where(f"business_date >= '{first_open}'"))
-            self.open_orders.write(still_open, batch_id, note=first_open.isoformat())
-
-    def _first_open_day(self, events: DataFrame) -> date:
-        arrival_ordinal = F.expr("datediff(CAST(ingested_at AS DATE), DATE'0001-01-01') + 1")
-        arrivals = sorted(events.groupBy(arrival_ordinal).count().collect(), reverse=True)
-        wanted = max(self.MIN_WITNESSES, self.WITNESS_SHARE * sum(count for _, count in arrivals))
-        for ordinal, count in arrivals:
-            wanted -= count
-            if wanted <= 0:
-                return date.fromordinal(min(max(ordinal - self.lookback_days, 1), date.max.toordinal()))
-        return date.min
+        progress = self._progress.read(batch_id)
+        reached, open_days = set(progress["reached"]), set(map(date.fromordinal, progress["open"]))
+        with cached(readable_events(batch).withColumn("lag", lag_days())) as events:
+            timely = events.where(f"lag <= {self.lookback_days}").groupBy("business_date")
+            days = timely.agg(F.count("*"), F.expr("collect_set(IF(lag >= 0, lag, NULL))")).collect()
+            day_sizes = {day: size for day, size, _ in days if not self._is_closed(day, reached)}
+            counts = on_days(day_sizes) & (F.col("lag") <= self.lookback_days)
+            self.diverted.write(events.where(~counts), batch_id)
+            self._orders.write(latest_events(events.where(counts)), batch_id, day_sizes)
+        reached |= {day.toordinal() + lag for day, _, lags in days if day in day_sizes for lag in lags}
+        open_days |= day_sizes.keys()
+        if closing := {day for day in open_days if self._is_closed(day, reached)}:
+            self._publish_days(summarise_orders(self._orders.read(closing)), closing)
+        still_open = sorted(day.toordinal() for day in open_days - closing)
+        self._progress.write({"reached": sorted(reached), "open": still_open}, batch_id)
+
+    def open_orders(self) -> DataFrame:
+        """The latest event so far of each order-day whose day is not closed yet."""
+        return latest_events(self._orders.read([date.fromordinal(day) for day in self._progress.read()["open"]]))
 
     def report(self) -> DataFrame:
         """Published figures of ``closed`` days, provisional ones of open days, and the events diverted from each."""
-        open_orders, note = self.open_orders.read_last()
-        figures = self.marts[0].read().drop(*RUN_STAMPS).unionByName(summarise_orders(open_orders))
+        published, reached = self.marts[0].read().drop(*RUN_STAMPS), set(self._progress.read()["reached"])
         diverted = self.diverted.read().groupBy(*SUMMARY_KEY).agg(F.expr("count(*) AS diverted_events"))
-        closed = F.expr(f"business_date < '{note or date.min}'")
+        days = published.select("business_date").union(diverted.select("business_date")).distinct().collect()
+        closed = on_days([day for (day,) in days if self._is_closed(day, reached)])
+        figures = published.where(closed).unionByName(summarise_orders(self.open_orders()))
         return figures.join(diverted, list(SUMMARY_KEY), "full").fillna(0).withColumn("closed", closed)

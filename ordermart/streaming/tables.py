@@ -1,6 +1,7 @@
 """The tables of stream jobs. Writing the same batch to one of them a second time is harmless."""
 
-from collections.abc import Collection, Mapping
+import json
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,18 @@ from ordermart.schema import as_struct, extended
 from ordermart.sinks.partitioned import cluster_by_day, read_folders
 from ordermart.workspace import local_table
 
+# The most keys of a day and a number, 12 bytes each, that are sent to every executor.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
+    """The ``stored`` rows that agree in ``keys`` with one of ``wanted``, which was counted to have ``at_most`` rows.
+
+    Within the limit the keys are broadcast, and the stored rows are not shuffled.
+    """
+    wanted = wanted.select(*keys)
+    return stored.join(F.broadcast(wanted) if at_most <= MAX_BROADCAST_KEYS else wanted.distinct(), list(keys), "semi")
+
 
 class BatchTable:
     """A Parquet table to which each batch adds one folder. A repeated batch overwrites its own."""
@@ -38,12 +51,14 @@ class DayTable:
     batch overwrites its own folders.
     """
 
-    def __init__(self, folder: Location, schema: StructType | str):
+    def __init__(self, folder: Location, schema: StructType | str, sorted_by: str = "order_id"):
         self.folder = folder
         self.schema = extended(schema, batch_id=LongType())
+        self.sorted_by = sorted_by
 
     def write(self, rows: DataFrame, batch_id: int, day_sizes: Mapping[date, int]) -> None:
-        arranged = cluster_by_day(rows.withColumn("batch_id", F.lit(batch_id)).to(self.schema), day_sizes, "order_id")
+        rows = cluster_by_day(rows.withColumn("batch_id", F.lit(batch_id)).to(self.schema), day_sizes, self.sorted_by)
+        arranged = rows.sortWithinPartitions("business_date", "batch_id", self.sorted_by)
         writer = arranged.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=["business_date", "batch_id"])
 
@@ -53,6 +68,31 @@ class DayTable:
         return read_folders(self.folder, self.folder.children(f"business_date={pattern}"), self.schema)
 
 
+class Notes:
+    """A small JSON object that each batch hands to the next, starting from ``initial``."""
+
+    def __init__(self, folder: Location, initial: dict):
+        self.folder = folder
+        self.initial = initial
+
+    def write(self, note: dict, batch_id: int) -> None:
+        """This is the last thing that a batch does."""
+        target = self.folder / f"batch={batch_id:09d}"
+        (target / "note.json").write_text(json.dumps(note))
+        target.mark_complete()
+
+    def next_batch(self) -> int:
+        last = self.folder.last_complete_child("batch")
+        return last.number + 1 if last else 0
+
+    def read(self, batch_id: int | None = None) -> dict:
+        """What was handed to batch ``batch_id``, or by the last batch so far."""
+        batch_id = self.next_batch() if batch_id is None else batch_id
+        if batch_id == 0:
+            return dict(self.initial)
+        return json.loads((self.folder / f"batch={batch_id - 1:09d}/note.json").read_text())
+
+
 class CarriedRows:
     """Rows that each batch hands to the next.
 
@@ -60,27 +100,18 @@ class CarriedRows:
     carry on is gone from storage two batches later.
     """
 
-    def __init__(self, folder: Location, schema: StructType):
+    def __init__(self, folder: Location, schema: StructType | str):
         self.folder = folder
-        self.schema = schema
+        self.schema = as_struct(schema)
 
     def _slot(self, batch_id: int) -> Location:
         return self.folder / f"slot_{batch_id % 2}"
 
-    def write(self, rows: DataFrame, batch_id: int, note: str = "") -> None:
-        """Hand on ``rows``, and a short ``note`` for whatever else the next batch must know."""
+    def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.to(self.schema).write.parquet(self._slot(batch_id).path, mode="overwrite")
-        (self._slot(batch_id) / f".batch={batch_id}").write_text(note)
 
-    def read(self, batch_id: int) -> tuple[DataFrame, str]:
-        """The rows and the note that were handed to batch ``batch_id``."""
+    def read(self, batch_id: int) -> DataFrame:
+        """The rows that were handed to batch ``batch_id``."""
         if batch_id == 0:
-            return local_table(self.folder.spark, [], self.schema), ""
-        slot = self._slot(batch_id - 1)
-        note = (slot / f".batch={batch_id - 1}").read_text()
-        return self.folder.spark.read.schema(self.schema).parquet(slot.path), note
-
-    def read_last(self) -> tuple[DataFrame, str]:
-        """What the last batch so far has handed on."""
-        notes = [note for slot in (0, 1) for note in self._slot(slot).children(".batch=*")]
-        return self.read(max((note.number + 1 for note in notes), default=0))
+            return local_table(self.folder.spark, [], self.schema)
+        return self.folder.spark.read.schema(self.schema).parquet(self._slot(batch_id - 1).path)

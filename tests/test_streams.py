@@ -5,10 +5,14 @@ import io
 import json
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermart.files import Location
+from ordermart.operators.parsing import readable_events
+from ordermart.operators.summary import summarise_orders
 from ordermart.schema import DELIVERY_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA, STAGING_LINE_SCHEMA
 from ordermart.sinks.event_log import EventLog
 from ordermart.sinks.extract import export_window
@@ -18,6 +22,7 @@ from ordermart.streaming import queries
 from ordermart.streaming.extracts import ExtractStream, StagingFolderStream, landed_files
 from ordermart.streaming.ingest import DeliveryStream, TopicStream
 from ordermart.streaming.job import StreamJob
+from ordermart.streaming.ledger import OrderLedger
 from ordermart.streaming.monitors import ArrivalWindowStream, ResendBurstStream
 from ordermart.streaming.orders import OrderStateStream, PaymentTimeoutStream
 from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream
@@ -87,6 +92,49 @@ def test_updated_order_leaves_its_former_figures(spark, folder, mart):
     assert values(job.backfill_queue.read(), "event_id") == [5]
 
 
+def test_ledger_equals_summarising_all_events_again_also_after_a_stop(spark, folder, monkeypatch):
+    def stop(posting: Location) -> None:
+        raise OSError("stopped for the test")
+
+    def some_event(number: int) -> tuple:
+        day, at = f"2026-03-1{random.randint(4, 5)}", f"2026-03-15 10:0{random.randint(0, 3)}:0{random.randint(0, 2)}"
+        amount = random.choice([0.005, 19.99, -3.0])
+        return event(number, random.randint(1, 12), random.choice("abcd"), day, at, random.randint(1, 4), amount)
+
+    random, ledger = Random(2), OrderLedger(Location(spark, folder))
+    events = [some_event(number) for number in random.sample(range(120), 120)]
+    for end in (30, 60, 90, 120):
+        if end == 60:
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+                patch.setattr(Location, "mark_complete", stop)
+                ledger.post(readable_events(log_of(spark, *events[100:])))
+        ledger.post(readable_events(log_of(spark, *events[max(end - 40, 0) : end])))
+        assert values(ledger.summary(march(14, 15))) == values(summarise_orders(log_of(spark, *events[:end])))
+
+
+def bytes_shuffled(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    return context.env().metricsSystem().getSourcesByName("executor").head().METRIC_SHUFFLE_BYTES_WRITTEN().getCount()
+
+
+@pytest.mark.parametrize("kind", [DailySummaryStream, DayClosingStream, PaymentTimeoutStream])
+def test_small_batch_neither_shuffles_nor_rewrites_a_large_day(spark, folder, mart, kind):
+    def stored_files() -> dict[Path, tuple[int, int]]:
+        return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in Path(folder).rglob("*.parquet")}
+
+    job = kind(spark, folder) if kind is PaymentTimeoutStream else kind(spark, folder, [mart])
+    ids = ("id AS event_id", "xxhash64(id) AS order_id", "xxhash64(id, 1) AS customer_id")
+    rest = (f"{value!r} AS {name}" for name, value in zip(EVENT_COLUMNS[3:], event(0, status="pending")[3:], strict=True))
+    large_day = spark.range(200_000).selectExpr(*ids, *rest).to(EVENT_SCHEMA)
+    job.on_batch(large_day, 0)
+    updates = [event(-row.event_id, row.order_id, at="2026-03-15 11:00:00") for row in large_day.take(10)]
+    files, shuffled = stored_files(), bytes_shuffled(spark)
+    job.on_batch(log_of(spark, *updates), 1)
+    assert bytes_shuffled(spark) - shuffled < 100_000
+    assert stored_files().items() >= files.items()
+    assert sum(size for file, (size, _) in stored_files().items() if file not in files) < 100_000
+
+
 def test_drained_events_keep_counting_in_later_batches(spark, folder, mart):
     job = DailySummaryStream(spark, folder, [mart])
     feed(job, event(1, status="refunded", at="2026-04-01 00:00:00"))
@@ -148,6 +196,15 @@ def test_batch_boundary_never_splits_a_burst(spark, folder):
     assert values(job.bursts(), "minute(burst_start)", "minute(burst_end)", "events") == [(0, 10, 3), (20, 20, 3)]
 
 
+def test_burst_events_read_too_late_are_diverted_and_a_wrong_clock_diverts_none(spark, folder):
+    job = ResendBurstStream(spark, folder, min_events=1)
+    feed(job, event(1), event(2, order=2, at="2062-03-15 10:00:00"), event(3, order=3, at="2026-03-15 10:09:00"))
+    feed(job, event(4), event(5, order=3, at="2026-03-15 12:00:00"))
+    feed(job, event(6))
+    assert values(job.bursts(), "order_id", "events") == [(1, 2), (2, 1), (3, 1), (3, 1)]
+    assert values(job.diverted.read(), "event_id") == [6]
+
+
 def test_payments_match_across_batches_and_each_timeout_alerts_once(spark, folder):
     job, deadline, later = PaymentTimeoutStream(spark, folder), "2026-03-17 10:00:00", "2026-03-17 10:00:01"
     feed(job, event(1, 1, "pending"), event(2, 2, "pending"), event(3, 3, "paid", at=deadline))
@@ -171,7 +228,29 @@ def test_day_is_published_once_and_a_single_wrong_clock_closes_nothing(spark, fo
     feed(job, event(91, day="2026-03-10", at="2026-03-10 11:00:00"))
     assert values(mart.read()) == published
     assert values(job.diverted.read(), "event_id") == [90, 91]
-    assert set(values(job.open_orders.read_last()[0], "business_date")) == set(march(13))
+    assert set(values(job.open_orders(), "business_date")) == set(march(13))
+
+
+@pytest.mark.parametrize("batch_size", [1, 9, 1000])
+def test_batch_size_does_not_change_which_days_close(spark, folder, mart, batch_size):
+    days = march(1, 1, 2, 3, 4, 5, 8, 9, 12, 14)
+    events = [event(number, number, day=str(day), at=f"{day} 10:00:00") for number, day in enumerate(days)]
+    job = DayClosingStream(spark, folder, [mart])
+    for batch_id, start in enumerate(range(0, len(events), batch_size)):
+        job.on_batch(log_of(spark, *events[start : start + batch_size]), batch_id)
+    assert values(mart.read(), "day(business_date)", "orders_count") == [(1, 2), *((day, 1) for day in (2, 3, 4, 5, 8, 9))]
+
+
+def test_many_wrong_clocks_close_nothing(spark, folder, mart):
+    wrong_time = [event(number, number, at=f"2062-03-1{number} 10:00:00") for number in range(10)]
+    wrong_day_too = [event(10 + number, number, day="2062-03-15", at="2062-03-15 10:00:00") for number in range(10)]
+    job = DayClosingStream(spark, folder, [mart])
+    job.on_batch(log_of(spark, *wrong_time, *wrong_day_too, event(20, 20)), 0)
+    job.on_batch(log_of(spark, event(21, 21)), 1)
+    assert mart.read().isEmpty()
+    job.on_batch(log_of(spark, event(22, day="2026-03-18", at="2026-03-18 00:00:00")), 2)
+    assert figures(mart.read()) == [("2026-03-15", "paid", 2, 20.0)]
+    assert values(job.diverted.read(), "event_id") == list(range(10))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
