@@ -135,7 +135,7 @@ def find_personal_data(
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, like ``[EMAIL]``. Spans that overlap become one; null stays null."""
+    """The text with each span replaced by its kind, like ``[EMAIL]``. Overlapping spans become one; null stays null."""
 
     def masked(ordered: Column, reach: Column, characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

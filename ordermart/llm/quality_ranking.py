@@ -75,7 +75,7 @@ def preference_pairs(labels: DataFrame, max_rows: int = 10_000, rivals: int = 4)
     seats = {"seat": F.row_number().over(by_label.orderBy("doc_id")) - 1, "rows": F.count("*").over(by_label)}
     sample = scratch_table(sample_labels(labels, max_rows).withColumns(seats))
     opponents = sample.count() - F.col("rows")
-    draws = F.array(*(F.try_mod(F.abs(F.hash("doc_id", F.lit(draw)).cast("long")), opponents) for draw in range(rivals)))
+    draws = F.array(*(F.try_mod(F.abs(F.hash("doc_id", F.lit(nth)).cast("long")), opponents) for nth in range(rivals)))
     challenges = sample.select(F.col("doc_id").alias("own"), (1 - F.col("label")).alias("label"), F.explode(draws))
     met = challenges.toDF("own", "label", "seat").join(F.broadcast(sample), ["label", "seat"])
     return met.selectExpr("IF(label = 1, doc_id, own) AS winner_id", "IF(label = 1, own, doc_id) AS loser_id")
@@ -115,7 +115,8 @@ def _quantiles(ranked: DataFrame, levels: np.ndarray) -> np.ndarray:
     """For each level, the grid line midway between that share of the strengths and the rest. Ties stay above it."""
     histogram = sorted(ranked.groupBy(_step(F.col("strength"))).count().collect()) or [(0, 1)]
     steps, counts = np.array(histogram).T
-    lines = np.concatenate([[steps[0] - STEPS_PER_UNIT], (steps[:-1] + steps[1:] + 1) // 2, [steps[-1] + STEPS_PER_UNIT]])
+    midway = (steps[:-1] + steps[1:] + 1) // 2
+    lines = np.concatenate([[steps[0] - STEPS_PER_UNIT], midway, [steps[-1] + STEPS_PER_UNIT]])
     return lines[np.searchsorted(np.cumsum(counts), np.round(levels * counts.sum()), "right")]
 
 

@@ -12,7 +12,6 @@ large groups of exact or near copies neither pile up in a task nor expand into p
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise, repeat
-from math import ceil
 
 import numpy as np
 import pyarrow as pa

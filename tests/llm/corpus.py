@@ -53,7 +53,7 @@ def odd_rows() -> list[tuple]:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES} | {"a.b": F.create_map(F.lit(1), F.lit(2))})
+    return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES} | {"a.b": F.expr("map(1, 2)")})
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:

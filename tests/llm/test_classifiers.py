@@ -67,7 +67,9 @@ def test_preferences_give_the_order_and_a_quantile_the_threshold(spark):
     assert set(rows_of(classify_quality(copies, ranker, reject=0.5), "predicted")) == {(1,)}
 
 
-@pytest.mark.parametrize(("query", "label", "least"), [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.97)])
+@pytest.mark.parametrize(
+    ("query", "label", "least"), [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.97)]
+)
 def test_held_out_labels_are_predicted_but_never_read(spark, sample_dir, tmp_path, query, label, least):
     scores, labels = query(spark, sample_dir), read_corpus_table(spark, sample_dir, "labels")
     known = scores.join(labels, "doc_id")

@@ -82,6 +82,7 @@ def test_odd_rows_get_the_same_plan_however_they_are_partitioned(spark):
 
 
 def test_sample_sources_meet_their_targets(spark, sample_dir):
-    sources = source_mix(spark, sample_dir).groupBy("source_size", "target").agg(F.sum("taken"), F.max("size")).collect()
+    mix = source_mix(spark, sample_dir)
+    sources = mix.groupBy("source_size", "target").agg(F.sum("taken"), F.max("size")).collect()
     assert sum(row.target for row in sources) == pytest.approx(sum(row.source_size for row in sources))
     assert all(abs(taken - target) <= largest / 2 for _, target, taken, largest in sources)

@@ -84,7 +84,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
     random, reliabilities = np.random.default_rng(6), np.array([0.95, 0.85, 0.7, 0.6])
     truth = random.choice([-1, 1], (20_000, 1))
     votes = np.where(random.random((20_000, 4)) < reliabilities, truth, -truth) * (random.random((20_000, 4)) < 0.7)
-    assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(reliabilities, abs=0.03)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    assert estimate_reliabilities(patterns, counts) == pytest.approx(reliabilities, abs=0.03)
 
 
 def test_digests_of_the_sample(spark, sample_dir):
@@ -94,6 +95,7 @@ def test_digests_of_the_sample(spark, sample_dir):
         listing = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         expected.append(((doc_id, *counts, sha256(listing.encode()).hexdigest()), listing, bool(digits(text))))
-    for row, (digest, listing, has_digits) in zip(rows_of(personal_data_spans(spark, sample_dir)), expected, strict=True):
+    found = rows_of(personal_data_spans(spark, sample_dir))
+    for row, (digest, listing, has_digits) in zip(found, expected, strict=True):
         assert row[:6] == digest
         assert row[6].startswith(listing) and (has_digits or not row[6])

@@ -27,6 +27,10 @@ def labels_of(docs):
     return docs.withColumn("label", F.pmod("doc_id", F.lit(2)))
 
 
+def ranked(docs):
+    return classify_quality(docs, fit_ranker(docs, preference_pairs(labels_of(docs))), labels_of(docs))
+
+
 OPERATORS = {
     "tokens": lambda docs: encode_texts(docs, queries.default_piece_model()),
     "quality rules": lambda docs: apply_quality_rules(docs, fit_ngram_model(docs, docs.where("doc_id = 1006"))),
@@ -37,7 +41,7 @@ OPERATORS = {
     "groups": near_duplicate_groups,
     "one of each group": drop_near_duplicates,
     "lines": remove_repeated_chunks,
-    "ranking": lambda docs: classify_quality(docs, fit_ranker(docs, preference_pairs(labels_of(docs))), labels_of(docs)),
+    "ranking": ranked,
 }
 QUERIES = [
     queries.sentencepiece_tokens,
@@ -77,7 +81,7 @@ def test_odd_rows_get_a_result_that_extra_columns_do_not_change(spark, name):
     docs = documents(spark, [*odd_rows(), (1, "no source", None)])
     plain, crowded = side_by_side(OPERATORS[name], [docs, with_clashing_columns(docs)])
     assert len({column.lower() for column in crowded.columns}) == len(crowded.columns)
-    passed_on = [column for column in CLASHING_NAMES if column in crowded.columns and column.lower() not in plain.columns]
+    passed_on = [extra for extra in CLASHING_NAMES if extra in crowded.columns and extra.lower() not in plain.columns]
     expected = [(*row, *["extra"] * len(passed_on)) for row in rows_of(plain)]
     assert rows_of(crowded, *plain.columns, *passed_on) == expected
     assert len(expected) == docs.count() - (3 if name == "one of each group" else 0)
@@ -117,7 +121,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         docs = scratch_table(stage(spark, with_clashing_columns(docs), folder))
         results.append(docs)
     assert all(result.dtypes == documents(spark, []).dtypes for result in results[:-1])
-    good, unrepeated, distinct, mixed, _ = (Counter(doc_id for (doc_id,) in rows_of(each, "doc_id")) for each in results)
+    good, unrepeated, distinct, mixed, _ = (Counter(row[0] for row in rows_of(each, "doc_id")) for each in results)
     assert good == Counter([*range(40), *range(51, 56), 1005, 1006, 1006, 1007, 1007, None])
     assert good - unrepeated == Counter([51])
     assert rows_of(results[1].where(F.col("text").contains(passage)), "doc_id") == [(52,)]

@@ -23,7 +23,7 @@ def plain_fingerprint(text):
 
 
 def close_groups(fingerprints, radius=4):
-    return merge_overlapping(pair for pair in combinations(fingerprints, 2) if (pair[0] ^ pair[1]).bit_count() <= radius)
+    return merge_overlapping((a, b) for a, b in combinations(fingerprints, 2) if (a ^ b).bit_count() <= radius)
 
 
 def plain_groups(rows):
