@@ -159,13 +159,17 @@ class EventLog:
     def _next_generation(self) -> Iterator[Location]:
         with exclusive(self.lock):
             generation = self.root.next_child("generation")
+            (generation / _ID_INDEX).mark_complete()
             yield generation
             confirm_leases()
             generation.mark_complete()
 
     def _loads_near(self, batch: BatchProfile) -> list[Location]:
         generation, names = self.generation(), set()
-        for number, (lowest, highest) in batch.spans.items() if generation else ():
+        if not generation or not (generation / _ID_INDEX / SUCCESS).exists():
+            # A generation that began without an index is searched whole until a compaction replaces it.
+            return self.loads()
+        for number, (lowest, highest) in batch.spans.items():
             for entry in (generation / f"{_ID_INDEX}/range={number}").children("load=*"):
                 name, first, last = entry.name.split("_")
                 if int(first) <= highest and int(last) >= lowest:

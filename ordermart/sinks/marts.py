@@ -164,7 +164,8 @@ class CsvMart(_VersionedMart):
 
     @property
     def _versions(self) -> Location:
-        return self.root / "_versions"
+        # Out of the sight of tools that read the folder, unless the mart began with its versions in plain sight.
+        return self.root if self.root.last_complete_child("version") else self.root / "_versions"
 
     def apply(self, replacement: Replacement) -> None:
         super().apply(replacement)
