@@ -94,7 +94,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         report = run_daily_from_database(Database(spark, url), table, *job, retries=retries)
     else:
         deliveries = spark.read.parquet(args.deliveries) if args.deliveries else None
-        report = run_daily(EventLog(spark, args.log), *job, deliveries=deliveries, reset_log=args.reset, retries=retries)
+        log = EventLog(spark, args.log)
+        report = run_daily(log, *job, deliveries=deliveries, reset_log=args.reset, retries=retries)
     print(f"published {report.summary_rows} rows from {report.extracted_events} events")
 
 

@@ -23,9 +23,9 @@ def arrivals_by_lag(log: DataFrame) -> DataFrame:
     # Both groupings come from one scan and share one shuffle.
     groups = _lagged(log).groupingSets([ORDER_DAY, ("business_date", "lag_days")], *ORDER_DAY, "lag_days")
     return (
-        groups.agg(F.expr("grouping(lag_days) = 1 AS is_order"), F.expr("min(lag_days) AS lag"), F.expr("count(*) AS n"))
+        groups.agg(*map(F.expr, ("grouping(lag_days) = 1 AS is_order", "min(lag_days) AS lag", "count(*) AS events")))
         .groupBy("business_date", F.expr("lag AS lag_days"))
-        .agg(F.expr("sum(IF(is_order, 0, n)) AS events"), F.expr("count_if(is_order) AS new_orders"))
+        .agg(F.expr("sum(IF(is_order, 0, events)) AS events"), F.expr("count_if(is_order) AS new_orders"))
     )
 
 

@@ -78,7 +78,8 @@ def screen_event_ids(deliveries: DataFrame, id_filter: DataFrame) -> DataFrame:
     # A batch may lie in a single range, so each range's list of filters is joined with salt.
     directory = id_filter.groupBy("id_range").agg(F.collect_set(F.struct(*_SEGMENT[1:])).alias("segments"))
     load = measure_load(deliveries.select(id_range().alias("id_range")), ["id_range"])
-    listed = salted_join(ids.withColumn("id_range", id_range()), scratch_table(directory), ["id_range"], ["event_id"], load)
+    ranged = ids.withColumn("id_range", id_range())
+    listed = salted_join(ranged, scratch_table(directory), ["id_range"], ["event_id"], load)
     covering = F.inline_outer(F.expr("filter(segments, each -> each.lowest <= event_id AND event_id <= each.highest)"))
     # Ids without a filter are given blocks of their own, so that they do not meet in one task.
     probes = listed.select(*ids.columns, "id_range", covering).withColumn("block", F.coalesce(_block(), "event_id"))

@@ -1,4 +1,4 @@
-"""One writer at a time, through tickets in a place that all runs can see: a folder, or a table beside a database mart."""
+"""One writer at a time, through tickets in a place that all runs can see: a folder, or a database table."""
 
 import logging
 import threading

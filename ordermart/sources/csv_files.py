@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermart.schema import EVENT_COLUMNS
 from ordermart.workspace import local_table
@@ -35,7 +36,8 @@ _CLOSES_QUOTES = rf'{_QUOTED_TEXT}"(?:,|\r?\z)'
 _STARTS_WITH_ID = r'"?-?\d+"?,'
 
 _RECORDS_PER_BATCH = 10_000
-_PLACING_SCHEMA = "file_name string, split struct<start: bigint, length: bigint>, stretch bigint, splits int"
+_STARTS = "stretch bigint, file_name string, first_line bigint, first_position bigint"
+_PLACES = "file_name string, split struct<start: bigint, length: bigint>, stretch bigint, splits int"
 _ASSEMBLED = pa.schema({"stretch": pa.int64(), "index": pa.int64(), "offset": pa.int64(), "record": pa.binary()})
 
 
@@ -61,7 +63,7 @@ def join_lines(lines: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = ((batch["stretch"].to_numpy().tolist(), batch["line"].to_numpy(zero_copy_only=False)) for batch in batches)
+    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
     lines = (line for stretches, texts in columns for line in zip(stretches, texts, strict=True))
     records = (
         (stretch, index, offset, record.removesuffix(b"\r"))
@@ -82,7 +84,7 @@ class _Stretch:
 
 
 def _inspect_splits(lines: DataFrame) -> list[Row]:
-    """One row per split, the same list that Spark holds to schedule the scan. Without a lone quote its flags are null."""
+    """One row per split, as many as Spark itself lists for the scan. Without a lone quote its flags are null."""
     has_lone_quote = """contains(value, '"') AND contains(replace(value, '""', ''), '"')"""
     ends_open = rf"r'\A{_ENDS_IN_QUOTES}\z'"
     flags = lines.withColumn("quoted_row", F.expr(f"IF({has_lone_quote}, row, NULL)")).withColumns(
@@ -117,6 +119,28 @@ def _stretches(splits: list[Row]) -> list[_Stretch]:
     return stretches
 
 
+def _by_stretch(lines: DataFrame, stretches: list[_Stretch]) -> DataFrame:
+    """``stretch`` and ``line``, with the lines of a stretch in order and in one task."""
+    places = [(own.file_name, split, at, len(own.splits)) for at, own in enumerate(stretches) for split in own.splits]
+    placed = lines.join(F.broadcast(local_table(lines.sparkSession, places, _PLACES)), ["file_name", "split"], "left")
+    # Spark cuts the files anew if they or the cluster's size change between the passes. That must not lose lines.
+    changed = F.raise_error("the splits of the extract changed while it was read; read it again")
+    placed = placed.withColumn("stretch", F.coalesce("stretch", changed))
+    if len(stretches) < len(places):
+        gathered = placed.where("splits > 1").repartition("stretch").sortWithinPartitions("stretch", "split", "row")
+        placed = placed.where("coalesce(splits, 1) = 1").union(gathered)
+    return placed.selectExpr("stretch", "binary(value) AS line")
+
+
+def _starts(stretches: list[_Stretch], record_counts: dict[int, int]) -> Iterator[tuple[int, str, int, int]]:
+    """The file, line and position at which each stretch starts. A header has no position of its own."""
+    position = 1
+    for at, stretch in enumerate(stretches):
+        position -= stretch.first_line == 1
+        yield at, stretch.file_name, stretch.first_line, position
+        position += record_counts.get(at, 0)
+
+
 def read_record_texts(spark: SparkSession, path: str, positions: bool = False) -> DataFrame:
     """``file_name``, ``line_no`` (where the record starts) and ``csv_text`` of each record after a file's header.
 
@@ -133,24 +157,10 @@ def read_record_texts(spark: SparkSession, path: str, positions: bool = False) -
     if not splits or any(split.lacks_header for split in splits):
         raise ValueError(f"{path} is no extract: it needs CSV files that each start with a header")
     stretches = _stretches(splits)
-    placing = [(each.file_name, split, at, len(each.splits)) for at, each in enumerate(stretches) for split in each.splits]
-    placing = local_table(spark, placing, _PLACING_SCHEMA)
-    # Spark cuts the files anew if they or the cluster's size change between the passes. That must not lose lines.
-    stretch = F.coalesce("stretch", F.raise_error(f"the splits of {path} changed while it was read; read it again"))
-    placed = lines.join(F.broadcast(placing), ["file_name", "split"], "left").withColumn("stretch", stretch)
-    if len(stretches) < len(splits):
-        gathered = placed.where("splits > 1").repartition("stretch").sortWithinPartitions("stretch", "split", "row")
-        placed = placed.where("coalesce(splits, 1) = 1").union(gathered)
-    records = placed.selectExpr("stretch", "binary(value) AS line").mapInArrow(
-        _assemble, "stretch bigint, index bigint, offset bigint, record binary"
-    )
-
-    counts = dict(records.groupBy("stretch").count().collect()) if positions else {}
-    headers = [each.first_line == 1 for each in stretches]
-    before = accumulate((counts.get(at, 0) - header for at, header in enumerate(headers)), initial=0)
-    starts = [(at, each.file_name, each.first_line, next(before) + 1 - headers[at]) for at, each in enumerate(stretches)]
-    starts = local_table(spark, starts, "stretch bigint, file_name string, first_line bigint, first_position bigint")
-    numbered = records.join(F.broadcast(starts), "stretch").selectExpr(
-        "first_position + index AS position", "file_name", "first_line + offset AS line_no", "string(record) AS csv_text"
-    )
-    return (numbered if positions else numbered.drop("position")).where("line_no > 1")
+    records = _by_stretch(lines, stretches).mapInArrow(_assemble, from_arrow_schema(_ASSEMBLED))
+    record_counts = dict(records.groupBy("stretch").count().collect()) if positions else {}
+    starts = local_table(spark, list(_starts(stretches, record_counts)), _STARTS)
+    columns = ["file_name", "first_line + offset AS line_no", "string(record) AS csv_text"]
+    if positions:
+        columns.insert(0, "first_position + index AS position")
+    return records.join(F.broadcast(starts), "stretch").selectExpr(*columns).where("line_no > 1")

@@ -155,7 +155,8 @@ def read_events(database: Database, table: str, window: RunWindow) -> DataFrame:
     """
     column = database.quoted_columns(table)
     day = column["business_date"]
-    if any(database.quote(name) == day and code in LONG_TEXT_TYPES for name, code in database.column_types(table).items()):
+    types = {name.lower(): code for name, code in database.column_types(table).items()}
+    if types["business_date"] in LONG_TEXT_TYPES:
         # A longer text that starts like a day passes here, and is skipped when it is parsed.
         day = f"CAST({day} AS CHAR(10))"
     selection = f"FROM {table} WHERE {day} BETWEEN '{window.first_day}' AND '{window.process_date}'"

@@ -64,7 +64,8 @@ class OrderLedger:
         if not day_sizes:
             return []
         stored, count = self._read(self._entries, day_sizes), sum(day_sizes.values())
-        changes = scratch_table(_signed_changes(offered, with_keys(stored.where("sign = 1"), offered, ORDER_DAY, count)))
+        former_states = with_keys(stored.where("sign = 1"), offered, ORDER_DAY, count)
+        changes = scratch_table(_signed_changes(offered, former_states))
         earlier = with_keys(stored, changes, ["business_date", "customer_id"], 2 * count)
 
         (last, abandoned), posting = self._last_posting(), self._postings.next_child("posting")

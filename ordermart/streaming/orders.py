@@ -53,7 +53,8 @@ class OrderStateStream(StreamJob):
         if not (self.folder / "checkpoint/commits").children("[0-9]*"):
             return local_table(self.spark, [], _STATE_SCHEMA)
         stored = self.spark.read.format("statestore").load(self.checkpoint_path).select("key.*", "value.*")
-        return stored.toDF(*ORDER_DAY, "latest", "events", "first_ingested_at").select("*", "latest.*").to(_STATE_SCHEMA)
+        aggregates = stored.toDF(*ORDER_DAY, "latest", "events", "first_ingested_at")
+        return aggregates.select("*", "latest.*").to(_STATE_SCHEMA)
 
 
 class PaymentTimeoutStream(StreamJob):

@@ -43,11 +43,10 @@ def test_stop_before_the_mart_is_mended_and_the_next_latest_event_counts_again(s
 
 def test_order_and_repetition_of_batches_do_not_matter(spark, events, mart, tmp_path):
     random, days = Random(3), ["2026-03-01", "2026-03-14", "2026-03-15", "n/a"]
-    operations = random.choices(["insert", "update", "delete"], k=45)
-    changes = [
-        (position, operation, *event(random.randint(1, 12), random.randint(1, 3), random.choice("ab"), random.choice(days)))
-        for position, operation in enumerate(operations)
-    ]
+    changes = []
+    for position, operation in enumerate(random.choices(["insert", "update", "delete"], k=45)):
+        fields = event(random.randint(1, 12), random.randint(1, 3), random.choice("ab"), random.choice(days))
+        changes.append((position, operation, *fields))
     expected = {row[0]: row for row in values(events.read())}
     expected |= {fields[0]: None if operation == "delete" else tuple(fields) for _, operation, *fields in changes}
     for batch in (changes[:15], changes[30:], changes[10:35]):

@@ -124,7 +124,8 @@ def test_small_batch_neither_shuffles_nor_rewrites_a_large_day(spark, folder, ma
 
     job = kind(spark, folder) if kind is PaymentTimeoutStream else kind(spark, folder, [mart])
     ids = ("id AS event_id", "xxhash64(id) AS order_id", "xxhash64(id, 1) AS customer_id")
-    rest = (f"{value!r} AS {name}" for name, value in zip(EVENT_COLUMNS[3:], event(0, status="pending")[3:], strict=True))
+    pending = list(zip(EVENT_COLUMNS, event(0, status="pending"), strict=True))
+    rest = (f"{value!r} AS {name}" for name, value in pending[len(ids) :])
     large_day = spark.range(200_000).selectExpr(*ids, *rest).to(EVENT_SCHEMA)
     job.on_batch(large_day, 0)
     updates = [event(-row.event_id, row.order_id, at="2026-03-15 11:00:00") for row in large_day.take(10)]
@@ -238,7 +239,8 @@ def test_batch_size_does_not_change_which_days_close(spark, folder, mart, batch_
     job = DayClosingStream(spark, folder, [mart])
     for batch_id, start in enumerate(range(0, len(events), batch_size)):
         job.on_batch(log_of(spark, *events[start : start + batch_size]), batch_id)
-    assert values(mart.read(), "day(business_date)", "orders_count") == [(1, 2), *((day, 1) for day in (2, 3, 4, 5, 8, 9))]
+    closed = [(1, 2), (2, 1), (3, 1), (4, 1), (5, 1), (8, 1), (9, 1)]
+    assert values(mart.read(), "day(business_date)", "orders_count") == closed
 
 
 def test_many_wrong_clocks_close_nothing(spark, folder, mart):
