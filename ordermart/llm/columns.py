@@ -26,11 +26,8 @@ def word_count(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or shared. Repeated rows have one key; null ids sort last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("content"),
-    )
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), F.xxhash64("text")).cast(DOCUMENT_KEY)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
