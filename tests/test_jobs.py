@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermart.plans.backfill import replay_requests, run_backfill
 from ordermart.plans.daily import RetryPolicy, RunStopped, recompute_window, run_daily
 from ordermart.plans.order_state import OrderStateTable
-from ordermart.plans.queries import run_history_replay
+from ordermart.plans.queries import daily_run, run_history_replay
 from ordermart.plans.refresh import choose_lookback, refresh_touched_days
 from ordermart.plans.typed_log import TypedLog
 from ordermart.reports.queries import run_window_days
@@ -134,6 +134,16 @@ def test_no_other_run_can_write_the_mart_meanwhile(spark, typical_run, mart):
     assert figures(mart.read()) == TYPICAL_FIGURES
 
 
+def test_daily_run_needs_few_spark_jobs(spark, odd_dir):
+    def count_jobs() -> int:
+        spark.sparkContext.setJobGroup("counted", "a daily run")
+        daily_run(spark, odd_dir)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted"))
+
+    with ThreadPoolExecutor() as pool:
+        assert 0 < pool.submit(count_jobs).result() <= 27
+
+
 def test_backfill_equals_daily_runs(spark, odd_dir, mart, tmp_path):
     events, now = read_log(spark, odd_dir), scheduled_time("2026-03-20")
     daily = TableMart(spark, str(tmp_path / "daily"))
