@@ -4,6 +4,8 @@ A stage takes the session, the documents that the one before it kept, and the da
 the columns of ``documents``. Further input columns are dropped, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +64,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder, the last one to ``output``."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        path = output if output and name == STAGES[-1][0] else scratch_path(spark, name)
         with scratch_scope():
             docs = written_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args(argv)
+    with scratch_scope():
+        run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.data_dir, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -22,6 +22,8 @@ from ordermart.sources.tables import table_path
 from ordermart.workspace import local_table, scratch_table
 from tests.llm.corpus import CLASHING_NAMES, documents, odd_rows, paragraphs, prose, rows_of, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def labels_of(docs):
     return docs.withColumn("label", F.pmod("doc_id", F.lit(2)))
@@ -128,5 +130,6 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert results[1].where("n_chars <> length(text)").isEmpty()
     assert unrepeated - distinct == Counter([55, 1006])
     assert mixed.keys() <= distinct.keys() and max(mixed.values()) == 3
-    decoded = decode_ids(corpus_pipeline.run(spark, folder), queries.default_piece_model())
+    corpus_pipeline.main([folder, f"{folder}/tokens"])
+    decoded = decode_ids(spark.read.parquet(f"{folder}/tokens"), queries.default_piece_model())
     assert rows_of(decoded, "doc_id", "decoded") == rows_of(results[3], "doc_id", "text")

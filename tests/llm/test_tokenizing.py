@@ -1,6 +1,5 @@
 """The transducer against the ``sentencepiece`` package, on a published model and on small models written by hand."""
 
-import os
 import struct
 from itertools import product
 from pathlib import Path
@@ -19,8 +18,8 @@ from tests.llm.corpus import documents, in_order, odd_rows, rows_of
 
 
 @pytest.fixture(scope="module")
-def library():
-    return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"]) / PIECE_MODEL_FILE))
+def library(tokenizer_dir):
+    return SentencePieceProcessor(model_file=str(Path(tokenizer_dir) / PIECE_MODEL_FILE))
 
 
 def message(*fields) -> bytes:
