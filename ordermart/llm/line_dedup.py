@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,7 +72,11 @@ def _suspects(docs: DataFrame, digest_bits: int) -> DataFrame:
 
 
 def _suspect_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for rows in batches:
+        # Repeated rows are one document, which a batch sends once.
+        suspected = np.flatnonzero(rows["suspects"].is_valid())
+        keys = (field.to_numpy(zero_copy_only=False) for field in rows["key"].take(suspected).flatten())
+        batch = rows.take(suspected[np.unique(np.column_stack([*keys]), axis=0, return_index=True)[1]])
         suspects, owners = batch["suspects"].flatten(), batch["suspects"].value_parent_indices()
         texts = batch["text"].cast(pa.large_binary())
         ranges = zip(owners.to_pylist(), *(suspects.field(name).to_pylist() for name in ("start", "end")), strict=True)
