@@ -3,13 +3,16 @@
 Two multinomials over hashed unigrams and bigrams are counted in one pass, one from the trusted documents and one from
 the whole raw corpus (after Xie et al., "Data selection for language models via importance resampling", 2023). A
 document's score is its log-likelihood ratio per n-gram. Ordinary prose scores about zero, as it is common in both.
-Text made of n-grams that the trusted documents lack scores far below. Everything is a Spark expression, and no text
-is shuffled.
+Text made of n-grams that the trusted documents lack scores far below. Everything is a Spark expression, and
+documents are judged where they lie.
 """
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import log
+from string import punctuation, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from ordermart.llm.tables import look_up
 
 SYMBOL = "[#*$%&|<>]"
 # N-grams are made of runs of ASCII punctuation and runs of the other characters of words.
-TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+TOKEN = f"[^{re.escape(whitespace + punctuation)}]+|[{re.escape(punctuation)}]+"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -83,19 +86,24 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_starts(words: Column, hashes: Column) -> Column:
-    """Where the windows start that occur more than once, ascending. Sorting puts equal windows side by side."""
+    """Where the windows start that occur more than once, ascending: those with a twin by hash, and then by words."""
 
-    def window(digest: Column, at: Column) -> Column:
-        spelled = F.concat_ws(" ", F.slice(words, at + 1, WINDOW_WORDS))
-        return F.struct(digest.alias("digest"), spelled.alias("words"), at.alias("at"))
+    def with_twin(starts: Column, key: Callable[[Column], Column]) -> Column:
+        def side_by_side(ordered: Column) -> Column:
+            def has_twin(own: Column, at: Column) -> Column:
+                return (own["key"] == F.get(ordered, at - 1)["key"]) | (own["key"] == F.get(ordered, at + 1)["key"])
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return (own["words"] == F.get(ordered, at - 1)["words"]) | (own["words"] == F.get(ordered, at + 1)["words"])
+            return F.filter(ordered, has_twin)["start"]
 
-        return F.filter(ordered, has_twin)["at"]
+        keyed = F.transform(starts, lambda start: F.struct(key(start).alias("key"), start.alias("start")))
+        return let(F.sort_array(keyed), side_by_side)
 
-    return F.sort_array(let(F.sort_array(F.transform(hashes, window)), repeated))
+    def spelled(start: Column) -> Column:
+        # Word by word, because a slice would first copy the whole array.
+        return F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
+
+    suspects = with_twin(F.sequence(F.lit(0), F.size(hashes) - 1), lambda start: hashes[start])
+    return F.sort_array(with_twin(suspects, spelled))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -145,6 +153,6 @@ def apply_quality_rules(docs: DataFrame, model: NgramModel, min_log_ratio: float
     A null text is an empty one: all its figures are 0 and it is not kept. Equal texts get equal verdicts.
     """
     text = or_empty("text")
-    scored = with_fields(docs, text_counts(text).withField("log_ratio", model.score(text)))
+    scored = with_fields(with_fields(docs, text_counts(text)), F.struct(model.score(text).alias("log_ratio")))
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})

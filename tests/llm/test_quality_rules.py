@@ -8,10 +8,10 @@ from random import Random
 
 import pytest
 
-from ordermart.llm.quality_rules import apply_quality_rules, fit_ngram_model
+from ordermart.llm.quality_rules import SYMBOL, apply_quality_rules, fit_ngram_model
 from ordermart.llm.queries import quality_verdicts
 from ordermart.llm.tables import read_corpus_table
-from tests.llm.corpus import documents, in_order, odd_rows, paragraphs, prose, rows_of, runs_python
+from tests.llm.corpus import documents, in_order, odd_rows, paragraphs, plan_of, prose, rows_of, runs_python
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -38,6 +38,7 @@ def test_counts_equal_brute_force(spark):
     assert rows_of(judged, *COUNTS) == in_order(counted(*row) for row in rows)
     assert judged.where("kept = base_failed OR log_ratio <> 0").isEmpty()
     assert not runs_python(judged)
+    assert plan_of(judged.where("kept")).count(SYMBOL) == 1
 
 
 def test_score_is_the_mean_log_ratio_of_the_ngrams(spark):
