@@ -18,7 +18,7 @@ from ordermart.llm.batches import ragged
 from ordermart.workspace import scratch_table
 
 SHARD_ROWS = 1 << 14
-BLOCK_ROWS = 1 << 10
+BLOCK_ROWS = 1 << 13
 LONG = np.iinfo(np.int64)
 EXACT_IN_DOUBLES = 1 << 53
 
@@ -112,9 +112,11 @@ def top_k_inner_product(
     query rows with one id share one ranking.
     """
     queries, candidates = _stored(queries), _stored(candidates)
-    blocks, shards = max(ceil(queries.count() / block_rows), 1), max(ceil(candidates.count() / shard_rows), 1)
+    spark, shards = queries.sparkSession, max(ceil(candidates.count() / shard_rows), 1)
+    # Every block gets a copy of all candidates, so blocks are as few as their size and busy cores allow.
+    blocks = max(ceil(queries.count() / block_rows), ceil(spark.sparkContext.defaultParallelism / shards))
     # A search is much work for its few bytes, so the number of tasks is fixed rather than chosen by size.
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         cells = rows.selectExpr(
