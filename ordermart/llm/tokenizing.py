@@ -95,12 +95,13 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole ``text``, and ``round_trip``: whether the ids decode to it.
 
     They do unless the text holds the space mark U+2581 itself, which comes back as a space. An empty text has no
-    ids. A null text has a null list, 0 tokens and a round trip. Names of special tokens in a text are plain text.
+    ids. A null text has a null list, 0 tokens and a round trip. Names of special tokens in a text are plain text, and
+    bytes that are not UTF-8 count as U+FFFD.
     """
     encode = partial(_encode, transducer=PieceTransducer(model), decoder=Decoder(model))
     returns = ", ".join(f"{name} {kind}" for name, kind in ENCODED.items())
     name = private_name()
-    encoded = docs.withColumn(name, batch_function(encode, returns, TEXT_BYTES_AT_ONCE)(F.col("text")))
+    encoded = docs.withColumn(name, batch_function(encode, returns, TEXT_BYTES_AT_ONCE)(F.make_valid_utf8("text")))
     return encoded.drop(*ENCODED).select("*", f"{name}.*").drop(name)
 
 

@@ -102,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
 
     A URL that is null or lacks ``://`` has an empty host and path and fits no rule. A null one is allowed.
     """
-    vocabulary, url = vocabulary or Vocabulary(), or_empty("url")
+    vocabulary, url = vocabulary or Vocabulary(), F.make_valid_utf8(or_empty("url"))
     count_hits = partial(_count_hits, automaton=vocabulary.automaton(), strict_weight=vocabulary.blocking_weight)
     parts = {
         "host": F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.mixing import plan_mix, repeat_copies, repeating_weights
 from ordermart.llm.queries import source_mix
-from ordermart.workspace import local_table
+from ordermart.workspace import default_settings, local_table
 from tests.llm.corpus import documents, odd_rows, rows_of, runs_python
 
 
@@ -63,6 +63,13 @@ def test_sample_is_the_start_of_the_pareto_order(docs, unit):
             assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows) / 2
 
 
+def test_many_sources_are_weighted_in_order_across_partitions(spark):
+    sources = [f"source{number}" for number in range(500)]
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = repeating_weights(documents(spark, [(0, "", source) for source in [None, *sources]]), (5, 2, 1))
+    assert rows_of(weights) == list(zip([*sorted(sources), None], cycle((5, 2, 1))))
+
+
 def test_preferred_documents_are_taken_as_often_as_stated(spark):
     docs = documents(spark, [(at, "one two", "a" if at < 4000 else "b") for at in range(6000)])
     weights = local_table(spark, [("a", 1), ("b", 2), ("absent", 9)], "source string, weight int")

@@ -72,6 +72,10 @@ def write_corpus(spark, folder, rows, trusted=()) -> str:
     return str(folder)
 
 
+def printable(result):
+    return result.withColumn("text", F.hex("text")) if "text" in result.columns else result
+
+
 def side_by_side(function, cases) -> list:
     """Each case leaves most cores idle."""
     with ThreadPoolExecutor(max_workers=5) as pool:
@@ -80,8 +84,10 @@ def side_by_side(function, cases) -> list:
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_get_a_result_that_extra_columns_do_not_change(spark, name):
-    docs = documents(spark, [*odd_rows(), (1, "no source", None)])
-    plain, crowded = side_by_side(OPERATORS[name], [docs, with_clashing_columns(docs)])
+    # Document 1 is deliberately corrupted into bytes that are not UTF-8.
+    corrupted = F.expr("IF(doc_id = 1, string(X'61FF0A62C3'), text)")
+    docs = documents(spark, [*odd_rows(), (1, "no source", None)]).withColumn("text", corrupted)
+    plain, crowded = map(printable, side_by_side(OPERATORS[name], [docs, with_clashing_columns(docs)]))
     assert len({column.lower() for column in crowded.columns}) == len(crowded.columns)
     passed_on = [extra for extra in CLASHING_NAMES if extra in crowded.columns and extra.lower() not in plain.columns]
     expected = [(*row, *["extra"] * len(passed_on)) for row in rows_of(plain)]
