@@ -34,7 +34,7 @@ class SortedLists:
     def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best ``k`` rows with another id than ``own_id``, and how deep the lists were read.
 
-        The depth doubles from round to round. A bound equal to the kth score does not stop the search, as a row not
+        The depth doubles with each step. A bound equal to the kth score does not stop the search, as a row not
         yet met could tie with a smaller id.
         """
         dimensions = np.flatnonzero(query) if query.any() else np.array([0])
