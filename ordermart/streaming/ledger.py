@@ -112,5 +112,6 @@ def _total_changes(changes: DataFrame, earlier: DataFrame) -> DataFrame:
     )
     member = [*SUMMARY_KEY, "customer_id"]
     signs = changes.selectExpr(*member, "sign", "0 AS before").union(earlier.selectExpr(*member, "sign", "sign"))
-    joined = signs.groupBy(*member).agg(F.expr("int(sum(sign) > 0) - int(sum(before) > 0) AS joined"))
+    members = signs.where("customer_id IS NOT NULL").groupBy(*member)
+    joined = members.agg(F.expr("int(sum(sign) > 0) - int(sum(before) > 0) AS joined"))
     return sums.unionByName(joined.groupBy(*SUMMARY_KEY).agg(F.sum("joined").alias("customers")), True)

@@ -3,11 +3,13 @@
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from ordermart.cli import named_queries
 from ordermart.sql import statement_for
+from ordermart.workspace import scratch_scope
 from tests.comparison import assert_same_table, run_sql
 
 QUERIES = named_queries()
@@ -23,15 +25,16 @@ CASES = [
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run several at a time because each leaves most cores idle."""
 
-    def run(name: str, data_dir: str):
-        return QUERIES[name](spark, data_dir).toArrow()
+    def run(name: str, data_dir: str, scoped: bool):
+        with scratch_scope() if scoped else nullcontext():
+            return QUERIES[name](spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     selected = [case for case in selected if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
-        (case["tables"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in selected
+        (tables, name): pool.submit(run, name, request.getfixturevalue(tables), scoped=tables == "odd_dir")
+        for tables, name in ((case["tables"], case["name"]) for case in selected)
     }
     pool.shutdown(cancel_futures=True)
 
