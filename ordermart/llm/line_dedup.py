@@ -2,7 +2,8 @@
 
 Texts are cut into chunks by content. A rolling hash runs over the hashes of the lines, and a chunk ends where that
 hash is lower than at both neighbouring lines. A cut therefore depends only on the few lines around it, so the inside
-of a passage is cut alike wherever it stands. Chunks have at least two lines, and three on average.
+of a passage is cut alike wherever it stands. Chunks have at least two lines, and three on average. The lines at
+either end of a passage may share a chunk with their surroundings, and then stay.
 
 Only digests are counted over the whole corpus. The bytes of a chunk travel only if its digest repeats, and it is
 removed only if they equal those of an earlier chunk. The texts are shuffled once, for both of these steps.
@@ -105,17 +106,18 @@ def _cut(text: Column, removals: Column) -> Column:
     def line_count(lines: Column) -> Column:
         return F.size(F.split(lines, "\n")).cast("long")
 
-    def stretch(end: Column, start: Column) -> Column:
-        """The lines between two removed ranges, without the line breaks around them; null if there are none."""
-        return F.when(start > end + 1, F.substring(text.cast("binary"), end + 2, start - end - 2).cast("string"))
+    def stretches(content: Column) -> Column:
+        """The lines between removed ranges, without the line breaks around them; null where there are none."""
+        ends = F.array_prepend(removals["end"], -1)
+        starts = F.array_append(removals["start"], F.length(content) + 1)
+        return F.zip_with(ends, starts, lambda a, b: F.when(b > a + 1, F.substring(content, a + 2, b - a - 2)))
 
     def cleaned(kept: Column) -> Column:
         rest = F.array_join(kept, "\n")
         lost = line_count(text) - F.when(F.size(kept) > 0, line_count(rest)).otherwise(0)
         return F.struct(rest, F.size(removals), lost).cast(CLEANED)
 
-    ends, starts = F.array_prepend(removals["end"], -1), F.array_append(removals["start"], F.octet_length(text) + 1)
-    shortened = let(F.array_compact(F.zip_with(ends, starts, stretch)), cleaned)
+    shortened = let(F.array_compact(let(text.cast("binary"), stretches).cast("array<string>")), cleaned)
     return F.when(removals.isNull(), F.struct(text, F.lit(0), F.lit(0)).cast(CLEANED)).otherwise(shortened)
 
 
