@@ -131,8 +131,11 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], loa
         .where("size(_fences) > 0")
         .withColumn("_hot_key", F.monotonically_increasing_id())
     )
-    # Without keys there is at most one row of fences, and every row gets it.
-    sliced = keyed.join(F.broadcast(fences), "_key" if keys else F.lit(True), "left").withColumn("_slice", F.lit(0))
+    if keys:
+        fenced = keyed.join(F.broadcast(fences), "_key", "left")
+    else:
+        fenced = rows.withColumns({"_fences": fences.select("_fences").scalar(), "_hot_key": F.lit(0)})
+    sliced = fenced.withColumn("_slice", F.lit(0))
     # A binary search, unrolled into projections so that it stays inside generated code.
     for bit in reversed(range(max_fences.bit_length())):
         step = 1 << bit

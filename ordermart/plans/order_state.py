@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from ordermart.files import SUCCESS, Location
+from ordermart.files import SUCCESS, UNMARKED, Location
 from ordermart.operators.filters import on_days
 from ordermart.operators.latest import latest_state
 from ordermart.operators.parsing import readable_events
 from ordermart.schema import EVENT_COLUMNS, ORDER_DAY, PAYLOAD, TYPED_EVENT_SCHEMA, extended
-from ordermart.sinks.lock import exclusive
+from ordermart.sinks.lock import FolderLock, confirm_leases, exclusive
 from ordermart.sinks.partitioned import events_per_day, read_folders, write_by_day
 
 _STORED_SCHEMA = extended(TYPED_EVENT_SCHEMA, action=StringType(), version=IntegerType())
@@ -50,12 +50,13 @@ class OrderStateTable:
     def merge(self, events: DataFrame) -> int:
         """Merge the readable ``events`` in, so that older ones never displace newer ones; return the new version."""
         day_sizes = events_per_day(events)
-        with exclusive(self.root / "_lock"):
+        with exclusive(FolderLock(self.root / "_lock")):
             stored = self.read().where(on_days(day_sizes))
             for day, size in events_per_day(stored).items():
                 day_sizes[day] += size
             version = self.root.next_child("version")
-            write_by_day(merge_states(stored, readable_events(events)), version.path, day_sizes)
+            write_by_day(merge_states(stored, readable_events(events)), version.path, day_sizes, **UNMARKED)
+            confirm_leases()
             version.mark_complete()
         return version.number
 

@@ -34,9 +34,9 @@ def cluster_by_day(events: DataFrame, day_sizes: Mapping[date, int], spread_by:
     return events.withColumn("_salt", F.expr(salt)).hint("rebalance", "business_date", "_salt").drop("_salt")
 
 
-def write_by_day(events: DataFrame, path: str, day_sizes: Mapping[date, int]) -> None:
+def write_by_day(events: DataFrame, path: str, day_sizes: Mapping[date, int], **options: str) -> None:
     """Overwrite the table at ``path`` with typed ``events``, whose days have about the given sizes."""
-    writer = cluster_by_day(events, day_sizes).write.option("partitionOverwriteMode", "static")
+    writer = cluster_by_day(events, day_sizes).write.options(partitionOverwriteMode="static", **options)
     writer.parquet(path, mode="overwrite", partitionBy="business_date")
 
 
