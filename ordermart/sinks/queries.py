@@ -9,13 +9,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.summary import summarise_window
-from ordermart.schema import EVENT_COLUMNS, RUN_STAMPS
+from ordermart.schema import RUN_STAMPS
 from ordermart.sinks.event_log import EventLog
-from ordermart.sinks.extract import export_window, extract_path
+from ordermart.sinks.extract import export_window, read_export
 from ordermart.sinks.marts import CsvMart, DatabaseMart, Mart, ParquetMart, publish
 from ordermart.sinks.scratch import scratch_log, scratch_marts
 from ordermart.sources.database import Database, session_database
-from ordermart.sources.staged_csv import read_extract
 from ordermart.sources.tables import DEFAULT_PROCESS_DATE, read_log, read_table
 from ordermart.window import Day, RunWindow, scheduled_time
 from ordermart.workspace import scratch_folder
@@ -55,7 +54,7 @@ def staging_export(spark: SparkSession, data_dir: str, process_date: Day = DEFAU
     """The run's sorted CSV extract, with each event's position in the files."""
     folder = scratch_folder(spark, "staging")
     export_window(read_log(spark, data_dir), folder, process_date)
-    return read_extract(spark, extract_path(folder, process_date), positions=True).select("position", *EVENT_COLUMNS)
+    return read_export(spark, folder, process_date)
 
 
 def parquet_window_replace(spark: SparkSession, data_dir: str, process_date: Day = DEFAULT_REPLACE_DATE) -> DataFrame:

@@ -36,9 +36,9 @@ _CLOSES_QUOTES = rf'{_QUOTED_TEXT}"(?:,|\r?\z)'
 _STARTS_WITH_ID = r'"?-?\d+"?,'
 
 _RECORDS_PER_BATCH = 10_000
-_STARTS = "stretch bigint, file_name string, first_line bigint, first_position bigint"
+_STARTS = "stretch bigint, file_name string, first_line bigint"
 _PLACES = "file_name string, split struct<start: bigint, length: bigint>, stretch bigint, splits int"
-_ASSEMBLED = pa.schema({"stretch": pa.int64(), "index": pa.int64(), "offset": pa.int64(), "record": pa.binary()})
+_ASSEMBLED = pa.schema({"stretch": pa.int64(), "offset": pa.int64(), "record": pa.binary()})
 
 
 def join_lines(lines: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
@@ -66,9 +66,9 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
     lines = (line for stretches, texts in columns for line in zip(stretches, texts, strict=True))
     records = (
-        (stretch, index, offset, record.removesuffix(b"\r"))
+        (stretch, offset, record.removesuffix(b"\r"))
         for stretch, own in groupby(lines, itemgetter(0))
-        for index, (offset, record) in enumerate(join_lines(map(itemgetter(1), own)))
+        for offset, record in join_lines(map(itemgetter(1), own))
     )
     while rows := list(islice(records, _RECORDS_PER_BATCH)):
         yield pa.record_batch(list(zip(*rows, strict=True)), _ASSEMBLED)
@@ -132,19 +132,9 @@ def _by_stretch(lines: DataFrame, stretches: list[_Stretch]) -> DataFrame:
     return placed.selectExpr("stretch", "binary(value) AS line")
 
 
-def _starts(stretches: list[_Stretch], record_counts: dict[int, int]) -> Iterator[tuple[int, str, int, int]]:
-    """The file, line and position at which each stretch starts. A header has no position of its own."""
-    position = 1
-    for at, stretch in enumerate(stretches):
-        position -= stretch.first_line == 1
-        yield at, stretch.file_name, stretch.first_line, position
-        position += record_counts.get(at, 0)
-
-
-def read_record_texts(spark: SparkSession, path: str, positions: bool = False) -> DataFrame:
+def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` (where the record starts) and ``csv_text`` of each record after a file's header.
 
-    With ``positions``, a further pass counts the records, and ``position`` numbers them over all files in name order.
     Raises ``ValueError`` if there is no header at all, or if a file starts with an event instead.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
@@ -158,9 +148,6 @@ def read_record_texts(spark: SparkSession, path: str, positions: bool = False) -
         raise ValueError(f"{path} is no extract: it needs CSV files that each start with a header")
     stretches = _stretches(splits)
     records = _by_stretch(lines, stretches).mapInArrow(_assemble, from_arrow_schema(_ASSEMBLED))
-    record_counts = dict(records.groupBy("stretch").count().collect()) if positions else {}
-    starts = local_table(spark, list(_starts(stretches, record_counts)), _STARTS)
+    starts = local_table(spark, [(at, each.file_name, each.first_line) for at, each in enumerate(stretches)], _STARTS)
     columns = ["file_name", "first_line + offset AS line_no", "string(record) AS csv_text"]
-    if positions:
-        columns.insert(0, "first_position + index AS position")
     return records.join(F.broadcast(starts), "stretch").selectExpr(*columns).where("line_no > 1")

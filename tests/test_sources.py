@@ -1,6 +1,7 @@
 import csv
 import json
 from datetime import datetime
+from itertools import accumulate
 from pathlib import Path
 from random import Random
 from uuid import uuid4
@@ -12,7 +13,7 @@ from ordermart.plans.staged import process_extract
 from ordermart.reports.quality import payload_fields
 from ordermart.schema import EVENT_COLUMNS, MESSAGE_SCHEMA
 from ordermart.sinks import extract
-from ordermart.sinks.extract import export_window, extract_path, restore_extract
+from ordermart.sinks.extract import export_window, extract_path, read_export, restore_extract
 from ordermart.sinks.marts import CsvMart, ParquetMart, TableMart
 from ordermart.sinks.queries import staging_export
 from ordermart.sources import database
@@ -41,7 +42,7 @@ def csv_files(folder: str) -> list[list[list[str]]]:
 def test_export_counts_resends_and_overwrites_down_to_a_header(spark, tmp_path):
     log, folder = log_of(spark, *typical_batch("2026-03-16")), str(tmp_path)
     assert export_window(log, folder, "2026-03-16") == 6
-    orders = values(read_extract(spark, extract_path(folder, "2026-03-16"), positions=True), "position", "order_id")
+    orders = values(read_export(spark, folder, "2026-03-16"), "position", "order_id")
     assert [order for _, order in orders] == [1004, 1001, 1001, 1002, 1003, 1003]
     assert export_window(log, folder, "2026-03-16", lookback_days=0) == 0
     assert csv_files(extract_path(folder, "2026-03-16")) == [[list(EVENT_COLUMNS)]]
@@ -87,10 +88,11 @@ def test_files_and_tables_give_the_same_records_wherever_the_splits_end(spark, t
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     session.conf.set("spark.sql.files.maxPartitionNum", 8)
-    from_file = read_extract(session, str(tmp_path), positions=True).drop("file_name", "line_no")
-    rows = [(position, 2, text) for position, text in enumerate(texts, 1)]
-    from_table = parse_records(local_table(spark, rows, "position bigint, line_no bigint, csv_text string"))
-    assert values(from_file) == values(from_table.drop("line_no"))
+    from_file = read_extract(session, str(tmp_path)).drop("file_name")
+    line_numbers = accumulate((text.count("\n") + 1 for text in texts[:-1]), initial=2)
+    rows = list(zip(line_numbers, texts, strict=True))
+    from_table = parse_records(local_table(spark, rows, "line_no bigint, csv_text string"))
+    assert values(from_file) == values(from_table)
     assert from_table.where("verdict <> 'sound'").count() == 11
 
 
