@@ -64,7 +64,8 @@ def _suspects(docs: DataFrame, digest_bits: int) -> DataFrame:
     The n occurrences of a digest are dealt to the square root of n heats.
     """
     digested = batch_function(partial(_digest_chunks, digest_bits=digest_bits), CHUNKS)(F.col("text").cast("binary"))
-    chunks = scratch_table(docs.select(document_key().alias("key"), F.inline(digested)))
+    # The key comes first. Beside the generator it would hash the whole text again for every chunk.
+    chunks = scratch_table(docs.select(document_key().alias("key"), "text").select("key", F.inline(digested)))
     repeated = scratch_table(chunks.groupBy("digest").count().where("count > 1"))
     counted = salted_join(chunks, repeated, ["digest"], ["key", "start"]).where("count IS NOT NULL")
     heat = F.pmod(F.xxhash64("key", "start"), F.ceil(F.sqrt("count")))
@@ -79,9 +80,9 @@ def _suspect_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         keys = (field.to_numpy(zero_copy_only=False) for field in rows["key"].take(suspected).flatten())
         batch = rows.take(suspected[np.unique(np.column_stack([*keys]), axis=0, return_index=True)[1]])
         suspects, owners = batch["suspects"].flatten(), batch["suspects"].value_parent_indices()
-        texts = batch["text"].cast(pa.large_binary())
+        texts = batch["text"].cast(pa.large_binary()).to_pylist()
         ranges = zip(owners.to_pylist(), *(suspects.field(name).to_pylist() for name in ("start", "end")), strict=True)
-        content = pa.array([texts[row].as_buffer()[a:b].to_pybytes() for row, a, b in ranges], pa.binary())
+        content = pa.array([texts[row][a:b] for row, a, b in ranges], pa.binary())
         fields = {name: suspects.field(name) for name in ("start", "end", "heat")}
         yield pa.record_batch({"key": batch["key"].take(owners), **fields, "content": content})
 
