@@ -110,6 +110,18 @@ def test_looking_up_gives_the_same_with_and_without_broadcast(spark, monkeypatch
     assert named.columns == [*rows.columns, "name"]
 
 
+def test_operators_give_the_same_when_nothing_may_be_broadcast(spark, monkeypatch):
+    docs = documents(spark, [*odd_rows(), (1, "no source", None)])
+
+    def result(name: str) -> list[tuple]:
+        return rows_of(OPERATORS[name](docs))
+
+    names = ["quality rules", "mix", "one of each group"]
+    usual = side_by_side(result, names)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
+    assert side_by_side(result, names) == usual
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     random = Random(18)
     clean = [(at, paragraphs(random, 6), "ab"[at % 2]) for at in range(40)]
