@@ -41,3 +41,16 @@ def ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All elements of an array of lists, and the row of each. A null list has none."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lengths)
+
+
+def byte_layout(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``offsets`` of strings or binaries without nulls, and their bytes end to end. Nothing large is copied."""
+    _, starts, data = strings.buffers()
+    starts = np.frombuffer(starts, np.int32, strings.offset + len(strings) + 1)[strings.offset :]
+    return starts - starts[0], np.frombuffer(data, np.uint8)[starts[0] : starts[-1]]
+
+
+def cut_at(content: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The reverse of ``byte_layout``."""
+    buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(kind, len(starts) - 1, buffers)

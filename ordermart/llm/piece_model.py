@@ -25,6 +25,8 @@ class PieceModel:
     types: list[int]
     is_bpe: bool
     adds_prefix: bool
+    squeezes_spaces: bool
+    character_map: bytes
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
@@ -49,18 +51,21 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield number, value
 
 
+def _settings(fields: list[tuple[int, int | bytes]], section: int) -> dict[int, int | bytes]:
+    """The fields of a section, which may be stored in several parts. Later values replace earlier ones."""
+    return dict(_fields(b"".join(value for number, value in fields if number == section)))
+
+
 def read_piece_model(path: str | Path) -> PieceModel:
     """Read a BPE or unigram model with byte fallback. One that would not be encoded exactly raises ``ValueError``."""
     fields = list(_fields(Path(path).read_bytes()))
     pieces = [dict(_fields(value)) for number, value in fields if number == PIECE]
-    trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (TRAINER, NORMALISER))
+    trainer, normaliser = _settings(fields, TRAINER), _settings(fields, NORMALISER)
     types = [piece.get(PIECE_TYPE, NORMAL) for piece in pieces]
     unsupported = {
         "is neither BPE nor unigram": trainer.get(MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE),
         "has no byte fallback": not trainer.get(BYTE_FALLBACK),
         "has user-defined or unused pieces": USER_DEFINED in types or UNUSED in types,
-        "rewrites characters": normaliser.get(CHARACTER_MAP),
-        "drops white space": normaliser.get(SQUEEZE_SPACES, True),
         "does not mark spaces before words": trainer.get(SPACE_AS_SUFFIX) or not normaliser.get(ESCAPE_SPACES, True),
     }
     if reasons := [reason for reason, holds in unsupported.items() if holds]:
@@ -71,4 +76,6 @@ def read_piece_model(path: str | Path) -> PieceModel:
         types=types,
         is_bpe=trainer.get(MODEL_TYPE) == BPE,
         adds_prefix=bool(normaliser.get(ADD_PREFIX, True)),
+        squeezes_spaces=bool(normaliser.get(SQUEEZE_SPACES, True)),
+        character_map=normaliser.get(CHARACTER_MAP, b""),
     )

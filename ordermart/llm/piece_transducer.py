@@ -1,9 +1,9 @@
 """A SentencePiece model as a weighted transducer from characters to piece ids, over the tropical semiring.
 
-The normaliser writes a space mark first and turns each space into one. The lexicon is a trie that writes a piece on
-returning to its root, with a fallback arc that writes the bytes of any character that is no piece. The two are
-composed once, when the model is compiled. Composing the result with an input gives a lattice of all its
-segmentations, whose shortest path is the encoding.
+The normaliser gives the normal form of an input, in which each space stands for a space mark. The lexicon is a trie
+that writes a piece on returning to its root, with a fallback arc that writes the bytes of any character that is no
+piece. The marking of spaces is composed into it once, when the model is compiled. Composing the result with the normal
+form gives a lattice of all its segmentations, whose shortest path is the encoding.
 
 For a unigram model an arc weighs minus its piece's log probability. The scores of a BPE model are only merge ranks,
 and their sum would choose other pieces than the merges do. But a segmentation is the one that merging gives exactly
@@ -19,6 +19,7 @@ import pandas as pd
 
 from ordermart.llm.batches import offsets
 from ordermart.llm.piece_model import BYTE, NORMAL, SPACE_MARK, PieceModel
+from ordermart.llm.piece_normaliser import Normaliser
 
 CODE_POINT_BITS = 21
 # Stands between inputs that are searched together. It is no code point, so no arc reads it.
@@ -109,7 +110,7 @@ class PieceTransducer:
     def __init__(self, model: PieceModel):
         ids = {piece: at for at, piece in enumerate(model.pieces) if model.types[at] == NORMAL}
         self.constraint = MergeConstraint(model, ids) if model.is_bpe else None
-        self.initial_output = " " if model.adds_prefix else ""
+        self.normaliser = Normaliser(model)
         self.fallback = len(model.pieces)
         costs = np.ones(len(model.pieces)) if model.is_bpe else -np.array(model.scores)
         self.weights = np.append(costs, costs[list(ids.values())].max() + FALLBACK_PENALTY)

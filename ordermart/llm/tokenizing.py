@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import batch_function, offsets, slices
+from ordermart.llm.batches import batch_function, byte_layout, cut_at, offsets, slices
 from ordermart.llm.columns import private_name
 from ordermart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from ordermart.llm.piece_transducer import PieceTransducer
@@ -23,16 +23,6 @@ UNKNOWN_TEXT = " ⁇ "
 ENCODED = {"token_ids": "array<int>", "n_tokens": "bigint", "round_trip": "boolean"}
 
 
-def _byte_layout(strings: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
-    """The offsets of newly made strings, and their bytes."""
-    _, starts, data = strings.buffers()
-    return np.frombuffer(starts, np.int32, len(strings) + 1), data
-
-
-def _cut_at(data: pa.Buffer, starts: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.Array.from_buffers(kind, len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), data])
-
-
 class Decoder:
     """The transducer read backwards: each id writes its bytes, and the space that the normaliser put first goes."""
 
@@ -56,8 +46,8 @@ class Decoder:
         spoken = np.append(np.flatnonzero(~self.is_silent[ids]), len(ids))
         first = spoken[np.searchsorted(spoken, rows[:-1])]
         ids[first[first < rows[1:]]] += self.size
-        starts, data = _byte_layout(self.surfaces.take(ids))
-        return _cut_at(data, starts[rows], pa.binary())
+        starts, content = byte_layout(self.surfaces.take(ids))
+        return cut_at(content, starts[rows], pa.binary())
 
     def to_text(self, lists: pa.Array) -> pa.Array:
         texts = [text.decode(errors="replace") for text in self.to_bytes(lists).to_pylist()]
@@ -65,18 +55,15 @@ class Decoder:
 
 
 def _words(texts: pa.Array, transducer: PieceTransducer) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each run of spaces, and the offset of each text among those words."""
-    texts = texts.cast(pa.string()).fill_null("")
-    prefixes = pc.if_else(pc.equal(texts, ""), "", transducer.initial_output)
-    text_starts, data = _byte_layout(pc.binary_join_element_wise(prefixes, texts, ""))
+    """The normalised texts cut before each run of spaces, and the offset of each text among those words."""
+    text_starts, content = byte_layout(transducer.normaliser.apply(texts))
     is_start = np.zeros(text_starts[-1] + 1, bool)
     if transducer.keeps_words_apart:
-        content = np.frombuffer(data, np.uint8, text_starts[-1])
         in_run = (content == ord(" ")) | (content == SPACE_MARK.encode()[-1])
         is_start[1:-1] = (content[1:] == ord(" ")) & ~in_run[:-1]
     is_start[text_starts] = True
     word_starts = np.flatnonzero(is_start)
-    return _cut_at(data, word_starts, pa.string()), np.searchsorted(word_starts, text_starts)
+    return cut_at(content, word_starts, pa.string()), np.searchsorted(word_starts, text_starts)
 
 
 def _encode(texts: pa.Array, transducer: PieceTransducer, decoder: Decoder) -> pa.Array:
@@ -94,9 +81,9 @@ def _encode(texts: pa.Array, transducer: PieceTransducer, decoder: Decoder) -> p
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole ``text``, and ``round_trip``: whether the ids decode to it.
 
-    They do unless the text holds the space mark U+2581 itself, which comes back as a space. An empty text has no
-    ids. A null text has a null list, 0 tokens and a round trip. Names of special tokens in a text are plain text, and
-    bytes that are not UTF-8 count as U+FFFD.
+    They do unless the model's normaliser changes the text, or the text holds the space mark U+2581 itself, which comes
+    back as a space. An empty text has no ids. A null text has a null list, 0 tokens and a round trip. Names of special
+    tokens in a text are plain text, and bytes that are not UTF-8 count as U+FFFD. Repeated rows are encoded alike.
     """
     encode = partial(_encode, transducer=PieceTransducer(model), decoder=Decoder(model))
     returns = ", ".join(f"{name} {kind}" for name, kind in ENCODED.items())

@@ -6,7 +6,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from ordermart.llm import piece_model as spec
 from ordermart.llm.piece_model import read_piece_model
@@ -82,6 +82,24 @@ def test_models_with_random_scores_encode_like_the_package(spark, tmp_path, kind
             assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(text)))
 
 
+@pytest.mark.parametrize(
+    ("rules", "squeeze", "prefix"), [("nmt_nfkc", 1, 1), ("nmt_nfkc_cf", 1, 0), ("nfkc", 0, 1), ("identity", 1, 1)]
+)
+def test_texts_are_normalised_like_the_package(spark, tmp_path, rules, squeeze, prefix):
+    random = Random(20)
+    plain = write_model(tmp_path / "plain.model", dict.fromkeys([*"aefié▁", "fi", "▁a", "▁▁"], -1.0), spec.BPE, prefix)
+    spaces = message((spec.NORMALISER, message((spec.SQUEEZE_SPACES, squeeze), (spec.ESCAPE_SPACES, 1))))
+    character_map = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    path = tmp_path / "normalising.model"
+    path.write_bytes(character_map + Path(plain).read_bytes() + spaces)
+    # Ligatures, wide and narrow forms, combining marks, Hangul letters, control characters and kinds of spaces.
+    alphabet = "aeAÉ   ▁\t\n\x00\x01\u00a0\u200b\u3000ﬁＡ½™¨ｶﾞ\u0301\u0302\u0323\u1100\u1161\u11a8\ufdfa😀"
+    texts = ["".join(random.choices(alphabet, k=size)) for size in [*range(20)] * 100 + [100_000]]
+    encoded = encode_texts(documents(spark, [*enumerate(texts), (-1, None)]), read_piece_model(path))
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert rows_of(encoded, "doc_id", "token_ids") == [(-1, None), *enumerate(expected)]
+
+
 def test_special_and_invalid_ids_decode_to_stated_text(spark, library):
     hello = library.encode("hello")
     cases = [([1, *hello, 2, *hello], "hello hello"), ([1], ""), ([0, None, -5, 10**6], " ⁇ " * 4), ([3 + 0xFF], "�")]
