@@ -6,8 +6,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is the only white space in Spark's regular expressions.
+WORD = r"\S+"
 DOCUMENT_KEY = "struct<unnamed: boolean, id: bigint, content: bigint>"
 
 

@@ -41,6 +41,15 @@ def _ngram_hashes(text: Column) -> Column:
     return let(unigrams, lambda hashes: F.concat(hashes, _hash_pairs(hashes, 1)))
 
 
+def _ngram_rows(texts: DataFrame) -> DataFrame:
+    """``trusted`` and ``ngram`` for each of the ``_ngram_hashes`` of a text. Unlike lambdas, this is compiled."""
+    tokens = texts.select("trusted", matches(F.col("text"), TOKEN).alias("token"))
+    following = F.slice("token", 2, F.size("token")).alias("next")
+    pairs = tokens.select("trusted", F.inline_outer(F.arrays_zip("token", following))).where("token IS NOT NULL")
+    bigram = F.when(F.col("next").isNotNull(), F.xxhash64(F.xxhash64("token"), F.xxhash64("next")))
+    return pairs.select("trusted", F.stack(F.lit(2), F.xxhash64("token"), bigram).alias("ngram")).dropna(subset="ngram")
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """For each hash bucket, the log of its probability in trusted text over that in the raw corpus."""
@@ -69,8 +78,7 @@ def fit_ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15,
     two counters per bucket are shuffled and collected.
     """
     ids = trusted.select("doc_id", F.lit(True)).dropna().distinct()
-    marked = look_up(docs.select("doc_id", "text"), F.col("doc_id"), ids, "trusted", F.xxhash64("text"))
-    ngrams = marked.select("trusted", F.explode(_ngram_hashes(F.col("text"))).alias("ngram"))
+    ngrams = _ngram_rows(look_up(docs.select("doc_id", "text"), F.col("doc_id"), ids, "trusted", F.xxhash64("text")))
     counts = ngrams.groupBy(F.pmod("ngram", F.lit(buckets))).agg(F.count("trusted"), F.count("*")).collect()
     trusted_share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
     log_ratios = [0] * buckets

@@ -32,7 +32,7 @@ def test_counts_equal_brute_force(spark):
     noise = ["".join(random.choices(["a ", "b ", "a\n", "#\t", "\n"], [9, 5, 2, 1, 1], k=size)) for size in range(120)]
     eight = prose(random, 8)
     at_the_limit = [f"{eight} x {eight} x {prose(random, filler)}" for filler in (41, 42)]
-    rows = [*enumerate([*noise, *at_the_limit, "a " * 8, "a " * 9]), *odd_rows()]
+    rows = [*enumerate([*noise, *at_the_limit, "a " * 8, "a " * 9, " x".join(map(chr, range(0x3001)))]), *odd_rows()]
     docs = documents(spark, rows)
     judged = apply_quality_rules(docs, fit_ngram_model(docs, docs.limit(0)))
     assert rows_of(judged, *COUNTS) == in_order(counted(*row) for row in rows)
