@@ -2,9 +2,10 @@
 for middleware", 2001).
 
 Candidates are dealt to shards and queries to blocks, both of bounded size, and a task searches one shard for one
-block. It sorts the shard by each dimension. A query reads those lists from the end that suits the sign of its own
-component, and scores each vector that it meets. The values last read bound the score of every vector not yet met, so
-it stops once that bound cannot beat its kth result. The shards' results are then merged, k rows from each.
+block. It sorts the shard by each dimension. A query needs those lists from the end that suits the sign of its own
+component. The queries of a block read them together, so the vectors newly met are scored in one matrix product. The
+values last read bound a query's score of every vector not yet met, and it leaves the search once that bound cannot
+beat its kth result. The shards' results are then merged, k rows from each.
 """
 
 from math import ceil
@@ -19,43 +20,75 @@ from ordermart.workspace import scratch_table
 
 SHARD_ROWS = 1 << 14
 BLOCK_ROWS = 1 << 13
+SCORES_AT_ONCE = 1 << 18
 LONG = np.iinfo(np.int64)
 EXACT_IN_DOUBLES = 1 << 53
+FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
+
+
+class Leaders:
+    """The ``ids`` and ``scores`` of each query's best ``k`` candidates so far. An empty place scores minus infinity."""
+
+    def __init__(self, queries: int, k: int, number: np.dtype):
+        self.k = k
+        self.ids, self.scores = np.zeros((queries, k), np.int64), np.full((queries, k), -np.inf, number)
+
+    def admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in ``scores``, a row per query and a column per id. The ids ascend, and the scores are used up."""
+        rows = np.arange(len(queries))
+        rival_ids, rival_scores = [self.ids[queries]], [self.scores[queries]]
+        for _ in range(min(self.k, len(ids))):
+            best = scores.argmax(axis=1)
+            if (scores[rows, best] < self.scores[queries, -1]).all():
+                break
+            rival_ids.append(ids[best])
+            rival_scores.append(scores[rows, best])
+            scores[rows, best] = -np.inf
+        all_ids, all_scores = np.column_stack(rival_ids), np.column_stack(rival_scores)
+        leading = rows[:, None], np.lexsort((all_ids, -all_scores))[:, : self.k]
+        self.ids[queries], self.scores[queries] = all_ids[leading], all_scores[leading]
 
 
 class SortedLists:
     """Vectors with a list per dimension that can be read from its highest or from its lowest value."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        ascending = np.argsort(vectors.T, axis=1)
-        self.lists = np.stack([ascending, ascending[:, ::-1]])
-
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``k`` rows with another id than ``own_id``, and how deep the lists were read.
-
-        The depth doubles with each step. A bound equal to the kth score does not stop the search, as a row not
-        yet met could tie with a smaller id.
+        by_id = np.argsort(ids)
+        self.ids, self.vectors = ids[by_id], vectors[by_id]
+        self.rising = np.argsort(self.vectors, axis=0)
+        self.falling = self.rising[::-1]
+
+    def _read(self, queries: np.ndarray, entries: slice) -> np.ndarray:
+        """The rows at these entries of the lists that the queries need. A query of zeros reads them upwards."""
+        upwards = (queries < 0) | (queries == 0).all(axis=1, keepdims=True)
+        return np.union1d(self.rising[entries, upwards.any(axis=0)], self.falling[entries, (queries > 0).any(axis=0)])
+
+    def _bounds(self, queries: np.ndarray, depth: int) -> np.ndarray:
+        """The highest score that each query can give a row that is not among the first ``depth`` of its lists."""
+        dimensions = np.arange(queries.shape[1])
+        low, high = (self.vectors[lists[depth - 1], dimensions] for lists in (self.rising, self.falling))
+        return np.minimum(queries, 0) @ low + np.maximum(queries, 0) @ high
+
+    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray) -> tuple[Leaders, np.ndarray]:
+        """Each query's best ``k`` rows with another id than its own, and how deep it read the lists.
+
+        The depth doubles with each step. A bound equal to the kth score does not stop a query, as a row not yet met
+        could tie with a smaller id.
         """
-        dimensions = np.flatnonzero(query) if query.any() else np.array([0])
-        direction = (query[dimensions] > 0).astype(int)
-        met = self.ids == own_id
-        best, scores, depth = np.empty(0, int), np.empty(0, query.dtype), 0
-        while not met.all():
-            read = self.lists[direction, dimensions, depth : max(2 * depth, k)]
-            depth += read.shape[1]
-            before = met.copy()
-            met[read.ravel()] = True
-            new = np.flatnonzero(met & ~before)
-            best, scores = np.concatenate([best, new]), np.concatenate([scores, self.vectors[new] @ query])
-            if len(best) >= k:
-                contenders = scores >= np.partition(scores, -k)[-k]
-                best, scores = best[contenders], scores[contenders]
-            leading = np.lexsort((self.ids[best], -scores))[:k]
-            best, scores = best[leading], scores[leading]
-            if len(best) == k and self.vectors[read[:, -1], dimensions] @ query[dimensions] < scores[-1]:
-                break
-        return self.ids[best], scores, depth
+        leaders, depths = Leaders(len(queries), k, queries.dtype), np.zeros(len(queries), int)
+        searching, met, depth = np.arange(len(queries)), np.zeros(len(self.ids), bool), 0
+        while len(searching) and not met.all():
+            deeper = min(max(2 * depth, k), len(met))
+            read = self._read(queries[searching], slice(depth, deeper))
+            new = read[~met[read]]
+            ids, vectors = self.ids[new], self.vectors[new].T
+            for part in np.array_split(searching, len(searching) * len(new) // SCORES_AT_ONCE + 1):
+                scores = queries[part] @ vectors
+                scores[own_ids[part, None] == ids] = -np.inf
+                leaders.admit(part, ids, scores)
+            met[new], depths[searching], depth = True, deeper, deeper
+            searching = searching[self._bounds(queries[searching], depth) >= leaders.scores[searching, -1]]
+        return leaders, depths
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
@@ -71,16 +104,14 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if len(block) and len(shard):
-        queries, vectors = _matrices(block, shard)
-        lists = SortedLists(shard["vec_id"].to_numpy(), vectors)
-        for query_id, query in zip(block["vec_id"].to_pylist(), queries, strict=True):
-            ids, scores, _ = lists.search(query, k, query_id)
-            found["query_id"] += [query_id] * len(ids)
-            found["vec_id"] += ids.tolist()
-            found["score"] += [min(max(int(score), LONG.min), LONG.max) for score in scores]
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
+    if not len(block) or not len(shard):
+        return FOUND.empty_table()
+    queries, vectors = _matrices(block, shard)
+    query_ids = block["vec_id"].to_numpy()
+    leaders, _ = SortedLists(shard["vec_id"].to_numpy(), vectors).search(queries, min(k, len(shard)), query_ids)
+    filled = leaders.scores > -np.inf
+    scores = np.clip(leaders.scores[filled], LONG.min, LONG.max).astype(np.int64)
+    return pa.table([np.repeat(query_ids, filled.sum(axis=1)), leaders.ids[filled], scores], schema=FOUND)
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -111,6 +142,8 @@ def top_k_inner_product(
     padded with zeros, and a score beyond 64 bits as the nearest long. Repeated candidate rows each hold a rank, and
     query rows with one id share one ranking.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
     queries, candidates = _stored(queries), _stored(candidates)
     spark, shards = queries.sparkSession, max(ceil(candidates.count() / shard_rows), 1)
     # Every block gets a copy of all candidates, so blocks are as few as their size and busy cores allow.

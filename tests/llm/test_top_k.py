@@ -43,11 +43,23 @@ def test_results_equal_exhaustive_search(spark, dimensions, spread, shard_rows):
 def test_search_stops_long_before_the_lists_end():
     vectors = np.random.default_rng(13).integers(-1000, 1000, (50_000, 3)).astype(float)
     query = np.array([3.0, -2.0, 0.0])
-    ids, _, depth = SortedLists(np.arange(50_000), vectors).search(query, 5, own_id=-1)
-    assert ids.tolist() == np.argsort(-(vectors @ query), kind="stable")[:5].tolist()
+    leaders, (depth,) = SortedLists(np.arange(50_000), vectors).search(query[None], 5, own_ids=np.array([-1]))
+    assert leaders.ids[0].tolist() == np.argsort(-(vectors @ query), kind="stable")[:5].tolist()
     assert depth < 1000
 
 
+def test_each_query_of_a_block_stops_by_its_own_bound():
+    random = np.random.default_rng(19)
+    vectors = random.integers(-1000, 1000, (30_000, 4)).astype(float)
+    vectors[::3] = 900
+    queries = np.vstack([[0, 0, -1, 0], [0, 0, 0, 0], vectors[2:200]])
+    leaders, depths = SortedLists(np.arange(30_000), vectors).search(queries, 5, own_ids=np.arange(200))
+    scores = queries @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert leaders.ids.tolist() == np.argsort(-scores, kind="stable")[:, :5].tolist()
+    assert depths[0] < 100 < np.median(depths) < depths[1]
+
+
 def test_large_components_multiply_exactly(spark):
     rows = [(0, [2**30 + 1, 1]), (1, [2**30 + 1, 2]), (2, [2**30 + 1, 3]), (3, [2**62, 0])]
     table = local_table(spark, rows, VECTORS)
