@@ -27,6 +27,8 @@ from ordermart.workspace import scratch_table
 HASH_BITS = 64
 # Each step shifts the rolling hash by this much, so a line has left it after two steps.
 ROLL_BITS = 32
+# The hash has no low point in a run of equal lines, so a cut is forced after this many.
+FORCED_CUT_LINES = 8
 CHUNK = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.int64())])
 CHUNKS = "array<struct<start: int, end: int, digest: bigint>>"
 SUSPECT_BYTES = f"key {DOCUMENT_KEY}, start int, end int, heat bigint, content binary"
@@ -48,7 +50,9 @@ def chunk_ranges(text: bytes) -> list[tuple[int, int]]:
     if len(lines) < 2:
         return []
     cuts = [at + 1 for at in range(1, len(lines) - 2) if rolled[at - 1] > rolled[at] < rolled[at + 1]]
-    return [(lines[first][0], lines[beyond - 1][1]) for first, beyond in pairwise([0, *cuts, len(lines)])]
+    stretches = pairwise([0, *cuts, len(lines)])
+    starts = [at for first, beyond in stretches for at in range(first, beyond - 1, FORCED_CUT_LINES)]
+    return [(lines[first][0], lines[beyond - 1][1]) for first, beyond in pairwise([*starts, len(lines)])]
 
 
 def _digest_chunks(texts: pa.Array, digest_bits: int) -> pa.Array:

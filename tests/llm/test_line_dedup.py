@@ -62,6 +62,13 @@ def test_first_of_many_copies_stays_and_single_lines_are_left_alone(spark):
     assert rows_of(cleaned.where("text <> ''"), "doc_id", "text") == [rows[0], *rows[-3:]]
 
 
+def test_long_run_of_one_line_shrinks_to_a_few(spark):
+    text = "\n".join(["opening", *["buy now"] * 1000, "closing"])
+    ((_, cleaned, _, removed_lines),) = rows_of(remove_repeated_chunks(documents(spark, [(1, text)])), *RESULT)
+    assert cleaned.split("\n") == ["opening", *["buy now"] * (1000 - removed_lines), "closing"]
+    assert 970 < removed_lines < 1000
+
+
 def test_sample_is_cleaned_with_one_shuffle_of_its_texts(spark, sample_dir):
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         cleaned = deduplicated_lines(spark, sample_dir)
