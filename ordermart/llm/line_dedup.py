@@ -3,12 +3,14 @@
 Texts are cut into chunks by content. A rolling hash runs over the hashes of the lines, and a chunk ends where that
 hash is lower than at both neighbouring lines. A cut therefore depends only on the few lines around it, so the inside
 of a passage is cut alike wherever it stands. Chunks have at least two lines, and three on average. The lines at
-either end of a passage may share a chunk with their surroundings, and then stay.
+either end of a passage may share a chunk with their surroundings, and a short passage may fill no chunk at all. So
+every two successive lines are compared as well, which finds all lines of a passage wherever the cuts fall.
 
-Only digests are counted over the whole corpus. The bytes of a chunk travel only if its digest repeats, and it is
-removed only if they equal those of an earlier chunk. The texts are shuffled once, for both of these steps.
+Only digests are counted over the whole corpus. The bytes of a chunk or pair travel only if its digest repeats, and it
+is removed only if they equal those of an earlier one. The texts are shuffled once, for both of these steps.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -29,17 +31,16 @@ HASH_BITS = 64
 ROLL_BITS = 32
 # The hash has no low point in a run of equal lines, so a cut is forced after this many.
 FORCED_CUT_LINES = 8
-CHUNK = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.int64())])
-CHUNKS = "array<struct<start: int, end: int, digest: bigint>>"
-SUSPECT_BYTES = f"key {DOCUMENT_KEY}, start int, end int, heat bigint, content binary"
+# A span is a chunk or a pair of lines: its byte range, and the chunks in which it starts and ends.
+SPAN_FIELDS = ("start", "end", "first_chunk", "last_chunk")
+SPAN = pa.struct([*((name, pa.int32()) for name in SPAN_FIELDS), ("digest", pa.int64())])
+SPANS = "array<struct<start: int, end: int, first_chunk: int, last_chunk: int, digest: bigint>>"
+SUSPECT_BYTES = f"key {DOCUMENT_KEY}, start int, end int, first_chunk int, last_chunk int, heat bigint, content binary"
 CLEANED = "struct<text: string, removed_chunks: bigint, removed_lines: bigint>"
 
 
-def chunk_ranges(text: bytes) -> list[tuple[int, int]]:
-    """The byte range of each chunk, from the start of its first line to the end of its last.
-
-    Blank lines take no part in choosing the cuts. A text with fewer than two other lines has no chunk.
-    """
+def _rolled_lines(text: bytes) -> tuple[list[tuple[int, int]], list[int]]:
+    """The byte range of each line that is not blank, and the rolling hash at each of them."""
     lines, rolled, position, state = [], [], 0, 0
     for line in text.split(b"\n"):
         if line.strip():
@@ -47,6 +48,10 @@ def chunk_ranges(text: bytes) -> list[tuple[int, int]]:
             lines.append((position, position + len(line)))
             rolled.append(state)
         position += len(line) + 1
+    return lines, rolled
+
+
+def _chunks(lines: list[tuple[int, int]], rolled: list[int]) -> list[tuple[int, int]]:
     if len(lines) < 2:
         return []
     cuts = [at + 1 for at in range(1, len(lines) - 2) if rolled[at - 1] > rolled[at] < rolled[at + 1]]
@@ -55,25 +60,40 @@ def chunk_ranges(text: bytes) -> list[tuple[int, int]]:
     return [(lines[first][0], lines[beyond - 1][1]) for first, beyond in pairwise([*starts, len(lines)])]
 
 
-def _digest_chunks(texts: pa.Array, digest_bits: int) -> pa.Array:
-    def chunks(text: bytes) -> list[tuple[int, int, int]]:
-        return [(a, b, xxh64_intdigest(text[a:b]) >> (HASH_BITS - digest_bits)) for a, b in chunk_ranges(text)]
+def chunk_ranges(text: bytes) -> list[tuple[int, int]]:
+    """The byte range of each chunk, from the start of its first line to the end of its last.
 
-    return pa.array([chunks(text or b"") for text in texts.to_pylist()], pa.list_(CHUNK))
+    Blank lines take no part in choosing the cuts. A text with fewer than two other lines has no chunk.
+    """
+    return _chunks(*_rolled_lines(text))
+
+
+def _digest_spans(texts: pa.Array, digest_bits: int) -> pa.Array:
+    def spans(text: bytes) -> list[tuple[int, ...]]:
+        lines, rolled = _rolled_lines(text)
+        chunks = _chunks(lines, rolled)
+        pairs = ((start, end) for (start, _), (_, end) in pairwise(lines))
+        cuts, shift = [start for start, _ in chunks[1:]], HASH_BITS - digest_bits
+        return [
+            (a, b, bisect_right(cuts, a), bisect_left(cuts, b), xxh64_intdigest(text[a:b]) >> shift)
+            for a, b in sorted({*chunks, *pairs})
+        ]
+
+    return pa.array([spans(text or b"") for text in texts.to_pylist()], pa.list_(SPAN))
 
 
 def _suspects(docs: DataFrame, digest_bits: int) -> DataFrame:
-    """``key`` and ``suspects``: a document's chunks whose digest occurs more than once, each with a ``heat``.
+    """``key`` and ``suspects``: a document's spans whose digest occurs more than once, each with a ``heat``.
 
     The n occurrences of a digest are dealt to the square root of n heats.
     """
-    digested = batch_function(partial(_digest_chunks, digest_bits=digest_bits), CHUNKS)(F.col("text").cast("binary"))
-    # The key comes first. Beside the generator it would hash the whole text again for every chunk.
-    chunks = scratch_table(docs.select(document_key().alias("key"), "text").select("key", F.inline(digested)))
-    repeated = scratch_table(chunks.groupBy("digest").count().where("count > 1"))
-    counted = salted_join(chunks, repeated, ["digest"], ["key", "start"]).where("count IS NOT NULL")
+    digested = batch_function(partial(_digest_spans, digest_bits=digest_bits), SPANS)(F.col("text").cast("binary"))
+    # The key comes first. Beside the generator it would hash the whole text again for every span.
+    spans = scratch_table(docs.select(document_key().alias("key"), "text").select("key", F.inline(digested)))
+    repeated = scratch_table(spans.groupBy("digest").count().where("count > 1"))
+    counted = salted_join(spans, repeated, ["digest"], ["key", "start"]).where("count IS NOT NULL")
     heat = F.pmod(F.xxhash64("key", "start"), F.ceil(F.sqrt("count")))
-    suspects = F.collect_set(F.struct("start", "end", heat.alias("heat")))
+    suspects = F.collect_set(F.struct(*SPAN_FIELDS, heat.alias("heat")))
     return scratch_table(counted.groupBy("key").agg(suspects.alias("suspects")))
 
 
@@ -87,26 +107,29 @@ def _suspect_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
         ranges = zip(owners.to_pylist(), *(suspects.field(name).to_pylist() for name in ("start", "end")), strict=True)
         content = pa.array([texts[row][a:b] for row, a, b in ranges], pa.binary())
-        fields = {name: suspects.field(name) for name in ("start", "end", "heat")}
+        fields = {name: suspects.field(name) for name in (*SPAN_FIELDS, "heat")}
         yield pa.record_batch({"key": batch["key"].take(owners), **fields, "content": content})
 
 
-def _removals(chunks: DataFrame) -> DataFrame:
-    """``key`` and ``removals``: the ranges of a document whose bytes equal those of an earlier chunk.
+def _removals(spans: DataFrame) -> DataFrame:
+    """``key`` and ``removals``: the spans of a document whose bytes equal those of an earlier span, in order.
 
     The earliest occurrence wins a heat and then a final among the heats' winners, so no task meets all occurrences of
-    a very common chunk. Those that lose their heat drop their bytes and pass the final in groups of their own.
+    a very common span. Those that lose their heat drop their bytes and pass the final in groups of their own.
     """
     place = F.struct("key", "start")
-    heats = chunks.withColumn("lost", F.rank().over(Window.partitionBy("content", "heat").orderBy(place)) > 1)
+    heats = spans.withColumn("lost", F.rank().over(Window.partitionBy("content", "heat").orderBy(place)) > 1)
     finalists = heats.withColumns({"content": F.expr("IF(lost, NULL, content)"), "aside": F.when(F.col("lost"), place)})
     beaten = F.rank().over(Window.partitionBy("content", "aside").orderBy(place)) > 1
     repeats = finalists.withColumn("beaten", beaten).where("lost OR beaten")
-    return repeats.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removals"))
+    return repeats.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*SPAN_FIELDS))).alias("removals"))
 
 
 def _cut(text: Column, removals: Column) -> Column:
-    """A struct of the text without the lines in these byte ranges, and of how much that takes away."""
+    """A struct of the text without the lines in these spans, and of how much that takes away.
+
+    Spans overlap. A removed chunk comes with all its pairs, so only the gaps between successive spans stay.
+    """
 
     def line_count(lines: Column) -> Column:
         return F.size(F.split(lines, "\n")).cast("long")
@@ -120,19 +143,22 @@ def _cut(text: Column, removals: Column) -> Column:
     def cleaned(kept: Column) -> Column:
         rest = F.array_join(kept, "\n")
         lost = line_count(text) - F.when(F.size(kept) > 0, line_count(rest)).otherwise(0)
-        return F.struct(rest, F.size(removals), lost).cast(CLEANED)
+        chunks = F.array_union(removals["first_chunk"], removals["last_chunk"])
+        return F.struct(rest, F.size(chunks), lost).cast(CLEANED)
 
     shortened = let(F.array_compact(let(text.cast("binary"), stretches).cast("array<string>")), cleaned)
     return F.when(removals.isNull(), F.struct(text, F.lit(0), F.lit(0)).cast(CLEANED)).otherwise(shortened)
 
 
 def remove_repeated_chunks(docs: DataFrame, digest_bits: int = 63) -> DataFrame:
-    """Remove from ``text`` every chunk that an earlier one equals, and add ``removed_chunks`` and ``removed_lines``.
+    """Remove from ``text`` every passage of two or more lines that an earlier one equals; blank lines do not count.
+
+    Adds ``removed_lines``, and ``removed_chunks``: the chunks that lose some or all of their lines.
 
     Earlier means in a document with a smaller ``doc_id`` (null is last), or further up in the same one. All other
     lines stay as they are, and so do null, empty and one-line texts. A copy of a text of several lines is left
     without words. Rows with the same id and text are one document, and all get its result. Different texts under one
-    id are ordered by their hash. ``digest_bits`` changes only how many chunks are compared in vain.
+    id are ordered by their hash. ``digest_bits`` changes only how many spans are compared in vain.
     """
     key, listed = private_name(), private_name()
     keyed = docs.withColumn(key, document_key())
@@ -144,5 +170,5 @@ def remove_repeated_chunks(docs: DataFrame, digest_bits: int = 63) -> DataFrame:
     suspected = with_lists(_suspects(docs, digest_bits))
     names = {key: "key", "text": "text", listed: "suspects"}
     suspected = suspected.toDF(*(names.get(name, f"other_{at}") for at, name in enumerate(suspected.columns)))
-    chunks = suspected.mapInArrow(_suspect_bytes, SUSPECT_BYTES)
-    return with_fields(with_lists(_removals(chunks)), _cut(F.col("text"), F.col(listed))).drop(key, listed)
+    spans = suspected.mapInArrow(_suspect_bytes, SUSPECT_BYTES)
+    return with_fields(with_lists(_removals(spans)), _cut(F.col("text"), F.col(listed))).drop(key, listed)

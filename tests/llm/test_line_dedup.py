@@ -1,5 +1,6 @@
 """Chunking and removal of repeated lines, against one pass over the corpus in plain Python."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -20,12 +21,14 @@ def chunks(text):
 def one_pass(rows):
     seen, results = set(), {}
     for doc_id, text in in_order(set(rows)):
-        content, gone, removed = (text or "").encode(), set(), 0
-        for start, end in chunk_ranges(content):
-            if content[start:end] in seen:
-                gone.update(range(content.count(b"\n", 0, start), content.count(b"\n", 0, end) + 1))
-                removed += 1
-            seen.add(content[start:end])
+        content, gone = (text or "").encode(), set()
+        lines = content.split(b"\n")
+        chunked = [(content.count(b"\n", 0, a), content.count(b"\n", 0, b)) for a, b in chunk_ranges(content)]
+        for first, last in sorted({*chunked, *pairwise(at for at, line in enumerate(lines) if line.strip())}):
+            if (passage := tuple(lines[first : last + 1])) in seen:
+                gone.update(range(first, last + 1))
+            seen.add(passage)
+        removed = sum(not gone.isdisjoint(range(first, last + 1)) for first, last in chunked)
         rest = text and "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
         results[doc_id, text] = (doc_id, rest, removed, len(gone))
     return in_order(results[row] for row in rows)
@@ -56,6 +59,19 @@ def test_removal_equals_one_pass_even_where_digests_collide(spark, digest_bits):
     assert sum(row[2] for row in cleaned) > 500
 
 
+def test_passages_go_whole_whatever_their_length_and_surroundings(spark):
+    random, rows, expected = Random(12), [], []
+    for lines in (2, 3, 4, 5, 20):
+        passage = paragraphs(random, lines)
+        for copy in range(12):
+            before, after = ([paragraphs(random, 1) for _ in range(size)] for size in (copy % 4, copy % 3))
+            text = "\n".join([*before, passage, *after])
+            expected.append((len(rows), "\n".join(before + after), lines) if copy else (len(rows), text, 0))
+            rows.append((len(rows), text))
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    assert rows_of(cleaned, "doc_id", "text", "removed_lines") == expected
+
+
 def test_first_of_many_copies_stays_and_single_lines_are_left_alone(spark):
     rows = [*((at, "same\nfooter") for at in range(3000)), (3000, "same"), (3001, "same"), (3002, "same\nother")]
     cleaned = remove_repeated_chunks(documents(spark, rows))
