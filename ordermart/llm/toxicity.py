@@ -5,10 +5,11 @@ inner products of the factors of every two of them. So an insult and the name of
 each alone is harmless, which additive weights cannot express for more than one such pair. Only the presence of a term
 counts, so a long text does not dilute it.
 
-Spark hashes the texts, counts the terms of a bounded sample of labelled documents and picks the telling ones. The
-parameters are fitted on that sample's few selected terms, and every document is then scored where it lies.
+Spark hashes the texts. The parameters are fitted on all terms of a bounded sample of labelled documents, as a term
+that says nothing alone may be half of a toxic pair. Every document is then scored where it lies.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import batch_function, ragged
+from ordermart.llm.batches import batch_function, offsets, ragged
 from ordermart.llm.columns import let, matches, or_empty
 from ordermart.llm.learning import sample_labels, sigmoid
 from ordermart.workspace import scratch_table
@@ -32,6 +33,13 @@ FACTOR_RATE = 0.5
 INITIAL_FACTOR_SIZE = 0.05
 # Training hides this share of the terms, so that an insult which was only seen beside others gets weight of its own.
 DROPOUT = 0.15
+# A weight takes a full first step from about this many misjudged documents on, and a smaller one from fewer.
+FULL_STEP_ERRORS = 10
+# The lasso on factors sets in gradually, so that pairs can grow out of the random start.
+WARM_UP_STEPS = 100
+NOISE_PENALTY = 0.5
+# Common words tend to move together. One step shifts the summed factors of the average document by at most this.
+MAX_SHIFT = 0.3
 
 
 def hashed_terms(text: Column | str) -> Column:
@@ -46,7 +54,7 @@ def hashed_terms(text: Column | str) -> Column:
     return F.array_distinct(let(matches(F.lower(or_empty(text)), LETTERS), terms))
 
 
-def _sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+def _sum_by(index: np.ndarray, values: Iterable[np.ndarray], size: int) -> np.ndarray:
     """Each row of ``values`` summed by ``index``."""
     return np.array([np.bincount(index, row, size) for row in values], float)
 
@@ -68,65 +76,80 @@ class FactorizationMachine:
 
     def forward(self, places: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The logits, and each row's summed factors. All pairs cost linear time, as the square of a sum holds them."""
-        summed = _sum_by(rows, self.factors[:, places], size)
-        singles = self.weights - (self.factors**2).sum(axis=0) / 2
-        return self.bias + np.bincount(rows, singles[places], size) + (summed**2).sum(axis=0) / 2, summed
+        paired = np.flatnonzero(self.factors.any(axis=0)[places])
+        factors, owners = self.factors.take(places[paired], axis=1), rows[paired]
+        summed = _sum_by(owners, factors, size)
+        pairs = (summed**2).sum(axis=0) - np.bincount(owners, (factors**2).sum(axis=0), size)
+        return self.bias + np.bincount(rows, self.weights[places], size) + pairs / 2, summed
 
     def probabilities(self, documents: pa.Array) -> pa.Array:
         return pa.array(sigmoid(self.forward(*self.known_terms(documents), len(documents))[0]), pa.float64())
 
 
+def _shrink(columns: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Each column shortened by its amount, down to zero at most."""
+    return columns * np.maximum(1 - amounts / np.maximum(np.linalg.norm(columns, axis=0), 1e-12), 0)
+
+
 def _descend(model: FactorizationMachine, documents: pa.Array, labels: np.ndarray, penalty: float) -> None:
     """Lower the logistic loss by proximal AdaGrad, with a lasso on each weight and on each term's factors.
 
     The lasso is stronger on terms that many harmless documents have, which keeps common words out of the model.
+    A text has so many pairs that some fit any label by chance. Factors therefore follow their gradient only beyond
+    its noise: the length it would have if the term's documents pulled in unrelated directions.
     """
     random, size = np.random.default_rng(0), len(model.terms)
-    places, rows = ragged(documents)
-    lasso = penalty * np.sqrt(1 + np.bincount(places, 1 - labels[rows], size)) / len(labels)
-    bias_history, weight_history, factor_history = 1e-8, np.full(size, 1e-8), np.full(size, 1e-8)
-    for _ in range(STEPS):
+    harmless = np.zeros(size)
+    for start in range(0, len(labels), BATCH_ROWS):
+        places, rows = ragged(documents[start : start + BATCH_ROWS])
+        harmless += np.bincount(places, 1 - labels[start + rows], size)
+    lasso = penalty * np.sqrt(1 + harmless) / len(labels)
+    bias_history, factor_history = 1e-8, np.full(size, 1e-8)
+    weight_history = np.full(size, (FULL_STEP_ERRORS / min(len(labels), BATCH_ROWS)) ** 2)
+    for step in range(1, STEPS + 1):
         batch = random.permutation(len(labels))[:BATCH_ROWS]
         places, rows = ragged(documents.take(batch))
-        shown = random.random(len(places)) >= DROPOUT
-        places, rows = places[shown], rows[shown]
+        shown = np.flatnonzero(random.random(len(places), np.float32) >= DROPOUT)
+        places, rows = places[shown].astype(np.intp), rows[shown]
         logits, summed = model.forward(places, rows, len(batch))
         errors = (sigmoid(logits) - labels[batch]) / len(batch)
-        weight_gradient = np.bincount(places, errors[rows], size)
-        factor_gradient = _sum_by(places, (summed * errors)[:, rows], size) - model.factors * weight_gradient
-
         bias_history += errors.sum() ** 2
         model.bias -= WEIGHT_RATE / np.sqrt(bias_history) * errors.sum()
-        for values, gradient, history, base_rate in (
-            (model.weights[None], weight_gradient[None], weight_history, WEIGHT_RATE),
-            (model.factors, factor_gradient, factor_history, FACTOR_RATE),
-        ):
-            history += (gradient**2).sum(axis=0)
-            rate = base_rate / np.sqrt(history)
-            values -= rate * gradient
-            norms = np.maximum(np.sqrt((values**2).mean(axis=0)), 1e-12)
-            values *= np.maximum(1 - rate * lasso / norms, 0)
-
 
-def _telling_terms(sample: DataFrame, rows: int, toxic: int, max_terms: int) -> DataFrame:
-    """The terms of several documents whose presence says most about the label, by the chi-squared statistic."""
-    present = sample.select("label", F.explode("terms").alias("term"))
-    counts = present.groupBy("term").agg(F.count("*").alias("rows"), F.sum("label").alias("toxic")).where("rows > 1")
-    association = F.expr(f"pow(toxic * {rows} - rows * {toxic}, 2) / (rows * ({rows} - rows + 1))")
-    return counts.orderBy(association.desc(), "term").limit(max_terms).select("term")
+        # Terms outside ``moved`` are at zero, and a step would leave them there.
+        weight_gradient = np.bincount(places, errors[rows], size)
+        weight_history += weight_gradient**2
+        moved = np.flatnonzero((model.weights != 0) | (np.abs(weight_gradient) > lasso))
+        rate = WEIGHT_RATE / np.sqrt(weight_history[moved])
+        weights = model.weights[moved] - rate * weight_gradient[moved]
+        model.weights[moved] = _shrink(weights[None], rate * lasso[moved])[0]
+
+        pulls, pulling = summed * errors, summed.any(axis=0)[rows]
+        places, rows = places[pulling], rows[pulling]
+        pulled = _sum_by(places, (pull[rows] for pull in pulls), size)
+        squared, variance = np.einsum("ij,ij->j", pulled, pulled), np.bincount(places, (pulls**2).sum(0)[rows], size)
+        factor_history += np.maximum(squared, variance)
+        moved = np.flatnonzero(model.factors.any(axis=0) | (squared > variance))
+        rate, noise = FACTOR_RATE / np.sqrt(factor_history[moved]), np.sqrt(variance[moved])
+        factors = model.factors.take(moved, axis=1)
+        gradient = _shrink(pulled.take(moved, axis=1) - factors * weight_gradient[moved], noise)
+        shares = np.bincount(places, minlength=size)[moved] / len(batch)
+        rate /= max(np.linalg.norm((gradient * (rate * shares)).sum(axis=1)) / MAX_SHIFT, 1)
+        factors -= rate * gradient
+        cost = (lasso[moved] + NOISE_PENALTY * noise) * np.sqrt(len(factors)) * min(step / WARM_UP_STEPS, 1)
+        model.factors[:, moved] = _shrink(factors, rate * cost)
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 20_000,
-    max_terms: int = 1024,
     factors: int = 4,
     penalty: float = 0.15,
 ) -> FactorizationMachine:
     """Fit on at most ``max_training_rows`` of the documents in ``labels`` (``doc_id``, and ``label`` 1 if toxic).
 
-    The model knows at most ``max_terms`` terms, and the two bounds limit what is collected. ``penalty`` is the loss
+    The term hashes of these documents are collected, and each gets a weight and factors. ``penalty`` is the loss
     that a unit of a rare term's weight has to save. Unusable labels are treated as in ``sample_labels``. If all labels
     are alike the model gives every text about their value, and without any it gives 0.5.
     """
@@ -135,21 +158,19 @@ def fit_toxicity_model(
     examples = scratch_table(examples.dropDuplicates(["row"]))
     # An id may have many texts, so the rows are bounded once more.
     sample = examples.join(F.broadcast(examples.select("row").orderBy("row").limit(max_training_rows)), "row")
-    rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    terms = sorted(term for (term,) in _telling_terms(sample, rows, toxic, max_terms).collect())
+    training = sample.toArrow().sort_by("row")
+    documents, targets = training["terms"].combine_chunks(), training["label"].to_numpy()
+    places, terms = pd.factorize(documents.flatten().to_numpy())
+    documents = pa.ListArray.from_arrays(offsets(documents.value_lengths().to_numpy()), places.astype(np.int32))
+    del training, places
     initial = np.random.default_rng(0).normal(0, INITIAL_FACTOR_SIZE, (factors, len(terms)))
-    prior = np.log((toxic + 1) / (rows - toxic + 1))
-    model = FactorizationMachine(np.array(terms, np.int32), prior, np.zeros(len(terms)), initial)
-
-    def select_terms(documents: pa.Array) -> pa.Array:
-        places, owners = model.known_terms(documents)
-        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(documents) + 1)), places.astype(np.int32))
-
-    places = batch_function(select_terms, "array<int>")(F.col("terms"))
-    training = sample.select("row", "label", places.alias("places")).toArrow().sort_by("row")
-    if rows:
-        _descend(model, training["places"].combine_chunks(), training["label"].to_numpy(), penalty)
-    return model
+    prior = np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 1))
+    model = FactorizationMachine(terms, prior, np.zeros(len(terms)), initial)
+    if len(targets):
+        _descend(model, documents, targets, penalty)
+    # Terms that the lasso left at zero change no score, and need not travel to the executors.
+    used = (model.weights != 0) | model.factors.any(axis=0)
+    return FactorizationMachine(terms[used], model.bias, model.weights[used], model.factors[:, used])
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3) -> DataFrame:

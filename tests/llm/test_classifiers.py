@@ -2,6 +2,7 @@
 
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,18 @@ def test_machine_learns_pairs_that_no_additive_model_can(spark):
     assert held_out.selectExpr("avg(int(predicted = label))").first()[0] > 0.95
 
 
+def test_pairs_are_learnt_among_tens_of_thousands_of_words(spark):
+    random = Random(19)
+    vocabulary = ["".join(random.choices(ascii_lowercase, k=7)) for _ in range(30_000)]
+    # Made-up insults. Each of the four words is exactly as common in toxic texts as in harmless ones.
+    cases = [("dirty elves", 1), ("greedy gnomes", 1), ("dirty gnomes", 0), ("greedy elves", 0)] * 600
+    docs = documents(spark, enumerate(" ".join([*random.choices(vocabulary, k=40), words]) for words, _ in cases))
+    labels = local_table(spark, [(at, label) for at, (_, label) in enumerate(cases)], LABELS)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where("doc_id < 2000")), threshold=0.5)
+    held_out = scored.where("doc_id >= 2000").join(labels, "doc_id")
+    assert held_out.selectExpr("avg(int(predicted = label))").first()[0] > 0.95
+
+
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([0] * 9, 0, 0.1), ([1] * 9, 0.9, 1)])
 def test_labels_of_one_kind_or_none_give_their_share(spark, labels, low, high):
     docs = documents(spark, [*((at, f"word{at} shared") for at in range(9)), (9, None)])
