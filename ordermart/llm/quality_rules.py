@@ -11,9 +11,9 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from math import log
 from string import punctuation, whitespace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +58,13 @@ class NgramModel:
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of the text's n-grams, in nats; 0 if it has none."""
-        # One literal that Spark folds into an array, in place of an expression per bucket.
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<long>")
+        # Numbers of one width in a binary literal: Spark would box and ship each element of an array on its own.
+        width = max(len(str(extreme(self.log_ratios))) for extreme in (min, max))
+        table = F.lit("".join(str(ratio).zfill(width) for ratio in self.log_ratios).encode())
 
         def add(total: Column, ngram: Column) -> Column:
-            return total + table[F.pmod(ngram, F.lit(len(self.log_ratios)))]
+            start = F.pmod(ngram, F.lit(len(self.log_ratios))).cast("int") * width + 1
+            return total + F.substring(table, start, width).cast("string").cast("long")
 
         def mean(ngrams: Column) -> Column:
             return F.aggregate(ngrams, F.lit(0).cast("long"), add) / F.greatest(F.size(ngrams), F.lit(1))
@@ -70,7 +72,7 @@ class NgramModel:
         return let(_ngram_hashes(text), mean) / PARTS_PER_NAT
 
 
-def fit_ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, smoothing: float = 2.0) -> NgramModel:
+def fit_ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 20, smoothing: float = 2.0) -> NgramModel:
     """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted``.
 
     The raw counts are scaled to the size of the trusted text before ``smoothing`` is added to both. A bucket with
@@ -79,13 +81,13 @@ def fit_ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15,
     """
     ids = trusted.select("doc_id", F.lit(True)).dropna().distinct()
     ngrams = _ngram_rows(look_up(docs.select("doc_id", "text"), F.col("doc_id"), ids, "trusted", F.xxhash64("text")))
-    counts = ngrams.groupBy(F.pmod("ngram", F.lit(buckets))).agg(F.count("trusted"), F.count("*")).collect()
-    trusted_share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
-    log_ratios = [0] * buckets
-    for bucket, in_trusted, in_raw in counts:
-        ratio = (in_trusted + smoothing) / (in_raw * trusted_share + smoothing)
-        log_ratios[bucket] = round(PARTS_PER_NAT * log(ratio))
-    return NgramModel(tuple(log_ratios))
+    counts = ngrams.groupBy(F.pmod("ngram", F.lit(buckets))).agg(F.count("trusted"), F.count("*")).toArrow()
+    bucket, in_trusted, in_raw = (column.to_numpy() for column in counts.columns)
+    trusted_share = in_trusted.sum() / max(in_raw.sum(), 1)
+    ratios = (in_trusted + smoothing) / (in_raw * trusted_share + smoothing)
+    log_ratios = np.zeros(buckets, np.int64)
+    log_ratios[bucket] = np.rint(PARTS_PER_NAT * np.log(ratios))
+    return NgramModel(tuple(log_ratios.tolist()))
 
 
 def _duplicate_lines(text: Column) -> Column:

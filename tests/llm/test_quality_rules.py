@@ -63,6 +63,16 @@ def test_ratio_rejects_junk_of_any_length_and_keeps_untrusted_prose(spark):
     assert rows_of(judged.where("NOT kept"), "doc_id", "base_failed") == [(at, False) for at in range(100, 106)]
 
 
+def test_junk_of_rare_ngrams_stands_out_in_a_large_vocabulary(spark):
+    random = Random(4)
+    clean = [prose(random, 1000) for _ in range(300)]
+    # Made-up junk: each of its n-grams occurs twice, and never in trusted text.
+    junk = [" ".join(f"junk{text}x{word}" for word in range(40)) for text in range(10)] * 2
+    docs = documents(spark, enumerate(clean + junk))
+    judged = apply_quality_rules(docs, fit_ngram_model(docs, docs.where("doc_id < 250")))
+    assert rows_of(judged.where("NOT kept"), "doc_id", "base_failed") == [(at, False) for at in range(300, 320)]
+
+
 def test_verdicts_on_the_sample_follow_its_labels(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir)
     texts = rows_of(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
