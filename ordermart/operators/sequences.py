@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.parsing import computed_once
 from ordermart.operators.skew import PIECES_PER_TASK, KeyLoad, measure_load
 from ordermart.workspace import checkpoint
 
@@ -135,14 +136,15 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], loa
         fenced = keyed.join(F.broadcast(fences), "_key", "left")
     else:
         fenced = rows.withColumns({"_fences": fences.select("_fences").scalar(), "_hot_key": F.lit(0)})
-    sliced = fenced.withColumn("_slice", F.lit(0))
+    searched = fenced.withColumn("_passed", F.lit(0))
     # A binary search, unrolled into projections so that it stays inside generated code.
     for bit in reversed(range(max_fences.bit_length())):
         step = 1 << bit
-        sliced = sliced.withColumn(
-            "_slice", F.expr(f"IF(get(_fences, _slice + {step - 1}) <= {place}, _slice + {step}, _slice)")
+        searched = searched.withColumn(
+            "_passed", F.expr(f"IF(get(_fences, _passed + {step - 1}) <= {place}, _passed + {step}, _passed)")
         )
-    return sliced.drop("_key", "_fences")
+    # Spark traces a join key back through projections, and would write the search out in full, tripled by each step.
+    return computed_once(searched.drop("_key", "_fences"), _slice=F.col("_passed")).drop("_passed")
 
 
 @dataclass(frozen=True)

@@ -70,6 +70,22 @@ def test_chained_steps_see_only_the_remaining_rows(skewed):
     assert actual.orderBy("id").collect() == expected.orderBy("id").collect()
 
 
+@pytest.fixture
+def many_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2000)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_thousands_of_slices_are_planned_in_little_memory(skewed, keys, many_partitions):
+    actual = Sequences.of(skewed, keys, ["at", "id"]).annotate(place=sequences.position()).rows
+    group = "PARTITION BY key" if keys else ""
+    expected = skewed.selectExpr("*", f"bigint(row_number() OVER ({group} ORDER BY at, id)) AS place")
+    assert actual.orderBy("id").collect() == expected.orderBy("id").collect()
+
+
 def test_even_keys_are_left_whole(skewed):
     assert not measure_load(skewed, ["id"]).hot
     assert not Sequences.of(skewed, ["id"], ["at"]).sliced
