@@ -9,43 +9,60 @@ from ordermart.functions.temporal import lag_days
 from ordermart.operators.latest import latest_events, latest_state
 from ordermart.operators.parsing import readable_events, typed_events
 from ordermart.operators.sequences import Sequences, maximum, position, size
+from ordermart.operators.skew import key_bucket
 from ordermart.schema import EVENT_COLUMNS, ORDER_DAY, TEXT_COLUMNS
 from ordermart.sources.messages import json_type, with_fields
 from ordermart.window import DEFAULT_LOOKBACK_DAYS
 from ordermart.workspace import checkpoint
 
 _SAMPLE_RESOLUTION = 1_000_000_000
+_TASKS_PER_SPLIT = 8
+
+
+def _in_small_tasks(log: DataFrame) -> DataFrame:
+    """The typed events, dealt out so that a task which sorts them holds only a part of one compressed split.
+
+    Each split is cut on its own, by order. An order's events still combine, and a hot order is never gathered.
+    """
+    splits = max(log.rdd.getNumPartitions(), 1)
+    task = F.spark_partition_id() * _TASKS_PER_SPLIT + key_bucket(["order_id"], _TASKS_PER_SPLIT)
+    return typed_events(log).repartitionById(splits * _TASKS_PER_SPLIT, task)
 
 
 def file_scorecard(log: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Per source file: how many of its events are unreadable, current, superseded or too late for any daily run."""
-    events = typed_events(log).withColumn("lag_days", lag_days())
-    # The files' counts and the order-days' winners come from one scan and share one shuffle.
-    groups = events.groupingSets([("source_file",), ORDER_DAY], "source_file", *ORDER_DAY).agg(
+    events = _in_small_tasks(log).withColumn("lag_days", lag_days())
+    counts = {
+        "events": "count(*)",
+        "readable": "count(lag_days)",
+        "too_late_events": f"count_if(lag_days > {lookback_days})",
+        "first_ingested_at": "min(IF(lag_days IS NULL, NULL, ingested_at))",
+        "last_ingested_at": "max(IF(lag_days IS NULL, NULL, ingested_at))",
+    }
+    # The files' counts and the order-days' winners come from one scan and share their shuffles.
+    groups = events.groupingSets([("source_file",), ORDER_DAY], *ORDER_DAY, "source_file").agg(
         F.expr("grouping(source_file) = 0 AS is_file"),
         latest_state("source_file", where="lag_days IS NOT NULL").alias("winner"),
-        F.struct(
-            F.expr("count(*) AS events"),
-            F.expr("count(lag_days) AS readable"),
-            F.expr(f"count_if(lag_days > {lookback_days}) AS too_late_events"),
-            F.expr("min(IF(lag_days IS NULL, NULL, ingested_at)) AS first_ingested_at"),
-            F.expr("max(IF(lag_days IS NULL, NULL, ingested_at)) AS last_ingested_at"),
-        ).alias("counts"),
+        *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
     )
+    # Plain columns are aggregated by hash, whereas a struct would have all groups sorted again.
     files = (
         groups.where("is_file OR winner IS NOT NULL")
         .groupBy(F.expr("IF(is_file, source_file, winner.source_file) AS file"))
-        .agg(F.expr("max(IF(is_file, counts, NULL)) AS counts"), F.expr("count_if(NOT is_file) AS winning"))
+        .agg(
+            F.expr("count_if(NOT is_file) AS winning"),
+            *(F.expr(f"max(IF(is_file, {name}, NULL)) AS {name}") for name in counts),
+        )
     )
     return files.selectExpr(
         "file AS source_file",
-        "counts.events",
-        "counts.events - counts.readable AS unreadable_events",
+        "events",
+        "events - readable AS unreadable_events",
         "winning AS winning_events",
-        "counts.readable - winning AS superseded_events",
-        "counts.too_late_events",
-        "counts.first_ingested_at",
-        "counts.last_ingested_at",
+        "readable - winning AS superseded_events",
+        "too_late_events",
+        "first_ingested_at",
+        "last_ingested_at",
     )
 
 

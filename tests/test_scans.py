@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.operators.queries import distinct_orders, extract_count, ingestion_cutoff
+from ordermart.reports import quality
 from ordermart.reports.queries import arrival_lateness_profile, source_file_quality
-from tests.rows import physical_plan
+from tests.rows import physical_plan, values
 
 
 @pytest.mark.parametrize("query", [ingestion_cutoff, extract_count])
@@ -19,6 +21,21 @@ def test_log_is_scanned_once(spark, odd_dir, query):
     assert physical_plan(query(spark, odd_dir)).count("ReadSchema") == 1
 
 
+def test_scorecard_sorts_neither_a_whole_split_nor_a_hot_order_in_one_task(spark):
+    # Four splits of 3,000 events from one file. A quarter of all events belong to one order.
+    log = spark.range(0, 12_000, 1, 4).selectExpr(
+        "id AS event_id",
+        "IF(id % 4 = 0, 0, id) AS order_id",
+        "'2026-03-15' AS business_date",
+        "'2026-03-15 10:00:00' AS ingested_at",
+        "'web_1' AS source_file",
+    )
+    scorecard = quality.file_scorecard(log)
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)$", physical_plan(scorecard), re.MULTILINE)[0] == "Exchange"
+    assert max(values(quality._in_small_tasks(log).groupBy(F.spark_partition_id()).count(), "count")) < 1200
+    assert values(scorecard, "events", "winning_events", "superseded_events") == [(12_000, 9001, 2999)]
+
+
 def test_unused_columns_are_not_read(spark, odd_dir):
     assert "ReadSchema: struct<order_id:bigint,status:string,business_date:string>" in physical_plan(
         distinct_orders(spark, odd_dir)
