@@ -28,6 +28,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # Log ratios are whole numbers of these parts, so that a sum does not depend on the order of its terms.
 PARTS_PER_NAT = 10_000
+_PAGE_BITS = 14
+_PAGE_BUCKETS = 1 << _PAGE_BITS
 
 
 def _hash_pairs(hashes: Column, gap: int) -> Column:
@@ -50,21 +52,25 @@ def _ngram_rows(texts: DataFrame) -> DataFrame:
     return pairs.select("trusted", F.stack(F.lit(2), F.xxhash64("token"), bigram).alias("ngram")).dropna(subset="ngram")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class NgramModel:
     """For each hash bucket, the log of its probability in trusted text over that in the raw corpus."""
 
-    log_ratios: tuple[int, ...]
+    log_ratios: np.ndarray
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of the text's n-grams, in nats; 0 if it has none."""
-        # Numbers of one width in a binary literal: Spark would box and ship each element of an array on its own.
-        width = max(len(str(extreme(self.log_ratios))) for extreme in (min, max))
-        table = F.lit("".join(str(ratio).zfill(width) for ratio in self.log_ratios).encode())
+        # Numbers of one width in an array of binary pages. Spark would box and ship each element of an array of
+        # numbers on its own, and spell a single binary out in every description of the plan that it keeps.
+        width = max(len(str(extreme(self.log_ratios))) for extreme in (np.min, np.max))
+        pages = np.split(self.log_ratios, range(_PAGE_BUCKETS, len(self.log_ratios), _PAGE_BUCKETS))
+        table = F.array(*(F.lit(b"".join(b"%0*d" % (width, ratio) for ratio in page.tolist())) for page in pages))
 
         def add(total: Column, ngram: Column) -> Column:
-            start = F.pmod(ngram, F.lit(len(self.log_ratios))).cast("int") * width + 1
-            return total + F.substring(table, start, width).cast("string").cast("long")
+            bucket = F.pmod(ngram, F.lit(len(self.log_ratios))).cast("int")
+            page = table[F.shiftright(bucket, _PAGE_BITS)]
+            start = bucket.bitwiseAND(_PAGE_BUCKETS - 1) * width + 1
+            return total + F.substring(page, start, width).cast("string").cast("long")
 
         def mean(ngrams: Column) -> Column:
             return F.aggregate(ngrams, F.lit(0).cast("long"), add) / F.greatest(F.size(ngrams), F.lit(1))
@@ -85,9 +91,9 @@ def fit_ngram_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 20,
     bucket, in_trusted, in_raw = (column.to_numpy() for column in counts.columns)
     trusted_share = in_trusted.sum() / max(in_raw.sum(), 1)
     ratios = (in_trusted + smoothing) / (in_raw * trusted_share + smoothing)
-    log_ratios = np.zeros(buckets, np.int64)
+    log_ratios = np.zeros(buckets, np.int32)
     log_ratios[bucket] = np.rint(PARTS_PER_NAT * np.log(ratios))
-    return NgramModel(tuple(log_ratios.tolist()))
+    return NgramModel(log_ratios)
 
 
 def _duplicate_lines(text: Column) -> Column:

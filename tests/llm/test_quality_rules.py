@@ -6,9 +6,11 @@ from itertools import pairwise
 from math import log
 from random import Random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ordermart.llm.quality_rules import SYMBOL, apply_quality_rules, fit_ngram_model
+from ordermart.llm.quality_rules import PARTS_PER_NAT, SYMBOL, NgramModel, apply_quality_rules, fit_ngram_model
 from ordermart.llm.queries import quality_verdicts
 from ordermart.llm.tables import read_corpus_table
 from tests.llm.corpus import documents, in_order, odd_rows, paragraphs, plan_of, prose, rows_of, runs_python
@@ -53,6 +55,20 @@ def test_score_is_the_mean_log_ratio_of_the_ngrams(spark):
     assert scores == pytest.approx([sum(map(ratio.get, own)) / max(len(own), 1) for own in ngrams], abs=1e-4)
 
 
+def test_model_is_not_spelled_out_in_the_plan(spark):
+    docs = documents(spark, enumerate(["a b", "b c"]))
+    judged = apply_quality_rules(docs, fit_ngram_model(docs, docs.where("doc_id = 0")))
+    assert len(plan_of(judged.where("kept"))) < 100_000
+
+
+@pytest.mark.parametrize("buckets", [7, 40_000, 1 << 20])
+def test_each_word_gets_the_ratio_of_its_own_bucket(spark, buckets):
+    model = NgramModel(np.arange(buckets) - buckets // 2)
+    words = spark.range(50_000).selectExpr("string(id) AS word")
+    found = F.round(model.score(F.col("word")) * PARTS_PER_NAT) + buckets // 2
+    assert rows_of(words.select(found - F.pmod(F.xxhash64("word"), F.lit(buckets))).distinct()) == [(0,)]
+
+
 def test_ratio_rejects_junk_of_any_length_and_keeps_untrusted_prose(spark):
     random = Random(3)
     clean = [paragraphs(random, random.randint(3, 30)) for _ in range(100)]
