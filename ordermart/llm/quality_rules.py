@@ -38,9 +38,17 @@ def _hash_pairs(hashes: Column, gap: int) -> Column:
     return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, gap + 1, count), lambda a, b: F.xxhash64(a, b))
 
 
+def _unigram_hash(token: Column) -> Column:
+    """A word is known in any letter case. Bigrams keep the case, so odd capitals count against a text only once."""
+    return F.xxhash64(F.lower(token))
+
+
 def _ngram_hashes(text: Column) -> Column:
-    unigrams = F.transform(matches(text, TOKEN), lambda token: F.xxhash64(token))
-    return let(unigrams, lambda hashes: F.concat(hashes, _hash_pairs(hashes, 1)))
+    def ngrams(tokens: Column) -> Column:
+        bigrams = let(F.transform(tokens, lambda token: F.xxhash64(token)), partial(_hash_pairs, gap=1))
+        return F.concat(F.transform(tokens, _unigram_hash), bigrams)
+
+    return let(matches(text, TOKEN), ngrams)
 
 
 def _ngram_rows(texts: DataFrame) -> DataFrame:
@@ -49,7 +57,8 @@ def _ngram_rows(texts: DataFrame) -> DataFrame:
     following = F.slice("token", 2, F.size("token")).alias("next")
     pairs = tokens.select("trusted", F.inline_outer(F.arrays_zip("token", following))).where("token IS NOT NULL")
     bigram = F.when(F.col("next").isNotNull(), F.xxhash64(F.xxhash64("token"), F.xxhash64("next")))
-    return pairs.select("trusted", F.stack(F.lit(2), F.xxhash64("token"), bigram).alias("ngram")).dropna(subset="ngram")
+    ngram = F.stack(F.lit(2), _unigram_hash(F.col("token")), bigram).alias("ngram")
+    return pairs.select("trusted", ngram).dropna(subset="ngram")
 
 
 @dataclass(frozen=True, eq=False)

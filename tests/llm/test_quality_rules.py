@@ -55,6 +55,13 @@ def test_score_is_the_mean_log_ratio_of_the_ngrams(spark):
     assert scores == pytest.approx([sum(map(ratio.get, own)) / max(len(own), 1) for own in ngrams], abs=1e-4)
 
 
+def test_letter_case_counts_in_bigrams_only(spark):
+    docs = documents(spark, enumerate(["dé ka", "DÉ Ka", "dé", "DÉ"]))
+    judged = apply_quality_rules(docs, fit_ngram_model(docs, docs.where("doc_id = 0")))
+    pair, odd_pair, word, odd_word = (score for _, score in rows_of(judged, "doc_id", "log_ratio"))
+    assert odd_word == word and odd_pair < pair
+
+
 def test_model_is_not_spelled_out_in_the_plan(spark):
     docs = documents(spark, enumerate(["a b", "b c"]))
     judged = apply_quality_rules(docs, fit_ngram_model(docs, docs.where("doc_id = 0")))
@@ -66,7 +73,8 @@ def test_each_word_gets_the_ratio_of_its_own_bucket(spark, buckets):
     model = NgramModel(np.arange(buckets) - buckets // 2)
     words = spark.range(50_000).selectExpr("string(id) AS word")
     found = F.round(model.score(F.col("word")) * PARTS_PER_NAT) + buckets // 2
-    assert rows_of(words.select(found - F.pmod(F.xxhash64("word"), F.lit(buckets))).distinct()) == [(0,)]
+    error = found - F.pmod(F.xxhash64("word"), F.lit(buckets))
+    assert rows_of(words.select(error.alias("error")).distinct()) == [(0,)]
 
 
 def test_ratio_rejects_junk_of_any_length_and_keeps_untrusted_prose(spark):
