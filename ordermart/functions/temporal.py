@@ -73,6 +73,11 @@ def microseconds(instant: str) -> Column:
     return (seconds_between(START_OF_TIME, instant) * 1_000_000).cast("bigint")
 
 
+def instant_at(clock: int) -> Column:
+    """The time whose ``microseconds`` are ``clock``. A scan can skip blocks when a column is compared with it."""
+    return F.expr(f"{START_OF_TIME} + INTERVAL {clock} MICROSECONDS")
+
+
 def time_cell(instant: str, seconds: int) -> Column:
     """The number of the ``seconds``-long cell of the UTC clock that holds ``instant``."""
     return F.expr(f"CAST({instant} - {START_OF_TIME} AS BIGINT) DIV {seconds}")

@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.parsing import readable_events
-from ordermart.operators.skew import order_load, with_group_aggregates
+from ordermart.operators.skew import KeyLoad, order_load, with_group_aggregates
 from ordermart.schema import ORDER_DAY
 
 
-def first_payments(log: DataFrame) -> DataFrame:
-    """Each order-day that was ever pending: its earliest ``pending_at``, and the first ``paid_at`` from then on."""
+def first_payments(log: DataFrame, load: KeyLoad | None = None) -> DataFrame:
+    """Each order-day that was ever pending: its earliest ``pending_at``, and the first ``paid_at`` from then on.
+
+    A caller that has the ``order_load`` of these events already saves a scan by passing it as ``load``.
+    """
     events = log.where("status IN ('pending', 'paid')")
+    load = load or order_load(events)
     start = F.expr("min(IF(status = 'pending', ingested_at, NULL))")
     return (
-        with_group_aggregates(readable_events(events), ORDER_DAY, ["event_id"], order_load(events), pending_at=start)
+        with_group_aggregates(readable_events(events), ORDER_DAY, ["event_id"], load, pending_at=start)
         .where("ingested_at >= pending_at")
         .groupBy(*ORDER_DAY, "pending_at")
         .agg(F.expr("min(IF(status = 'paid', ingested_at, NULL)) AS paid_at"))

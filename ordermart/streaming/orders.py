@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from ordermart.functions.temporal import microseconds
+from ordermart.functions.temporal import instant_at, microseconds
 from ordermart.operators.latest import first_per_key, latest_state
 from ordermart.operators.parsing import readable_events
 from ordermart.operators.payments import first_payments
+from ordermart.operators.skew import order_load
 from ordermart.schema import ORDER_DAY, PAYLOAD, TYPED_EVENT_SCHEMA, extended
 from ordermart.streaming.job import ROCKSDB_STATE, StreamJob
 from ordermart.streaming.tables import BatchTable, CarriedRows, DayTable, Notes, with_keys
@@ -85,19 +86,21 @@ class PaymentTimeoutStream(StreamJob):
             before, now = (max(each.values(), default=0) for each in (earlier, clocks))
             history = self._history.read(clocks).where(f"batch_id < {batch_id}")
             due = history.where(microseconds("pending_at").between(before - timeout, now - timeout - 1))
-            own = events.where("status IN ('pending', 'paid')").unionByName(_as_pending_events(due), True)
-            news = scratch_table(self._new_outcomes(scratch_table(own), history, timeout, now))
+            waits = scratch_table(_as_pending_events(due))
+            own = events.where("status IN ('pending', 'paid')").unionByName(waits, allowMissingColumns=True)
+            news = scratch_table(self._new_outcomes(own, history, timeout, now))
             self.alerts.write(news.where("outcome = 'timed_out'"), batch_id)
             self._history.write(news, batch_id, {day: size for day, size, _ in days})
             # A payment at the very last instant may belong to a pending event that the next batch brings.
-            just_paid = events.where("status = 'paid'").where(microseconds("ingested_at") == now)
+            just_paid = events.where("status = 'paid'").where(F.col("ingested_at") == instant_at(now))
             self._last_payments.write(just_paid, batch_id)
         self._clocks.write({str(day): clock for day, clock in clocks.items() if clock + timeout >= now}, batch_id)
 
     @staticmethod
     def _new_outcomes(events: DataFrame, history: DataFrame, timeout: int, now: int) -> DataFrame:
-        known = scratch_table(with_keys(history, events, ORDER_DAY, events.count()))
-        payments = first_payments(events.unionByName(_as_pending_events(known), allowMissingColumns=True))
+        load = order_load(events)
+        known = scratch_table(with_keys(history, events, ORDER_DAY, load.total_rows))
+        payments = first_payments(events.unionByName(_as_pending_events(known), allowMissingColumns=True), load)
         deadline = microseconds("pending_at") + timeout
         paid = microseconds("paid_at") <= deadline
         outcome = F.when(paid, "paid").when(deadline < now, "timed_out").otherwise("waiting")

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from ordermart.functions.events import feed, folded_status
 from ordermart.functions.money import format_amount, total
-from ordermart.functions.temporal import format_instant, parse_day, parse_instant
+from ordermart.functions.temporal import format_instant, instant_at, microseconds, parse_day, parse_instant
 from ordermart.workspace import local_table
 from tests.odd_tables import UNREADABLE_DAYS, UNREADABLE_TIMES
 
@@ -56,6 +56,14 @@ def test_time_without_zone_is_utc_even_where_the_session_skips_that_hour(spark):
     assert set(evaluate(spark, parse_instant, texts)) == {datetime(2026, 3, 8, 2, 30)}
 
 
+def test_clocks_are_exact_in_both_directions(any_ansi_mode):
+    moments = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2026, 3, 8, 2, 30), datetime.max]
+    # Clocks start with the leap year 0, which Python's calendar lacks.
+    clocks = [(moment - datetime.min + timedelta(days=366)) // timedelta(microseconds=1) for moment in moments]
+    assert evaluate(any_ansi_mode, microseconds, [*moments, None], "timestamp_ntz") == [*clocks, None]
+    assert list(any_ansi_mode.range(1).select(*map(instant_at, clocks)).first()) == moments
+
+
 @pytest.mark.parametrize(
     ("amounts", "expected"),
     [([1.005], 1.01), ([-1.005], -1.01), ([0.004, 0.004], 0.01), ([1e15, 0.01, -1e15], 0.01), ([None], None)],

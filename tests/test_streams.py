@@ -26,7 +26,7 @@ from ordermart.streaming.ledger import OrderLedger
 from ordermart.streaming.monitors import ArrivalWindowStream, ResendBurstStream
 from ordermart.streaming.orders import OrderStateStream, PaymentTimeoutStream
 from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream
-from ordermart.workspace import local_table
+from ordermart.workspace import local_table, written_table
 from tests.comparison import assert_matches_sql
 from tests.rows import event, figures, log_of, march, typical_batch, values
 
@@ -117,6 +117,11 @@ def bytes_shuffled(spark) -> int:
     return context.env().metricsSystem().getSourcesByName("executor").head().METRIC_SHUFFLE_BYTES_WRITTEN().getCount()
 
 
+def rows_read(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    return context.env().metricsSystem().getSourcesByName("executor").head().METRIC_INPUT_RECORDS_READ().getCount()
+
+
 @pytest.mark.parametrize("kind", [DailySummaryStream, DayClosingStream, PaymentTimeoutStream])
 def test_small_batch_neither_shuffles_nor_rewrites_a_large_day(spark, folder, mart, kind):
     def stored_files() -> dict[Path, tuple[int, int]]:
@@ -216,6 +221,34 @@ def test_payments_match_across_batches_and_each_timeout_alerts_once(spark, folde
     assert values(job.alerts.read(), "order_id", "batch_id") == [(2, 1)]
 
 
+def test_matching_payments_reads_a_batch_from_storage_once(spark, folder, tmp_path):
+    events = [event(number, number % 100, "pending") for number in range(10_000)]
+    batch, job = written_table(log_of(spark, *events), str(tmp_path / "batch")), PaymentTimeoutStream(spark, folder)
+    before = rows_read(spark)
+    job.on_batch(batch, 0)
+    assert len(events) <= rows_read(spark) - before < 1.1 * len(events)
+    assert values(job.outcomes(), "outcome") == ["waiting"] * 100
+
+
+def test_payments_with_null_keys_repeated_ids_disorder_and_empty_batches(spark, folder):
+    # Made up for the test, as is the unreadable text.
+    first = [event(1, None, "pending"), event(2, 2, "pending"), event(2, 2, "pending"), event(None, 3, "pending")]
+    batches = [
+        [],
+        [*first, event(4, 4, None), event(5, 5, "pending", day=None), event(6, 6, "pending", at="n/a")],
+        [event(7, 7, "pending", day="")],
+        [event(8, None, at="2026-03-15 11:00:00"), event(9, 3, "pending", at="2026-03-15 09:00:00")],
+        [event(10, 10, "failed", "2026-03-17", "2026-03-17 09:30:00")],
+        [event(11, 11, None, "2026-03-18", "2026-03-18 00:00:00")],
+    ]
+    job = PaymentTimeoutStream(spark, folder)
+    for batch_id, events in enumerate(batches):
+        job.on_batch(log_of(spark, *events), batch_id)
+    outcomes = values(job.outcomes(), "coalesce(order_id, 0)", "hour(pending_at)", "outcome")
+    assert outcomes == [(0, 10, "timed_out"), (2, 10, "timed_out"), (3, 9, "timed_out")]
+    assert values(job.alerts.read(), "coalesce(order_id, 0)", "batch_id") == [(0, 5), (2, 5), (3, 4)]
+
+
 def test_day_is_published_once_and_a_single_wrong_clock_closes_nothing(spark, folder, mart):
     def orders_of(day: str, first_id: int) -> list[tuple]:
         return [event(number, order=number, day=day, at=f"{day} 10:00:00") for number in range(first_id, first_id + 10)]
