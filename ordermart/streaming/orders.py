@@ -4,19 +4,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from ordermart.functions.temporal import instant_at, microseconds
 from ordermart.operators.latest import first_per_key, latest_state
 from ordermart.operators.parsing import readable_events
 from ordermart.operators.payments import first_payments
 from ordermart.operators.skew import order_load
-from ordermart.schema import ORDER_DAY, PAYLOAD, TYPED_EVENT_SCHEMA, extended
+from ordermart.schema import ARRIVAL_ORDER, ORDER_DAY, PAYLOAD, TYPED_EVENT_SCHEMA, extended
 from ordermart.streaming.job import ROCKSDB_STATE, StreamJob
 from ordermart.streaming.tables import BatchTable, CarriedRows, DayTable, Notes, with_keys
 from ordermart.workspace import cached, local_table, scratch_table
 
 _STATE_SCHEMA = extended(TYPED_EVENT_SCHEMA, events=LongType(), first_ingested_at=TimestampNTZType())
+_MATCHING_COLUMNS = (*ORDER_DAY, *ARRIVAL_ORDER, "status")
+_MATCHING_SCHEMA = StructType([TYPED_EVENT_SCHEMA[name] for name in _MATCHING_COLUMNS])
 _ALERT_SCHEMA = "order_id bigint, business_date date, pending_at timestamp_ntz"
 _OUTCOME_SCHEMA = f"{_ALERT_SCHEMA}, paid_at timestamp_ntz, outcome string"
 
@@ -73,14 +75,19 @@ class PaymentTimeoutStream(StreamJob):
         self.timeout_hours = timeout_hours
         self.alerts = BatchTable(self.folder / "alerts", _ALERT_SCHEMA)
         self._history = DayTable(self.folder / "history", _OUTCOME_SCHEMA)
-        self._last_payments = CarriedRows(self.folder / "last_payments", TYPED_EVENT_SCHEMA)
+        self._last_payments = CarriedRows(self.folder / "last_payments", _MATCHING_SCHEMA)
         # The latest arrival of each business day that may still have a deadline ahead.
         self._clocks = Notes(self.folder / "clocks", {})
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # Columns that only ``on_batch`` drops would still be read from the source.
+        return stream.select(*_MATCHING_COLUMNS)
+
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         timeout = self.timeout_hours * 3_600_000_000
         earlier = {date.fromisoformat(day): clock for day, clock in self._clocks.read(batch_id).items()}
-        with cached(readable_events(batch).unionByName(self._last_payments.read(batch_id))) as events:
+        arrived = readable_events(batch.select(*_MATCHING_COLUMNS))
+        with cached(arrived.unionByName(self._last_payments.read(batch_id))) as events:
             days = events.groupBy("business_date").agg(F.count("*"), F.max(microseconds("ingested_at"))).collect()
             clocks = earlier | {day: max(clock, earlier.get(day, 0)) for day, _, clock in days}
             before, now = (max(each.values(), default=0) for each in (earlier, clocks))

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -230,6 +231,15 @@ def test_matching_payments_reads_a_batch_from_storage_once(spark, folder, tmp_pa
     assert values(job.outcomes(), "outcome") == ["waiting"] * 100
 
 
+def test_matching_payments_reads_only_the_columns_it_needs(spark, folder, tmp_path):
+    landing = str(tmp_path / "landing")
+    log_of(spark, event(1, status="pending")).write.parquet(landing)
+    query = PaymentTimeoutStream(spark, folder).start(spark.readStream.schema(EVENT_SCHEMA).parquet(landing))
+    query.awaitTermination()
+    scanned = re.search(r"FileScan parquet \[(.*?)\]", query._jsq.explainInternal(False))[1]
+    assert re.findall(r"(\w+)#", scanned) == ["event_id", "order_id", "status", "business_date", "ingested_at"]
+
+
 def test_payments_with_null_keys_repeated_ids_disorder_and_empty_batches(spark, folder):
     # Made up for the test, as is the unreadable text.
     first = [event(1, None, "pending"), event(2, 2, "pending"), event(2, 2, "pending"), event(None, 3, "pending")]
