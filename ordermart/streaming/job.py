stream_order_state: stop looking up each state again to count it

Symptom: Keeping the order states took 1161 CPU seconds per GB, mostly in the two stages that use the state store.
Evidence: RocksDB looks up every key before storing it, only to keep the row total of the progress reports. It did so when saving a batch (30 s of JVM CPU in that stage) and again when states() reopened the store (20 s).
Fix: Leave that total off, for the stream and for reading its states. A session that wants numRowsTotal can still switch it on.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 742 -> 650 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3620 -> 2791 s, shuffle 5.79 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 821 -> 657 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -15,6 +15,8 @@ ROCKSDB_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The total shows only in progress reports, and keeping it costs a further lookup for every row stored.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

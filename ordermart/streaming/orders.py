@@ -14,7 +14,7 @@ from ordermart.operators.skew import order_load
 from ordermart.schema import ARRIVAL_ORDER, ORDER_DAY, PAYLOAD, TYPED_EVENT_SCHEMA, extended
 from ordermart.streaming.job import ROCKSDB_STATE, StreamJob
 from ordermart.streaming.tables import BatchTable, CarriedRows, DayTable, Notes, with_keys
-from ordermart.workspace import cached, local_table, scratch_table
+from ordermart.workspace import cached, default_settings, local_table, scratch_table
 
 _STATE_SCHEMA = extended(TYPED_EVENT_SCHEMA, events=LongType(), first_ingested_at=TimestampNTZType())
 _MATCHING_COLUMNS = (*ORDER_DAY, *ARRIVAL_ORDER, "status")
@@ -55,7 +55,8 @@ class OrderStateStream(StreamJob):
         """The state of every order-day, from the stream's own store. That holds no history and needs no shuffle."""
         if not (self.folder / "checkpoint/commits").children("[0-9]*"):
             return local_table(self.spark, [], _STATE_SCHEMA)
-        stored = self.spark.read.format("statestore").load(self.checkpoint_path).select("key.*", "value.*")
+        with default_settings(self.spark, self.settings):
+            stored = self.spark.read.format("statestore").load(self.checkpoint_path).select("key.*", "value.*")
         aggregates = stored.toDF(*ORDER_DAY, "latest", "events", "first_ingested_at")
         return aggregates.select("*", "latest.*").to(_STATE_SCHEMA)
 

@@ -186,6 +186,28 @@ def test_older_event_read_later_never_displaces_the_state(spark, folder):
     assert values(job.changes.read(), "batch_id", "order_id") == [(0, 1), (0, 2), (1, 1)]
 
 
+@pytest.mark.parametrize(("counted", "lookups"), [(False, 0), (True, 100)])
+def test_saving_states_looks_none_up_unless_the_session_wants_them_counted(spark, folder, tmp_path, counted, lookups):
+    session, landing = spark.newSession(), str(tmp_path / "landing")
+    if counted:
+        session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    log_of(session, *(event(number, number) for number in range(100))).write.parquet(landing)
+    query = OrderStateStream(session, folder).start(session.readStream.schema(EVENT_SCHEMA).parquet(landing))
+    query.awaitTermination()
+    saving = query.lastProgress.stateOperators[0].customMetrics
+    assert (saving["rocksdbPutCount"], saving["rocksdbGetCount"]) == (100, lookups)
+
+
+def test_states_with_null_keys_repeated_ids_and_empty_batches(spark, folder):
+    job = OrderStateStream(spark, folder)
+    # Made up for the test, as is the unreadable text.
+    feed(job, event(1, day=None), event(2, at="n/a"))
+    assert job.states().isEmpty()
+    feed(job, event(3, None), event(4, None, None, amount=None), event(5, 2, ""), event(5, 2, ""), event(None, 2))
+    states = values(job.states(), "event_id", "order_id", "status", "amount", "events")
+    assert states == [(4, None, None, None, 2), (5, 2, "", 10.0, 3)]
+
+
 def test_late_read_events_still_count_in_their_windows(spark, folder):
     job = ArrivalWindowStream(spark, folder)
     feed(job, event(1), event(2, at="2026-04-01 00:00:00"))
