stream_resend_bursts: judge events and runs once, before caching

Symptom: Each batch worked out three times which events were late, and twice which runs had ended.
Evidence: Both tests sat above caches of whole events and of all runs, although only 138,476 runs are published or carried on. The event log showed 376 MB of task input, nearly all cached blocks, for a 52 MB log.
Fix: Apply each test once, below its cache. Keep a payload only for a diverted event, and a run only if it is a burst or still open.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 839 -> 613 s, shuffle 1.35 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 2.71 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3532 -> 2225 s, shuffle 8.11 -> 7.15 GB, spill 7.47 -> 7.35 GB, read 27.82 -> 15.76 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 785 -> 527 s, shuffle 1.17 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.65 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -115,16 +115,19 @@ class ResendBurstStream(StreamJob):
         clocks = {int(day): clock for day, clock in self._clocks.read(batch_id).items()}
         # Looking one day further than for ending a run, so that no event of an ended run can pass.
         too_late = microseconds("ingested_at") + disorder < _clock_near("ingested_at", clocks, days_ahead + 1)
-        with cached(readable_events(batch)) as events:
-            self.diverted.write(events.where(too_late), batch_id)
+        # Only a diverted event is needed whole.
+        late_event = F.when(too_late, F.struct("*")).alias("late_event")
+        with cached(readable_events(batch).select(*ORDER_DAY, "ingested_at", late_event)) as events:
+            self.diverted.write(events.where("late_event IS NOT NULL").select("late_event.*"), batch_id)
             by_day = events.groupBy(_day_number("ingested_at"))
-            arrivals = by_day.agg(F.max(microseconds("ingested_at")), F.count_if(too_late)).collect()
+            arrivals = by_day.agg(microseconds("max(ingested_at)"), F.count("late_event")).collect()
             clocks |= {day: max(clock, clocks.get(day, 0)) for day, clock, _ in arrivals}
-            singles = events.where(~too_late).selectExpr(*ORDER_DAY, "ingested_at", "ingested_at", "1L")
+            singles = events.where("late_event IS NULL").selectExpr(*ORDER_DAY, "ingested_at", "ingested_at", "1L")
             ended = microseconds("burst_end") + gap + disorder < _clock_near("burst_end", clocks, days_ahead)
-            with cached(_merge_runs(self._open_runs.read(batch_id).union(singles), gap)) as runs:
-                self.finished.write(runs.where(ended).where(f"events >= {self.min_events}"), batch_id)
-                self._open_runs.write(runs.where(~ended), batch_id)
+            merged = _merge_runs(self._open_runs.read(batch_id).union(singles), gap).withColumn("ended", ended)
+            with cached(merged.where(f"events >= {self.min_events} OR NOT ended")) as runs:
+                self.finished.write(runs.where("ended"), batch_id)
+                self._open_runs.write(runs.where("NOT ended"), batch_id)
         if count := sum(late for *_, late in arrivals):
             logger.warning("diverted %d event(s) of batch %d that were read too late", count, batch_id)
         self._clocks.write(clocks, batch_id)

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import re
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -27,7 +28,7 @@ from ordermart.streaming.ledger import OrderLedger
 from ordermart.streaming.monitors import ArrivalWindowStream, ResendBurstStream
 from ordermart.streaming.orders import OrderStateStream, PaymentTimeoutStream
 from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream
-from ordermart.workspace import local_table, written_table
+from ordermart.workspace import cached, local_table, written_table
 from tests.comparison import assert_matches_sql
 from tests.rows import event, figures, log_of, march, typical_batch, values
 
@@ -234,6 +235,37 @@ def test_burst_events_read_too_late_are_diverted_and_a_wrong_clock_diverts_none(
     assert values(job.diverted.read(), "event_id") == [6]
 
 
+def test_bursts_cache_neither_payloads_nor_runs_that_ended_short(spark, folder, monkeypatch):
+    @contextmanager
+    def noting_cached(rows):
+        with cached(rows) as kept:
+            held.append(kept.collect())
+            yield kept
+
+    held, job = [], ResendBurstStream(spark, folder)
+    monkeypatch.setattr("ordermart.streaming.monitors.cached", noting_cached)
+    singles, burst = [event(number, number) for number in range(10, 60)], [event(1), event(2), event(3)]
+    job.on_batch(log_of(spark, *singles, *burst, event(4, 2, at="2026-03-15 12:00:00")), 0)
+    events, runs = held
+    assert "web_1" not in str(events)
+    assert sorted(run.order_id for run in runs) == [1, 2]
+    assert values(job.bursts(), "order_id", "events") == [(1, 3)]
+
+
+def test_bursts_with_null_keys_repeated_ids_and_empty_batches(spark, folder, caplog):
+    # Made up for the test, as is the unreadable text.
+    odd = [event(None, None), event(1, None, None), event(2, None, ""), event(3, day=None), event(4, at="n/a")]
+    late = [event(7, 3, source="app_2"), event(None, None, None, customer=None, amount=None, source=None)]
+    noon = event(6, 2, at="2026-03-15 12:00:00")
+    job = ResendBurstStream(spark, folder)
+    for batch_id, events in enumerate([[], [*odd, event(5), event(5), noon], [], [*late, noon, noon]]):
+        job.on_batch(log_of(spark, *events), batch_id)
+    assert values(job.bursts(), "hour(burst_start)", "order_id", "events") == [(10, None, 3), (12, 2, 3)]
+    diverted = job.diverted.read().drop("batch_id").collect()
+    assert sorted(diverted, key=str) == sorted(readable_events(log_of(spark, *late)).collect(), key=str)
+    assert "diverted 2 event(s) of batch 3" in caplog.text
+
+
 def test_payments_match_across_batches_and_each_timeout_alerts_once(spark, folder):
     job, deadline, later = PaymentTimeoutStream(spark, folder), "2026-03-17 10:00:00", "2026-03-17 10:00:01"
     feed(job, event(1, 1, "pending"), event(2, 2, "pending"), event(3, 3, "paid", at=deadline))
