@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.temporal import lag_days, microseconds
+from ordermart.functions.temporal import instant_at, lag_days, microseconds
 from ordermart.operators.latest import first_per_key
 from ordermart.operators.parsing import readable_events, timed_events
 from ordermart.schema import ORDER_DAY, TYPED_EVENT_SCHEMA
@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 _MICROSECOND = timedelta(microseconds=1)
 _DAY = timedelta(days=1) // _MICROSECOND
 _RUN_SCHEMA = "order_id long, business_date date, burst_start timestamp_ntz, burst_end timestamp_ntz, events long"
+_RUN_TIMES = ("burst_start", "burst_end")
 
 
 class ArrivalWindowStream(StreamJob):
@@ -60,7 +61,8 @@ class ArrivalWindowStream(StreamJob):
 
 
 def _day_number(instant: str) -> Column:
-    return F.call_function("div", microseconds(instant), F.lit(_DAY))
+    """The calendar day of ``instant``, which is given in ``microseconds``."""
+    return F.call_function("div", F.col(instant), F.lit(_DAY))
 
 
 def _clock_near(instant: str, clocks: dict[int, int], days_ahead: int) -> Column:
@@ -71,14 +73,14 @@ def _clock_near(instant: str, clocks: dict[int, int], days_ahead: int) -> Column
 
 
 def _merge_runs(runs: DataFrame, gap: int) -> DataFrame:
-    """Join the runs of an order-day that lie within ``gap`` microseconds of each other."""
+    """Join the runs of an order-day that lie within ``gap`` of each other. All times are in ``microseconds``."""
     whole = [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end")]
     whole.append(F.sum("events").alias("events"))
     # Runs that start in the same gap-long cell merge before the shuffle, so a resend loop cannot flood one task.
-    cell = F.call_function("div", microseconds("burst_start"), F.lit(gap + 1))
+    cell = F.call_function("div", F.col("burst_start"), F.lit(gap + 1))
     in_order = Window.partitionBy(*ORDER_DAY).orderBy("burst_start")
-    reach = F.max(microseconds("burst_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    cells = runs.groupBy(*ORDER_DAY, cell).agg(*whole).withColumn("is_apart", microseconds("burst_start") > reach + gap)
+    reach = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    cells = runs.groupBy(*ORDER_DAY, cell).agg(*whole).withColumn("is_apart", F.col("burst_start") > reach + gap)
     return cells.withColumn("run", F.count_if("is_apart").over(in_order)).groupBy(*ORDER_DAY, "run").agg(*whole)
 
 
@@ -114,18 +116,20 @@ class ResendBurstStream(StreamJob):
         days_ahead = (gap + disorder) // _DAY + 1
         clocks = {int(day): clock for day, clock in self._clocks.read(batch_id).items()}
         # Looking one day further than for ending a run, so that no event of an ended run can pass.
-        too_late = microseconds("ingested_at") + disorder < _clock_near("ingested_at", clocks, days_ahead + 1)
+        too_late = F.col("arrival") + disorder < _clock_near("arrival", clocks, days_ahead + 1)
         # Only a diverted event is needed whole.
         late_event = F.when(too_late, F.struct("*")).alias("late_event")
-        with cached(readable_events(batch).select(*ORDER_DAY, "ingested_at", late_event)) as events:
+        timed = readable_events(batch).withColumn("arrival", microseconds("ingested_at"))
+        with cached(timed.select(*ORDER_DAY, "arrival", late_event)) as events:
             self.diverted.write(events.where("late_event IS NOT NULL").select("late_event.*"), batch_id)
-            by_day = events.groupBy(_day_number("ingested_at"))
-            arrivals = by_day.agg(microseconds("max(ingested_at)"), F.count("late_event")).collect()
+            arrivals = events.groupBy(_day_number("arrival")).agg(F.max("arrival"), F.count("late_event")).collect()
             clocks |= {day: max(clock, clocks.get(day, 0)) for day, clock, _ in arrivals}
-            singles = events.where("late_event IS NULL").selectExpr(*ORDER_DAY, "ingested_at", "ingested_at", "1L")
-            ended = microseconds("burst_end") + gap + disorder < _clock_near("burst_end", clocks, days_ahead)
-            merged = _merge_runs(self._open_runs.read(batch_id).union(singles), gap).withColumn("ended", ended)
-            with cached(merged.where(f"events >= {self.min_events} OR NOT ended")) as runs:
+            singles = events.where("late_event IS NULL").selectExpr(*ORDER_DAY, "arrival", "arrival", "1L")
+            carried = self._open_runs.read(batch_id).withColumns({name: microseconds(name) for name in _RUN_TIMES})
+            ended = F.col("burst_end") + gap + disorder < _clock_near("burst_end", clocks, days_ahead)
+            merged = _merge_runs(carried.union(singles), gap).withColumn("ended", ended)
+            kept = merged.where(f"events >= {self.min_events} OR NOT ended")
+            with cached(kept.withColumns({name: instant_at(name) for name in _RUN_TIMES})) as runs:
                 self.finished.write(runs.where("ended"), batch_id)
                 self._open_runs.write(runs.where("NOT ended"), batch_id)
         if count := sum(late for *_, late in arrivals):

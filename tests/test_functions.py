@@ -62,6 +62,7 @@ def test_clocks_are_exact_in_both_directions(any_ansi_mode):
     clocks = [(moment - datetime.min + timedelta(days=366)) // timedelta(microseconds=1) for moment in moments]
     assert evaluate(any_ansi_mode, microseconds, [*moments, None], "timestamp_ntz") == [*clocks, None]
     assert list(any_ansi_mode.range(1).select(*map(instant_at, clocks)).first()) == moments
+    assert evaluate(any_ansi_mode, instant_at, [*clocks, None], "bigint") == [*moments, None]
 
 
 @pytest.mark.parametrize(

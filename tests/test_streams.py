@@ -235,23 +235,42 @@ def test_burst_events_read_too_late_are_diverted_and_a_wrong_clock_diverts_none(
     assert values(job.diverted.read(), "event_id") == [6]
 
 
-def test_bursts_cache_neither_payloads_nor_runs_that_ended_short(spark, folder, monkeypatch):
+@pytest.fixture
+def burst_caches(monkeypatch) -> list[tuple[list, str]]:
+    """Collects the rows and the plan of whatever the burst job caches."""
+    held = []
+
     @contextmanager
     def noting_cached(rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
         with cached(rows) as kept:
-            held.append(kept.collect())
+            held.append((kept.collect(), plan))
             yield kept
 
-    held, job = [], ResendBurstStream(spark, folder)
     monkeypatch.setattr("ordermart.streaming.monitors.cached", noting_cached)
+    return held
+
+
+def test_bursts_cache_neither_payloads_nor_runs_that_ended_short(spark, folder, burst_caches):
+    job = ResendBurstStream(spark, folder)
     singles, burst = [event(number, number) for number in range(10, 60)], [event(1), event(2), event(3)]
     job.on_batch(log_of(spark, *singles, *burst, event(4, 2, at="2026-03-15 12:00:00")), 0)
-    events, runs = held
+    (events, _), (runs, _) = burst_caches
     assert "web_1" not in str(events)
     assert sorted(run.order_id for run in runs) == [1, 2]
     assert values(job.bursts(), "order_id", "events") == [(1, 3)]
 
 
+def test_bursts_convert_each_time_once_and_give_it_back_exactly(spark, folder, burst_caches):
+    job = ResendBurstStream(spark, folder, min_events=1)
+    times = ["0001-01-01 00:00:00", "2026-03-08 02:30:00.000001", "9999-12-31 23:59:59.999999"]
+    job.on_batch(log_of(spark, *(event(number, at=at) for number, at in enumerate(times))), 0)
+    # Each conversion to microseconds passes through this type.
+    assert [plan.count("decimal(18,6)") for _, plan in burst_caches] == [1, 1]
+    job.on_batch(log_of(spark), 1)
+    assert values(job.bursts(), "string(burst_start)", "string(burst_end)") == [(at, at) for at in times]
+
+
 def test_bursts_with_null_keys_repeated_ids_and_empty_batches(spark, folder, caplog):
     # Made up for the test, as is the unreadable text.
     odd = [event(None, None), event(1, None, None), event(2, None, ""), event(3, day=None), event(4, at="n/a")]
