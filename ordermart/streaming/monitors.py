stream_resend_bursts: merge sorted runs without grouping again

Symptom: Merging runs took more memory per task than any other step of the job, and narrower rows let Spark put more of them in one task.
Evidence: After sorting each order's cells, the stage grouped them by run number in two hash tables with an entry for nearly every row.
Fix: Read each run's start, end and count from running totals over the sort that is already there.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 839 -> 613 s, shuffle 1.35 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 2.71 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3532 -> 2225 s, shuffle 8.11 -> 7.15 GB, spill 7.47 -> 7.35 GB, read 27.82 -> 15.76 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 785 -> 527 s, shuffle 1.17 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.65 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -79,9 +79,21 @@ def _merge_runs(runs: DataFrame, gap: int) -> DataFrame:
     # Runs that start in the same gap-long cell merge before the shuffle, so a resend loop cannot flood one task.
     cell = F.call_function("div", F.col("burst_start"), F.lit(gap + 1))
     in_order = Window.partitionBy(*ORDER_DAY).orderBy("burst_start")
-    reach = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    cells = runs.groupBy(*ORDER_DAY, cell).agg(*whole).withColumn("is_apart", F.col("burst_start") > reach + gap)
-    return cells.withColumn("run", F.count_if("is_apart").over(in_order)).groupBy(*ORDER_DAY, "run").agg(*whole)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "first_start": F.min("burst_start").over(so_far),
+        "reach": F.max("burst_end").over(so_far),
+        "total": F.sum("events").over(so_far),
+        "next_start": F.lead("burst_start").over(in_order),
+    }
+    cells = runs.groupBy(*ORDER_DAY, cell).agg(*whole).withColumns(running)
+    # Only the last cell of each run stays. The run holds what came after the last cell of the run before.
+    return cells.where(f"next_start IS NULL OR next_start > reach + {gap}").select(
+        *ORDER_DAY,
+        F.coalesce(F.lag("next_start").over(in_order), "first_start").alias("burst_start"),
+        F.col("reach").alias("burst_end"),
+        (F.col("total") - F.lag("total", default=0).over(in_order)).alias("events"),
+    )
 
 
 class ResendBurstStream(StreamJob):

@@ -25,12 +25,12 @@ from ordermart.streaming.extracts import ExtractStream, StagingFolderStream, lan
 from ordermart.streaming.ingest import DeliveryStream, TopicStream
 from ordermart.streaming.job import StreamJob
 from ordermart.streaming.ledger import OrderLedger
-from ordermart.streaming.monitors import ArrivalWindowStream, ResendBurstStream
+from ordermart.streaming.monitors import ArrivalWindowStream, ResendBurstStream, _merge_runs
 from ordermart.streaming.orders import OrderStateStream, PaymentTimeoutStream
 from ordermart.streaming.summaries import DailySummaryStream, DayClosingStream
 from ordermart.workspace import cached, local_table, written_table
 from tests.comparison import assert_matches_sql
-from tests.rows import event, figures, log_of, march, typical_batch, values
+from tests.rows import event, figures, log_of, march, physical_plan, typical_batch, values
 
 
 def feed(job: StreamJob, *rows: tuple, schema=EVENT_SCHEMA) -> None:
@@ -271,6 +271,17 @@ def test_bursts_convert_each_time_once_and_give_it_back_exactly(spark, folder, b
     assert values(job.bursts(), "string(burst_start)", "string(burst_end)") == [(at, at) for at in times]
 
 
+def test_runs_merge_in_one_sort_and_are_not_grouped_again(spark):
+    # The first run spans the next two, and reaches the fourth by exactly the gap.
+    spans = [(0, 50, 6), (12, 12, 1), (30, 31, 2), (60, 60, 1), (71, 71, 1), (90, 90, 1), (100, 100, 1)]
+    rows = [(order, None, *span) for order in (1, None) for span in spans]
+    runs = local_table(spark, rows, "order_id long, business_date date, burst_start long, burst_end long, events long")
+    merged = _merge_runs(runs, 10)
+    steps = re.findall(r"^\(\d+\) (HashAggregate|Sort)$", physical_plan(merged), re.MULTILINE)
+    assert steps == ["HashAggregate", "HashAggregate", "Sort"]
+    assert values(merged, "burst_start", "burst_end", "events") == sorted([(0, 60, 10), (71, 71, 1), (90, 100, 2)] * 2)
+
+
 def test_bursts_with_null_keys_repeated_ids_and_empty_batches(spark, folder, caplog):
     # Made up for the test, as is the unreadable text.
     odd = [event(None, None), event(1, None, None), event(2, None, ""), event(3, day=None), event(4, at="n/a")]
